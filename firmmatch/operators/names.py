@@ -1,0 +1,249 @@
+"""Exact similarity joins between submitted names and directory names.
+
+Both joins give every name a few signatures, of which two similar names must share one, and compare
+only the names in one signature's group. Many names have words in common, so some groups are
+crowded. Those are split again by signatures of what is left of their names, which loses no pair.
+"""
+
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import combinations, product
+
+from pyspark.sql import DataFrame
+
+from firmmatch.functions import text
+from firmmatch.functions.similarity import fingerprint, grams, jaccard
+from firmmatch.operators.documents import with_computed_once
+from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.sources.scratch import checkpointed, measured, staged
+
+# About this many pairs can be ruled out by their fingerprints in the time it takes to shuffle a row.
+PAIRS_PER_SHUFFLED_ROW = 25
+
+_SEGMENTS = 4
+_MAX_SHARED_GRAMS = 4
+
+
+def distinct_names(records: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each standardized (country, name), with the numbers of records and entries that have it."""
+    submitted = records.selectExpr("record_id", "name", "country").distinct()
+    holders = submitted.selectExpr("name", "country", "false AS listed").unionByName(
+        directory.selectExpr("name", "country", "true AS listed")
+    )
+    standardized = with_computed_once(
+        holders, std_name=text.standard_name("name"), std_country=text.cleaned("country")
+    )
+    return aggregate(
+        standardized.where("std_name IS NOT NULL AND std_country IS NOT NULL"),
+        ["std_country AS country", "std_name AS name"],
+        records="count_if(NOT listed)",
+        entries="count_if(listed)",
+    )
+
+
+def near_name_pairs(names: DataFrame, pairs_per_row: float = PAIRS_PER_SHUFFLED_ROW) -> DataFrame:
+    """All pairs of a submitted and a listed name of one country that are one or two edits apart.
+
+    A listed name is cut into four segments. Two edits leave two of them whole, so its signatures
+    are the name with any two segments left out. A submitted name tries every place to which two
+    edits can have moved the others (after Li et al., "Pass-Join", 2011).
+    """
+    names = checkpointed(names.selectExpr("*", f"{fingerprint(grams('name', 2))} AS bits"))
+
+    def side(count: str, listed: bool) -> DataFrame:
+        return names.where(f"{count} > 0").selectExpr(
+            "xxhash64(country) AS signature",
+            f"{listed} AS listed",
+            f"struct(country, name, {count} AS holders, bits) AS member",
+            "name AS rest",
+        )
+
+    members = side("records", False).unionByName(side("entries", True))
+    pairs = _signature_pairs(members, _leave_out_segments, pairs_per_row)
+
+    # An edit takes at most two bigrams away and brings at most two.
+    distance = """if(record.country = entry.country
+                     AND bit_count(record.bits & ~entry.bits) <= 4
+                     AND bit_count(entry.bits & ~record.bits) <= 4,
+                     levenshtein(record.name, entry.name, 2), -1)"""
+    measured_pairs = pairs.selectExpr(
+        "record.country AS country",
+        "record.name AS record_name",
+        "entry.name AS directory_name",
+        f"{distance} AS distance",
+        "record.holders AS records",
+        "entry.holders AS entries",
+    )
+    return measured_pairs.where("distance > 0").distinct()
+
+
+def similar_name_pairs(
+    names: DataFrame, minimum_jaccard: float = 0.7, pairs_per_row: float = PAIRS_PER_SHUFFLED_ROW
+) -> DataFrame:
+    """All pairs of a submitted and a different listed name of one country with similar trigrams.
+
+    A name can lack only so many of its trigrams in a similar one. With all trigrams ordered from
+    rare to common, the first that two similar names share is therefore among the first few of each
+    (Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+    """
+    if not 0 < minimum_jaccard <= 1:
+        raise ValueError(f"minimum_jaccard is {minimum_jaccard!r}; use a share above 0")
+    long_enough = names.where("length(name) >= 3")
+    names = checkpointed(long_enough.selectExpr("*", "unhex(md5(concat(country, '|', name))) AS id"))
+
+    # All names end in the same fillers, so that short ones too can go on sharing.
+    fillers = ", ".join(f"'#{place}'" for place in range(1, _MAX_SHARED_GRAMS))
+    sided = _rare_first(names).selectExpr(
+        "*",
+        "explode(sides) AS listed",
+        f"int(size(ordered) * {1 - minimum_jaccard}D + 1e-9) AS spare",
+    )
+    members = sided.selectExpr(
+        "signature",
+        "listed",
+        f"struct(id, size(ordered) AS size, {fingerprint('ordered')} AS bits) AS member",
+        "spare",
+        f"slice(concat(ordered, array({fillers})), 1, spare + {_MAX_SHARED_GRAMS}) AS rest",
+    )
+    different_share = (1 - minimum_jaccard) / (1 + minimum_jaccard)
+    candidates = (
+        _signature_pairs(members, _share_next_gram, pairs_per_row)
+        .where(
+            f"""greatest(bit_count(record.bits ^ entry.bits), abs(record.size - entry.size))
+                <= (record.size + entry.size) * {different_share}D + 1e-9
+                AND record.id != entry.id"""
+        )
+        .selectExpr("record.id AS record_id", "entry.id AS entry_id")
+        .distinct()
+    )
+    submitted = names.selectExpr("id AS record_id", "country", "name AS record_name")
+    listed = names.selectExpr("id AS entry_id", "name AS directory_name")
+    named = lookup(lookup(candidates, submitted, ["record_id"]), listed, ["entry_id"])
+    compared = with_computed_once(
+        named, jaccard=jaccard(grams("record_name", 3), grams("directory_name", 3))
+    )
+    return compared.where(f"jaccard >= {minimum_jaccard}D").selectExpr(
+        "country", "record_name", "directory_name", "jaccard"
+    )
+
+
+def _signature_pairs(
+    members: DataFrame, split: Callable[[DataFrame], DataFrame], pairs_per_row: float
+) -> DataFrame:
+    """Pair the submitted (``record``) and listed (``entry``) members of ever finer groups.
+
+    ``split`` replaces each row by rows with finer signatures and says in ``fan_out`` how many rows
+    splitting those would give, or null if they cannot be split. A group is split as long as that
+    is cheaper than comparing its pairs.
+    """
+    levels = []
+    while True:
+        members = split(members)
+        sizes = aggregate(
+            members,
+            ["signature"],
+            pairs="double(count_if(listed)) * count_if(NOT listed)",
+            finer_rows="if(count(fan_out) = count(1), sum(fan_out), NULL)",
+        )
+        crowded = sizes.where(f"pairs > {pairs_per_row}D * finer_rows").select("signature")
+        crowded, figures = measured(checkpointed, crowded, groups="count(1)")
+        if not figures["groups"]:
+            return reduce(DataFrame.unionByName, map(_pairs, [*levels, members]))
+        in_crowded = partial(lookup, members, crowded, ["signature"])
+        levels.append(in_crowded("left_anti"))
+        members = staged(in_crowded("left_semi"))
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    records = members.where("NOT listed").selectExpr("signature", "member AS record")
+    entries = members.where("listed").selectExpr("signature", "member AS entry")
+    # Size estimates ignore that names were multiplied into signatures, so rule out a broadcast.
+    return records.join(entries.hint("merge"), "signature").drop("signature")
+
+
+def _gap_patterns(listed: bool) -> list[tuple[int, ...]]:
+    """The ways to leave out two gaps, as (from, to, from, to) in segments and the gaps' growth.
+
+    Neighbouring segments form one gap that can take both edits; others take one edit each.
+    """
+    one_edit, two_edits = ((0,), (0,)) if listed else (range(-1, 2), range(-2, 3))
+    patterns = []
+    for first, second in combinations(range(_SEGMENTS), 2):
+        end = second + 1
+        if second == first + 1:
+            patterns += [(first, end, end, end, growth, 0) for growth in two_edits]
+        else:
+            bounds = (first, first + 1, second, end)
+            patterns += [(*bounds, *growths) for growths in product(one_edit, one_edit)]
+    return patterns
+
+
+def _leave_out_segments(members: DataFrame) -> DataFrame:
+    """Sign each ``rest`` by what lies outside two gaps, and keep what lies in them as the rest."""
+    patterns = {listed: _gap_patterns(listed) for listed in (True, False)}
+    arrays = {
+        listed: f"array({', '.join(f'struct{pattern}' for pattern in own)})"
+        for listed, own in patterns.items()
+    }
+    patterned = members.selectExpr("signature", "listed", "member", "rest", "length(rest) AS size")
+    patterned = patterned.selectExpr(
+        "*",
+        f"""inline(if(listed, {arrays[True]}, {arrays[False]}))
+            AS (from_1, to_1, from_2, to_2, growth_1, growth_2)""",
+    )
+    placed = patterned.selectExpr(
+        "*",
+        "size - growth_1 - growth_2 AS listed_size",
+        f"int(listed_size * from_1 div {_SEGMENTS}) AS start_1",
+        f"int(listed_size * to_1 div {_SEGMENTS}) + growth_1 AS end_1",
+        f"int(listed_size * from_2 div {_SEGMENTS}) + growth_1 AS start_2",
+        f"int(listed_size * to_2 div {_SEGMENTS}) + growth_1 + growth_2 AS end_2",
+    ).where("listed_size > 0 AND start_1 <= end_1 AND start_2 <= end_2")
+
+    def piece(start: str, end: str) -> str:
+        return f"substring(rest, {start} + 1, {end} - {start})"
+
+    # With two characters left in the listed names, nearly all pairs of a group are results.
+    return placed.selectExpr(
+        f"""xxhash64(signature, listed_size, from_1, to_2, {piece('0', 'start_1')},
+                     {piece('end_1', 'start_2')}, {piece('end_2', 'size')}) AS signature""",
+        "listed",
+        "member",
+        f"concat({piece('start_1', 'end_1')}, {piece('start_2', 'end_2')}) AS rest",
+        f"""CASE WHEN end_1 - start_1 + end_2 - start_2 - growth_1 - growth_2 <= 2 THEN NULL
+                 WHEN listed THEN {len(patterns[True])}
+                 ELSE {len(patterns[False])} END AS fan_out""",
+    )
+
+
+def _rare_first(names: DataFrame) -> DataFrame:
+    """Each name's trigrams, ``ordered`` by how few names of its country have them."""
+    keys = ["signature", "gram"]
+    held = names.selectExpr(
+        "id",
+        "xxhash64(country) AS signature",
+        "if(records > 0 AND entries > 0, array(false, true), array(entries > 0)) AS sides",
+        f"explode({grams('name', 3)}) AS gram",
+    )
+    counted = lookup(held, aggregate(held, keys, holders="count(1)"), keys, "inner")
+    return aggregate(
+        counted,
+        ["id", "signature", "sides"],
+        ordered="sort_array(collect_list(struct(holders, gram))).gram",
+    )
+
+
+def _share_next_gram(members: DataFrame) -> DataFrame:
+    """Sign each name by every trigram that can be the next one it shares with a similar name.
+
+    ``spare`` is how many more trigrams the other name may lack, so how many may be passed over.
+    """
+    chosen = members.selectExpr("*", "posexplode(slice(rest, 1, spare + 1)) AS (passed, gram)")
+    return chosen.selectExpr(
+        "xxhash64(signature, gram) AS signature",
+        "listed",
+        "member",
+        "spare - passed AS spare",
+        "slice(rest, passed + 2, size(rest)) AS rest",
+        "if(size(rest) > spare + 1, spare - passed + 1, NULL) AS fan_out",
+    )

@@ -1,0 +1,58 @@
+"""Comparing a DataFrame with what a DuckDB statement gives for the same tables."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from firmmatch.schemas import TABLE_SCHEMAS
+
+
+def run_sql(sql: str, input_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for table in TABLE_SCHEMAS:
+            path = Path(input_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        return pa.table(connection.sql(sql))
+
+
+def assert_matches_table(result: DataFrame, expected: pa.Table) -> None:
+    """The same columns, types and rows, in any order of rows; floats may differ by rounding."""
+    actual = result.toArrow()
+    assert _described(actual) == _described(expected)
+    actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
+    for ours, theirs in zip(actual_rows, expected_rows):
+        assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+
+
+def _described(table: pa.Table) -> list[tuple[str, str]]:
+    def kind(arrow_type: pa.DataType) -> str:
+        if pa.types.is_list(arrow_type):
+            return f"list of {kind(arrow_type.value_type)}"
+        return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
+
+    return [(field.name, kind(field.type)) for field in table.schema]
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    columns = [
+        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    rows = zip(*(column.to_pylist() for column in columns))
+    return sorted(rows, key=lambda row: repr([_rounded(value) for value in row]))
+
+
+def _rounded(value: object) -> object:
+    return round(value, 6) if isinstance(value, float) else value
+
+
+def _close(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+    return left == right
