@@ -96,14 +96,16 @@ def index_directory(directory: DataFrame, max_block: int = MAX_BLOCK) -> Directo
     return DirectoryIndex(directory, postings, crowded, max_block, figures["too_common"])
 
 
-def candidate_pairs(companies: DataFrame, index: DirectoryIndex, id_column: str) -> DataFrame:
+def candidate_pairs(
+    companies: DataFrame, index: DirectoryIndex, id_column: str, *keep: str
+) -> DataFrame:
     """One row per company and entry that share a usable key. ``id_column`` must be unique.
 
     The rows have the company's standardized fields, the entry's as the struct ``entry``, and
     ``by_name``, ``by_postcode`` and ``by_city_name``. A pair that shares several keys is kept
     only where it meets on the first of them, so the pairs need no shuffle to be distinct.
     """
-    keys = match_keys(standardize(companies, id_column))
+    keys = match_keys(standardize(companies, id_column, *keep))
     probes = lookup(keys, index.crowded_keys, KEY_COLUMNS).where("lanes IS DISTINCT FROM 0")
     dealt = probes.selectExpr(
         "* EXCEPT (entries, lanes)", f"pmod(hash({id_column}), greatest(lanes, 1)) AS lane"

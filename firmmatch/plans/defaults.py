@@ -7,6 +7,9 @@ from firmmatch.operators.blocks import COMPANY_INFO, FINANCIALS, HIERARCHY
 # A fixed date keeps a run without one repeatable. The command line passes today's date instead.
 RUN_DATE = date(2024, 1, 31)
 
+# Models learn from the reviews before this day and are judged by the later ones.
+LEARN_BEFORE = date(2023, 12, 1)
+
 # After this many days a match or a data block is due to be fetched again.
 EXPIRY_DAYS = 90
 
