@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC, whatever the session's time zone is."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -31,6 +32,12 @@ def start_of(day: date) -> str:
     return f"TIMESTAMP_LTZ '{day.isoformat()}T00:00:00Z'"
 
 
+def is_one_of(day: str, days: Iterable[date]) -> str:
+    """Whether the day is among one or more dates."""
+    literals = ", ".join(f"DATE '{one.isoformat()}'" for one in sorted(days))
+    return f"({day} IN ({literals}))"
+
+
 def micros_between(earlier: str, later: str) -> str:
     """Elapsed microseconds, which daylight saving does not affect."""
     return f"(unix_micros({later}) - unix_micros({earlier}))"

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.functions.instants import start_of, utc_day
+from firmmatch.functions.instants import is_one_of, start_of, utc_day
 from firmmatch.jobs.results import parsed_once
 from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import STATUSES, unusable_replies
@@ -16,6 +16,8 @@ from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import DailyTable
 from firmmatch.validation import require_company_inputs, require_confidence, require_positive
 
+_DAY = utc_day("requested_at")
+
 
 class Backfill:
     """The ``results`` and the ``quarantine`` by day, and a ``ledger`` of each day's input rows.
@@ -40,19 +42,18 @@ class Backfill:
         require_confidence(minimum_confidence)
         require_company_inputs(responses)
         require_positive(days_per_step=days_per_step)
-        dated = responses.selectExpr("*", f"{utc_day('requested_at')} AS update_date")
         # One row per day of the calendar.
-        present = {row.update_date for row in dated.select("update_date").distinct().collect()}
+        present = {day for (day,) in responses.selectExpr(_DAY).distinct().collect()}
         pending = sorted((present - self.ledger.days()).union(redo))
         for days in batched(pending, days_per_step):
             # The range lets the scan skip the files and row groups of other days.
-            in_range = dated.where(
+            in_range = responses.where(
                 f"""requested_at >= {start_of(days[0])}
                     AND requested_at < {start_of(days[-1] + timedelta(days=1))}"""
             )
-            self._write(in_range.where(F.col("update_date").isin(*days)), days, minimum_confidence)
+            self._write(in_range.where(is_one_of(_DAY, days)), days, minimum_confidence)
         if not self.ledger.exists():
-            self._write(dated, (), minimum_confidence)
+            self._write(responses, (), minimum_confidence)
         return self.output.report(days=len(present), days_written=len(pending))
 
     def reconciliation(self) -> DataFrame:
@@ -71,7 +72,8 @@ class Backfill:
         )
 
     def _write(self, responses: DataFrame, days: Sequence[date], minimum_confidence: int) -> None:
-        with parsed_once(responses) as replies:
+        with parsed_once(responses) as parsed:
+            replies = parsed.selectExpr("*", f"{_DAY} AS update_date")
             graded = adv_match_and_cleanse(replies, minimum_confidence, F.col("update_date"))
             # Rebalancing gives a day few files, yet lets several tasks write a large one.
             self.results.replace_days(graded.hint("rebalance", "update_date"), days)

@@ -11,13 +11,14 @@ from firmmatch.operators.replies import UNUSABLE, parse_replies, typed_candidate
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import cached
+from firmmatch.sources.tables import declared_only
 from firmmatch.validation import require_company_inputs, require_confidence
 
 
 @contextmanager
 def parsed_once(responses: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
     """Parsed replies for writing several tables. Only the unusable ones keep their raw text."""
-    replies = parse_replies(responses, strict=strict).selectExpr(
+    replies = parse_replies(declared_only(responses, "match_responses"), strict=strict).selectExpr(
         "* EXCEPT (response_json)", f"if({UNUSABLE}, response_json, NULL) AS response_json"
     )
     with cached(replies):
@@ -54,8 +55,9 @@ def write_split_results(
 
     The standard columns are followed by ``response_id`` and ``candidate_no``.
     """
+    replies = parse_replies(declared_only(responses, "match_responses"))
     graded = results.adv_match_and_cleanse(
-        parse_replies(responses), minimum_confidence, run_date, keep=["response_id", "candidate_no"]
+        replies, minimum_confidence, run_date, keep=["response_id", "candidate_no"]
     )
     with cached(graded):
         return output.report(

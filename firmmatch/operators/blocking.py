@@ -101,7 +101,7 @@ def candidate_pairs(
 ) -> DataFrame:
     """One row per company and entry that share a usable key. ``id_column`` must be unique.
 
-    The rows have the company's standardized fields, the entry's as the struct ``entry``, and
+    The rows have the company's standardized fields, the entry's with the prefix ``entry_``, and
     ``by_name``, ``by_postcode`` and ``by_city_name``. A pair that shares several keys is kept
     only where it meets on the first of them, so the pairs need no shuffle to be distinct.
     """
@@ -111,8 +111,8 @@ def candidate_pairs(
         "* EXCEPT (entries, lanes)", f"pmod(hash({id_column}), greatest(lanes, 1)) AS lane"
     )
     shared = [
-        f"""entry.{kind}_lanes > 0
-            AND ({_key_value(kind)} = {_key_value(kind, 'entry.')}) IS TRUE AS by_{kind}"""
+        f"""{kind}_lanes > 0
+            AND ({_key_value(kind)} = {_key_value(kind, 'entry_')}) IS TRUE AS by_{kind}"""
         for kind in KEY_VALUES
     ]
     first_shared = " ".join(f"WHEN by_{kind} THEN '{kind}'" for kind in KEY_VALUES)
@@ -151,7 +151,6 @@ def _postings(entries: DataFrame, crowded: DataFrame) -> DataFrame:
         entries = lookup(keyed, crowded, KEY_COLUMNS).selectExpr(
             "* EXCEPT (key_kind, key_value, entries, lanes)", f"coalesce(lanes, 1) AS {kind}_lanes"
         )
-    fields = ", ".join([*STANDARD_FIELDS, *(f"{kind}_lanes" for kind in KEY_VALUES)])
     own_lanes = " ".join(f"WHEN '{kind}' THEN {kind}_lanes" for kind in KEY_VALUES)
     return (
         match_keys(entries)
@@ -161,7 +160,8 @@ def _postings(entries: DataFrame, crowded: DataFrame) -> DataFrame:
             *KEY_COLUMNS,
             "explode(sequence(0, lanes - 1)) AS lane",
             "duns",
-            f"struct({fields}) AS entry",
+            *(f"{field} AS entry_{field}" for field in STANDARD_FIELDS),
+            *(f"{kind}_lanes" for kind in KEY_VALUES),
         )
     )
 

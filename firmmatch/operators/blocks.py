@@ -151,7 +151,8 @@ def refresh_list(
     wishes = watchlists.selectExpr(
         "reg_id", "explode(array_distinct(array_compact(block_ids))) AS block_id"
     )
-    wanted = aggregate(lookup(members, wishes, ["reg_id"], "inner"), keys, wanted_by="count(1)")
+    asking = lookup(members.distinct(), wishes, ["reg_id"], "inner")
+    wanted = aggregate(asking, keys, wanted_by="count(1)")
     fetched = aggregate(blocks.where("payload IS NOT NULL"), keys, last_fetched_at="max(fetched_at)")
     judged = wanted.join(fetched, keys, "left").selectExpr(
         *keys,

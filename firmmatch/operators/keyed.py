@@ -30,7 +30,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     straight from a shuffle and nothing later relies on its partitioning. Neither holds next to an
     aggregation on the same keys. Joining on a hash of the keys as well restores both.
     """
-    route = f"xxhash64({', '.join(keys)}) AS _route"
+    as_text = ", ".join(f"string({key})" for key in keys)
+    route = f"xxhash64({as_text}) AS _route"
     joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
     return joined.drop("_route")
 

@@ -55,10 +55,10 @@ def score_candidates(pairs: DataFrame) -> DataFrame:
     the address gives at most 4, so that by itself it stays below the usual minimum confidence.
     """
     named = pairs.selectExpr(
-        "*", f"double({similarity('std_name', 'entry.std_name')}) AS name_score"
+        "*", f"double({similarity('std_name', 'entry_std_name')}) AS name_score"
     )
-    letters = {"MG_Name": rating("std_name", "entry.std_name", known_similarity="name_score")}
-    letters |= {slot: rating(field, f"entry.{field}") for slot, field in ADDRESS_SLOTS.items()}
+    letters = {"MG_Name": rating("std_name", "entry_std_name", known_similarity="name_score")}
+    letters |= {slot: rating(field, f"entry_{field}") for slot, field in ADDRESS_SLOTS.items()}
     rated = named.selectExpr("*", *(f"{letter} AS {slot}" for slot, letter in letters.items()))
 
     slots = ", ".join(slot if slot in letters else "'Z'" for slot in GRADE_COMPONENTS)

@@ -67,7 +67,7 @@ def membership_periods(events: DataFrame) -> DataFrame:
 def daily_sizes(events: DataFrame) -> DataFrame:
     """Per watchlist and UTC day with a change, who joined and departed and how many are left."""
     effective = with_previous(events, MEMBER_KEY, _ORDER, "is_delete").where(
-        "is_delete != coalesce(previous, true)"
+        "seq IS NULL OR is_delete != coalesce(previous, true)"
     )
     # The starting members join on a null day, which comes first and is not reported.
     days = aggregate(

@@ -23,6 +23,9 @@ PAIRS_PER_SHUFFLED_ROW = 25
 _SEGMENTS = 4
 _MAX_SHARED_GRAMS = 4
 
+# Whether a name takes part as a listed one, as a submitted one, or as both.
+_SIDES = "if(records > 0 AND entries > 0, array(false, true), array(entries > 0))"
+
 
 def distinct_names(records: DataFrame, directory: DataFrame) -> DataFrame:
     """Each standardized (country, name), with the numbers of records and entries that have it."""
@@ -50,31 +53,29 @@ def near_name_pairs(names: DataFrame, pairs_per_row: float = PAIRS_PER_SHUFFLED_
     """
     names = checkpointed(names.selectExpr("*", f"{fingerprint(grams('name', 2))} AS bits"))
 
-    def side(count: str, listed: bool) -> DataFrame:
-        return names.where(f"{count} > 0").selectExpr(
-            "xxhash64(country) AS signature",
-            f"{listed} AS listed",
-            f"struct(country, name, {count} AS holders, bits) AS member",
-            "name AS rest",
-        )
-
-    members = side("records", False).unionByName(side("entries", True))
-    pairs = _signature_pairs(members, _leave_out_segments, pairs_per_row)
-
+    members = names.selectExpr("*", f"explode({_SIDES}) AS listed").selectExpr(
+        "xxhash64(country) AS signature",
+        "listed",
+        "country",
+        "name",
+        "if(listed, entries, records) AS holders",
+        "bits",
+        "name AS rest",
+    )
     # An edit takes at most two bigrams away and brings at most two.
-    distance = """if(record.country = entry.country
-                     AND bit_count(record.bits & ~entry.bits) <= 4
-                     AND bit_count(entry.bits & ~record.bits) <= 4,
-                     levenshtein(record.name, entry.name, 2), -1)"""
-    measured_pairs = pairs.selectExpr(
-        "record.country AS country",
-        "record.name AS record_name",
-        "entry.name AS directory_name",
+    distance = """if(record_country = entry_country
+                     AND bit_count(record_bits & ~entry_bits) <= 4
+                     AND bit_count(entry_bits & ~record_bits) <= 4,
+                     levenshtein(record_name, entry_name, 2), -1)"""
+    pairs = _signature_pairs(members, _leave_out_segments, pairs_per_row).selectExpr(
+        "record_country AS country",
+        "record_name",
+        "entry_name AS directory_name",
         f"{distance} AS distance",
-        "record.holders AS records",
-        "entry.holders AS entries",
+        "record_holders AS records",
+        "entry_holders AS entries",
     )
-    return measured_pairs.where("distance > 0").distinct()
+    return pairs.where("distance > 0").distinct()
 
 
 def similar_name_pairs(
@@ -93,15 +94,17 @@ def similar_name_pairs(
 
     # All names end in the same fillers, so that short ones too can go on sharing.
     fillers = ", ".join(f"'#{place}'" for place in range(1, _MAX_SHARED_GRAMS))
-    sided = _rare_first(names).selectExpr(
+    described = _rare_first(names).selectExpr(
         "*",
-        "explode(sides) AS listed",
+        f"{fingerprint('ordered')} AS bits",
         f"int(size(ordered) * {1 - minimum_jaccard}D + 1e-9) AS spare",
     )
-    members = sided.selectExpr(
+    members = checkpointed(described).selectExpr(
         "signature",
-        "listed",
-        f"struct(id, size(ordered) AS size, {fingerprint('ordered')} AS bits) AS member",
+        "explode(sides) AS listed",
+        "id",
+        "size(ordered) AS size",
+        "bits",
         "spare",
         f"slice(concat(ordered, array({fillers})), 1, spare + {_MAX_SHARED_GRAMS}) AS rest",
     )
@@ -109,11 +112,11 @@ def similar_name_pairs(
     candidates = (
         _signature_pairs(members, _share_next_gram, pairs_per_row)
         .where(
-            f"""greatest(bit_count(record.bits ^ entry.bits), abs(record.size - entry.size))
-                <= (record.size + entry.size) * {different_share}D + 1e-9
-                AND record.id != entry.id"""
+            f"""greatest(bit_count(record_bits ^ entry_bits), abs(record_size - entry_size))
+                <= (record_size + entry_size) * {different_share}D + 1e-9
+                AND record_id != entry_id"""
         )
-        .selectExpr("record.id AS record_id", "entry.id AS entry_id")
+        .selectExpr("record_id", "entry_id")
         .distinct()
     )
     submitted = names.selectExpr("id AS record_id", "country", "name AS record_name")
@@ -130,7 +133,7 @@ def similar_name_pairs(
 def _signature_pairs(
     members: DataFrame, split: Callable[[DataFrame], DataFrame], pairs_per_row: float
 ) -> DataFrame:
-    """Pair the submitted (``record``) and listed (``entry``) members of ever finer groups.
+    """Pair the submitted (``record_``) and listed (``entry_``) members of ever finer groups.
 
     ``split`` replaces each row by rows with finer signatures and says in ``fan_out`` how many rows
     splitting those would give, or null if they cannot be split. A group is split as long as that
@@ -151,14 +154,16 @@ def _signature_pairs(
             return reduce(DataFrame.unionByName, map(_pairs, [*levels, members]))
         in_crowded = partial(lookup, members, crowded, ["signature"])
         levels.append(in_crowded("left_anti"))
-        members = staged(in_crowded("left_semi"))
+        members = staged(in_crowded("left_semi").drop("fan_out"))
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    records = members.where("NOT listed").selectExpr("signature", "member AS record")
-    entries = members.where("listed").selectExpr("signature", "member AS entry")
+    def side(condition: str, prefix: str) -> DataFrame:
+        columns = (f"{column} AS {prefix}_{column}" for column in members.columns)
+        return members.where(condition).selectExpr("signature", *columns)
+
     # Size estimates ignore that names were multiplied into signatures, so rule out a broadcast.
-    return records.join(entries.hint("merge"), "signature").drop("signature")
+    return side("NOT listed", "record").join(side("listed", "entry").hint("merge"), "signature")
 
 
 def _gap_patterns(listed: bool) -> list[tuple[int, ...]]:
@@ -185,8 +190,7 @@ def _leave_out_segments(members: DataFrame) -> DataFrame:
         listed: f"array({', '.join(f'struct{pattern}' for pattern in own)})"
         for listed, own in patterns.items()
     }
-    patterned = members.selectExpr("signature", "listed", "member", "rest", "length(rest) AS size")
-    patterned = patterned.selectExpr(
+    patterned = members.selectExpr("*", "length(rest) AS size").selectExpr(
         "*",
         f"""inline(if(listed, {arrays[True]}, {arrays[False]}))
             AS (from_1, to_1, from_2, to_2, growth_1, growth_2)""",
@@ -207,8 +211,7 @@ def _leave_out_segments(members: DataFrame) -> DataFrame:
     return placed.selectExpr(
         f"""xxhash64(signature, listed_size, from_1, to_2, {piece('0', 'start_1')},
                      {piece('end_1', 'start_2')}, {piece('end_2', 'size')}) AS signature""",
-        "listed",
-        "member",
+        *(column for column in members.columns if column not in ("signature", "rest")),
         f"concat({piece('start_1', 'end_1')}, {piece('start_2', 'end_2')}) AS rest",
         f"""CASE WHEN end_1 - start_1 + end_2 - start_2 - growth_1 - growth_2 <= 2 THEN NULL
                  WHEN listed THEN {len(patterns[True])}
@@ -222,7 +225,7 @@ def _rare_first(names: DataFrame) -> DataFrame:
     held = names.selectExpr(
         "id",
         "xxhash64(country) AS signature",
-        "if(records > 0 AND entries > 0, array(false, true), array(entries > 0)) AS sides",
+        f"{_SIDES} AS sides",
         f"explode({grams('name', 3)}) AS gram",
     )
     counted = lookup(held, aggregate(held, keys, holders="count(1)"), keys, "inner")
@@ -241,8 +244,7 @@ def _share_next_gram(members: DataFrame) -> DataFrame:
     chosen = members.selectExpr("*", "posexplode(slice(rest, 1, spare + 1)) AS (passed, gram)")
     return chosen.selectExpr(
         "xxhash64(signature, gram) AS signature",
-        "listed",
-        "member",
+        "* EXCEPT (signature, spare, rest, passed, gram)",
         "spare - passed AS spare",
         "slice(rest, passed + 2, size(rest)) AS rest",
         "if(size(rest) > spare + 1, spare - passed + 1, NULL) AS fan_out",

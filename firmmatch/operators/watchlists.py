@@ -53,8 +53,8 @@ def watchlist_export(members: DataFrame, reg_id: str) -> DataFrame:
 
 def watchlist_add(members: DataFrame, requests: DataFrame) -> DataFrame:
     """The members after all valid add requests. Applying them again changes nothing."""
-    wanted = _valid_adds(requests).selectExpr(*MEMBER_KEY).distinct()
-    return members.selectExpr(*MEMBER_KEY).union(wanted.join(members, [*MEMBER_KEY], "left_anti"))
+    wanted = _valid_adds(requests).selectExpr(*MEMBER_KEY)
+    return members.selectExpr(*MEMBER_KEY).union(wanted).distinct()
 
 
 def watchlist_delete(members: DataFrame, requests: DataFrame) -> DataFrame:

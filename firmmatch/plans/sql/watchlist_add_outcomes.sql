@@ -6,6 +6,6 @@ FROM (
              WHEN present IS NULL AND seq = min(seq) OVER (PARTITION BY reg_id, duns) THEN 'added'
              ELSE 'already_registered' END AS outcome
     FROM watchlist_requests
-    LEFT JOIN (SELECT *, true AS present FROM watchlist_members) USING (reg_id, duns)
+    LEFT JOIN (SELECT DISTINCT *, true AS present FROM watchlist_members) USING (reg_id, duns)
     WHERE NOT is_delete
 )

@@ -1,8 +1,8 @@
--- uses: watchlist_add_outcomes, watchlist_add
+-- uses: watchlist_add_outcomes
 SELECT reg_id, count(*) FILTER (outcome = 'added') AS added,
     count(*) FILTER (outcome = 'already_registered') AS already_registered,
     count(*) FILTER (outcome = 'invalid') AS invalid, count(code) AS processed,
     (SELECT count(*) FROM watchlist_members AS m WHERE m.reg_id = o.reg_id) AS members_before,
-    (SELECT count(*) FROM watchlist_add AS m WHERE m.reg_id = o.reg_id) AS members_after
+    members_before + added AS members_after
 FROM watchlist_add_outcomes AS o
 GROUP BY reg_id

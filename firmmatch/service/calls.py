@@ -73,10 +73,12 @@ def send_calls(
             due = due.join(blocked, "path", "left_anti").select(_CALL_COLUMNS)
         queued = due.repartition(service.connections, "path").sortWithinPartitions("call_id")
         replies = queued.mapInArrow(_caller(service), logged).selectExpr("*", f"'{run}' AS run")
-        _, outcome = measured(call_log.append, replies, unanswered="count_if(NOT answered)")
+        made, outcome = measured(call_log.append, replies, unanswered="count_if(NOT answered)")
         unanswered += outcome["unanswered"]
+        if outcome["unanswered"] == made >= _OUTAGE_CALLS:
+            break
     if unanswered:
-        log.warning("%d calls got no answer; run the job again to repeat them", unanswered)
+        log.warning("some calls got no answer; run the job again to make them")
     return calls.join(call_log.read().where("answered"), _CALL_COLUMNS, "left").selectExpr(
         "* EXCEPT (answered, run, replied_at)",
         "coalesce(replied_at, current_timestamp()) AS replied_at",

@@ -16,7 +16,11 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     The stored schema is used, so a missing column is an error where it is needed and never
     turns into nulls.
     """
-    stored = spark.read.parquet(table_path(input_dir, table))
+    return declared_only(spark.read.parquet(table_path(input_dir, table)), table)
+
+
+def declared_only(rows: DataFrame, table: str) -> DataFrame:
+    """Drop the columns that the table does not declare; they could clash with derived ones."""
     declared = table_columns(table)
-    others = [column for column in stored.columns if column not in declared]
-    return stored.drop(*others) if others else stored
+    others = [column for column in rows.columns if column not in declared]
+    return rows.drop(*others) if others else rows

@@ -15,9 +15,9 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmmatch.functions.instants import is_one_of
 from firmmatch.sources.files import Location, join_path
 from firmmatch.sources.scratch import measured
 
@@ -109,11 +109,13 @@ class VersionedTable:
             rows,
             written="count(1)",
         )
-        commit = Commit(folder, rows.schema.jsonValue(), figures["written"], **details)
-        self._commit_file(folder).create_text(json.dumps(asdict(commit)))
+        self._commit(Commit(folder, rows.schema.jsonValue(), figures["written"], **details))
+        log.info("wrote %d rows to %s", figures["written"], target)
+        return figures["written"]
+
+    def _commit(self, commit: Commit) -> None:
+        self._commit_file(commit.folder).create_text(json.dumps(asdict(commit)))
         self.commits.append(commit)
-        log.info("wrote %d rows to %s", commit.rows, target)
-        return commit.rows
 
     def _commit_file(self, folder: str) -> Location:
         return Location(self.spark, join_path(self.path, folder, _COMMIT_FILE))
@@ -141,7 +143,8 @@ class DailyTable(VersionedTable):
         for commit in reversed(self._live()):
             part = self._read([commit])
             if outdated := newer_days.intersection(commit.days):
-                part = part.where(~F.col(self.day_column).isin(*map(date.fromisoformat, outdated)))
+                replaced = is_one_of(self.day_column, map(date.fromisoformat, outdated))
+                part = part.where(f"NOT {replaced}")
             parts.append(part)
             newer_days.update(commit.days)
         columns = StructType.fromJson(self.commits[-1].schema).names

@@ -41,7 +41,7 @@ def raise_alerts(
 
     def handle(batch: DataFrame, label: str) -> None:
         addressed = lookup(batch, members, ["duns"], "inner")
-        alerts.append(addressed.selectExpr("reg_id", *adverse.columns), label)
+        alerts.append(addressed.selectExpr("reg_id", *adverse.columns).distinct(), label)
 
     run_without_repeats(adverse, "update_id", output, handle, every)
     return alerts.read()

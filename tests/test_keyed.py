@@ -1,0 +1,41 @@
+from firmmatch.operators.keyed import aggregate, latest, lookup, narrowed
+from firmmatch.session import temporary_settings
+from tests.plans import final_plan
+from tests.rows import assert_rows, frame
+
+# Makes a few thousand rows look to Spark like a table too large to broadcast or to leave skewed.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
+
+def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    totals = aggregate(rows, ["key"], total="count(1)")
+
+    def regrouped(joined):
+        return aggregate(joined, ["key"], weight="sum(value / total)").where("weight = 0.5")
+
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert "skew=true" not in final_plan(regrouped(rows.join(totals, "key", "left")))
+        assert "skew=true" in final_plan(regrouped(lookup(rows, totals, ["key"])))
+
+
+def test_null_keys_find_nothing(spark):
+    rows = frame("key string", [("a",), ("a",), ("b",), (None,)])
+    known = frame("key string, value int", [("a", 1), (None, 2), ("c", 3)])
+    assert_rows(lookup(rows, known, ["key"]), [("a", 1), ("a", 1), ("b", None), (None, None)])
+    assert_rows(narrowed(known, rows, ["key"]), [("a", 1)])
+
+
+def test_keys_of_different_integer_types_meet(spark):
+    found = lookup(frame("key int", [(1,)]), frame("key bigint, value int", [(1, 7)]), ["key"])
+    assert_rows(found, [(1, 7)])
+
+
+def test_the_latest_row_is_taken_whole_with_its_nulls(spark):
+    rows = frame("key int, time int, id int, value string", [(1, 2, 1, "x"), (1, 2, 2, None), (1, 1, 3, "y")])
+    assert_rows(latest(rows, ["key"], ["time", "id"], size="count(1)"), [(1, 2, 2, None, 3)])
