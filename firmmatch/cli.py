@@ -30,6 +30,11 @@ _MODULES = (
     service, grading, steps,
 )
 
+_FOLDERS = {
+    "input_dir": "the folder with the input tables",
+    "output_dir": "the folder for the tables that the run writes",
+}
+
 # How a parameter of each type is read. Parameters of other types have no option.
 _OPTIONS = {
     int: {"type": int},
@@ -64,10 +69,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        command.add_argument("input_dir", help="the folder with the input tables")
-        command.add_argument("output_dir", help="the folder for the tables that the run writes")
+        for folder, meaning in _FOLDERS.items():
+            command.add_argument(folder, help=meaning)
         for parameter in inspect.signature(run).parameters.values():
-            if parameter.annotation in _OPTIONS and parameter.name not in ("input_dir", "output_dir"):
+            if parameter.annotation in _OPTIONS and parameter.name not in _FOLDERS:
                 is_run_date = parameter.name == "run_date"
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",

@@ -38,7 +38,7 @@ class Backfill:
         redo: Iterable[date] = (),
         days_per_step: int = 100,
     ) -> dict:
-        """Write all unfinished days and replace those to ``redo``. A stop loses one step at most."""
+        """Write the unfinished days and those to ``redo``. A stop loses one step at most."""
         require_confidence(minimum_confidence)
         require_company_inputs(responses)
         require_positive(days_per_step=days_per_step)

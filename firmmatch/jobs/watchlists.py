@@ -26,7 +26,7 @@ def add_members(members: DataFrame, requests: DataFrame, output: Output) -> dict
 
 
 def delete_members(members: DataFrame, requests: DataFrame, output: Output) -> dict:
-    """Write whether each request named a member to ``delete_outcomes``, and the next ``members``."""
+    """Write the next ``members``, and to ``delete_outcomes`` which requests named a member."""
     require_text_columns(members, watchlists.MEMBER_KEY)
     remaining = watchlists.watchlist_delete(members, requests)
     outcomes = watchlists.delete_outcomes(members, requests)
@@ -42,9 +42,6 @@ def write_alerts(alerts: DataFrame, output: Output) -> dict:
     The folder's name, ``watchlist``, is the URL-encoded id, which any file system can store.
     """
     encoded = "url_encode(reg_id)"
-    divided = alerts.selectExpr(
-        "*",
-        f"if(length({encoded}) > {_LONGEST_FOLDER_NAME}, sha2(reg_id, 256), {encoded}) AS watchlist",
-    )
-    balanced = divided.hint("rebalance", "watchlist")
+    folder = f"if(length({encoded}) > {_LONGEST_FOLDER_NAME}, sha2(reg_id, 256), {encoded})"
+    balanced = alerts.selectExpr("*", f"{folder} AS watchlist").hint("rebalance", "watchlist")
     return output.report(alerts=output.table("alerts").replace(balanced, partition_by="watchlist"))

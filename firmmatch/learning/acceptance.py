@@ -6,7 +6,8 @@ from firmmatch.functions import text
 from firmmatch.functions.similarity import agrees, similarity
 from firmmatch.learning.logistic import INTERCEPT, LogisticModel
 from firmmatch.operators.grading import decode_match_codes, match_flags
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import usable_candidates
 from firmmatch.operators.reviews import REVIEW_KEY, verdicts
 from firmmatch.schemas import ADDRESS_FLAGS, IDENTITY_FLAGS
@@ -55,7 +56,7 @@ def candidate_evidence(replies: DataFrame) -> DataFrame:
 
 def learn(evidence: DataFrame, reviews: DataFrame) -> LogisticModel:
     """Fit the model to the verdicts of these reviews."""
-    examples = lookup(evidence, verdicts(reviews), REVIEW_KEY, "inner")
+    examples = splittable_join(evidence, verdicts(reviews), REVIEW_KEY, "inner")
     return LogisticModel.fit(examples, _FEATURES, fallback=_BY_CONFIDENCE)
 
 
@@ -76,7 +77,7 @@ def evaluate(scored: DataFrame, reviews: DataFrame) -> dict:
     Reviews are first counted by probability to four decimals, which bounds the ranking's size.
     """
     levels = aggregate(
-        lookup(reviews, scored, REVIEW_KEY, "inner"),
+        splittable_join(reviews, scored, REVIEW_KEY, "inner"),
         ["round(probability, 4) AS level"],
         yes="double(count_if(is_match))",
         no="double(count_if(NOT is_match))",

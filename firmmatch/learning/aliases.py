@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firmmatch.functions import text
 from firmmatch.operators.documents import with_computed_once
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import usable_candidates
 from firmmatch.operators.reviews import REVIEW_KEY, verdicts
 from firmmatch.sources.scratch import checkpointed
@@ -20,7 +21,8 @@ def substitutions(replies: DataFrame, reviews: DataFrame) -> DataFrame:
     ``alias`` is the shorter phrase and ``stands_for`` the longer; each comes once per company.
     """
     confirmed = verdicts(reviews).where("verdict")
-    compared = lookup(usable_candidates(replies), confirmed, REVIEW_KEY, "left_semi").selectExpr(
+    matches = splittable_join(usable_candidates(replies), confirmed, REVIEW_KEY, "left_semi")
+    compared = matches.selectExpr(
         "duns",
         """stack(2, 'name', name, match_name, 'streetaddress', streetaddress, match_streetaddress)
            AS (field_name, given, listed)""",
@@ -40,7 +42,9 @@ def substitutions(replies: DataFrame, reviews: DataFrame) -> DataFrame:
         length(array_join(phrase, ' ')), array_join(phrase, ' ') AS phrase))).phrase"""
     return (
         differing.where(f"forall(phrases, phrase -> size(phrase) BETWEEN 1 AND {_LONGEST_PHRASE})")
-        .selectExpr("field_name", f"{by_length}[0] AS alias", f"{by_length}[1] AS stands_for", "duns")
+        .selectExpr(
+            "field_name", f"{by_length}[0] AS alias", f"{by_length}[1] AS stands_for", "duns"
+        )
         .distinct()
     )
 
@@ -50,7 +54,7 @@ def name_aliases(
 ) -> DataFrame:
     """The substitutions that are a habit rather than a typo.
 
-    One must occur at several ``companies`` and make up a fair ``share`` of all that replace its alias.
+    Each occurs at several ``companies`` and is a fair ``share`` of its alias's substitutions.
     """
     pair = ["field_name", "alias", "stands_for"]
     counted = checkpointed(aggregate(substitutions(replies, reviews), pair, companies="count(1)"))
@@ -58,4 +62,6 @@ def name_aliases(
     shares = lookup(counted, totals, pair[:2]).selectExpr(
         *pair, "companies", "companies / total AS share"
     )
-    return shares.where((F.col("companies") >= minimum_companies) & (F.col("share") >= minimum_share))
+    return shares.where(
+        (F.col("companies") >= minimum_companies) & (F.col("share") >= minimum_share)
+    )

@@ -16,7 +16,9 @@ def calibrate_confidence(replies: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     if codes.isEmpty():
         return codes.selectExpr("*", "double(NULL) AS probability")
-    points = codes.selectExpr("*", "double(confidence_code) AS code", "confirmed / reviewed AS share")
+    points = codes.selectExpr(
+        "*", "double(confidence_code) AS code", "confirmed / reviewed AS share"
+    )
     learner = IsotonicRegression(
         featuresCol="code", labelCol="share", weightCol="reviewed", predictionCol="probability"
     )

@@ -12,7 +12,8 @@ from firmmatch.functions import instants, text
 from firmmatch.operators.grading import UNCLASSIFIED, grade_matches
 from firmmatch.operators.graphs import connected_components
 from firmmatch.operators.inputs import latest_records, with_inquiry_id
-from firmmatch.operators.keyed import aggregate, latest, lookup
+from firmmatch.operators.joins import lookup
+from firmmatch.operators.keyed import aggregate, latest
 from firmmatch.operators.replies import UNUSABLE, first_candidates
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
 from firmmatch.operators.timelines import as_of_join, runs

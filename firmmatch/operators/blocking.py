@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import STANDARD_FIELDS, distinct_records, standardize
-from firmmatch.operators.keyed import aggregate, lookup, narrowed
+from firmmatch.operators.joins import narrowed, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.schemas import INQUIRY_FIELDS
 from firmmatch.sources.scratch import checkpointed, measured, staged
 from firmmatch.validation import require_columns, require_positive
@@ -106,8 +107,8 @@ def candidate_pairs(
     only where it meets on the first of them, so the pairs need no shuffle to be distinct.
     """
     keys = match_keys(standardize(companies, id_column, *keep))
-    probes = lookup(keys, index.crowded_keys, KEY_COLUMNS).where("lanes IS DISTINCT FROM 0")
-    dealt = probes.selectExpr(
+    probes = splittable_join(keys, index.crowded_keys, KEY_COLUMNS)
+    dealt = probes.where("lanes IS DISTINCT FROM 0").selectExpr(
         "* EXCEPT (entries, lanes)", f"pmod(hash({id_column}), greatest(lanes, 1)) AS lane"
     )
     shared = [
@@ -148,7 +149,7 @@ def _postings(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """Every posting also tells how many lanes the entry's other keys have, so which are usable."""
     for kind in KEY_VALUES:
         keyed = entries.selectExpr("*", f"'{kind}' AS key_kind", f"{_key_value(kind)} AS key_value")
-        entries = lookup(keyed, crowded, KEY_COLUMNS).selectExpr(
+        entries = splittable_join(keyed, crowded, KEY_COLUMNS).selectExpr(
             "* EXCEPT (key_kind, key_value, entries, lanes)", f"coalesce(lanes, 1) AS {kind}_lanes"
         )
     own_lanes = " ".join(f"WHEN '{kind}' THEN {kind}_lanes" for kind in KEY_VALUES)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from firmmatch.functions import instants, variants
 from firmmatch.operators.documents import with_json_object
-from firmmatch.operators.keyed import aggregate, latest, lookup
+from firmmatch.operators.joins import lookup
+from firmmatch.operators.keyed import aggregate, latest
 from firmmatch.operators.results import stamp_date
 from firmmatch.operators.timelines import as_of_join, with_previous
 from firmmatch.validation import require_block_ids, require_text_columns
@@ -153,7 +154,9 @@ def refresh_list(
     )
     asking = lookup(members.distinct(), wishes, ["reg_id"], "inner")
     wanted = aggregate(asking, keys, wanted_by="count(1)")
-    fetched = aggregate(blocks.where("payload IS NOT NULL"), keys, last_fetched_at="max(fetched_at)")
+    fetched = aggregate(
+        blocks.where("payload IS NOT NULL"), keys, last_fetched_at="max(fetched_at)"
+    )
     judged = wanted.join(fetched, keys, "left").selectExpr(
         *keys,
         f"""CASE WHEN last_fetched_at IS NULL THEN 'missing'

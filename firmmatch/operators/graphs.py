@@ -1,12 +1,13 @@
 """Trees and clusters of any depth, in a number of passes that grows with its logarithm."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import measured, staged
 
 
@@ -83,34 +84,36 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     Every pass then hangs each node under its smallest neighbour and shrinks the resulting trees
     to their roots, which at least halves the nodes in two passes.
     """
-    hubs = aggregate(memberships, ["link"], low="min(node)", holders="count(1)").where("holders > 1")
+    hubs = aggregate(memberships, ["link"], low="min(node)", holders="count(1)")
     edges = (
-        lookup(memberships, hubs, ["link"], "inner")
+        lookup(memberships, hubs.where("holders > 1"), ["link"], "inner")
         .where("node > low")
         .selectExpr("node AS high", "low")
     )
-    levels = []
-    for done in count():
-        edges, size = measured(staged, edges.distinct(), edges="count(1)")
-        if done and not size["edges"]:
-            break
+    edges, levels = staged(edges.distinct()), []
+    while True:
         roots = climb(aggregate(edges, ["high AS node"], parent="min(low)")).roots
         levels.append(roots.selectExpr("node", "root AS cluster"))
-        edges = (
-            _moved(_moved(edges, "high", levels[-1]), "low", levels[-1])
-            .where("high != low")
-            .selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
+        # A hub is the low end of its edges, so that is where the hot keys are.
+        shrunk = _moved(_moved(edges, "low", levels[-1], lookup), "high", levels[-1])
+        between = shrunk.where("high != low").selectExpr(
+            "greatest(high, low) AS high", "least(high, low) AS low"
         )
+        edges, left = measured(staged, between.distinct(), edges="count(1)")
+        if not left["edges"]:
+            break
     clusters = levels[0]
     for level in levels[1:]:
         clusters = _moved(clusters, "cluster", level).unionByName(level)
     return clusters
 
 
-def _moved(rows: DataFrame, column: str, clusters: DataFrame) -> DataFrame:
+def _moved(
+    rows: DataFrame, column: str, clusters: DataFrame, join: Callable = splittable_join
+) -> DataFrame:
     """Replace the nodes in a column by their clusters, where they have one."""
     moves = clusters.selectExpr(f"node AS {column}", "cluster AS _target")
     others = [other for other in rows.columns if other != column]
-    return lookup(rows, moves, [column]).selectExpr(
+    return join(rows, moves, [column]).selectExpr(
         *others, f"coalesce(_target, {column}) AS {column}"
     )

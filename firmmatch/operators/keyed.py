@@ -1,4 +1,4 @@
-"""Picking and joining by key when one key may hold a large share of all rows."""
+"""Aggregating and picking by key when one key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -21,25 +21,3 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra:
     kept = [column for column in rows.columns if column not in keys and column not in extra]
     last_row = f"max_by(struct({', '.join(kept)}), struct({', '.join(order)}))"
     return aggregate(rows, keys, _last=last_row, **extra).selectExpr(*keys, "_last.*", *extra)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with hot keys to a table that has few rows per key.
-
-    Adaptive execution splits an oversized partition among many tasks, but only if both sides come
-    straight from a shuffle and nothing later relies on its partitioning. Neither holds next to an
-    aggregation on the same keys. Joining on a hash of the keys as well restores both.
-    """
-    as_text = ", ".join(f"string({key})" for key in keys)
-    route = f"xxhash64({as_text}) AS _route"
-    joined = rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
-
-
-def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table that a batch refers to.
-
-    Spark broadcasts the batch's keys if it finds them small, so the table is only scanned. A left
-    join from the batch would have to shuffle all of it.
-    """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")

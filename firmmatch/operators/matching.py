@@ -10,7 +10,8 @@ from firmmatch.functions import text
 from firmmatch.functions.similarity import agrees, rating, similarity
 from firmmatch.operators.blocking import KEY_COLUMNS, DirectoryIndex, candidate_pairs, match_keys
 from firmmatch.operators.inputs import company_inputs, standardize, with_inquiry_id
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import with_status
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.schemas import ENTRY_FIELDS, GRADE_COMPONENTS, INQUIRY_FIELDS
@@ -106,9 +107,9 @@ def match_companies(inputs: DataFrame, index: DirectoryIndex, k: int = 1) -> Dat
     """
     require_columns(index.directory, ENTRY_FIELDS)
     best = best_candidates(scored_inquiries(inputs, index), k)
-    described = lookup(best, index.directory.selectExpr("duns", *ENTRY_FIELDS), ["duns"], "inner")
+    entries = index.directory.selectExpr("duns", *ENTRY_FIELDS)
     answers = aggregate(
-        described,
+        splittable_join(best, entries, ["duns"], "inner"),
         ["inquiry_id"],
         _ranked=f"sort_array(collect_list(struct(candidate_no, {_CANDIDATE} AS candidate)))",
     )
@@ -136,7 +137,9 @@ def unresolved_records(
     """The records without one clear, accepted entry, each with the reason."""
     require_confidence(minimum_confidence)
     inputs = company_inputs(records, "record_id")
-    ranked = scored_inquiries(inputs, index).selectExpr("*", f"rank() OVER ({_BEST_FIRST}) AS place")
+    ranked = scored_inquiries(inputs, index).selectExpr(
+        "*", f"rank() OVER ({_BEST_FIRST}) AS place"
+    )
     leaders = aggregate(
         ranked.where("place = 1"),
         ["inquiry_id"],
@@ -165,8 +168,8 @@ def affected_records(records: DataFrame, changed: DataFrame, index: DirectoryInd
     even without all of them was so before as well, and plays no part.
     """
     touched = aggregate(match_keys(standardize(changed)), KEY_COLUMNS, forms="count(1)")
-    relevant = lookup(touched, index.crowded_keys, KEY_COLUMNS).where(
+    relevant = splittable_join(touched, index.crowded_keys, KEY_COLUMNS).where(
         f"entries IS NULL OR entries - forms <= {index.max_block}"
     )
     keys = match_keys(standardize(records, "record_id"))
-    return lookup(keys, relevant, KEY_COLUMNS, "left_semi").select("record_id").distinct()
+    return splittable_join(keys, relevant, KEY_COLUMNS, "left_semi").select("record_id").distinct()

@@ -7,7 +7,8 @@ time or ``seq``, which sorts before all of them.
 from pyspark.sql import DataFrame
 
 from firmmatch.functions.instants import utc_day
-from firmmatch.operators.keyed import aggregate, latest, lookup
+from firmmatch.operators.joins import lookup
+from firmmatch.operators.keyed import aggregate, latest
 from firmmatch.operators.timelines import as_of_join, runs, with_previous
 from firmmatch.operators.watchlists import MEMBER_KEY, valid_requests
 

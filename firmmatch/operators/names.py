@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from firmmatch.functions import text
 from firmmatch.functions.similarity import fingerprint, grams, jaccard
 from firmmatch.operators.documents import with_computed_once
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import checkpointed, measured, staged
 
-# About this many pairs can be ruled out by their fingerprints in the time it takes to shuffle a row.
+# Fingerprints rule out about this many pairs in the time it takes to shuffle one row.
 PAIRS_PER_SHUFFLED_ROW = 25
 
 _SEGMENTS = 4
@@ -89,8 +90,8 @@ def similar_name_pairs(
     """
     if not 0 < minimum_jaccard <= 1:
         raise ValueError(f"minimum_jaccard is {minimum_jaccard!r}; use a share above 0")
-    long_enough = names.where("length(name) >= 3")
-    names = checkpointed(long_enough.selectExpr("*", "unhex(md5(concat(country, '|', name))) AS id"))
+    digest = "substring(unhex(sha2(concat(country, '|', name), 256)), 1, 16) AS id"
+    names = checkpointed(names.where("length(name) >= 3").selectExpr("*", digest))
 
     # All names end in the same fillers, so that short ones too can go on sharing.
     fillers = ", ".join(f"'#{place}'" for place in range(1, _MAX_SHARED_GRAMS))
@@ -121,7 +122,8 @@ def similar_name_pairs(
     )
     submitted = names.selectExpr("id AS record_id", "country", "name AS record_name")
     listed = names.selectExpr("id AS entry_id", "name AS directory_name")
-    named = lookup(lookup(candidates, submitted, ["record_id"]), listed, ["entry_id"])
+    half_named = splittable_join(candidates, submitted, ["record_id"])
+    named = splittable_join(half_named, listed, ["entry_id"])
     compared = with_computed_once(
         named, jaccard=jaccard(grams("record_name", 3), grams("directory_name", 3))
     )
@@ -152,7 +154,7 @@ def _signature_pairs(
         crowded, figures = measured(checkpointed, crowded, groups="count(1)")
         if not figures["groups"]:
             return reduce(DataFrame.unionByName, map(_pairs, [*levels, members]))
-        in_crowded = partial(lookup, members, crowded, ["signature"])
+        in_crowded = partial(splittable_join, members, crowded, ["signature"])
         levels.append(in_crowded("left_anti"))
         members = staged(in_crowded("left_semi").drop("fan_out"))
 
@@ -228,7 +230,7 @@ def _rare_first(names: DataFrame) -> DataFrame:
         f"{_SIDES} AS sides",
         f"explode({grams('name', 3)}) AS gram",
     )
-    counted = lookup(held, aggregate(held, keys, holders="count(1)"), keys, "inner")
+    counted = splittable_join(held, aggregate(held, keys, holders="count(1)"), keys, "inner")
     return aggregate(
         counted,
         ["id", "signature", "sides"],

@@ -25,16 +25,16 @@ _QUALITY = """struct<
     matchGrade string,
     matchGradeComponentsCount int,
     matchDataProfile string,
-    matchGradeComponents array<struct<componentType string, componentRating string>>,
-    matchDataProfileComponents array<struct<componentType string, componentValue string>>>"""
-
-# The declared shape of a reply. Other keys are ignored.
-REPLY_FIELDS = {
-    "error": "struct<errorCode string, errorMessage string>",
-    "matchCandidates": (
-        f"array<struct<organization {_ORGANIZATION}, matchQualityInformation {_QUALITY}>>"
-    ),
-}
+    matchGradeComponents array<struct<{}>>,
+    matchDataProfileComponents array<struct<{}>>>"""
+
+_COMPONENTS = (
+    "componentType string, componentRating string",
+    "componentType string, componentValue string",
+)
+
+# The components are over half of a reply's values. This checks their shape but reads none of them.
+_UNREAD_COMPONENTS = ("unread string", "unread string")
 
 # The flat columns of a candidate, and where its struct has them.
 CANDIDATE_COLUMNS = {
@@ -61,11 +61,24 @@ FAILED = f"({UNUSABLE} OR (status = 'no_candidates' AND error_code IS NOT NULL))
 
 
 def parse_replies(
-    responses: DataFrame, column: str = "response_json", strict: bool = False
+    responses: DataFrame,
+    column: str = "response_json",
+    strict: bool = False,
+    components: bool = False,
 ) -> DataFrame:
-    """Add the typed ``response``, null if the text is malformed, and its status."""
+    """Add the typed ``response``, null if the text is malformed, and its status.
+
+    Keys outside the declared shape are ignored. The values of the grade and profile ``components``
+    are only read if asked for, which makes no difference to the status.
+    """
     require_columns(responses, [column])
-    return with_status(with_json_object(responses, column, REPLY_FIELDS, "response"), strict)
+    quality = _QUALITY.format(*(_COMPONENTS if components else _UNREAD_COMPONENTS))
+    candidate = f"struct<organization {_ORGANIZATION}, matchQualityInformation {quality}>"
+    fields = {
+        "error": "struct<errorCode string, errorMessage string>",
+        "matchCandidates": f"array<{candidate}>",
+    }
+    return with_status(with_json_object(responses, column, fields, "response"), strict)
 
 
 def with_status(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -149,11 +162,11 @@ def typed_candidates(replies: DataFrame) -> DataFrame:
     )
 
 
-def match_components(replies: DataFrame) -> DataFrame:
+def match_components(responses: DataFrame) -> DataFrame:
     """One row per element of a usable candidate's grade components and profile components."""
     quality = "candidate.matchQualityInformation"
     components = "array<struct<component_type string, component_value string>>"
-    candidates = usable_candidates(replies).selectExpr(
+    candidates = usable_candidates(parse_replies(responses, components=True)).selectExpr(
         "response_id",
         "candidate_no",
         f"cast({quality}.matchGradeComponents AS {components}) AS grade",

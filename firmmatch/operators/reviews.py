@@ -6,7 +6,8 @@ from firmmatch.functions import text
 from firmmatch.functions.statistics import wilson_lower_bound
 from firmmatch.operators.blocking import DirectoryIndex
 from firmmatch.operators.inputs import with_inquiry_id
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.matching import best_candidates, rank_candidates, scored_inquiries
 from firmmatch.operators.replies import parse_replies
 from firmmatch.operators.results import (
@@ -35,7 +36,8 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 def judged_candidates(replies: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """The given columns of every usable candidate, with its ``verdict`` or null."""
-    return lookup(graded_candidates(replies, "duns", *columns), verdicts(reviews), REVIEW_KEY)
+    candidates = graded_candidates(replies, "duns", *columns)
+    return splittable_join(candidates, verdicts(reviews), REVIEW_KEY)
 
 
 def threshold_sweep(replies: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -97,9 +99,10 @@ def matcher_quality(
 
     Only the reviewed inquiries are matched, and the replies' JSON is not read.
     """
-    listed = lookup(verdicts(reviews), index.directory, ["duns"], "left_semi")
+    listed = splittable_join(verdicts(reviews), index.directory, ["duns"], "left_semi")
     inquiries = responses.selectExpr("response_id", *INQUIRY_FIELDS).distinct()
-    reviewed = checkpointed(with_inquiry_id(lookup(listed, inquiries, ["response_id"], "inner")))
+    stored = splittable_join(listed, inquiries, ["response_id"], "inner")
+    reviewed = checkpointed(with_inquiry_id(stored))
 
     ranked = accept_matches(rank_candidates(scored_inquiries(reviewed, index)), minimum_confidence)
     reached = ranked.selectExpr("inquiry_id", "duns", "accepted AND candidate_no = 1 AS chosen")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from firmmatch.functions import text, variants
 from firmmatch.operators.documents import with_json_object
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup, splittable_join
+from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_reg_id, require_text_columns
 
 MEMBER_KEY = ("reg_id", "duns")
@@ -173,7 +174,7 @@ def health(
 ) -> DataFrame:
     """Per watchlist, its members by directory status and those no (duns, accounts) row names."""
     facts = directory.selectExpr("duns", "status", "true AS listed").join(companies, "duns", "full")
-    with_empty_lists = lookup(members, facts, ["duns"]).unionByName(
+    with_empty_lists = splittable_join(members, facts, ["duns"]).unionByName(
         watchlists.select("reg_id"), allowMissingColumns=True
     )
     return aggregate(

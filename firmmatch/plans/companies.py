@@ -13,6 +13,7 @@ from firmmatch.plans.defaults import BLOCK_IDS, EXPIRY_DAYS, RUN_DATE
 from firmmatch.plans.inputs import read_matched_companies, read_replies
 from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_batches
 from firmmatch.sources.output import Output
+from firmmatch.sources.scratch import checkpointed
 from firmmatch.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def append_data(
     """Attach the current payloads of the requested blocks to every row of the match result."""
     data = blocks.company_data(_blocks(spark, input_dir), block_ids)
     matches = match_and_cleanse(read_replies(spark, input_dir)).selectExpr("match_duns AS duns")
-    enriched = blocks.append_data(matches, data, run_date)
+    enriched = blocks.append_data(checkpointed(matches), data, run_date)
     written = Output(spark, output_dir).publish("enriched", enriched)
     return blocks.payload_columns(written, block_ids)
 

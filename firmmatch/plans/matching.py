@@ -107,7 +107,9 @@ def rematch_after_updates(
     if not output.table("matches").exists():
         match_companies(spark, input_dir, output.folder, minimum_confidence, max_block)
     updates = read_table(spark, input_dir, "directory_updates")
-    jobs.update_matches(_directory(spark, input_dir), updates, output, minimum_confidence, max_block)
+    jobs.update_matches(
+        _directory(spark, input_dir), updates, output, minimum_confidence, max_block
+    )
     return output.table("changes").read()
 
 

@@ -72,7 +72,7 @@ def matcher_service_agreement(
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     max_block: int = MAX_BLOCK,
 ) -> DataFrame:
-    """Measure per country how often the directory matcher and the service accept the same company."""
+    """Measure per country how often the directory matcher agrees with the service."""
     responses = read_table(spark, input_dir, "match_responses")
     index = read_index(spark, input_dir, max_block)
     return reviews.service_agreement(responses, index, minimum_confidence)

@@ -10,7 +10,6 @@ from firmmatch.jobs.backfill import Backfill
 from firmmatch.operators import replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import RUN_DATE
-from firmmatch.plans.inputs import read_replies
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
 
@@ -101,4 +100,4 @@ def parse_responses(
 
 def match_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the per-field ratings and profile values behind each match, which the result drops."""
-    return replies.match_components(read_replies(spark, input_dir))
+    return replies.match_components(read_table(spark, input_dir, "match_responses"))

@@ -21,6 +21,7 @@ from firmmatch.sources.tables import read_table
 from firmmatch.validation import require_block_ids
 
 _PREFIX = "spark.firmmatch.service."
+_REQUIRED_SETTINGS = ("apiUrl", "tokenUrl", "key", "secret")
 
 
 def service_match_calls(
@@ -62,9 +63,7 @@ def service_watchlist_calls(
 
 
 def _configured(spark: SparkSession) -> Service:
-    required = {
-        name: spark.conf.get(_PREFIX + name, None) for name in ("apiUrl", "tokenUrl", "key", "secret")
-    }
+    required = {name: spark.conf.get(_PREFIX + name, None) for name in _REQUIRED_SETTINGS}
     if missing := [_PREFIX + name for name, value in required.items() if not value]:
         raise ValueError(f"these Spark settings are missing: {', '.join(missing)}")
     rate = spark.conf.get(_PREFIX + "callsPerSecond", None)

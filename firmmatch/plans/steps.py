@@ -54,7 +54,7 @@ def conform_result(
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Show the ungraded candidates in the 56 standard columns, as the basic job would write them."""
+    """Show the ungraded candidates in the 56 standard columns, as the basic job writes them."""
     return results.match_and_cleanse(read_replies(spark, input_dir), minimum_confidence, run_date)
 
 

@@ -8,7 +8,8 @@ are still unanswered. To ask again what has been answered, use a new output.
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import distinct_records, with_inquiry_id
-from firmmatch.operators.keyed import aggregate, lookup
+from firmmatch.operators.joins import lookup
+from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests, valid_requests
 from firmmatch.schemas import INPUT_COLUMNS, INQUIRY_FIELDS
 from firmmatch.service.calls import CALLS_PER_STEP, send_calls
@@ -42,7 +43,9 @@ def match_records(
     Records with equal fields share one call. A null field is left out of it.
     """
     submitted = with_inquiry_id(distinct_records(records))
-    parameters = (f"concat('{key}=', url_encode({value}))" for key, value in MATCH_PARAMETERS.items())
+    parameters = (
+        f"concat('{key}=', url_encode({value}))" for key, value in MATCH_PARAMETERS.items()
+    )
     calls = with_inquiry_id(records.selectExpr(*INQUIRY_FIELDS).distinct()).selectExpr(
         "inquiry_id",
         "inquiry_id AS call_id",

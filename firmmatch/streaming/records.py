@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators.blocking import MAX_BLOCK, index_directory
 from firmmatch.operators.inputs import company_inputs, with_inquiry_id
-from firmmatch.operators.keyed import narrowed
+from firmmatch.operators.joins import narrowed
 from firmmatch.operators.matching import with_best_entry
 from firmmatch.operators.replies import FAILED, parse_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
@@ -25,7 +25,7 @@ def match_records(
     max_block: int = MAX_BLOCK,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Append each record's best entry to ``matches``, once. The directory is indexed at the start."""
+    """Append each record's best entry to ``matches``, once, from the directory as it is now."""
     require_confidence(minimum_confidence)
     inputs = company_inputs(records, "record_id")
     index = index_directory(directory, max_block).stored()

@@ -10,7 +10,8 @@ from firmmatch.jobs.results import parsed_once
 from firmmatch.operators import reports
 from firmmatch.operators.accounts import MATCH_COLUMNS, account_matches
 from firmmatch.operators.blocks import append_data, company_data
-from firmmatch.operators.keyed import latest, narrowed
+from firmmatch.operators.joins import narrowed
+from firmmatch.operators.keyed import latest
 from firmmatch.operators.replies import FAILED, parse_replies, unusable_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleanse, reply_outcomes
 from firmmatch.sources.output import Output
@@ -49,7 +50,7 @@ def enrich_matches(
     run_date: date | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Append each accepted reply to ``enriched``, with the blocks that were current at the start."""
+    """Append each accepted reply to ``enriched``, with the blocks that are current now."""
     outcomes = reply_outcomes(parse_replies(responses), minimum_confidence)
     accepted = outcomes.where("accepted").selectExpr("response_id", "source_id", "duns")
     data = staged(company_data(blocks, block_ids))
@@ -130,10 +131,8 @@ def detect_error_bursts(
     bursts = output.table("bursts")
 
     def handle(batch: DataFrame, label: str) -> None:
-        spans.merge(
-            batch.selectExpr("requested_at AS first_at", "requested_at AS last_at", "1L AS failures"),
-            label,
-        )
+        as_span = ("requested_at AS first_at", "requested_at AS last_at", "1L AS failures")
+        spans.merge(batch.selectExpr(*as_span), label)
         bursts.replace(reports.error_bursts(spans.read(), gap, minimum_failures), label)
 
     run_without_repeats(failures, "response_id", output, handle, every)

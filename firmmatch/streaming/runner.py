@@ -38,7 +38,8 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{every.total_seconds():f} seconds")
 
     # The number of state partitions is fixed at the first start and is not adapted later.
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    cores = spark.sparkContext.defaultParallelism
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
     unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     with temporary_settings(spark, unset):
         query = writer.start()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators import membership
 from firmmatch.operators.directory import adverse_updates
-from firmmatch.operators.keyed import lookup
+from firmmatch.operators.joins import lookup
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
 from firmmatch.sources.output import Output
 from firmmatch.streaming.runner import run_stream, run_without_repeats

@@ -27,7 +27,9 @@ def assert_matches_table(result: DataFrame, expected: pa.Table) -> None:
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for ours, theirs in zip(actual_rows, expected_rows):
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(
+        expected_rows
+    ), f"{len(actual_rows)} != {len(expected_rows)} rows"
 
 
 def _described(table: pa.Table) -> list[tuple[str, str]]:

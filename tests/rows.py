@@ -34,12 +34,14 @@ def at(days: float = 0, **more: float) -> datetime:
 def frame(schema: str, rows) -> DataFrame:
     """A DataFrame of tuples."""
     struct = StructType.fromDDL(schema)
-    arrow = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    arrow = pa.Table.from_pylist(
+        [dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)
+    )
     return SparkSession.active().createDataFrame(arrow, struct)
 
 
 def table(name: str, *rows: dict) -> DataFrame:
-    """An input table. Ids count from 1, times are ``at(0)`` and the company is ``ACME`` by default."""
+    """An input table. By default ids count from 1, times are ``at(0)`` and all are ``ACME``."""
     columns = table_columns(name)
     defaults = {**ACME, "source_id": 1, "is_delete": False, "status": "Active"}
     defaults |= {column: at(0) for column in columns if column.endswith("_at")}

@@ -86,7 +86,9 @@ def test_the_master_never_mixes_directory_and_record(spark):
 
 
 def test_corrections_tell_filling_reformatting_and_replacing_apart(spark):
-    found = candidate(name="ACME, LTD.", street="-", city="York", postal_code="LS11AA", country="GB")
+    found = candidate(
+        name="ACME, LTD.", street="-", city="York", postal_code="LS11AA", country="GB"
+    )
     assert_rows(
         accounts.cleanse_corrections(replies(answer(found, city=" "))),
         [("name", "reformatted"), ("city", "filled"), ("postal_code", "replaced")],
@@ -97,7 +99,11 @@ def test_corrections_tell_filling_reformatting_and_replacing_apart(spark):
 def test_contradictions_are_queued_until_somebody_decides(spark):
     evident = candidate("a", 4, name="ACME LTD", matchGrade="AAAA")
     parsed = replies(
-        matched(1, "a"), answer(evident, source_id=2), matched(3, "a"), matched(3, "a", 1), matched(4, None)
+        matched(1, "a"),
+        answer(evident, source_id=2),
+        matched(3, "a"),
+        matched(3, "a", 1),
+        matched(4, None),
     )
     reviews = table(
         "match_reviews",
@@ -114,7 +120,10 @@ def test_contradictions_are_queued_until_somebody_decides(spark):
 def test_a_missing_value_makes_no_match_stale(spark):
     ids = ["gone", "closed", "renamed", "moved", "vague"]
     parsed = replies(
-        *(answer(candidate(duns, name="Acme Ltd", city="Leeds"), source_id=n) for n, duns in enumerate(ids))
+        *(
+            answer(candidate(duns, name="Acme Ltd", city="Leeds"), source_id=n)
+            for n, duns in enumerate(ids)
+        )
     )
     directory = table(
         "company_directory",

@@ -30,7 +30,9 @@ def test_enrichment_keeps_every_row_and_takes_current_payloads(spark):
         (day, "1", None),
         (day, None, None),
     ]
-    assert blocks.payload_columns(enriched, ["a_1", "a_2", "b_1"]).columns[2:] == ["a_1", "a_2", "b"]
+    assert blocks.payload_columns(
+        enriched, ["a_1", "a_2", "b_1"]
+    ).columns[2:] == ["a_1", "a_2", "b"]
 
 
 @pytest.mark.parametrize("block_ids", [[], None, COMPANY_INFO, [""], [None]])
@@ -85,14 +87,21 @@ def test_changes_skip_unreadable_versions_and_ignore_layout(spark):
     )
     assert_rows(
         blocks.field_changes(fetched),
-        [(9, "revenueUsd", "10000000000", None), (9, "riskClass", "2", "3"), (7, "parentDuns", None, "007")],
+        [
+            (9, "revenueUsd", "10000000000", None),
+            (9, "riskClass", "2", "3"),
+            (7, "parentDuns", None, "007"),
+        ],
         "fetch_id", "field_name", "old_value", "new_value",
     )
 
 
 def test_a_match_gets_the_version_known_at_its_time(spark):
     fetched = table(
-        "data_blocks", fetch("a", "x", "first", 1), fetch("a", "x", None, 2), fetch("a", "y", "no", 2),
+        "data_blocks",
+        fetch("a", "x", "first", 1),
+        fetch("a", "x", None, 2),
+        fetch("a", "y", "no", 2),
         fetch("a", "x", "later", 9),
     )
     matches = frame(
@@ -125,7 +134,9 @@ def test_blocks_are_due_when_missing_or_older_than_the_limit(spark):
 
 
 def test_the_portfolio_counts_a_company_once_however_many_accounts_it_has(spark):
-    fetched = table("data_blocks", fetch("a", COMPANY_INFO, '{"industryCode": "1", "employees": 5}'))
+    fetched = table(
+        "data_blocks", fetch("a", COMPANY_INFO, '{"industryCode": "1", "employees": 5}')
+    )
     companies = frame("duns string, accounts bigint", [("a", 3), ("unknown", 2)])
     assert_rows(
         blocks.portfolio_by_industry(companies, fetched),

@@ -9,14 +9,18 @@ from tests.rows import answer, assert_rows, candidate, deliver
 
 @pytest.fixture
 def run(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(cli, "session_builder", lambda _: SimpleNamespace(getOrCreate=lambda: spark))
+    monkeypatch.setattr(
+        cli, "session_builder", lambda _: SimpleNamespace(getOrCreate=lambda: spark)
+    )
     deliver(tmp_path, "match_responses", answer(candidate("a", 6)))
     return lambda command, *options: cli.main([command, str(tmp_path), output.folder, *options])
 
 
 def test_options_reach_the_job(run, output):
     run("match_and_cleanse", "--minimum-confidence", "7", "--run-date", "2024-03-01")
-    assert_rows(output.table("results").read(), [(date(2024, 3, 1), False)], "update_date", "accepted")
+    assert_rows(
+        output.table("results").read(), [(date(2024, 3, 1), False)], "update_date", "accepted"
+    )
 
 
 def test_a_report_is_written_under_its_own_name(run, output):

@@ -135,7 +135,9 @@ def test_address_flags_for_every_combination_of_ratings(spark):
         number, street, city, state, postcode = (letter != "F" for letter in letters)
         at_the_house = letters[:2] == ("A", "A") and city
         by_postcode = same or state or (postcode and city) or (postcode and street)
-        assert row.addressMatchStrong == (at_the_house or (country == "NL" and number and by_postcode))
+        assert row.addressMatchStrong == (
+            at_the_house or (country == "NL" and number and by_postcode)
+        )
         assert row.addressMatchLoose == (sum([number, street, city, postcode or same]) >= 2)
 
 

@@ -66,7 +66,9 @@ def test_accounts_count_once_for_every_company_above_them(spark):
         frame("duns string, accounts bigint", direct.items()),
         frame("duns string, parent_duns string", PARENTS.items()),
     )
-    assert_rows(rollup, [(key, direct.get(key, 0), accounts[key], companies[key]) for key in accounts])
+    assert_rows(
+        rollup, [(key, direct.get(key, 0), accounts[key], companies[key]) for key in accounts]
+    )
 
 
 def test_the_number_of_passes_grows_with_the_logarithm_of_the_depth(spark):

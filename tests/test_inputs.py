@@ -93,4 +93,6 @@ def test_the_quality_profile_tells_null_from_blank(spark):
     copy = {"record_id": 9, "city": "𠀀é"}
     records = table("company_records", {"city": None}, {"city": "-"}, {"city": ""}, copy, copy)
     profile = inputs.quality_profile(records).where("field_name IN ('city', 'state')")
-    assert_rows(profile, [(None, "city", 4, 1, 2, 3, 2, 0.25), (None, "state", 4, 4, 0, 0, None, 0)])
+    assert_rows(
+        profile, [(None, "city", 4, 1, 2, 3, 2, 0.25), (None, "state", 4, 4, 0, 0, None, 0)]
+    )

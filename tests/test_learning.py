@@ -32,12 +32,16 @@ def test_acceptance_predicts_the_later_reviews(spark, large_tables, output):
 
     judged = run_sql(LATER_REVIEWS, large_tables).to_pandas().merge(scores)
     true, false = judged.is_match.sum(), (~judged.is_match).sum()
-    area = (judged.probability.rank()[judged.is_match].sum() - true * (true + 1) / 2) / (true * false)
+    area = (
+        judged.probability.rank()[judged.is_match].sum() - true * (true + 1) / 2
+    ) / (true * false)
     error = ((judged.probability - judged.is_match) ** 2).mean()
     assert area >= 0.86
     assert error <= 0.65 * judged.is_match.var(ddof=0)
     report = output.last_report()
-    assert (report["area_under_roc"], report["squared_error"]) == pytest.approx((area, error), abs=1e-3)
+    assert (report["area_under_roc"], report["squared_error"]) == pytest.approx(
+        (area, error), abs=1e-3
+    )
 
 
 def test_the_learned_matcher_hits_the_later_reviews(spark, large_tables, output):
@@ -55,8 +59,12 @@ def test_the_learned_matcher_hits_the_later_reviews(spark, large_tables, output)
     assert (report["recall"], report["precision"]) == pytest.approx((recall, precision))
 
 
-@pytest.mark.parametrize("run", [learning.learned_match_acceptance, learning.learned_company_matcher])
-def test_neither_later_reviews_nor_saving_the_model_change_the_output(spark, small_tables, tmp_path, run):
+@pytest.mark.parametrize(
+    "run", [learning.learned_match_acceptance, learning.learned_company_matcher]
+)
+def test_neither_later_reviews_nor_saving_the_model_change_the_output(
+    spark, small_tables, tmp_path, run
+):
     original = values(run(spark, small_tables, str(tmp_path / "model")))
     for name in ("match_responses.parquet", "company_directory.parquet"):
         shutil.copyfile(Path(small_tables, name), tmp_path / name)
@@ -70,7 +78,10 @@ def test_neither_later_reviews_nor_saving_the_model_change_the_output(spark, sma
 
 def test_reviews_are_divided_at_midnight_utc(spark):
     reviews = table(
-        "match_reviews", review(1, "a", reviewed_at=at(microseconds=-1)), review(2, "a"), review(3, "a", None)
+        "match_reviews",
+        review(1, "a", reviewed_at=at(microseconds=-1)),
+        review(2, "a"),
+        review(3, "a", None),
     )
     earlier, later = split_reviews(reviews, date(2024, 1, 1))
     assert (values(earlier, "response_id"), values(later, "response_id")) == ([(1,)], [(2,)])
@@ -88,7 +99,10 @@ def test_a_site_is_found_however_common_each_of_its_parts_is(spark):
     directory = table(
         "company_directory",
         *({"duns": f"suite{n}", "streetaddress": f"1 High St, Suite {n}"} for n in crowd),
-        *({"duns": f"twin{n}", "name": "Twin Metals", "city": "York", "postal_code": None} for n in crowd),
+        *(
+            {"duns": f"twin{n}", "name": "Twin Metals", "city": "York", "postal_code": None}
+            for n in crowd
+        ),
     )
     records = table(
         "company_records",
@@ -96,16 +110,20 @@ def test_a_site_is_found_however_common_each_of_its_parts_is(spark):
         {"name": "Metals Twin", "city": "York", "postal_code": None, "country": "UK"},
         dict.fromkeys(("name", "streetaddress", "city", "postal_code", "country")),
     )
-    pairs = matcher.compare(records, directory)
-    model = matcher.learn(pairs, table("match_responses"), table("match_reviews"))
-    answers = matcher.answer(records, matcher.choose(pairs, model, 0), "record_id")
+    index = matcher.index_sites(directory)
+    model = matcher.learn(table("match_responses"), table("match_reviews"), index)
+    answers = matcher.match(records, "record_id", index, model, minimum_probability=0)
     assert_rows(answers, [(1, "suite17"), (2, "twin0"), (3, None)], "record_id", "duns")
 
 
 def test_calibration_pools_codes_whose_shares_fall(spark):
     verdicts = [(2, False), (4, True), (4, True), (4, False), (6, False), (9, True)]
-    parsed = replies(*(answer(candidate("a", code)) for code, _ in verdicts), answer(candidate("a", 7)))
-    reviews = table("match_reviews", *(review(n, "a", case[1]) for n, case in enumerate(verdicts, 1)))
+    parsed = replies(
+        *(answer(candidate("a", code)) for code, _ in verdicts), answer(candidate("a", 7))
+    )
+    reviews = table(
+        "match_reviews", *(review(n, "a", case[1]) for n, case in enumerate(verdicts, 1))
+    )
     assert_rows(
         calibrate_confidence(parsed, reviews),
         [(2, 1, 0, 0.0), (4, 3, 2, 0.5), (6, 1, 0, 0.5), (9, 1, 1, 1.0)],
@@ -123,9 +141,14 @@ def test_habits_become_aliases_but_typos_and_refuted_matches_do_not(spark):
         ("e", "Echo Foods", "Echo Glass", False),
     ]
     parsed = replies(
-        *(answer(candidate(duns, name=listed, street="1 High Street"), name=given) for duns, given, listed, _ in cases)
+        *(
+            answer(candidate(duns, name=listed, street="1 High Street"), name=given)
+            for duns, given, listed, _ in cases
+        )
+    )
+    reviews = table(
+        "match_reviews", *(review(n, case[0], case[3]) for n, case in enumerate(cases, 1))
     )
-    reviews = table("match_reviews", *(review(n, case[0], case[3]) for n, case in enumerate(cases, 1)))
     assert_rows(
         name_aliases(parsed, reviews),
         [("name", "INTL", "INTERNATIONAL", 2, 1.0), ("streetaddress", "ST", "STREET", 3, 1.0)],
@@ -137,7 +160,9 @@ def test_agreement_weights_equal_iterating_over_every_pair(spark, small_tables):
     pairs = [letters[1:] for letters in run_sql(same_named, small_tables)["letters"].to_pylist()]
 
     def likelihood(pair: str, chances: list[float]) -> float:
-        return math.prod({"F": 1 - chance, "Z": 1}.get(letter, chance) for letter, chance in zip(pair, chances))
+        return math.prod(
+            {"F": 1 - chance, "Z": 1}.get(letter, chance) for letter, chance in zip(pair, chances)
+        )
 
     def agreement(weights: list[float]) -> list[float]:
         def total(field: int, letters: str) -> float:
@@ -151,5 +176,7 @@ def test_agreement_weights_equal_iterating_over_every_pair(spark, small_tables):
         weights = [own / (own + (1 - p) * likelihood(pair, u)) for own, pair in zip(right, pairs)]
         p, m, u = sum(weights) / len(pairs), agreement(weights), agreement([1 - w for w in weights])
 
-    found = {row[0]: row[1:] for row in values(learning.field_agreement_weights(spark, small_tables))}
+    found = {
+        row[0]: row[1:] for row in values(learning.field_agreement_weights(spark, small_tables))
+    }
     assert found == {field: pytest.approx((*own, p)) for field, *own in zip(FIELDS, m, u)}

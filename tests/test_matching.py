@@ -87,7 +87,8 @@ def test_a_key_is_usable_up_to_and_including_the_limit(spark):
     records = table("company_records", {})
     sizes = blocking.key_sizes(records.union(records), directory, max_block=2)
     assert_rows(
-        sizes, [("GB", "name", "ACME", 2, 1, 2, False), ("GB", "city_name", "LEEDS|ACME", 2, 1, 2, False)]
+        sizes,
+        [("GB", "name", "ACME", 2, 1, 2, False), ("GB", "city_name", "LEEDS|ACME", 2, 1, 2, False)],
     )
     pairs = blocking.candidate_pairs(records, blocking.index_directory(directory, 1), "record_id")
     assert values(pairs, "duns", "by_name", "by_postcode") == [("a", False, True)]
@@ -159,7 +160,11 @@ def test_updating_matches_equals_matching_anew(spark, output, tmp_path):
     assert jobs.update_matches(directory, updates, output, max_block=2)["rematched"] == 4
     assert_rows(
         output.table("changes").read(),
-        [(1, None, "opened", "gained"), (2, "shut", None, "lost"), (3, "moved", "a-successor", "switched")],
+        [
+            (1, None, "opened", "gained"),
+            (2, "shut", None, "lost"),
+            (3, "moved", "a-successor", "switched"),
+        ],
         "record_id", "old_duns", "new_duns", "change_kind",
     )
     anew = Output(spark, str(tmp_path / "anew"))

@@ -90,7 +90,7 @@ def test_components_keep_their_places_and_equal_elements(spark):
     )
     row = answer(candidate(), found, response_id=5)
     assert_rows(
-        match_components(replies(row, row)),
+        match_components(table("match_responses", row, row)),
         [
             (5, 2, "grade", 1, "Name", "A"),
             (5, 2, "grade", 2, None, None),

@@ -10,7 +10,9 @@ from tests.rows import answer, assert_rows, at, candidate, error, frame, replies
 
 def test_rates_keep_a_missing_country_apart_from_the_subtotal(spark):
     copy = answer(candidate(), response_id=9, country="gb ", requested_at=at(microseconds=-1))
-    parsed = replies(answer(candidate(confidence=4), country=None), answer(country="-"), error(), copy, copy)
+    parsed = replies(
+        answer(candidate(confidence=4), country=None), answer(country="-"), error(), copy, copy
+    )
     december, january = date(2023, 12, 1), date(2024, 1, 1)
     assert_rows(
         reports.match_rates(reply_outcomes(parsed)),
@@ -44,7 +46,9 @@ def test_the_weekly_rate_spans_calendar_days_not_rows(spark):
 
 
 def test_the_sweep_uses_the_latest_decided_review(spark):
-    parsed = replies(answer(candidate("a", 9), candidate("b", 2)), answer(candidate("c", 2), source_id=None))
+    parsed = replies(
+        answer(candidate("a", 9), candidate("b", 2)), answer(candidate("c", 2), source_id=None)
+    )
     judged = table(
         "match_reviews",
         {"response_id": 1, "duns": "a", "is_match": True},

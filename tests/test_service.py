@@ -29,7 +29,9 @@ def remote(tmp_path):
     (tmp_path / "down").write_text("")
     transport = partial(fake_service.RecordingTransport, str(tmp_path))
     return SimpleNamespace(
-        service=replace(SERVICE, connections=2, attempts=1, first_wait_seconds=0, transport=transport),
+        service=replace(
+            SERVICE, connections=2, attempts=1, first_wait_seconds=0, transport=transport
+        ),
         fail_on=(tmp_path / "down").write_text,
         calls=lambda: (tmp_path / "calls").read_text().splitlines(),
     )
@@ -93,7 +95,9 @@ def test_the_http_transport_keeps_its_connection_and_survives_losing_it(monkeypa
     def connect(connection) -> None:
         opened.append(connection.host)
         connection.sock = SimpleNamespace(
-            sendall=written.append, makefile=lambda _: io.BytesIO(answers.pop(0)), close=lambda: None
+            sendall=written.append,
+            makefile=lambda _: io.BytesIO(answers.pop(0)),
+            close=lambda: None,
         )
 
     monkeypatch.setattr(http.client.HTTPSConnection, "connect", connect)
@@ -145,7 +149,9 @@ def test_only_unanswered_fetches_are_repeated_and_errors_give_no_payload(spark,
     remote.fail_on("")
     blocks = jobs.fetch_blocks(wanted, remote.service, output)
     assert remote.calls()[3:] == ["GET /data/duns/slow?blockIDs=x"]
-    assert_rows(blocks, [("a", False), ("slow", False), ("unknown", True)], "duns", "payload IS NULL")
+    assert_rows(
+        blocks, [("a", False), ("slow", False), ("unknown", True)], "duns", "payload IS NULL"
+    )
 
 
 def test_a_service_that_is_down_is_left_alone(spark, output, remote):
@@ -159,7 +165,12 @@ def test_a_service_that_is_down_is_left_alone(spark, output, remote):
 def test_no_request_for_a_member_overtakes_an_unanswered_one(spark, output, remote):
     requests = table(
         "watchlist_requests",
-        add("r", "a"), delete("r", "a"), add("r", "a"), add("r", "../b c"), delete("r", "a"), add("r", None),
+        add("r", "a"),
+        delete("r", "a"),
+        add("r", "a"),
+        add("r", "../b c"),
+        delete("r", "a"),
+        add("r", None),
     )
     remote.fail_on("DELETE")
     jobs.change_watchlists(requests, remote.service, output, calls_per_step=3)

@@ -69,7 +69,10 @@ def test_a_late_update_neither_overwrites_nor_revives(spark, output):
     )
     late = table(
         "directory_updates",
-        *({"update_id": 7 + n, "duns": duns, "name": "Late"} for n, duns in enumerate(("edited", "gone", "new"))),
+        *(
+            {"update_id": 7 + n, "duns": duns, "name": "Late"}
+            for n, duns in enumerate(("edited", "gone", "new"))
+        ),
     )
     upserts.merge_directory_updates(entries, {"monday": newer}, output)
     merged = upserts.merge_directory_updates(entries, {"tuesday": late, "again": late}, output)

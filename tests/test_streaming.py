@@ -30,7 +30,9 @@ def interrupted(spark, inbox, output, monkeypatch):
 
     def run(stream, table_name: str, first: list[dict], second: list[dict]):
         deliver(inbox, table_name, *first)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="Stopped"
+        ):
             patch.setattr(VersionedTable, "_commit", commit_and_stop)
             stream(spark, str(inbox), output.folder)
         deliver(inbox, table_name, *second)
@@ -40,7 +42,9 @@ def interrupted(spark, inbox, output, monkeypatch):
 
 
 def matched(response_id: int, duns: str, days: float = 0, confidence: int = 8, **more) -> dict:
-    return answer(candidate(duns, confidence), response_id=response_id, requested_at=at(days), **more)
+    return answer(
+        candidate(duns, confidence), response_id=response_id, requested_at=at(days), **more
+    )
 
 
 def test_grading_repeats_repeated_rows_and_no_others(interrupted, output):
@@ -56,7 +60,9 @@ def test_enrichment(interrupted, inbox):
     deliver(inbox, "data_blocks", {"duns": "a", "block_id": "financials_L1_v1", "payload": "{}"})
     first, second = [matched(1, "a"), matched(2, "a", confidence=4)], [matched(3, None)]
     result = interrupted(streams.stream_append_data, "match_responses", first, second)
-    assert_rows(result, [(1, None, "{}"), (3, None, None)], "response_id", "companyinfo", "financials")
+    assert_rows(
+        result, [(1, None, "{}"), (3, None, None)], "response_id", "companyinfo", "financials"
+    )
 
 
 def test_a_late_match_is_history_but_not_current(interrupted):
@@ -69,10 +75,18 @@ def test_a_late_match_is_history_but_not_current(interrupted):
 
 def test_a_late_reply_counts_in_its_own_hour_and_a_copy_does_not(interrupted):
     first = [matched(1, "a", confidence=9), matched(2, "a", 900)]
-    second = [first[0], matched(3, "a", 0.04, confidence=2), error(response_id=4, requested_at=at(hours=1))]
+    second = [
+        first[0],
+        matched(3, "a", 0.04, confidence=2),
+        error(response_id=4, requested_at=at(hours=1)),
+    ]
     assert_rows(
         interrupted(streams.stream_hourly_match_rates, "match_responses", first, second),
-        [(at(0), 2, 1, 1, 0, 0, 5.5), (at(hours=1), 1, 0, 0, 0, 1, None), (at(900), 1, 1, 0, 0, 0, 8.0)],
+        [
+            (at(0), 2, 1, 1, 0, 0, 5.5),
+            (at(hours=1), 1, 0, 0, 0, 1, None),
+            (at(900), 1, 1, 0, 0, 0, 8.0),
+        ],
     )
 
 
@@ -82,14 +96,18 @@ def test_a_late_failure_joins_two_bursts(interrupted):
 
     first = [*failures(0, 1, 2, 60, 61, 62, 92, 93), matched(-1, "a", 0.01)]
     assert_rows(
-        interrupted(streams.stream_error_bursts, "match_responses", first, failures(31, 93, 500, 510, 520)),
+        interrupted(
+            streams.stream_error_bursts, "match_responses", first, failures(31, 93, 500, 510, 520)
+        ),
         [(at(0), at(minutes=62), 7), (at(minutes=500), at(minutes=520), 3)],
     )
 
 
 def test_each_record_is_answered_once(interrupted, inbox):
     deliver(inbox, "company_directory", {"duns": "a"})
-    result = interrupted(streams.stream_match_companies, "company_records", [{}], [{}, {"country": None}])
+    result = interrupted(
+        streams.stream_match_companies, "company_records", [{}], [{}, {"country": None}]
+    )
     assert_rows(result, [(1, 1, "a", 9, True), (2, 1, None, None, False)])
 
 

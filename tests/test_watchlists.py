@@ -70,7 +70,11 @@ def test_a_table_of_numeric_ids_is_refused(spark, output):
 def test_replies_count_by_their_exact_codes(spark):
     added = '"information": {"code": "21113"}'
     texts = {
-        "added": [f"{{{added}}}", f'{{"error": {{"errorCode": "1"}}, {added}}}', f'{{"error": 5, {added}}}'],
+        "added": [
+            f"{{{added}}}",
+            f'{{"error": {{"errorCode": "1"}}, {added}}}',
+            f'{{"error": 5, {added}}}',
+        ],
         "already": [f'{{"error": {{"errorCode": "21012"}}, {added}}}'],
         None: [
             None, "", f"{{{added}", f"[{{{added}}}]", f"{{{added}}} x",
@@ -106,10 +110,17 @@ def test_health_includes_empty_and_undeclared_watchlists(spark):
     result = watchlists.health(
         table("watchlists", {"reg_id": "empty"}, {"reg_id": "s"}),
         members(*START, ("r", "c"), ("r", "d")),
-        table("company_directory", {"duns": "a"}, {"duns": "b", "status": ""}, {"duns": "c", "status": None}),
+        table(
+            "company_directory",
+            {"duns": "a"},
+            {"duns": "b", "status": ""},
+            {"duns": "c", "status": None},
+        ),
         frame("duns string, accounts bigint", [("a", 2), ("d", 1)]),
     )
-    assert_rows(result, [("empty", 0, 0, 0, 0, 0, 0), ("s", 1, 1, 0, 0, 0, 0), ("r", 4, 1, 1, 1, 1, 2)])
+    assert_rows(
+        result, [("empty", 0, 0, 0, 0, 0, 0), ("s", 1, 1, 0, 0, 0, 0), ("r", 4, 1, 1, 1, 1, 2)]
+    )
 
 
 def test_alerts_get_a_folder_for_any_watchlist_id(spark, output):
