@@ -1,8 +1,7 @@
 """Regrading a whole archive of replies into a result table that is kept by UTC day."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import DailyTable
 from firmmatch.validation import require_company_inputs, require_confidence, require_positive
 
+ROWS_PER_STEP = 500_000_000
+
 _DAY = utc_day("requested_at")
 
 
@@ -36,16 +37,16 @@ class Backfill:
         responses: DataFrame,
         minimum_confidence: int = MINIMUM_CONFIDENCE,
         redo: Iterable[date] = (),
-        days_per_step: int = 100,
+        rows_per_step: int = ROWS_PER_STEP,
     ) -> dict:
         """Write the unfinished days and those to ``redo``. A stop loses one step at most."""
         require_confidence(minimum_confidence)
         require_company_inputs(responses)
-        require_positive(days_per_step=days_per_step)
+        require_positive(rows_per_step=rows_per_step)
         # One row per day of the calendar.
-        present = {day for (day,) in responses.selectExpr(_DAY).distinct().collect()}
-        pending = sorted((present - self.ledger.days()).union(redo))
-        for days in batched(pending, days_per_step):
+        sizes = dict(aggregate(responses, [_DAY], size="count(1)").collect())
+        pending = sorted((sizes.keys() - self.ledger.days()).union(redo))
+        for days in _steps(pending, sizes, rows_per_step):
             # The range lets the scan skip the files and row groups of other days.
             in_range = responses.where(
                 f"""requested_at >= {start_of(days[0])}
@@ -54,7 +55,7 @@ class Backfill:
             self._write(in_range.where(is_one_of(_DAY, days)), days, minimum_confidence)
         if not self.ledger.exists():
             self._write(responses, (), minimum_confidence)
-        return self.output.report(days=len(present), days_written=len(pending))
+        return self.output.report(days=len(sizes), days_written=len(pending))
 
     def reconciliation(self) -> DataFrame:
         """Per day, the input rows by status beside the rows that the result table really holds."""
@@ -81,3 +82,14 @@ class Backfill:
             counts = {status: f"count_if(status = '{status}')" for status in STATUSES}
             totals = aggregate(replies, ["update_date"], input_rows="count(1)", **counts)
             self.ledger.replace_days(totals, days)
+
+
+def _steps(days: Sequence[date], sizes: Mapping[date, int], limit: int) -> Iterator[list[date]]:
+    """The days in order, in groups that end as soon as they have that many rows."""
+    step, rows = [], 0
+    for day in days:
+        step.append(day)
+        rows += sizes.get(day, 0)
+        if rows >= limit or day == days[-1]:
+            yield step
+            step, rows = [], 0

@@ -40,9 +40,9 @@ def onboard(
 ) -> DataFrame:
     """Match each account's latest record, enrich it and put its company on a watchlist.
 
-    Writes ``no_account``, ``matches``, ``enrichment``, ``new_members`` and ``members``, and returns
-    the enriched accounts with their ``outcome``. The parameters, run date included, name the run:
-    a stage that this run has finished in the output folder is read and not done again.
+    Writes ``no_account``, ``matches``, ``enrichment``, ``new_members`` and ``watchlist_members``,
+    and returns the enriched accounts with their ``outcome``. The parameters, run date included,
+    name the run: a stage that this run has finished in the output folder is not done again.
     """
     require_confidence(minimum_confidence)
     require_block_ids(block_ids)
@@ -74,7 +74,7 @@ def onboard(
         .selectExpr(*MEMBER_KEY, "source_id AS seq")
     )
     added = stage("new_members", lambda: new_members(members, wanted))
-    stage("members", lambda: members.selectExpr(*MEMBER_KEY).union(added.drop("seq")))
+    stage("watchlist_members", lambda: members.selectExpr(*MEMBER_KEY).union(added.drop("seq")))
     output.report(**counts)
 
     adding = added.selectExpr("seq AS source_id", "true AS adds")

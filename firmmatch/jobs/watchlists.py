@@ -14,25 +14,27 @@ _LONGEST_FOLDER_NAME = 200
 
 
 def add_members(members: DataFrame, requests: DataFrame, output: Output) -> dict:
-    """Write the ``invalid_requests``, an ``add_summary`` per watchlist and the next ``members``."""
+    """Write the next ``watchlist_members``, the ``invalid_requests`` and an ``add_summary``."""
     require_text_columns(members, watchlists.MEMBER_KEY)
     invalid = watchlists.invalid_requests(requests).where("NOT is_delete")
     summary = watchlists.add_summary(members, watchlists.add_outcomes(members, requests))
     return output.report(
         invalid_requests=output.table("invalid_requests").replace(invalid),
         watchlists=output.table("add_summary").replace(summary),
-        members=output.table("members").replace(watchlists.watchlist_add(members, requests)),
+        members=output.table("watchlist_members").replace(
+            watchlists.watchlist_add(members, requests)
+        ),
     )
 
 
 def delete_members(members: DataFrame, requests: DataFrame, output: Output) -> dict:
-    """Write the next ``members``, and to ``delete_outcomes`` which requests named a member."""
+    """Write the next ``watchlist_members`` and the ``delete_outcomes`` of the requests."""
     require_text_columns(members, watchlists.MEMBER_KEY)
     remaining = watchlists.watchlist_delete(members, requests)
     outcomes = watchlists.delete_outcomes(members, requests)
     return output.report(
         requests=output.table("delete_outcomes").replace(outcomes),
-        members=output.table("members").replace(remaining),
+        members=output.table("watchlist_members").replace(remaining),
     )
 
 

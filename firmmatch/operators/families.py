@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.graphs import Forest, climb, subtree_sums
+from firmmatch.sources.scratch import staged
 
 
 def family_roots(profiles: DataFrame) -> DataFrame:
@@ -34,4 +35,4 @@ def account_rollup(companies: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _family_forest(profiles: DataFrame) -> Forest:
     owned = profiles.where("parent_duns != duns")
-    return climb(owned.selectExpr("duns AS node", "parent_duns AS parent"))
+    return climb(staged(owned.selectExpr("duns AS node", "parent_duns AS parent")))

@@ -28,9 +28,9 @@ def climb(links: DataFrame) -> Forest:
 
     Every pass takes each node to its ancestor's ancestor, which doubles the distance covered.
     A tree has nodes at every depth up to its greatest, so once a pass brings no node to its root,
-    all that are left lead into circles.
+    all that are left lead into circles. The links are read several times.
     """
-    climbing = staged(links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS top"))
+    climbing = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS top")
     arrived, jumps = [], []
     while True:
         jumps.append(climbing.selectExpr("node", "ancestor"))

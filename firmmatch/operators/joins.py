@@ -10,6 +10,7 @@ from firmmatch.operators.keyed import aggregate
 
 # A key is divided into one part per this many rows.
 ROWS_PER_SALT = 10_000
+_TYPICAL_ROW_BYTES = 100
 
 # These bound what salting broadcasts and copies. Adaptive execution splits whatever is left.
 _MAX_SALTED_KEYS = 1000
@@ -23,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     of a frequent key are dealt out among several tasks, and its table rows are copied to each.
     Counting reads the rows once more, so they should come from a scan, a checkpoint or a shuffle.
     """
-    if rows.isStreaming or _is_broadcast(table):
+    if not _needs_salt(rows, table):
         return rows.join(table, list(keys), how)
 
     route = _route(keys)
@@ -75,7 +76,15 @@ def _route(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _route"
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table is within the session's limit for a broadcast."""
+def _needs_salt(rows: DataFrame, table: DataFrame) -> bool:
+    """Not if the rows cannot be counted, would not fill one part, or get the table broadcast."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return (
+        not rows.isStreaming
+        and _estimated_bytes(rows) > ROWS_PER_SALT * _TYPICAL_ROW_BYTES
+        and _estimated_bytes(table) > limit
+    )
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

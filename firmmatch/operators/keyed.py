@@ -21,3 +21,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra:
     kept = [column for column in rows.columns if column not in keys and column not in extra]
     last_row = f"max_by(struct({', '.join(kept)}), struct({', '.join(order)}))"
     return aggregate(rows, keys, _last=last_row, **extra).selectExpr(*keys, "_last.*", *extra)
+
+
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report has its fixed rows even if there is no data."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

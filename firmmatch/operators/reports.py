@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmmatch.functions import instants, text
 from firmmatch.operators.grading import decode_data_profile, decode_match_grade
 from firmmatch.operators.inputs import with_inquiry_id
-from firmmatch.operators.keyed import aggregate
+from firmmatch.operators.keyed import aggregate, with_null_row
 from firmmatch.operators.replies import first_candidates
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches, graded_candidates
 from firmmatch.schemas import GRADE_COMPONENTS, PROFILE_COMPONENTS
@@ -34,12 +34,17 @@ def match_rates(outcomes: DataFrame) -> DataFrame:
         f"{text.cleaned('country')} AS country",
         "outcome",
     ).distinct()
-    totals = replies.rollup("month_start", "country").agg(
+    countries = aggregate(replies, ["month_start", "country"], **_OUTCOME_COUNTS)
+    totals = with_null_row(countries).rollup("month_start", "country").agg(
         F.expr("elt(bit_count(grouping_id()) + 1, 'country', 'month', 'total') AS grain"),
-        *(F.expr(f"{count} AS {name}") for name, count in _OUTCOME_COUNTS.items()),
+        *(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in _OUTCOME_COUNTS),
     )
-    return totals.selectExpr(
-        "grain", "month_start", "country", *_OUTCOME_COUNTS, "accepted / replies AS acceptance_rate"
+    return totals.where("replies > 0 OR grain = 'total'").selectExpr(
+        "grain",
+        "month_start",
+        "country",
+        *_OUTCOME_COUNTS,
+        "try_divide(accepted, replies) AS acceptance_rate",
     )
 
 

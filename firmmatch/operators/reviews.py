@@ -7,7 +7,7 @@ from firmmatch.functions.statistics import wilson_lower_bound
 from firmmatch.operators.blocking import DirectoryIndex
 from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.operators.joins import lookup, splittable_join
-from firmmatch.operators.keyed import aggregate
+from firmmatch.operators.keyed import aggregate, with_null_row
 from firmmatch.operators.matching import best_candidates, rank_candidates, scored_inquiries
 from firmmatch.operators.replies import parse_replies
 from firmmatch.operators.results import (
@@ -57,8 +57,7 @@ def threshold_sweep(replies: DataFrame, reviews: DataFrame) -> DataFrame:
         **{column: f"sum({column})" for column in ("candidates", "confirmed", "refuted")},
         accounts="count(source_id) FILTER (WHERE confidence_code = best_code)",
     )
-    never_empty = codes.unionByName(replies.sparkSession.range(1), allowMissingColumns=True)
-    thresholds = never_empty.selectExpr(
+    thresholds = with_null_row(codes).selectExpr(
         "*",
         f"explode(sequence({CONFIDENCE_CODES[0]}, {CONFIDENCE_CODES[-1]})) AS minimum_confidence",
     )

@@ -29,12 +29,15 @@ def monthly_sketches(outcomes: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """The different accounts and companies of each given month, and of 'all' of them together."""
-    periods = sketches.selectExpr("explode(array(period, 'all')) AS period", "* EXCEPT (period)")
-    return aggregate(
-        periods,
-        ["period"],
-        accounts="hll_sketch_estimate(hll_union_agg(account_sketch))",
-        companies="hll_sketch_estimate(hll_union_agg(company_sketch))",
+    together = sketches.selectExpr(
+        "'all' AS period",
+        "hll_union_agg(account_sketch) AS account_sketch",
+        "hll_union_agg(company_sketch) AS company_sketch",
+    )
+    return sketches.unionByName(together).selectExpr(
+        "period",
+        "hll_sketch_estimate(account_sketch) AS accounts",
+        "hll_sketch_estimate(company_sketch) AS companies",
     )
 
 
@@ -52,8 +55,9 @@ def name_score_quantiles(replies: DataFrame) -> DataFrame:
 def frequent_names(responses: DataFrame, minimum_share: float = 0.001) -> DataFrame:
     """The standardized names with at least that share of the calls, and none with half of it.
 
-    A frequent-items sketch with 20 counters per ``1 / minimum_share`` overstates a count by less
-    than a quarter of that share, so the line is drawn at three quarters. No name is shuffled.
+    Groups of tasks each fill a frequent-items sketch of ``20 / minimum_share`` counters and report
+    the larger half. Added up, a count is off by less than a quarter of the share, so the line is
+    drawn at three quarters. Only the sketches are shuffled.
     """
     if not 0.0001 <= minimum_share <= 1:
         raise ValueError(f"minimum_share is {minimum_share!r}; use a share from 0.0001 to 1")
@@ -62,17 +66,14 @@ def frequent_names(responses: DataFrame, minimum_share: float = 0.001) -> DataFr
     grouped = names.where("std_name IS NOT NULL").selectExpr(
         "std_name", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
     )
-    sketches = aggregate(
+    groups = aggregate(
         grouped,
         ["merge_group"],
-        sketch=f"approx_top_k_accumulate(std_name, {counters})",
-        total="count(1)",
-    )
-    merged = aggregate(
-        sketches, [], sketch=f"approx_top_k_combine(sketch, {counters})", total="sum(total)"
+        leaders=f"approx_top_k(std_name, {counters // 2}, {counters})",
+        size="count(1)",
     )
-    return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {counters // 10}))")
-        .where(f"count >= {0.75 * minimum_share}D * total")
-        .selectExpr("item AS std_name", "count AS calls")
+    reported = groups.selectExpr("leaders", "sum(size) OVER () AS total").selectExpr(
+        "total", "inline(leaders)"
     )
+    estimates = aggregate(reported, ["item AS std_name", "total"], calls="sum(count)")
+    return estimates.where(f"calls >= {0.75 * minimum_share}D * total").drop("total")

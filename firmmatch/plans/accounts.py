@@ -41,13 +41,16 @@ def rematch_queue(
     run_date: date = RUN_DATE,
     expiry_days: int = EXPIRY_DAYS,
 ) -> DataFrame:
-    """Queue the accounts that must be matched again: new, edited, failed or expired."""
+    """Queue the accounts that must be matched again: new, edited, failed or expired.
+
+    The queue is written as ``company_records``, so its folder can be the input of a match run.
+    """
     queue = accounts.rematch_queue(
         read_table(spark, input_dir, "company_records"),
         read_replies(spark, input_dir),
         expires_before=run_date - timedelta(days=expiry_days),
     )
-    written = Output(spark, output_dir).publish("queue", queue)
+    written = Output(spark, output_dir).publish("company_records", queue)
     return written.selectExpr("source_id", "record_id", "response_id", "reason")
 
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.jobs.enrichment import write_enriched
 from firmmatch.jobs.upserts import merge_data_blocks, merge_directory_updates
 from firmmatch.operators import blocks, families
 from firmmatch.operators.directory import duplicate_clusters
@@ -13,7 +14,6 @@ from firmmatch.plans.defaults import BLOCK_IDS, EXPIRY_DAYS, RUN_DATE
 from firmmatch.plans.inputs import read_matched_companies, read_replies
 from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_batches
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import checkpointed
 from firmmatch.sources.tables import read_table
 
 
@@ -25,11 +25,10 @@ def append_data(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Attach the current payloads of the requested blocks to every row of the match result."""
-    data = blocks.company_data(_blocks(spark, input_dir), block_ids)
-    matches = match_and_cleanse(read_replies(spark, input_dir)).selectExpr("match_duns AS duns")
-    enriched = blocks.append_data(checkpointed(matches), data, run_date)
-    written = Output(spark, output_dir).publish("enriched", enriched)
-    return blocks.payload_columns(written, block_ids)
+    output = Output(spark, output_dir)
+    results = match_and_cleanse(read_replies(spark, input_dir))
+    write_enriched(results, _blocks(spark, input_dir), output, block_ids, run_date)
+    return blocks.payload_columns(output.table("enriched").read(), block_ids)
 
 
 def append_data_as_of(

@@ -27,7 +27,7 @@ def watchlist_add(
     output = Output(spark, output_dir)
     requests = _requests(spark, input_dir, reg_id, duns, is_delete=False)
     jobs.add_members(_members(spark, input_dir), requests, output)
-    return output.table("members").read()
+    return output.table("watchlist_members").read()
 
 
 def watchlist_delete(
@@ -41,7 +41,7 @@ def watchlist_delete(
     output = Output(spark, output_dir)
     requests = _requests(spark, input_dir, reg_id, duns, is_delete=True)
     jobs.delete_members(_members(spark, input_dir), requests, output)
-    return output.table("members").read()
+    return output.table("watchlist_members").read()
 
 
 def watchlist_export(
@@ -117,7 +117,8 @@ def watchlist_sync_plan(
     requests = plan.selectExpr(
         "monotonically_increasing_id() AS seq", "*", "current_timestamp() AS requested_at"
     )
-    return Output(spark, output_dir).publish("requests", requests).selectExpr(*plan.columns)
+    written = Output(spark, output_dir).publish("watchlist_requests", requests)
+    return written.selectExpr(*plan.columns)
 
 
 def watchlist_overlap(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from itertools import batched
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,34 +19,36 @@ DEFAULT_BATCHES = 3
 # The most rows in one file of a replay, so that a large batch is read by many tasks.
 _REPLAY_FILE_ROWS = 20_000
 
+# A large backlog comes in more batches than asked for, so that a stop loses little.
+_MAX_STREAM_FILES = 10_000
+
 
 def read_batches(
     spark: SparkSession, input_dir: str, table: str, batches: int = DEFAULT_BATCHES
 ) -> dict[str, DataFrame]:
     """Divide a whole table into consecutive batches, each under a label that identifies it.
 
-    Batches are groups of files, or ranges of rows if there are too few files for that.
+    Batches are groups of files, which are taken never to change, or ranges of rows if there are too
+    few files for that.
     """
     require_positive(batches=batches)
-    path = table_path(input_dir, table)
-    stored = spark.read.parquet(path)
-    columns = table_columns(table)
-    require_columns(stored, columns)
-    files = sorted(stored.inputFiles())
-
-    def label(group, *row_range) -> str:
-        return label_of([(file, Location(spark, file).stamp()) for file in group], row_range)
-
+    stored = read_table(spark, input_dir, table)
+    require_columns(stored, table_columns(table))
+    files = sorted(map(unquote, stored.inputFiles()))
     if len(files) >= max(batches, 2):
-        reader = spark.read.schema(stored.schema).option("basePath", path)
+        # From the base path Spark reads the values of any columns that the table is divided by.
+        path = table_path(input_dir, table)
+        options = {"basePath": path} if Location(spark, path).exists() else {}
+        reader = spark.read.schema(stored.schema).options(**options)
         groups = batched(files, ceil(len(files) / batches))
-        return {label(group): reader.parquet(*group).select(*columns) for group in groups}
+        return {label_of(group): reader.parquet(*group).select(stored.columns) for group in groups}
 
+    stamps = [(file, Location(spark, file).stamp()) for file in files]
     size = max(ceil(stored.count() / batches), 1)
     return {
-        label(files, start, size): stored.where(
+        label_of(stamps, start, size): stored.where(
             f"_metadata.row_index >= {start} AND _metadata.row_index < {start + size}"
-        ).select(*columns)
+        )
         for start in range(0, size * batches, size)
     }
 
@@ -70,8 +73,9 @@ def read_stream(
                 replay.replace(stored)
         stored = replay.read()
         folder = join_path(replay.path, replay.commits[-1].folder)
+    files_per_batch = min(max(ceil(len(stored.inputFiles()) / batches), 1), _MAX_STREAM_FILES)
     return (
         spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", max(ceil(len(stored.inputFiles()) / batches), 1))
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )

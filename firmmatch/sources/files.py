@@ -27,6 +27,10 @@ class Location:
             return []
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmmatch.sources.files import join_path
+from firmmatch.sources.files import Location, join_path
 
 T = TypeVar("T")
 
@@ -42,7 +42,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute the rows now and read them back from Parquet.
+    """Compute the rows now into a new Parquet folder, which lasts as long as the application.
 
     This takes longer than a checkpoint, but tells the optimizer their true size. Loops need that:
     a checkpoint keeps the size estimate of its plan, which every further join multiplies.
@@ -50,6 +50,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder, partitionBy=partition_by)
+    Location(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,9 +1,14 @@
-"""The input tables: one Parquet file or folder each, called ``<table>.parquet``."""
+"""The input tables: one Parquet file or folder each, called ``<table>.parquet``.
+
+A job's output folder can be the input of the next: a table that a job has written under the name
+of an input table is found as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmmatch.schemas import table_columns
-from firmmatch.sources.files import join_path
+from firmmatch.sources.files import Location, join_path
+from firmmatch.sources.versioned import VersionedTable
 
 
 def table_path(input_dir: str, table: str) -> str:
@@ -16,7 +21,13 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     The stored schema is used, so a missing column is an error where it is needed and never
     turns into nulls.
     """
-    return declared_only(spark.read.parquet(table_path(input_dir, table)), table)
+    path = table_path(input_dir, table)
+    if Location(spark, path).exists():
+        return declared_only(spark.read.parquet(path), table)
+    written = VersionedTable(spark, join_path(input_dir, table))
+    if not written.exists():
+        raise FileNotFoundError(f"there is no table {table} in {input_dir}")
+    return declared_only(written.read(), table)
 
 
 def declared_only(rows: DataFrame, table: str) -> DataFrame:

@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LANES = 256
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -66,4 +68,8 @@ def run_without_repeats(
             batch.count()
             handle(batch, label)
 
-    run_stream(stream.dropDuplicates([id_column]), output, handle_new, every)
+    # Dropping duplicates does nothing before its shuffle, so one id's rows would all go to one
+    # task. They are first thinned out within lanes, which leaves at most one per lane.
+    in_lanes = stream.selectExpr("*", f"spark_partition_id() % {_LANES} AS _lane")
+    thinned = in_lanes.dropDuplicates([id_column, "_lane"]).drop("_lane")
+    run_stream(thinned.dropDuplicates([id_column]), output, handle_new, every)

@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with what a DuckDB statement gives for the same tables."""
+"""Comparing a result with what a DuckDB statement gives for the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from firmmatch.schemas import TABLE_SCHEMAS
 
@@ -20,9 +19,8 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows; floats may differ by rounding."""
-    actual = result.toArrow()
     assert _described(actual) == _described(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for ours, theirs in zip(actual_rows, expected_rows):

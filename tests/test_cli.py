@@ -37,3 +37,12 @@ def test_the_run_date_is_today_and_ids_stay_text():
 def test_every_command_is_described():
     listing = cli.build_parser().format_help()
     assert all(name in listing and function.__doc__ for name, function in cli.commands().items())
+
+
+def test_the_output_of_one_run_is_the_input_of_the_next(run, tmp_path, output):
+    deliver(tmp_path, "watchlist_members", {"reg_id": "r", "duns": "a"})
+    run("watchlist_add", "--reg-id", "r", "--duns", "007", "b")
+    cli.main(["watchlist_delete", output.folder, output.folder, "--reg-id", "r", "--duns", "b"])
+    assert_rows(output.table("watchlist_members").read(), [("r", "a"), ("r", "007")])
+    with pytest.raises(FileNotFoundError, match="no table match_responses"):
+        cli.main(["result_count", output.folder, output.folder])

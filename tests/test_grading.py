@@ -13,7 +13,7 @@ from firmmatch.schemas import (
     QUALITY_NUMBERS,
     RESULT_COLUMNS,
 )
-from tests.reference import assert_matches_table, run_sql
+from tests.compare import assert_same_table, run_sql
 from tests.rows import answer, candidate, replies, values
 
 BASE = {
@@ -177,7 +177,7 @@ def test_codes_are_cut_into_slots_padded_and_truncated(spark):
 def test_each_piece_of_evidence_alone_is_that_of_the_whole(spark, small_tables, run, columns):
     whole = run_sql(reference_sql("graded"), small_tables)
     expected = whole.select(["response_id", "candidate_no", *columns])
-    assert_matches_table(run(spark, small_tables), expected)
+    assert_same_table(run(spark, small_tables).toArrow(), expected)
 
 
 def test_the_grade_does_not_affect_acceptance(spark):

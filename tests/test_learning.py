@@ -14,7 +14,7 @@ from firmmatch.learning.logistic import split_reviews
 from firmmatch.learning.weights import FIELDS
 from firmmatch.plans import learning
 from firmmatch.plans.sql import reference_sql
-from tests.reference import run_sql
+from tests.compare import run_sql
 from tests.rows import answer, assert_rows, at, candidate, replies, table, values
 
 LATER_REVIEWS = "FROM match_reviews WHERE is_match IS NOT NULL AND reviewed_at >= '2023-12-01'"
@@ -156,7 +156,8 @@ def test_habits_become_aliases_but_typos_and_refuted_matches_do_not(spark):
 
 
 def test_agreement_weights_equal_iterating_over_every_pair(spark, small_tables):
-    same_named = f"FROM ({reference_sql('scores')}) WHERE side = 'record' AND listing = 'entry' AND by_name"
+    same_named = f"""FROM ({reference_sql('scores')})
+                     WHERE side = 'record' AND listing = 'entry' AND by_name"""
     pairs = [letters[1:] for letters in run_sql(same_named, small_tables)["letters"].to_pylist()]
 
     def likelihood(pair: str, chances: list[float]) -> float:

@@ -1,14 +1,51 @@
 """Every run that SQL can describe returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmmatch.cli import commands
+from firmmatch.operators import joins
 from firmmatch.plans.sql import reference_names, reference_sql
-from tests.reference import assert_matches_table, run_sql
+from tests.awkward import AwkwardTables
+from tests.compare import assert_same_table, run_sql
+
+# The awkward tables take the paths of large ones: nothing is broadcast or folded into one task.
+SETTINGS = {
+    "sample": {},
+    "awkward": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    },
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables, tmp_path_factory):
+    """The selected comparisons, under way. Small runs mostly plan, so several go side by side."""
+    folders = {"sample": tables, "awkward": tmp_path_factory.mktemp("awkward")}
+    AwkwardTables(seed=1).write(folders["awkward"])
+
+    def both_results(name: str, data: str):
+        session, folder = spark.newSession(), str(folders[data])
+        for key, value in SETTINGS[data].items():
+            session.conf.set(key, value)
+        return commands()[name](session, folder).toArrow(), run_sql(reference_sql(name), folder)
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SALT", 10)
+        yield {(case["name"], case["data"]): pool.submit(both_results, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", [name for name in commands() if name in reference_names()])
-def test_run_agrees_with_its_sql(spark, tables, name):
-    expected = run_sql(reference_sql(name), tables)
+def test_run_agrees_with_its_sql(outcomes, name, data):
+    actual, expected = outcomes[name, data].result()
     assert expected.num_rows > 0
-    assert_matches_table(commands()[name](spark, tables), expected)
+    assert_same_table(actual, expected)

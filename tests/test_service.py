@@ -39,7 +39,7 @@ def remote(tmp_path):
 
 @pytest.fixture
 def scripted(monkeypatch):
-    """A connection whose transport gives these replies in turn, and whose clock only sleep moves."""
+    """Makes connections that get these replies in turn, on a clock that only waiting moves."""
     sent, waits = [], []
     clock = SimpleNamespace(sleep=waits.append, monotonic=lambda: sum(waits))
     monkeypatch.setattr(client, "time", clock)

@@ -31,9 +31,9 @@ def test_adding_reports_each_request_and_can_be_repeated(spark, output):
         output.table("add_summary").read(),
         [("r", 1, 2, 1, 3, 2, 3), (None, 0, 0, 1, 0, 0, 0), ("R", 1, 0, 0, 1, 0, 1)],
     )
-    first = output.table("members").read()
+    first = output.table("watchlist_members").read()
     jobs.add_members(first, requests, output)
-    for version in (first, output.table("members").read()):
+    for version in (first, output.table("watchlist_members").read()):
         assert_rows(version, [*START, ("r", "c"), ("R", "\t")])
 
 
@@ -42,7 +42,7 @@ def test_deleting_touches_only_the_named_members(spark, output):
         "watchlist_requests", delete("r", "a"), delete("r", "z"), delete("r", " "), add("r", "b")
     )
     jobs.delete_members(members(*START, ("r", " ")), requests, output)
-    assert_rows(output.table("members").read(), [("r", "b"), ("s", "a"), ("r", " ")])
+    assert_rows(output.table("watchlist_members").read(), [("r", "b"), ("s", "a"), ("r", " ")])
     outcomes = output.table("delete_outcomes").read()
     assert_rows(outcomes, [(1, True), (2, False), (3, False)], "seq", "was_member")
 
