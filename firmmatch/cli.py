@@ -44,7 +44,7 @@ _OPTIONS = {
     str | None: {},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
-    Sequence[str] | None: {"nargs": "+"},
+    str | Sequence[str] | None: {"nargs": "+"},
     Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
 }
 

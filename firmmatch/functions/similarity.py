@@ -32,6 +32,12 @@ def agrees(letter: str) -> str:
     return f"({letter} IN ('A', 'B'))"
 
 
+def common_prefix_length(left: str, right: str) -> str:
+    """How many characters both texts begin with."""
+    same = f"zip_with(split({left}, ''), split({right}, ''), (one, other) -> one <=> other)"
+    return f"least(int(array_position(array_append({same}, false), false)) - 1, length({left}))"
+
+
 def grams(text: str, size: int) -> str:
     """The distinct runs of ``size`` consecutive characters in the text."""
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(.{{{size}}})).', 1))"

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import STANDARD_FIELDS, distinct_records, standardize
-from firmmatch.operators.joins import narrowed, splittable_join
+from firmmatch.operators.joins import is_small, lookup, narrowed, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.schemas import INQUIRY_FIELDS
 from firmmatch.sources.scratch import checkpointed, measured, staged
@@ -117,8 +117,10 @@ def candidate_pairs(
         for kind in KEY_VALUES
     ]
     first_shared = " ".join(f"WHEN by_{kind} THEN '{kind}'" for kind in KEY_VALUES)
+    # Lanes spread the keys with many entries, and the lookup those that many companies ask for.
+    join = splittable_join if is_small(companies) else lookup
     return (
-        dealt.join(index.postings, [*KEY_COLUMNS, "lane"])
+        join(dealt, index.postings, [*KEY_COLUMNS, "lane"], "inner")
         .selectExpr("*", *shared)
         .where(f"key_kind = CASE {first_shared} END")
         .drop("key_kind", "key_value", "lane")

@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     of a frequent key are dealt out among several tasks, and its table rows are copied to each.
     Counting reads the rows once more, so they should come from a scan, a checkpoint or a shuffle.
     """
-    if not _needs_salt(rows, table):
+    if rows.isStreaming or is_small(rows) or _is_broadcast(table):
         return rows.join(table, list(keys), how)
 
     route = _route(keys)
@@ -71,19 +71,19 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects so few rows that even one key with all of them needs no salt."""
+    return _estimated_bytes(rows) <= ROWS_PER_SALT * _TYPICAL_ROW_BYTES
+
+
 def _route(keys: Sequence[str]) -> str:
     """Keys are hashed as text, so that equal numbers of different types get the same hash."""
     return f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _route"
 
 
-def _needs_salt(rows: DataFrame, table: DataFrame) -> bool:
-    """Not if the rows cannot be counted, would not fill one part, or get the table broadcast."""
+def _is_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (
-        not rows.isStreaming
-        and _estimated_bytes(rows) > ROWS_PER_SALT * _TYPICAL_ROW_BYTES
-        and _estimated_bytes(table) > limit
-    )
+    return _estimated_bytes(table) <= limit
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

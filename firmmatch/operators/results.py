@@ -60,6 +60,11 @@ def conform_result(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*columns, *keep)
 
 
+def result_count(results: DataFrame) -> DataFrame:
+    """One row with the number of result rows and of the accepted ones among them."""
+    return results.selectExpr("count(1) AS result_rows", "count_if(accepted) AS accepted_rows")
+
+
 def match_and_cleanse(
     replies: DataFrame,
     minimum_confidence: int = MINIMUM_CONFIDENCE,

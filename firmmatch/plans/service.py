@@ -1,7 +1,7 @@
 """Runs that call the remote service.
 
 Unless a ``Service`` is passed, it is described by the Spark settings ``spark.firmmatch.service.``
-``apiUrl``, ``tokenUrl``, ``key`` and ``secret``, and optionally ``connections`` and
+``apiUrl``, ``tokenUrl``, ``accessKey`` and ``secret``, and optionally ``connections`` and
 ``callsPerSecond``.
 """
 
@@ -21,7 +21,7 @@ from firmmatch.sources.tables import read_table
 from firmmatch.validation import require_block_ids
 
 _PREFIX = "spark.firmmatch.service."
-_REQUIRED_SETTINGS = ("apiUrl", "tokenUrl", "key", "secret")
+_REQUIRED_SETTINGS = ("apiUrl", "tokenUrl", "accessKey", "secret")
 
 
 def service_match_calls(

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmmatch.operators import inputs, replies, results
-from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import RUN_DATE
 from firmmatch.plans.inputs import read_replies
@@ -62,5 +61,4 @@ def result_count(
     spark: SparkSession, input_dir: str, minimum_confidence: int = MINIMUM_CONFIDENCE
 ) -> DataFrame:
     """Count the rows that a match or enrichment run would give, and the accepted ones."""
-    decided = accept_matches(spark, input_dir, minimum_confidence)
-    return aggregate(decided, [], result_rows="count(1)", accepted_rows="count_if(accepted)")
+    return results.result_count(accept_matches(spark, input_dir, minimum_confidence))

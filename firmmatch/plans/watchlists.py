@@ -21,7 +21,7 @@ def watchlist_add(
     input_dir: str,
     output_dir: str | None = None,
     reg_id: str | None = None,
-    duns: Sequence[str] | None = None,
+    duns: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Produce the next member list from the stored add requests, or from ids for one watchlist."""
     output = Output(spark, output_dir)
@@ -35,7 +35,7 @@ def watchlist_delete(
     input_dir: str,
     output_dir: str | None = None,
     reg_id: str | None = None,
-    duns: Sequence[str] | None = None,
+    duns: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Produce the next member list from the stored delete requests, or from ids for one list."""
     output = Output(spark, output_dir)
@@ -146,7 +146,7 @@ def _requests(
     spark: SparkSession,
     input_dir: str,
     reg_id: str | None = None,
-    duns: Sequence[str] | None = None,
+    duns: str | Sequence[str] | None = None,
     is_delete: bool = False,
 ) -> DataFrame:
     if reg_id is None and duns is None:

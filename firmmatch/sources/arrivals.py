@@ -38,7 +38,7 @@ def read_batches(
     if len(files) >= max(batches, 2):
         # From the base path Spark reads the values of any columns that the table is divided by.
         path = table_path(input_dir, table)
-        options = {"basePath": path} if Location(spark, path).exists() else {}
+        options = {"basePath": path} if Location(spark, path).is_folder() else {}
         reader = spark.read.schema(stored.schema).options(**options)
         groups = batched(files, ceil(len(files) / batches))
         return {label_of(group): reader.parquet(*group).select(stored.columns) for group in groups}
@@ -65,7 +65,7 @@ def read_stream(
     stored = read_table(spark, input_dir, table)
     require_columns(stored, table_columns(table))
     folder = table_path(input_dir, table)
-    if Location(spark, folder).is_file():
+    if not Location(spark, folder).is_folder():
         replay = output.table("replay")
         if not replay.exists():
             file_rows = min(ceil(stored.count() / batches), _REPLAY_FILE_ROWS)

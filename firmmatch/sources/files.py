@@ -13,8 +13,8 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._system.getFileStatus(self._path).isFile()
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
     def stamp(self) -> tuple[int, int]:
         """The size and the time of the last change, which tell two versions of a file apart."""
