@@ -12,7 +12,6 @@ from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import STATUSES, unusable_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleanse
 from firmmatch.sources.output import Output
-from firmmatch.sources.versioned import DailyTable
 from firmmatch.validation import require_company_inputs, require_confidence, require_positive
 
 ROWS_PER_STEP = 500_000_000
@@ -20,68 +19,66 @@ ROWS_PER_STEP = 500_000_000
 _DAY = utc_day("requested_at")
 
 
-class Backfill:
-    """The ``results`` and the ``quarantine`` by day, and a ``ledger`` of each day's input rows.
+def backfill_results(
+    responses: DataFrame,
+    output: Output,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+    redo: Iterable[date] = (),
+    rows_per_step: int = ROWS_PER_STEP,
+) -> dict:
+    """Write the ``results`` and the ``quarantine`` by day, and a ``ledger`` of each day's input.
 
-    A day is finished once it is in the ledger, which is written last.
+    A day is finished once the ledger, which is written last, accounts for all its rows; a late row
+    opens it again. A run replaces the unfinished days and those to ``redo``, a few at a time, so a
+    stop loses one step at most.
     """
+    require_confidence(minimum_confidence)
+    require_company_inputs(responses)
+    require_positive(rows_per_step=rows_per_step)
+    results, quarantine, ledger = map(output.table, ("results", "quarantine", "ledger"))
 
-    def __init__(self, output: Output):
-        self.output = output
-        self.results = DailyTable(output.spark, output.path("results"), "update_date", divided=True)
-        self.quarantine = DailyTable(output.spark, output.path("quarantine"), "update_date")
-        self.ledger = DailyTable(output.spark, output.path("ledger"), "update_date")
-
-    def run(
-        self,
-        responses: DataFrame,
-        minimum_confidence: int = MINIMUM_CONFIDENCE,
-        redo: Iterable[date] = (),
-        rows_per_step: int = ROWS_PER_STEP,
-    ) -> dict:
-        """Write the unfinished days and those to ``redo``. A stop loses one step at most."""
-        require_confidence(minimum_confidence)
-        require_company_inputs(responses)
-        require_positive(rows_per_step=rows_per_step)
-        # One row per day of the calendar.
-        sizes = dict(aggregate(responses, [_DAY], size="count(1)").collect())
-        pending = sorted((sizes.keys() - self.ledger.days()).union(redo))
-        for days in _steps(pending, sizes, rows_per_step):
-            # The range lets the scan skip the files and row groups of other days.
-            in_range = responses.where(
-                f"""requested_at >= {start_of(days[0])}
-                    AND requested_at < {start_of(days[-1] + timedelta(days=1))}"""
-            )
-            self._write(in_range.where(is_one_of(_DAY, days)), days, minimum_confidence)
-        if not self.ledger.exists():
-            self._write(responses, (), minimum_confidence)
-        return self.output.report(days=len(sizes), days_written=len(pending))
-
-    def reconciliation(self) -> DataFrame:
-        """Per day, the input rows by status beside the rows that the result table really holds."""
-        written = aggregate(
-            self.results.read(), ["update_date"], written="count(1)", accepted="count_if(accepted)"
-        )
-        return (
-            self.ledger.read()
-            .join(written, "update_date", "left")
-            .selectExpr(
-                "* EXCEPT (written, accepted)",
-                "coalesce(written, 0) AS result_rows",
-                "coalesce(accepted, 0) AS accepted_rows",
-            )
-        )
-
-    def _write(self, responses: DataFrame, days: Sequence[date], minimum_confidence: int) -> None:
-        with parsed_once(responses) as parsed:
+    def write(rows: DataFrame, days: Sequence[date]) -> None:
+        with parsed_once(rows) as parsed:
             replies = parsed.selectExpr("*", f"{_DAY} AS update_date")
             graded = adv_match_and_cleanse(replies, minimum_confidence, F.col("update_date"))
             # Rebalancing gives a day few files, yet lets several tasks write a large one.
-            self.results.replace_days(graded.hint("rebalance", "update_date"), days)
-            self.quarantine.replace_days(unusable_replies(replies), days)
+            balanced = graded.hint("rebalance", "update_date")
+            results.replace_days(balanced, "update_date", days, divided=True)
+            quarantine.replace_days(unusable_replies(replies), "update_date", days)
             counts = {status: f"count_if(status = '{status}')" for status in STATUSES}
             totals = aggregate(replies, ["update_date"], input_rows="count(1)", **counts)
-            self.ledger.replace_days(totals, days)
+            ledger.replace_days(totals, "update_date", days)
+
+    # Both have one row per day of the calendar.
+    sizes = dict(aggregate(responses, [_DAY], size="count(1)").collect())
+    accounted = ledger.read().collect() if ledger.exists() else []
+    finished = {
+        row.update_date for row in accounted if row.input_rows >= sizes.get(row.update_date, 0)
+    }
+    pending = sorted((sizes.keys() - finished).union(redo))
+    for days in _steps(pending, sizes, rows_per_step):
+        write(_of_days(responses, days), days)
+    if not ledger.exists():
+        write(responses, days=())
+    return output.report(days=len(sizes), days_written=len(pending))
+
+
+def reconciliation(output: Output) -> DataFrame:
+    """Per day, the input rows by status beside the rows that the result table really holds."""
+    results, ledger = output.table("results").read(), output.table("ledger").read()
+    written = aggregate(results, ["update_date"], written="count(1)", accepted="count_if(accepted)")
+    return ledger.join(written, "update_date", "left").selectExpr(
+        *ledger.columns,
+        "coalesce(written, 0) AS result_rows",
+        "coalesce(accepted, 0) AS accepted_rows",
+    )
+
+
+def _of_days(responses: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The range lets the scan skip the files and row groups of other days."""
+    start, end = start_of(days[0]), start_of(days[-1] + timedelta(days=1))
+    in_range = responses.where(f"requested_at >= {start} AND requested_at < {end}")
+    return in_range.where(is_one_of(_DAY, days))
 
 
 def _steps(days: Sequence[date], sizes: Mapping[date, int], limit: int) -> Iterator[list[date]]:

@@ -60,7 +60,7 @@ def onboard(
         table = output.table(name)
         if not table.exists() or table.commits[-1].label != run:
             table.replace(build(), run)
-        counts[name] = table.row_count()
+        counts[name] = table.commits[-1].rows
         return table.read()
 
     stage("no_account", lambda: records.where("source_id IS NULL"))

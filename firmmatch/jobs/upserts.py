@@ -6,15 +6,16 @@ copies nor the order and division of the batches change the result.
 """
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from firmmatch.operators import accounts, blocks, directory, membership
 from firmmatch.operators.replies import parse_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
-from firmmatch.operators.watchlists import invalid_requests
+from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
 from firmmatch.sources.output import Output
-from firmmatch.sources.versioned import MergedTable
+from firmmatch.sources.versioned import MergedTable, label_of
 from firmmatch.validation import require_confidence
 
 Batches = Mapping[str, DataFrame]
@@ -31,17 +32,19 @@ def merge_current_matches(
             parse_replies(batch), "confidence_code", "grade", minimum_confidence=minimum_confidence
         )
 
-    return _merge_all(output.merged("current_matches", accounts.latest_matches), responses, matches)
+    table = output.merged("current_matches", ["source_id"], accounts.latest_matches)
+    return _merge_all(table, responses, matches)
 
 
 def merge_data_blocks(fetches: Batches, output: Output) -> DataFrame:
     """Keep the current payload of each company and block in ``current_blocks``."""
-    return _merge_all(output.merged("current_blocks", blocks.current_blocks), fetches)
+    table = output.merged("current_blocks", ["duns", "block_id"], blocks.current_blocks)
+    return _merge_all(table, fetches)
 
 
 def merge_directory_updates(entries: DataFrame, updates: Batches, output: Output) -> DataFrame:
     """Keep an updated copy of the entries in ``directory``; deleted companies stay as markers."""
-    table = output.merged("directory", directory.last_updates)
+    table = output.merged("directory", ["duns"], directory.last_updates)
     table.start_from(directory.as_updates(entries))
     return directory.surviving_entries(_merge_all(table, updates))
 
@@ -51,16 +54,19 @@ def merge_watchlist_requests(members: DataFrame, requests: Batches, output: Outp
 
     Invalid requests go to ``invalid_requests``.
     """
-    table = output.merged("membership", membership.since_last_delete)
+    table = output.merged("membership", MEMBER_KEY, membership.since_last_delete)
     table.start_from(membership.starting_events(members))
-    _merge_all(output.merged("invalid_requests", DataFrame.distinct), requests, invalid_requests)
+    invalid = invalid_requests(reduce(DataFrame.unionByName, requests.values()))
+    set_aside = output.merged("invalid_requests", ["seq"], DataFrame.distinct)
+    _merge_all(set_aside, {label_of(*requests): invalid})
     return membership.present_members(_merge_all(table, requests, membership.request_events))
 
 
 def _merge_all(
     table: MergedTable, batches: Batches, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Only the last merge rewrites the table, and leaves it as one plain Parquet folder."""
-    for place, (label, batch) in enumerate(batches.items(), start=1):
-        table.merge(prepare(batch) if prepare else batch, label, compact=place == len(batches))
+    """The table is rewritten once, at the end, however many batches there are."""
+    for label, batch in batches.items():
+        table.merge(prepare(batch) if prepare else batch, label)
+    table.compact()
     return table.read()

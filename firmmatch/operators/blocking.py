@@ -2,7 +2,7 @@
 
 Within a country, a company and an entry are a pair if they share a match key: the name, the
 postcode, or the city with the start of the name. That makes the search an equi-join (Christen,
-"A Survey of Indexing Techniques for Scalable Record Linkage and Deduplication", 2012).
+"Data Matching", 2012).
 """
 
 import logging

@@ -100,19 +100,26 @@ def hourly_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def failure_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Combine (first_at, last_at, failures) rows that lie in the same clock period of one ``gap``.
+def failure_spans(failures: DataFrame, gap: timedelta) -> DataFrame:
+    """The first, the last and the number of distinct failed replies per clock period of one gap.
 
     They are less than a gap apart, so they belong to one burst. However many replies fail, there
-    is then at most one row per period of the calendar.
+    is at most one row per period of the calendar.
     """
     return aggregate(
-        spans,
-        [f"{instants.floor_to('first_at', gap)} AS period"],
-        first_at="min(first_at)",
-        last_at="max(last_at)",
-        failures="sum(failures)",
-    ).drop("period")
+        failures,
+        [f"{instants.floor_to('requested_at', gap)} AS period"],
+        first_at="min(requested_at)",
+        last_at="max(requested_at)",
+        failures="count(1)",
+    )
+
+
+def add_failure_spans(spans: DataFrame, by: str = "period") -> DataFrame:
+    """Join the spans that agree in a column."""
+    return aggregate(
+        spans, [by], first_at="min(first_at)", last_at="max(last_at)", failures="sum(failures)"
+    )
 
 
 def error_bursts(spans: DataFrame, gap: timedelta, minimum_failures: int) -> DataFrame:
@@ -121,13 +128,7 @@ def error_bursts(spans: DataFrame, gap: timedelta, minimum_failures: int) -> Dat
     numbered = spans.selectExpr("*", f"{pause} >= {instants.micros(gap)} AS opens").selectExpr(
         "*", "count_if(opens) OVER (ORDER BY first_at) AS burst"
     )
-    bursts = aggregate(
-        numbered,
-        ["burst"],
-        first_at="min(first_at)",
-        last_at="max(last_at)",
-        failures="sum(failures)",
-    )
+    bursts = add_failure_spans(numbered, by="burst")
     return bursts.where(F.col("failures") >= minimum_failures).drop("burst")
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmmatch.jobs import results as jobs
-from firmmatch.jobs.backfill import Backfill
+from firmmatch.jobs.backfill import backfill_results, reconciliation
 from firmmatch.operators import replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import RUN_DATE
@@ -75,9 +75,10 @@ def daily_result_backfill(
     redo: Sequence[date] = (),
 ) -> DataFrame:
     """Regrade the archive into a result table kept by day, and account for every input row."""
-    backfill = Backfill(Output(spark, output_dir))
-    backfill.run(read_table(spark, input_dir, "match_responses"), minimum_confidence, redo)
-    return backfill.reconciliation()
+    output = Output(spark, output_dir)
+    responses = read_table(spark, input_dir, "match_responses")
+    backfill_results(responses, output, minimum_confidence, redo)
+    return reconciliation(output)
 
 
 def response_status(

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,10 @@ class Output:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
 
-    def merged(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        return MergedTable(self.spark, self.path(name), combine)
+    def merged(
+        self, name: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> MergedTable:
+        return MergedTable(self.spark, self.path(name), keys, combine)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by the rows and return them as they were written."""

@@ -9,10 +9,11 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,11 @@ log = logging.getLogger(__name__)
 
 _COMMIT_FILE = "_commit.json"
 
+# Changes of up to this share of a table's rows are applied without combining the whole table.
+_SMALL_CHANGE = 0.1
+
+Kind = Literal["whole", "addition", "change"]
+
 
 def label_of(*parts: object) -> str:
     """A short, stable name for a piece of work, made from the values that define it."""
@@ -33,13 +39,17 @@ def label_of(*parts: object) -> str:
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. A whole one replaces everything before it."""
+    """One finished write: the whole table, an addition to it, or a change to a ``MergedTable``.
+
+    An addition with ``days`` takes the place of the earlier rows of those days.
+    """
 
     folder: str
     schema: dict
     rows: int
-    whole: bool
+    kind: Kind
     label: str | None = None
+    day_column: str | None = None
     days: list[str] = field(default_factory=list)
 
     @property
@@ -53,7 +63,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.commits = []
+        self.commits: list[Commit] = []
         for folder in Location(spark, path).children():
             commit_file = self._commit_file(folder)
             if commit_file.exists():
@@ -66,24 +76,40 @@ class VersionedTable:
         """Whether a write with this label has finished."""
         return label is not None and any(commit.label == label for commit in self.commits)
 
-    def row_count(self) -> int:
-        """The rows written since the table was last replaced, without reading them."""
-        return sum(commit.rows for commit in self._live())
-
     def read(self) -> DataFrame:
-        return self._read(self._live())
+        """The last complete version. Of a merged table, that is the one last compacted."""
+        commits = [commit for commit in self._live() if commit.kind != "change"]
+        if not any(commit.day_column for commit in commits):
+            return self._read(commits)
+        parts, newer_days = [], set()
+        for commit in reversed(commits):
+            part = self._read([commit])
+            if outdated := newer_days.intersection(commit.days):
+                replaced = is_one_of(commit.day_column, map(date.fromisoformat, outdated))
+                part = part.where(f"NOT {replaced}")
+            parts.append(part)
+            newer_days.update(commit.days)
+        # Spark puts the column that the folders are divided by last.
+        columns = StructType.fromJson(commits[-1].schema).names
+        return reduce(DataFrame.unionByName, parts).selectExpr(*columns)
 
     def replace(
         self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
     ) -> int:
         """Make the rows the table's whole content, and count them. They may derive from it."""
-        return self._write(rows, partition_by, whole=True, label=label)
+        return self._write(rows, "whole", partition_by, label=label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add the rows and count them. A label that the table already holds adds nothing."""
-        if self.holds(label):
-            return 0
-        return self._write(rows, None, whole=False, label=label)
+        return 0 if self.holds(label) else self._write(rows, "addition", label=label)
+
+    def replace_days(
+        self, rows: DataFrame, column: str, days: Iterable[date], divided: bool = False
+    ) -> int:
+        """Make the rows, even none, the whole content of these days in a table kept by day."""
+        stated = [day.isoformat() for day in days]
+        partition_by = column if divided else None
+        return self._write(rows, "addition", partition_by, day_column=column, days=stated)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which may be expired once nobody reads them."""
@@ -93,14 +119,16 @@ class VersionedTable:
     def _live(self) -> list[Commit]:
         if not self.commits:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        wholes = [place for place, commit in enumerate(self.commits) if commit.whole]
+        wholes = [place for place, commit in enumerate(self.commits) if commit.kind == "whole"]
         return self.commits[max(wholes, default=0) :]
 
     def _read(self, commits: list[Commit]) -> DataFrame:
         folders = [join_path(self.path, commit.folder) for commit in commits]
         return self.spark.read.schema(StructType.fromJson(commits[-1].schema)).parquet(*folders)
 
-    def _write(self, rows: DataFrame, partition_by: str | None, **details) -> int:
+    def _write(
+        self, rows: DataFrame, kind: Kind, partition_by: str | None = None, **details
+    ) -> int:
         number = self.commits[-1].number + 1 if self.commits else 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         target = join_path(self.path, folder)
@@ -109,7 +137,7 @@ class VersionedTable:
             rows,
             written="count(1)",
         )
-        self._commit(Commit(folder, rows.schema.jsonValue(), figures["written"], **details))
+        self._commit(Commit(folder, rows.schema.jsonValue(), figures["written"], kind, **details))
         log.info("wrote %d rows to %s", figures["written"], target)
         return figures["written"]
 
@@ -121,52 +149,25 @@ class VersionedTable:
         return Location(self.spark, join_path(self.path, folder, _COMMIT_FILE))
 
 
-class DailyTable(VersionedTable):
-    """A table whose days are replaced one by one; a day may also be replaced by no rows."""
-
-    def __init__(self, spark: SparkSession, path: str, day_column: str, divided: bool = False):
-        super().__init__(spark, path)
-        self.day_column = day_column
-        self.divided = divided
-
-    def days(self) -> set[date]:
-        """The days that have been written."""
-        return {date.fromisoformat(day) for commit in self.commits for day in commit.days}
-
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> int:
-        """Make the rows the whole content of these days, and count them."""
-        partition_by = self.day_column if self.divided else None
-        return self._write(rows, partition_by, whole=False, days=[day.isoformat() for day in days])
-
-    def read(self) -> DataFrame:
-        parts, newer_days = [], set()
-        for commit in reversed(self._live()):
-            part = self._read([commit])
-            if outdated := newer_days.intersection(commit.days):
-                replaced = is_one_of(self.day_column, map(date.fromisoformat, outdated))
-                part = part.where(f"NOT {replaced}")
-            parts.append(part)
-            newer_days.update(commit.days)
-        columns = StructType.fromJson(self.commits[-1].schema).names
-        return reduce(DataFrame.unionByName, parts).select(*columns)
-
-
 class MergedTable(VersionedTable):
     """A table that batches are merged into, at a cost that depends on the batch alone.
 
-    ``combine`` reduces rows to what must be kept of them, such as the newest per key, and must not
-    care how they were divided or ordered. A batch is stored combined, as a change to the table.
-    Reading combines the changes, and every ``compact_every`` batches they are folded in for good.
+    ``combine`` reduces the rows of each key to what must be kept of them, such as the newest, and
+    must not care how they were divided or ordered. Keys are never null. A batch is stored combined,
+    as a change to the table. Reading applies the changes, and every ``compact_every`` batches they
+    are folded in for good.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         compact_every: int = 20,
     ):
         super().__init__(spark, path)
+        self.keys = list(keys)
         self.combine = combine
         self.compact_every = compact_every
 
@@ -175,15 +176,28 @@ class MergedTable(VersionedTable):
         if not self.exists():
             self.replace(rows)
 
-    def merge(self, batch: DataFrame, label: str | None = None, compact: bool = False) -> None:
+    def merge(self, batch: DataFrame, label: str | None = None) -> None:
         """Merge a batch, unless one with this label has been merged before."""
-        if self.holds(label):
-            return
-        if self.exists() and (compact or len(self._live()) >= self.compact_every):
-            self.replace(self.combine(super().read().unionByName(batch)), label)
-        else:
-            self.append(self.combine(batch), label)
+        if not self.holds(label):
+            self._write(self.combine(batch), "change" if self.exists() else "whole", label=label)
+        if len(self._live()) > self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold in the changes, which leaves the table as one plain Parquet folder."""
+        if len(self._live()) > 1:
+            # A stream may repeat its last batch, so that label must outlive the change's folder.
+            self.replace(self.read(), self.commits[-1].label)
 
     def read(self) -> DataFrame:
-        stored = super().read()
-        return stored if len(self._live()) == 1 else self.combine(stored)
+        """The table with every batch that has been merged."""
+        first, *later = self._live()
+        if not later:
+            return self._read([first])
+        if sum(commit.rows for commit in later) > first.rows * _SMALL_CHANGE:
+            return self.combine(self._read([first, *later]))
+        # Only the changed keys are combined. If Spark can broadcast them, the rest is not shuffled.
+        base, changes = self._read([first]), self._read(later)
+        changed = changes.select(self.keys).distinct()
+        combined = self.combine(base.join(changed, self.keys, "left_semi").unionByName(changes))
+        return combined.unionByName(base.join(changed, self.keys, "left_anti"))

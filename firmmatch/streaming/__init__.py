@@ -3,6 +3,7 @@
 Each takes a streaming DataFrame and an ``Output``, works off what has arrived and returns the
 content of its table; given ``every``, it keeps running and looks for new rows at that interval.
 Run again on the same output, it goes on where it stopped, with no row lost or doubled.
+A table that a stream merges into has a ``read_`` function, which others can call while it runs.
 
 None of them sets a watermark: a row counts however late it is, and a copy is recognized however
 long after the original it comes. Where that needs memory of every id, it lies in RocksDB on disk.

@@ -16,6 +16,7 @@ from firmmatch.operators.replies import FAILED, parse_replies, unusable_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleanse, reply_outcomes
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import cached, staged
+from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
 from firmmatch.validation import require_company_inputs, require_confidence
 
@@ -71,26 +72,23 @@ def track_current_matches(
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep in ``current_matches`` each account's latest match, its first, and whether it switched.
-
-    An account has switched if its smallest and its greatest company id differ, so its row has the
-    same size however many replies and companies it has had.
-    """
+    """Keep each account's latest accepted match in ``current_matches``."""
     matches = account_matches(parse_replies(responses), minimum_confidence=minimum_confidence)
-    combine = partial(
-        latest,
-        keys=["source_id"],
-        order=["matched_at", "response_id"],
-        first_matched_at="min(first_matched_at)",
-        smallest_duns="min(smallest_duns)",
-        greatest_duns="max(greatest_duns)",
-    )
-    table = output.merged("current_matches", combine)
     states = matches.selectExpr(
         "*", "matched_at AS first_matched_at", "duns AS smallest_duns", "duns AS greatest_duns"
     )
-    run_stream(states, output, table.merge, every)
-    return table.read().selectExpr(
+    run_stream(states, output, _current_matches(output).merge, every)
+    return read_current_matches(output)
+
+
+def read_current_matches(output: Output) -> DataFrame:
+    """Each account's latest match as of the last batch, its first, and whether it ever switched.
+
+    It has if its smallest and its greatest company id differ, so an account's stored row has the
+    same size however many replies and companies it has had.
+    """
+    states = _current_matches(output).read()
+    return states.selectExpr(
         *MATCH_COLUMNS, "first_matched_at", "smallest_duns != greatest_duns AS ever_switched"
     )
 
@@ -105,13 +103,18 @@ def track_hourly_rates(
     outcomes = reply_outcomes(parse_replies(responses), minimum_confidence).selectExpr(
         "response_id", "requested_at", "outcome", "confidence_code"
     )
-    table = output.merged("hourly_totals", reports.add_hourly_totals)
+    table = _hourly_totals(output)
 
     def handle(batch: DataFrame, label: str) -> None:
         table.merge(reports.hourly_totals(batch), label)
 
     run_without_repeats(outcomes, "response_id", output, handle, every)
-    return reports.hourly_rates(table.read())
+    return read_hourly_rates(output)
+
+
+def read_hourly_rates(output: Output) -> DataFrame:
+    """The outcomes and the mean confidence of each hour, as of the last batch."""
+    return reports.hourly_rates(_hourly_totals(output).read())
 
 
 def detect_error_bursts(
@@ -127,13 +130,28 @@ def detect_error_bursts(
     ``failure_spans``, which has at most one row per gap-long period of the calendar.
     """
     failures = parse_replies(responses).where(FAILED).selectExpr("response_id", "requested_at")
-    spans = output.merged("failure_spans", partial(reports.failure_spans, gap=gap))
+    spans = output.merged("failure_spans", ["period"], reports.add_failure_spans)
     bursts = output.table("bursts")
 
     def handle(batch: DataFrame, label: str) -> None:
-        as_span = ("requested_at AS first_at", "requested_at AS last_at", "1L AS failures")
-        spans.merge(batch.selectExpr(*as_span), label)
+        spans.merge(reports.failure_spans(batch, gap), label)
         bursts.replace(reports.error_bursts(spans.read(), gap, minimum_failures), label)
 
     run_without_repeats(failures, "response_id", output, handle, every)
     return bursts.read()
+
+
+def _current_matches(output: Output) -> MergedTable:
+    combine = partial(
+        latest,
+        keys=["source_id"],
+        order=["matched_at", "response_id"],
+        first_matched_at="min(first_matched_at)",
+        smallest_duns="min(smallest_duns)",
+        greatest_duns="max(greatest_duns)",
+    )
+    return output.merged("current_matches", ["source_id"], combine)
+
+
+def _hourly_totals(output: Output) -> MergedTable:
+    return output.merged("hourly_totals", ["hour_start"], reports.add_hourly_totals)

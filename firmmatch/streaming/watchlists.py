@@ -9,6 +9,7 @@ from firmmatch.operators.directory import adverse_updates
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
 from firmmatch.sources.output import Output
+from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
 
 
@@ -20,7 +21,7 @@ def track_members(
     A deciding delete stays in the table, so that an older add can never undo it. Invalid requests
     are appended to ``invalid_requests``.
     """
-    table = output.merged("membership", membership.deciding_events)
+    table = _membership(output)
     table.start_from(membership.starting_events(members))
     set_aside = output.table("invalid_requests")
 
@@ -29,7 +30,13 @@ def track_members(
         table.merge(membership.request_events(batch), label)
 
     run_stream(requests, output, handle, every)
-    return table.read().where("NOT is_delete").selectExpr(*MEMBER_KEY, "seq AS last_seq")
+    return read_members(output)
+
+
+def read_members(output: Output) -> DataFrame:
+    """The members as of the last batch, each with the ``last_seq`` that decided for it."""
+    present = _membership(output).read().where("NOT is_delete")
+    return present.selectExpr(*MEMBER_KEY, "seq AS last_seq")
 
 
 def raise_alerts(
@@ -45,3 +52,7 @@ def raise_alerts(
 
     run_without_repeats(adverse, "update_id", output, handle, every)
     return alerts.read()
+
+
+def _membership(output: Output) -> MergedTable:
+    return output.merged("membership", MEMBER_KEY, membership.deciding_events)

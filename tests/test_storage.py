@@ -1,3 +1,4 @@
+import re
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from firmmatch.sources.scratch import shared_folder, staged
 from firmmatch.sources.tables import read_table
 from firmmatch.sources.versioned import MergedTable
 from tests.conftest import Stopped
+from tests.plans import final_plan
 from tests.rows import assert_rows, at, deliver, frame, table, values
 
 numbers = partial(frame, "number int")
@@ -44,20 +46,45 @@ def test_a_table_can_be_replaced_by_rows_read_from_it_and_deletes_nothing(spark,
 def test_a_labelled_append_happens_once(spark, output):
     for label in ("first", "second", "first"):
         output.table("numbers").append(numbers([(1,)]), label)
-    assert output.table("numbers").row_count() == output.table("numbers").read().count() == 2
+    assert output.table("numbers").read().count() == 2
 
 
-def test_merging_rewrites_the_table_only_now_and_then(spark, output):
-    def open_totals() -> MergedTable:
-        def add_up(rows):
-            return aggregate(rows, [], number="int(sum(number))")
+def open_totals(output: Output) -> MergedTable:
+    def add_up(rows):
+        return aggregate(rows, ["key"], amount="sum(amount)")
+
+    return MergedTable(output.spark, output.path("totals"), ["key"], add_up, compact_every=3)
 
-        return MergedTable(spark, output.path("totals"), add_up, compact_every=3)
 
+def test_merging_rewrites_the_table_only_now_and_then(spark, output):
     for label in "abcdeab":
-        open_totals().merge(numbers([(1,), (2,)]), label)
-    assert values(open_totals().read()) == [(15,)]
-    assert [commit.whole for commit in open_totals().commits] == [False, False, False, True, False]
+        open_totals(output).merge(frame("key bigint, amount bigint", [(7, 1), (7, 2)]), label)
+    assert values(open_totals(output).read()) == [(7, 15)]
+    kinds = [commit.kind for commit in open_totals(output).commits]
+    assert kinds == ["whole", "change", "change", "change", "whole", "change"]
+    assert values(output.table("totals").read()) == [(7, 12)]
+
+
+def test_the_last_batch_is_remembered_when_superseded_folders_have_expired(spark, output):
+    batch = frame("key bigint, amount bigint", [(7, 1)])
+    totals = open_totals(output)
+    for label in "ab":
+        totals.merge(batch, label)
+    totals.compact()
+    totals.commits = totals.commits[len(totals.superseded()) :]
+    totals.merge(batch, "b")
+    assert values(totals.read()) == [(7, 2)]
+
+
+def test_a_small_change_is_applied_without_combining_the_whole_table(spark, output):
+    totals = open_totals(output)
+    totals.start_from(spark.range(100).selectExpr("id AS key", "1L AS amount"))
+    totals.merge(frame("key bigint, amount bigint", [(0, 5), (100, 6)]))
+    expected = [(0, 6), *((key, 1) for key in range(1, 100)), (100, 6)]
+    assert_rows(totals.read(), expected)
+    assert re.search("BroadcastHashJoin .* LeftAnti", final_plan(totals.read()))
+    totals.compact()
+    assert_rows(output.table("totals").read(), expected)
 
 
 def test_a_late_update_neither_overwrites_nor_revives(spark, output):
