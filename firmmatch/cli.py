@@ -65,34 +65,46 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmmatch", description="Company matching on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, run in commands().items():
-        description = inspect.getdoc(run)
-        command = subparsers.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
-        for folder, meaning in _FOLDERS.items():
-            command.add_argument(folder, help=meaning)
-        for parameter in inspect.signature(run).parameters.values():
-            if parameter.annotation in _OPTIONS and parameter.name not in _FOLDERS:
-                is_run_date = parameter.name == "run_date"
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=datetime.now(UTC).date() if is_run_date else parameter.default,
-                    help="default: %(default)s",
-                    **_OPTIONS[parameter.annotation],
-                )
+        text = inspect.getdoc(run)
+        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_arguments(command, run)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. If it writes no tables itself, its result is written under its name."""
     options = vars(build_parser().parse_args(arguments))
-    name = options.pop("command")
+    name, save_as = options.pop("command"), options.pop("save_as")
     run = commands()[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firmmatch").setLevel(logging.INFO)
     spark = session_builder(f"firmmatch {name}").getOrCreate()
-    if "output_dir" in inspect.signature(run).parameters:
-        run(spark, **options)
-    else:
-        output = Output(spark, options.pop("output_dir"))
-        output.table(name).replace(run(spark, **options))
+    output = Output(spark, options["output_dir"])
+    if not _writes_tables(run):
+        del options["output_dir"]
+    result = run(spark, **options)
+    if save_as:
+        output.table(save_as).replace(result)
+
+
+def _add_arguments(command: argparse.ArgumentParser, run: Callable[..., DataFrame]) -> None:
+    for folder, meaning in _FOLDERS.items():
+        command.add_argument(folder, help=meaning)
+    for parameter in inspect.signature(run).parameters.values():
+        if parameter.annotation in _OPTIONS and parameter.name not in _FOLDERS:
+            is_run_date = parameter.name == "run_date"
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                default=datetime.now(UTC).date() if is_run_date else parameter.default,
+                help="default: %(default)s",
+                **_OPTIONS[parameter.annotation],
+            )
+    command.add_argument(
+        "--save-as",
+        metavar="TABLE",
+        default=None if _writes_tables(run) else run.__name__,
+        help="write the run's result to this table of the output folder; default: %(default)s",
+    )
+
+
+def _writes_tables(run: Callable[..., DataFrame]) -> bool:
+    return "output_dir" in inspect.signature(run).parameters

@@ -53,14 +53,17 @@ def write_split_results(
 ) -> dict:
     """Write the graded results as ``accepted`` and ``rejected``, both even if one is empty.
 
-    The standard columns are followed by ``response_id`` and ``candidate_no``.
+    The standard columns are followed by ``response_id`` and ``candidate_no``. Unusable replies go
+    to ``quarantine``.
     """
-    replies = parse_replies(declared_only(responses, "match_responses"))
-    graded = results.adv_match_and_cleanse(
-        replies, minimum_confidence, run_date, keep=["response_id", "candidate_no"]
-    )
-    with cached(graded):
+    require_confidence(minimum_confidence)
+    require_company_inputs(responses)
+    with parsed_once(responses) as replies:
+        graded = results.adv_match_and_cleanse(
+            replies, minimum_confidence, run_date, keep=["response_id", "candidate_no"]
+        )
         return output.report(
+            quarantined=output.table("quarantine").replace(unusable_replies(replies)),
             accepted=output.table("accepted").replace(results.split_matches(graded, True)),
             rejected=output.table("rejected").replace(results.split_matches(graded, False)),
         )

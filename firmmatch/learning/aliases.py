@@ -21,7 +21,10 @@ def substitutions(replies: DataFrame, reviews: DataFrame) -> DataFrame:
     ``alias`` is the shorter phrase and ``stands_for`` the longer; each comes once per company.
     """
     confirmed = verdicts(reviews).where("verdict")
-    matches = splittable_join(usable_candidates(replies), confirmed, REVIEW_KEY, "left_semi")
+    texts = usable_candidates(replies).selectExpr(
+        *REVIEW_KEY, "name", "match_name", "streetaddress", "match_streetaddress"
+    )
+    matches = splittable_join(texts.distinct(), confirmed, REVIEW_KEY, "left_semi")
     compared = matches.selectExpr(
         "duns",
         """stack(2, 'name', name, match_name, 'streetaddress', streetaddress, match_streetaddress)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import STANDARD_FIELDS, distinct_records, standardize
-from firmmatch.operators.joins import is_small, lookup, narrowed, splittable_join
+from firmmatch.operators.joins import is_broadcast, is_small, lookup, narrowed, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.schemas import INQUIRY_FIELDS
 from firmmatch.sources.scratch import checkpointed, measured, staged
@@ -57,6 +57,8 @@ class DirectoryIndex:
 
     def narrowed_to(self, companies: DataFrame) -> "DirectoryIndex":
         """The part that a small batch of companies can reach, found without shuffling the rest."""
+        if is_broadcast(self.postings):
+            return self
         keys = match_keys(standardize(companies))
         return replace(self, postings=narrowed(self.postings, keys, KEY_COLUMNS))
 

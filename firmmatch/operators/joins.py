@@ -18,13 +18,14 @@ _MAX_SALTS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows with hot keys to a table that has few rows per key. The table is never outer.
+    """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
     A table that Spark finds small enough is broadcast. Otherwise the rows are counted by key, those
     of a frequent key are dealt out among several tasks, and its table rows are copied to each.
-    Counting reads the rows once more, so they should come from a scan, a checkpoint or a shuffle.
+    Counting reads the rows again, so they must be deterministic, and should come from a scan, a
+    checkpoint or a shuffle.
     """
-    if rows.isStreaming or is_small(rows) or _is_broadcast(table):
+    if rows.isStreaming or is_small(rows) or is_broadcast(table):
         return rows.join(table, list(keys), how)
 
     route = _route(keys)
@@ -76,15 +77,16 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= ROWS_PER_SALT * _TYPICAL_ROW_BYTES
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table is within the session's limit for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
+
+
 def _route(keys: Sequence[str]) -> str:
     """Keys are hashed as text, so that equal numbers of different types get the same hash."""
     return f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _route"
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

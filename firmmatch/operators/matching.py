@@ -15,6 +15,7 @@ from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import with_status
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.schemas import ENTRY_FIELDS, GRADE_COMPONENTS, INQUIRY_FIELDS
+from firmmatch.sources.scratch import staged
 from firmmatch.validation import require_columns, require_confidence, require_positive
 
 # The slots of the match grade that rate the address, and the standardized field behind each.
@@ -171,5 +172,6 @@ def affected_records(records: DataFrame, changed: DataFrame, index: DirectoryInd
     relevant = splittable_join(touched, index.crowded_keys, KEY_COLUMNS).where(
         f"entries IS NULL OR entries - forms <= {index.max_block}"
     )
-    keys = match_keys(standardize(records, "record_id"))
-    return splittable_join(keys, relevant, KEY_COLUMNS, "left_semi").select("record_id").distinct()
+    keys = match_keys(standardize(records, "record_id")).select("record_id", *KEY_COLUMNS)
+    reached = lookup(keys, staged(relevant.select(*KEY_COLUMNS)), KEY_COLUMNS, "left_semi")
+    return reached.select("record_id").distinct()

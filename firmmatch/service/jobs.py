@@ -40,7 +40,8 @@ def match_records(
 ) -> DataFrame:
     """Ask for each record's best candidate and write ``match_responses``, one row per record.
 
-    Records with equal fields share one call. A null field is left out of it.
+    Records with equal fields share one call. A null field is left out of it. A record that is sent
+    again another day gets another ``response_id``, so that its new reply is not taken for a copy.
     """
     submitted = with_inquiry_id(distinct_records(records))
     parameters = (
@@ -54,10 +55,11 @@ def match_records(
     )
     answers = send_calls(calls, service, output.table("call_log"), calls_per_step)
     responses = lookup(submitted, answers, ["inquiry_id"]).selectExpr(
-        "record_id AS response_id",
+        "xxhash64(record_id, replied_at) AS response_id",
         *INPUT_COLUMNS,
         "body AS response_json",
         "replied_at AS requested_at",
+        "record_id",
         "http_status",
     )
     return _publish(output, "match_responses", responses)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators import membership
 from firmmatch.operators.directory import adverse_updates
-from firmmatch.operators.joins import lookup
+from firmmatch.operators.joins import lookup, narrowed
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
 from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import MergedTable
@@ -47,7 +47,7 @@ def raise_alerts(
     alerts = output.table("alerts")
 
     def handle(batch: DataFrame, label: str) -> None:
-        addressed = lookup(batch, members, ["duns"], "inner")
+        addressed = lookup(batch, narrowed(members, batch, ["duns"]), ["duns"], "inner")
         alerts.append(addressed.selectExpr("reg_id", *adverse.columns).distinct(), label)
 
     run_without_repeats(adverse, "update_id", output, handle, every)

@@ -46,3 +46,10 @@ def test_the_output_of_one_run_is_the_input_of_the_next(run, tmp_path, output):
     assert_rows(output.table("watchlist_members").read(), [("r", "a"), ("r", "007")])
     with pytest.raises(FileNotFoundError, match="no table match_responses"):
         cli.main(["result_count", output.folder, output.folder])
+
+
+def test_the_result_of_a_job_can_be_saved_as_well(run, tmp_path, output):
+    deliver(tmp_path, "company_directory", {"duns": "a"}, {"duns": "b"})
+    deliver(tmp_path, "directory_updates", {"duns": "a", "is_delete": True})
+    run("directory_upsert", "--save-as", "company_directory")
+    assert_rows(output.table("company_directory").read(), [("b",)], "duns")

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from firmmatch.plans.service import service_match_calls
 from firmmatch.service import client, jobs
 from firmmatch.service.client import Connection, HttpTransport, LoginError, Reply, Service
+from firmmatch.sources.output import Output
 from tests import fake_service
 from tests.conftest import Stopped
 from tests.rows import add, assert_rows, delete, frame, table, values
@@ -127,7 +128,9 @@ def test_equal_records_share_a_call_that_leaves_out_null_fields(spark, output, r
         "countryISOAlpha2Code": "GB",
     }
     reply = json.dumps({"call": call})
-    assert_rows(responses, [(1, reply), (2, reply)], "response_id", "response_json")
+    assert_rows(responses, [(1, reply), (2, reply)], "record_id", "response_json")
+    again = jobs.match_records(records, remote.service, Output(spark))
+    assert len(set(values(responses.union(again), "response_id"))) == 4
 
 
 def test_a_stopped_run_repeats_one_step_at_most(spark, output, remote, stop_before_commit):
