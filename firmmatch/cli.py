@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, or those of the process, name."""
     options = vars(build_parser().parse_args(arguments))
     name, save_as = options.pop("command"), options.pop("save_as")
     run = commands()[name]

@@ -14,6 +14,7 @@ from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleans
 from firmmatch.sources.output import Output
 from firmmatch.validation import require_company_inputs, require_confidence, require_positive
 
+# A step is the most work that a stop can lose, and its parsed replies are cached.
 ROWS_PER_STEP = 500_000_000
 
 _DAY = utc_day("requested_at")

@@ -17,6 +17,7 @@ _PLACE = "struct(requested_at, seq)"
 
 
 def starting_events(members: DataFrame) -> DataFrame:
+    """The events that stand for the members before any request."""
     return members.selectExpr(
         *MEMBER_KEY,
         "cast(NULL AS timestamp_ltz) AS requested_at",
@@ -26,10 +27,12 @@ def starting_events(members: DataFrame) -> DataFrame:
 
 
 def request_events(requests: DataFrame) -> DataFrame:
+    """The events of the valid requests."""
     return valid_requests(requests).selectExpr(*MEMBER_KEY, *_ORDER, "is_delete")
 
 
 def membership_events(members: DataFrame, requests: DataFrame) -> DataFrame:
+    """All events, from the starting members to the last request."""
     return starting_events(members).union(request_events(requests))
 
 

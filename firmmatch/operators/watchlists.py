@@ -5,6 +5,7 @@ Ids are opaque and compare exactly. A request is valid unless one of its two ids
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +32,24 @@ def requests_for(
     ids = [duns] if isinstance(duns, str) else duns
     if not isinstance(ids, (list, tuple)) or any(not isinstance(one, str) for one in ids):
         raise TypeError("company ids must be text: give one id or a list of ids")
-    return spark.createDataFrame(
-        [(seq, reg_id, one, is_delete) for seq, one in enumerate(ids, start=1)],
-        "seq bigint, reg_id string, duns string, is_delete boolean",
-    ).selectExpr("*", "current_timestamp() AS requested_at")
+    numbered = pa.table({"seq": range(1, len(ids) + 1), "duns": ids})
+    return spark.createDataFrame(numbered, "seq bigint, duns string").select(
+        "seq",
+        F.lit(reg_id).alias("reg_id"),
+        "duns",
+        F.lit(is_delete).alias("is_delete"),
+        F.current_timestamp().alias("requested_at"),
+    )
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that name both a watchlist and a company."""
     require_text_columns(requests, MEMBER_KEY)
     return requests.where(VALID)
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests with an id that is null, empty or only spaces."""
     require_text_columns(requests, MEMBER_KEY)
     return requests.where(f"NOT ({VALID})")
 

@@ -1,6 +1,6 @@
 """Ready-made runs over a folder of input tables.
 
-Every public function here takes ``(spark, input_dir)`` and returns a DataFrame, and is a command of
-``python -m firmmatch``. Those that write tables also take an ``output_dir``, and return what they
-wrote as it is read back.
+A run takes ``(spark, input_dir)``, returns a DataFrame and is a command of ``python -m firmmatch``.
+Those that write tables also take an ``output_dir``, and return what they wrote as it is read back.
+``defaults`` and ``inputs`` hold what the runs share.
 """

@@ -57,12 +57,7 @@ def send_calls(
     pending = calls.select(_CALL_COLUMNS)
     if call_log.exists():
         pending = pending.join(call_log.read().where("answered"), _CALL_COLUMNS, "left_anti")
-    pending, size = measured(checkpointed, pending, n="count(1)")
-    steps = max(ceil(size["n"] / calls_per_step), 1)
-    numbered = pending.repartitionByRange(steps, "call_id").selectExpr(
-        "*", "spark_partition_id() AS step"
-    )
-    planned = staged(numbered, partition_by="step")
+    planned, steps = _in_steps(pending, calls_per_step)
 
     logged = StructType([*pending.schema.toNullable(), *StructType.fromDDL(_REPLY_COLUMNS)])
     run, unanswered = uuid.uuid4().hex, 0
@@ -85,6 +80,14 @@ def send_calls(
     )
 
 
+def _in_steps(calls: DataFrame, calls_per_step: int) -> tuple[DataFrame, int]:
+    """The calls, stored by their ``step`` so that each step reads only its own, and the steps."""
+    stored, figures = measured(checkpointed, calls, calls="count(1)")
+    steps = max(ceil(figures["calls"] / calls_per_step), 1)
+    ranges = stored.repartitionByRange(steps, "call_id")
+    return staged(ranges.selectExpr("*", "spark_partition_id() AS step"), "step"), steps
+
+
 def _caller(service: Service) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocked, failures_in_a_row = set(), 0

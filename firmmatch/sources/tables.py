@@ -1,7 +1,7 @@
 """The input tables: one Parquet file or folder each, called ``<table>.parquet``.
 
-A job's output folder can be the input of the next: a table that a job has written under the name
-of an input table is found as well.
+A job's output folder can be the input of the next: where there is no such file or folder, a table
+that a job has written under that name is read instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -58,7 +58,10 @@ def deliver(input_dir: Path, name: str, *rows: dict) -> None:
     folder = input_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(table(name, *rows).toArrow(), folder / f"part-{number:03d}.parquet")
+    # A running stream must not see half a file, and ignores names that begin with an underscore.
+    draft = folder / "_draft"
+    pq.write_table(table(name, *rows).toArrow(), draft)
+    draft.rename(folder / f"part-{number:03d}.parquet")
 
 
 def candidate(duns: str | None = "a", confidence: int | None = 8, **details) -> dict:

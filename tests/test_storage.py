@@ -10,7 +10,7 @@ from firmmatch.operators.keyed import aggregate
 from firmmatch.session import temporary_settings
 from firmmatch.sources.arrivals import read_batches
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import shared_folder, staged
+from firmmatch.sources.scratch import checkpointed, shared_folder, staged
 from firmmatch.sources.tables import read_table
 from firmmatch.sources.versioned import MergedTable
 from tests.conftest import Stopped
@@ -132,6 +132,17 @@ def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark
     assert all(folder in file for file in staged(numbers([(1,)])).inputFiles())
 
 
+@pytest.mark.parametrize("cut", [checkpointed, staged])
+def test_cut_lineage_survives_losing_all_that_the_executors_hold(spark, cut):
+    rows = cut(spark.range(50).repartition(4).selectExpr("id", "uuid() AS unrepeatable"))
+    before = values(rows)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+    assert_rows(rows, before, "*")
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

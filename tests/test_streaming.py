@@ -1,10 +1,16 @@
 """Every stream is stopped in the middle of a batch, restarted, and sent late rows and copies."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmmatch.plans import streams
+from firmmatch.sources.arrivals import read_stream
 from firmmatch.sources.versioned import VersionedTable
+from firmmatch.streaming.replies import read_current_matches, track_current_matches
 from tests.conftest import Stopped
 from tests.rows import add, answer, assert_rows, at, candidate, delete, deliver, error
 
@@ -142,3 +148,27 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     for _ in range(2):
         streams.stream_watchlist_state(spark, small_tables, output.folder)
     assert len(output.table("invalid_requests").commits) == 3
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox, output):
+    def wait_for_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(output.table("current_matches").commits) < count and not running.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    deliver(inbox, "match_responses", matched(1, "a"))
+    responses = read_stream(spark, str(inbox), "match_responses", output)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(
+            track_current_matches, responses, output, every=timedelta(seconds=0.5)
+        )
+        try:
+            wait_for_batches(1)
+            deliver(inbox, "match_responses", matched(2, "b"))
+            wait_for_batches(2)
+            assert_rows(read_current_matches(output), [("b", True)], "duns", "ever_switched")
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()

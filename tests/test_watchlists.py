@@ -52,6 +52,7 @@ def test_requests_can_be_given_as_one_id_or_a_list(spark):
     assert_rows(watchlists.watchlist_add(members(), one), [("r", "007")])
     several = watchlists.requests_for(spark, "r", ["a", "b"], is_delete=True)
     assert_rows(watchlists.watchlist_delete(members(*START), several), [("s", "a")])
+    assert watchlists.requests_for(spark, "r", []).isEmpty()
 
 
 @pytest.mark.parametrize("ids", [7, ["a", 7], [None], None, {"a"}])
