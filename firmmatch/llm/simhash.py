@@ -1,0 +1,68 @@
+"""SimHash fingerprints and their Hamming search, as Spark expressions.
+
+A fingerprint's bit is set if it is in most of the features' hashes. All 64 majorities are taken at
+once: a tree of adders works on whole 64-bit numbers, each bit position being a count of its own.
+That costs about five operations per feature, all in generated code.
+"""
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+
+# More features would make the generated method too long for the JVM to compile to machine code.
+MAX_FEATURES = 63
+
+_BLOCKS = 4
+_BLOCK_BITS = 16
+
+
+def with_fingerprint(rows: DataFrame, features: str, most: int = MAX_FEATURES) -> DataFrame:
+    """Add the ``fingerprint`` of an SQL array of at most ``most`` 64-bit hashes; ties give 0."""
+    levels = max(most.bit_length(), 2)
+    # Shorter arrays are filled up with votes for and against in turn, which cancel out.
+    votes = [f"coalesce(get(_features, {i}), {-(i % 2)}L)" for i in range(2**levels - 1)]
+    counts = [[votes.pop()] for _ in range(2 ** (levels - 1))]
+    counting = rows.selectExpr("*", f"{features} AS _features")
+    for level in range(2, levels + 1):
+        counts = [_sum(left, right, votes.pop()) for left, right in zip(counts[::2], counts[1::2])]
+        # Digits are used several times, so large ones get names to keep the expressions small.
+        if 3 < level < levels:
+            names = [[f"_count{level}_{n}_{d}" for d in range(level)] for n in range(len(counts))]
+            named = [f"{x} AS {name}" for pair in zip(counts, names) for x, name in zip(*pair)]
+            counting, counts = counting.selectExpr("*", *named), names
+    return counting.selectExpr(*rows.columns, f"{counts[0][-1]} AS fingerprint")
+
+
+def block_keys(group: str) -> str:
+    """SQL for the keys under which a ``fingerprint`` is searched within an integer ``group``."""
+    return f"array({', '.join(_block_key(group, block) for block in range(_BLOCKS))})"
+
+
+def key_variations(radius: int) -> list[int]:
+    """The bit flips under which to index each block key, so that none within ``radius`` is missed.
+
+    Fingerprints that differ in at most r bits differ in at most r // 4 in one of the four blocks.
+    """
+    return [
+        sum(1 << bit for bit in flipped)
+        for flips in range(radius // _BLOCKS + 1)
+        for flipped in combinations(range(_BLOCK_BITS), flips)
+    ]
+
+
+def keys_per_fingerprint(radius: int) -> int:
+    return _BLOCKS * len(key_variations(radius))
+
+
+def _block_key(group: str, block: int) -> str:
+    bits = f"shiftrightunsigned(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1}"
+    return f"shiftleft(bigint({group}), {_BLOCK_BITS + 2}) | {block << _BLOCK_BITS} | ({bits})"
+
+
+def _sum(left: list[str], right: list[str], carry: str) -> list[str]:
+    """The binary digits, lowest first, of two counts and one more vote."""
+    digits = []
+    for a, b in zip(left, right):
+        digits.append(f"(({a} ^ {b}) ^ {carry})")
+        carry = f"(({a} & {b}) | (({a} ^ {b}) & {carry}))"
+    return [*digits, carry]
