@@ -26,11 +26,12 @@ class BlockMaxIndex:
         order = np.argsort(cells, kind="stable")
         self._places = (examples % BLOCK_EXAMPLES).astype(np.uint8)[order]
         self._weights = weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(n_terms * n_blocks + 1)).astype(np.int32)
+        every_cell = np.arange(n_terms * n_blocks + 1)
+        self._starts = np.searchsorted(cells[order], every_cell).astype(np.int32)
         self._maxima = np.zeros((n_terms, n_blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Up to k examples that share a term with a unit vector, and their cosines, best first.
 
         Of equal ones, the example with the lower number comes first.

@@ -65,7 +65,8 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _keyed(documents: DataFrame) -> DataFrame:
     # As fields of a struct, null ids are equal to each other.
-    return documents.selectExpr(f"struct(doc_id, {TEXT_DIGEST} AS digest) AS key", "struct(*) AS row")
+    key = f"struct(doc_id, {TEXT_DIGEST} AS digest) AS key"
+    return documents.selectExpr(key, "struct(*) AS row")
 
 
 def _joined(keyed: DataFrame, named: DataFrame, how: str) -> DataFrame:

@@ -88,7 +88,7 @@ def benchmark_matches(
 def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """(doc_id, contaminated, n_items, item_ids, similarity) for every row of the documents.
 
-    ``item_ids`` is sorted, and ``similarity`` is that of the best match, or 0; ``benchmark_matches``
+    ``item_ids`` is sorted, and ``similarity`` is the best match's, or 0; ``benchmark_matches``
     describes both and the options. Texts of any length are searched whole, and null or empty ones
     are clean. Ids may be null, and a repeated row gets the same answer each time. Other columns are
     ignored. No documents give no rows, and an empty benchmark leaves all of them clean.

@@ -165,7 +165,7 @@ class ExtendibleHashIndex:
         return verdicts.unionByName(copies.selectExpr(*_VERDICT))
 
     def entries(self) -> DataFrame:
-        """One row per distinct text, with its key, its ``link`` in that key's chain and its group."""
+        """One row per distinct text, with its key, its ``link`` in the key's chain and group."""
         return self._entries(self.directory.buckets())
 
     def _keyed(self, documents: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ class ExtendibleHashIndex:
         return rows.withColumn("key", self.hash_key(F.col("text")).cast("long"))
 
     def _loads(self, rows: DataFrame) -> _Loads:
-        """Measure a few times more finely than buckets will be cut; that bounds what is collected."""
+        """Measure a little more finely than buckets will be cut, so that little is collected."""
         weight = f"bigint(octet_length(text)) + {_ROW_BYTES}"
         weights = rows.selectExpr("key", f"{weight} AS weight", f"{weight} AS arriving")
         weights = weights.unionByName(self.entries().selectExpr("key", "weight", "0L AS arriving"))

@@ -6,8 +6,8 @@ from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where the markup says that a block lies: in page furniture, anywhere, in the main part, in an article.
-FURNITURE, UNMARKED, MAIN, ARTICLE = -1, 0, 1, 2
+# Where the markup says that a block lies, from the least to the most likely place for main text.
+FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # Elements that begin and end a block, that have no end tag, and that a sibling's start ends.
 _BLOCKS = frozenset(
@@ -23,7 +23,7 @@ _UNSEEN = frozenset(
     video""".split()
 )
 # Elements, and words in a class, id or role, that mark furniture or the main part.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright disclaimer footer header masthead
@@ -130,24 +130,29 @@ class _Cutter(HTMLParser):
         if tag not in _BLOCKS:
             return around._replace(tag=tag, unseen=unseen or named_furniture)
 
-        # Some sites wrap the whole page in a form.
-        only_in_form = around.zone == FURNITURE and around.tag == "form"
-        if tag == "main":
-            zone = max(around.zone, MAIN)
-        elif named_furniture or tag in _FURNITURE_TAGS:
-            zone = FURNITURE
-        elif tag == "article" and (around.zone != FURNITURE or only_in_form):
-            zone = ARTICLE
-        elif around.zone == UNMARKED and tag in ("div", "section", "td") and words & _MAIN_WORDS:
-            zone = MAIN
-        else:
-            zone = around.zone
         # An article's own header is furniture, but for the article's title in it.
-        heading_zone = around.zone if tag == "header" and around.zone >= MAIN else around.heading_zone
+        titled = around.zone >= MAIN and (tag == "header" or "header" in words)
+        heading_zone = around.zone if titled else around.heading_zone
         self._elements += 1
+        zone = _zone(tag, words, around.zone)
         return _Element(tag, zone, self._elements, around.number, unseen, heading_zone)
 
 
+def _zone(tag: str, words: set[str], around: int) -> int:
+    if tag == "main":
+        return max(around, MAIN)
+    if around == FURNITURE or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return FURNITURE
+    if tag == "form":
+        return FORM
+    # Some sites wrap the whole page in a form, so an article may lie in one.
+    if tag == "article":
+        return ARTICLE
+    if around == UNMARKED and tag in ("div", "section", "td") and words & _MAIN_WORDS:
+        return MAIN
+    return around
+
+
 def _name_words(attributes: dict) -> set[str]:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     return {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", names))}

@@ -185,7 +185,7 @@ def _require_few(languages: int) -> None:
 
 
 def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    """Give all classifiers the same typical margin, and weigh them by their accuracy per language."""
+    """Give all classifiers the same typical margin, and weigh them by accuracy per language."""
 
     @F.arrow_udf("array<double>")
     def margins(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
 The first pass judges each block alone, by its length, link density and stop-word density: good,
-bad, or undecided. The second gives each undecided block the label of its nearest decided neighbours.
+bad, or undecided. The second labels each undecided block by its nearest decided neighbours.
 Python only cuts the markup into blocks; the rules are Spark expressions, and nothing is shuffled.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from firmmatch.llm.corpus import once
 from firmmatch.llm.features import portions
-from firmmatch.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, page_blocks
+from firmmatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, page_blocks
 from firmmatch.validation import require_columns
 
 # The commonest function words of English, French, German and Spanish.
@@ -77,7 +77,7 @@ def _in_question(blocks: Column) -> Column:
     return F.when(
         F.exists(blocks, lambda block: block.zone == ARTICLE),
         F.filter(blocks, lambda block: block.zone == ARTICLE),
-    ).otherwise(F.filter(blocks, lambda block: block.zone != FURNITURE))
+    ).otherwise(F.filter(blocks, lambda block: block.zone >= UNMARKED))
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
@@ -116,7 +116,8 @@ def _second_pass(blocks: Column) -> Column:
 
     def end(place: Column, outermost: Column) -> Column:
         no_prose = ~F.exists(blocks, lambda block: block.label == "good")
-        return F.array(neighbour(place, no_prose | (F.get(blocks, outermost).zone >= MAIN), F.lit(-1)))
+        in_main_part = F.get(blocks, outermost).zone >= MAIN
+        return F.array(neighbour(place, no_prose | in_main_part, F.lit(-1)))
 
     def between(before: Column, after: Column) -> Column:
         stretch = F.slice(blocks, before.place + 2, after.place - before.place)

@@ -82,7 +82,9 @@ def _by_value(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
 
 
-def _incidence(values: np.ndarray, rows: np.ndarray, height: int, columns: np.ndarray) -> np.ndarray:
+def _incidence(
+    values: np.ndarray, rows: np.ndarray, height: int, columns: np.ndarray
+) -> np.ndarray:
     span = slice(np.searchsorted(values, columns[0]), np.searchsorted(values, columns[-1], "right"))
     places = np.searchsorted(columns, values[span])
     present = columns[places] == values[span]

@@ -185,7 +185,7 @@ def _prefix_ends(counted: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 
 def _reaching_rest(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the step at which its tokens reach ``rest``, and what is still missing before it."""
+    """Per leaf, the step at which its tokens reach ``rest``, and what is missing before it."""
     steps = aggregate(rows, [*_LEVELS, "rest", step], n_tokens="sum(n_tokens)")
     so_far = F.sum("n_tokens").over(Window.partitionBy(*_LEVELS).orderBy(step))
     missing = steps.withColumn("rest", F.col("rest") - so_far + F.col("n_tokens"))

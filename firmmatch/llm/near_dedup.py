@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmmatch.llm import minhash
@@ -55,9 +55,12 @@ def jaccard_classes(
     shortest_prefix(trees, threshold, target_recall)
 
     rows = documents.selectExpr(
-        "doc_id", f"{TEXT_DIGEST} AS node", f"octet_length({TEXT}) AS n_bytes", f"{VALID_TEXT} AS text"
+        "doc_id",
+        f"{TEXT_DIGEST} AS node",
+        f"octet_length({TEXT}) AS n_bytes",
+        f"{VALID_TEXT} AS text",
     )
-    labelled = stored(rows.withColumn("labels", _labeller(shingle_words, trees)("text")).drop("text"))
+    labelled = stored(rows.withColumn("labels", _labels(shingle_words, trees)).drop("text"))
     nodes = stored(
         aggregate(labelled, ["node", "n_bytes", "labels"], copies="count(1)", first="min(doc_id)")
     )
@@ -83,19 +86,19 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, of the document that ``jaccard_classes`` keeps of each class."""
+    """One row, with all its columns, of each document that ``jaccard_classes`` keeps."""
     return only_documents(documents, jaccard_classes(documents, **options).where("kept"))
 
 
-def _labeller(shingle_words: int, trees: int) -> Callable:
+def _labels(shingle_words: int, trees: int) -> Column:
     orders = minhash.permutations(trees)
 
     @F.arrow_udf("array<long>")
     def label(texts: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(texts, shingle_words)
-        return pa.array([minhash.labels(shingles, orders) for shingles in sets], pa.list_(pa.int64()))
+        return pa.array([minhash.labels(own, orders) for own in sets], pa.list_(pa.int64()))
 
-    return label
+    return label("text")
 
 
 def _seats(branches: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame:
@@ -104,23 +107,24 @@ def _seats(branches: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame
     Each node has one block, so each pair has one tile. Nodes with the same smallest hub share
     their blocks, which keeps a group of near copies in few tiles.
     """
-    homes = aggregate(branches, ["node"], home="min(hub)").join(nodes.drop("first"), "node")
-    homes = stored(homes)
+    homes = stored(aggregate(branches, ["node"], home="min(hub)").join(nodes, "node"))
     parts = f"ceil(greatest(count(1) / {block_texts}, sum(n_bytes) / {_BLOCK_BYTES}))"
     placed = lookup(homes, aggregate(homes, ["home"], parts=parts), ["home"]).selectExpr(
-        "node", "labels", "copies", "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
+        "node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
     )
     lanes = f"ceil(members / {_MEMBERS_PER_LANE}) AS lanes"
-    present = branches.join(placed.select("node", "block"), "node")
+    present = branches.join(placed, "node")
     present = stored(aggregate(present, ["branch", "block", lanes], nodes="collect_list(node)"))
 
     own = present.selectExpr("branch", "block", "pmod(block, lanes) AS lane", "nodes")
-    others = present.selectExpr("branch", "block AS other", "explode(sequence(0, lanes - 1)) AS lane")
+    every_lane = "explode(sequence(0, lanes - 1)) AS lane"
+    others = present.selectExpr("branch", "block AS other", every_lane)
     met = own.join(others, ["branch", "lane"]).where("block != other OR size(nodes) > 1")
     sides = aggregate(met, ["block", "other"], nodes="array_distinct(flatten(collect_set(nodes)))")
     seat = "struct(least(block, other) AS low, greatest(block, other) AS high, block)"
     seated = sides.selectExpr("explode(nodes) AS node", f"{seat} AS seat")
-    return aggregate(seated, ["node"], seats="collect_list(seat)").join(placed.drop("block"), "node")
+    seats = aggregate(seated, ["node"], seats="collect_list(seat)")
+    return seats.join(homes.select("node", "labels", "copies"), "node")
 
 
 def _verifier(threshold: float, shingle_words: int, depth: int) -> Callable[[pa.Table], pa.Table]:
@@ -176,7 +180,6 @@ def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
             "coalesce(cluster, node) AS cluster",
         )
     )
-    totals = aggregate(
-        members, ["cluster"], class_size="sum(copies)", head="min(struct(first IS NULL, first, node))"
-    )
+    head = "min(struct(first IS NULL, first, node))"
+    totals = aggregate(members, ["cluster"], class_size="sum(copies)", head=head)
     return lookup(members, totals, ["cluster"]).select("node", "n_links", "class_size", "head")

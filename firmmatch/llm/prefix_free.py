@@ -1,7 +1,7 @@
 """Prefix-free parsing of bytes, and suffix order computed from it, inside one task.
 
-A trigger is a short window whose rolling hash is small. A phrase runs from one trigger to the end of
-the next, so equal text is cut into equal phrases wherever it stands. No phrase suffix that is longer
+A trigger is a short window whose rolling hash is small. A phrase runs from one trigger to the end
+of the next, so equal text is cut into equal phrases wherever it stands. No phrase suffix longer
 than a trigger is a prefix of another. Two suffixes of the text therefore compare as their phrase
 suffixes do or, if those are equal, as the sequences of phrases after them. Only the dictionary of
 distinct phrases and the parse need suffix arrays, and both are small where text repeats.
@@ -61,8 +61,8 @@ def suffix_order(data: bytes, positions: np.ndarray, spacing: int = TRIGGER_SPAC
     dictionary_ranks = suffix_ranks(np.frombuffer(needed, np.uint8), lengths)
 
     shifts = (np.cumsum(lengths) - lengths)[parse] - starts
-    keys = dictionary_ranks[positions + shifts[holders]] * (len(parse) + 1) + parse_ranks[holders + 1]
-    return positions[np.argsort(keys)]
+    by_phrase = dictionary_ranks[positions + shifts[holders]]
+    return positions[np.argsort(by_phrase * (len(parse) + 1) + parse_ranks[holders + 1])]
 
 
 def suffix_ranks(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:

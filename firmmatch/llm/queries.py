@@ -1,7 +1,7 @@
 """The corpus operators as ready-made runs over a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,9 @@ from firmmatch.sources.output import Output
 from firmmatch.sources.tables import table_path
 
 # A mix for sources that are named src0, src1 and so on. Pass your own for other names.
+_SOURCE_NUMBERS = {"news": range(8, 13), "books": range(13, 18), "wiki": range(18, 20)}
 STANDARD_RECIPE = Recipe(
-    source_domains={
-        f"src{number}": domain
-        for domain, numbers in (("news", range(8, 13)), ("books", range(13, 18)), ("wiki", (18, 19)))
-        for number in numbers
-    },
+    source_domains={f"src{n}": domain for domain, own in _SOURCE_NUMBERS.items() for n in own},
     other_domain="web",
     domain_weights={"web": 0.35, "news": 0.2, "books": 0.25, "wiki": 0.2},
     language_weights={"en": 0.5, "de": 0.175, "fr": 0.175, "es": 0.15},
@@ -44,7 +41,7 @@ def source_mix(spark: SparkSession, input_dir: str, recipe: Recipe = STANDARD_RE
 
 
 def near_copies(spark: SparkSession, input_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Give each document its class of near copies and its number of links, on five-word shingles."""
+    """Give each document its class of near copies and its number of links to others."""
     return jaccard_classes(read_corpus_table(spark, input_dir), threshold).drop("digest")
 
 

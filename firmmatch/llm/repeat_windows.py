@@ -52,7 +52,7 @@ def segments(stretch: bytes, width: int, anchor_bytes: int) -> Iterator[tuple[in
             yield offset + first, int(anchors[first]), part[first : after + width - 1]
 
 
-def repeated_ranges(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_ranges(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, ...]:
     """The text numbers, starts and ends of the runs of windows that occur again among the texts.
 
     In suffix order, equal windows are neighbours; their bytes decide.

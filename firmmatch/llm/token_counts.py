@@ -82,7 +82,7 @@ def count_tokens(
     cache: VersionedTable,
     normalize: Callable[[Column], Column] = lambda text: text,
 ) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) of every row's normalized text, with the misses added to the cache.
+    """(doc_id, n_bytes, n_tokens) of every row's normalized text; misses are added to the cache.
 
     Several tokenizers can share a cache. An append counts only once it is complete, so a stopped
     run leaves the cache as it was. Texts of any length are counted whole, and null or empty ones

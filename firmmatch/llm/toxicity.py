@@ -5,8 +5,8 @@ all words, its nearest examples would share its topic rather than its tone. Neig
 exactly in a block-max index and vote with their squared cosines. A logistic curve turns the vote
 into a probability; it is fitted on votes for examples that had no part in their terms or index.
 
-Only the sample of examples is bounded. Document frequencies come from the whole corpus, whose texts
-are never shuffled.
+Only the sample of examples is bounded. Document frequencies come from the whole corpus, and no
+texts but the examples are shuffled.
 """
 
 from collections.abc import Iterator
@@ -26,14 +26,14 @@ from firmmatch.validation import require_columns, require_positive
 
 _STEM_LENGTHS = (4, 5, 6)
 _FOLDS = 4
-# A term is used if its G statistic is at least this, and toxic texts have it so many times as often.
+# A term is used if its G statistic reaches this, and toxic texts have it so many times as often.
 _MIN_EVIDENCE = 15.0
-_MIN_RISK_RATIO = 20.0
+_MIN_RISK_RATIO = 50.0
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _STANDING_VOTE = 0.25
 
 _COUNTS = pa.list_(pa.struct([("term", pa.int64()), ("count", pa.int64())]))
-_EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())]))
+_NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())])
 
 
 class Electorate:
@@ -84,7 +84,7 @@ class Calibration:
 
     @staticmethod
     def fit(shares: np.ndarray, toxic: np.ndarray) -> "Calibration":
-        """Platt's method: the labels are softened a little, so the curve is finite for any votes."""
+        """Platt's method: the labels are softened a little, so the curve is always finite."""
         ones, zeros = toxic.sum(), len(toxic) - toxic.sum()
         targets = np.where(toxic, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         inputs, curve = np.column_stack([shares, np.ones(len(shares))]), np.zeros(2)
@@ -121,9 +121,8 @@ def score_toxicity(
     """
     require_columns(documents, ["doc_id", "text"])
     require_columns(labels, ["doc_id", "toxic"])
-    require_positive(
-        neighbours=neighbours, max_examples=max_examples, max_terms=max_terms, max_postings=max_postings
-    )
+    require_positive(neighbours=neighbours, max_examples=max_examples)
+    require_positive(max_terms=max_terms, max_postings=max_postings)
     texts = documents.selectExpr("doc_id", f"{VALID_TEXT} AS text")
     examples = _examples(texts, labels, max_examples)
     choices = _chosen_terms(examples, max_terms)
@@ -143,27 +142,28 @@ def score_toxicity(
         shares += [share for share, _ in without(fold).polls(held_out["counts"].combine_chunks())]
         toxic += held_out["toxic"].to_pylist()
     calibration = Calibration.fit(np.array(shares), np.array(toxic))
-    return counted.select("doc_id", _verdict(without(_FOLDS), calibration)).select("doc_id", "verdict.*")
+    judged = counted.withColumn("verdict", _verdict(without(_FOLDS), calibration))
+    return judged.select("doc_id", "verdict.*")
 
 
-def text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word, and of its beginnings of a few lengths."""
     words = Words(texts)
     owners, lengths = words.owners(), words.lengths()
     stems = [~words.hashes(length)[lengths >= length] for length in _STEM_LENGTHS]
     stem_owners = [owners[lengths >= length] for length in _STEM_LENGTHS]
-    return np.concatenate([owners, *stem_owners]), np.concatenate([words.hashes(), *stems]).view(np.int64)
+    hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
+    return np.concatenate([owners, *stem_owners]), hashes
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """At most so many distinct labelled texts, each with a ``draw`` and a ``fold`` from its hash."""
+    """At most so many distinct labelled texts, with a ``draw`` and a ``fold`` from their hash."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    sampled = bounded_sample(aggregate(known, ["doc_id"], toxic="max(int(int(toxic) != 0))"), most, "doc_id")
-    labelled = texts.join(F.broadcast(sampled), "doc_id")
+    by_id = aggregate(known, ["doc_id"], toxic="max(int(int(toxic) != 0))")
+    labelled = texts.join(F.broadcast(bounded_sample(by_id, most, "doc_id")), "doc_id")
     distinct = aggregate(labelled, ["text"], doc_id="bigint(min(doc_id))", toxic="max(toxic)")
-    examples = stored(
-        distinct.selectExpr("*", "xxhash64(text) AS draw", f"pmod(xxhash64(text), {_FOLDS}) AS fold")
-    )
+    drawn = distinct.selectExpr("*", "xxhash64(text) AS draw", f"pmod(draw, {_FOLDS}) AS fold")
+    examples = stored(drawn)
     # Only ids that several texts share can make more examples than labels.
     return examples if examples.count() <= most else bounded_sample(examples, most, "draw")
 
@@ -175,7 +175,7 @@ def _chosen_terms(examples: DataFrame, most: int) -> list[np.ndarray]:
     def distinct_terms(texts: pa.Array) -> pa.Array:
         parts = []
         for _, some in portions(texts):
-            owners, hashes = text_terms(some)
+            owners, hashes = _text_terms(some)
             coded = pa.array(hashes).dictionary_encode()
             offsets, terms, _ = _tally(owners, coded.indices.to_numpy(), len(some))
             parts.append(pa.ListArray.from_arrays(offsets, coded.dictionary.take(terms)))
@@ -223,10 +223,11 @@ def _term_counts(vocabulary: np.ndarray) -> Column:
         possible[vocabulary & (len(possible) - 1)] = True
         parts = []
         for _, some in portions(texts):
-            owners, hashes = text_terms(some)
+            owners, hashes = _text_terms(some)
             found = np.flatnonzero(possible[hashes & (len(possible) - 1)])
             found = found[np.isin(hashes[found], vocabulary)]
-            offsets, *fields = _tally(owners[found], np.searchsorted(vocabulary, hashes[found]), len(some))
+            terms = np.searchsorted(vocabulary, hashes[found])
+            offsets, *fields = _tally(owners[found], terms, len(some))
             entries = pa.StructArray.from_arrays(fields, ["term", "count"])
             parts.append(pa.ListArray.from_arrays(offsets, entries, _COUNTS))
         return pa.concat_arrays(parts)
@@ -262,10 +263,10 @@ def _verdict(electorate: Electorate, calibration: Calibration) -> Column:
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>")
     def judge(counts: pa.Array) -> pa.Array:
         shares, evidence = zip(*electorate.polls(counts))
-        fields = calibration(np.array(shares)), pa.array(evidence, _EVIDENCE)
+        fields = calibration(np.array(shares)), pa.array(evidence, pa.list_(_NEIGHBOUR))
         return pa.StructArray.from_arrays(fields, ["score", "evidence"])
 
-    return judge("counts").alias("verdict")
+    return judge("counts")
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
