@@ -1,8 +1,8 @@
 """From raw documents to a training mix: the stages of ``firmmatch.llm``, one after the other.
 
-Each stage takes all that the one before it kept, which is written as Parquet in between. All but the
-last return the columns that they were given. Null and empty texts have no language and go in the
-first stage; the operators' own descriptions say how they treat other odd rows.
+Each stage takes all that the one before it kept, which is written as Parquet in between. All but
+the last return the columns that they were given. Null and empty texts have no language and go in
+the first stage; the operators' own descriptions say how they treat other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
