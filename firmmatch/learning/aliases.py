@@ -11,60 +11,95 @@ from firmmatch.operators.replies import usable_candidates
 from firmmatch.operators.reviews import REVIEW_KEY, verdicts
 from firmmatch.sources.scratch import checkpointed
 
-# Texts that differ in more words than this are different texts rather than different spellings.
-_LONGEST_PHRASE = 3
+MAXIMUM_CHANCE = 0.01
 
+# Ways in which two sorted phrases differ that are no matter of spelling.
+_NUMBERS = r"array_join(phrases, '') RLIKE r'\p{N}'"
+_WORDS_MOVED = "sort_array(split(phrases[0], ' ')) = sort_array(split(phrases[1], ' '))"
+_WORDS_CUT_OFF = """startswith(phrases[1], phrases[0])
+                    AND contains(substring(phrases[1], length(phrases[0]) + 1), ' ')"""
 
-def substitutions(replies: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Where a confirmed candidate and its input agree but for one phrase on either side.
 
-    ``alias`` is the shorter phrase and ``stands_for`` the longer; each comes once per company.
+def name_aliases(
+    replies: DataFrame, reviews: DataFrame, maximum_chance: float = MAXIMUM_CHANCE
+) -> DataFrame:
+    """The substitutions that are a habit rather than a slip, of phrases of any length.
+
+    ``stands_for`` is the phrase that more companies use, or else the longer, and ``alias`` is the
+    other. The substitution occurs at so many ``companies`` that the ``chance`` of slips alone
+    giving as many is at most ``maximum_chance``. Slips are taken to be as frequent as the phrase's
+    rarer substitutions together, and to spread over as many spellings as it has letters.
     """
+    spellings = checkpointed(_spellings(replies, reviews))
+    pairs = checkpointed(_substitutions(spellings))
+    sides = pairs.selectExpr("*", "explode(phrases) AS phrase")
+    order = "struct(users, length(phrase), phrase)"
+    directed = aggregate(
+        lookup(sides, _users(spellings, sides), ["field_name", "phrase"]),
+        ["field_name", "phrases", "companies"],
+        alias=f"min_by(phrase, {order})",
+        stands_for=f"max_by(phrase, {order})",
+    )
+    # The window has one row per distinct spelling of a phrase.
+    so_far = "sum(companies) OVER (PARTITION BY field_name, stands_for ORDER BY companies)"
+    tested = directed.selectExpr("*", f"({so_far} - companies + 1) / length(stands_for) AS slips")
+    return tested.selectExpr(
+        "field_name", "alias", "stands_for", "companies", f"{_tail('companies', 'slips')} AS chance"
+    ).where((F.col("companies") > 1) & (F.col("chance") <= maximum_chance))
+
+
+def _spellings(replies: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``given`` and the ``listed`` words of each confirmed match's name and street."""
     confirmed = verdicts(reviews).where("verdict")
     texts = usable_candidates(replies).selectExpr(
         *REVIEW_KEY, "name", "match_name", "streetaddress", "match_streetaddress"
     )
-    matches = splittable_join(texts.distinct(), confirmed, REVIEW_KEY, "left_semi")
-    compared = matches.selectExpr(
+    compared = splittable_join(texts.distinct(), confirmed, REVIEW_KEY, "left_semi").selectExpr(
         "duns",
         """stack(2, 'name', name, match_name, 'streetaddress', streetaddress, match_streetaddress)
-           AS (field_name, given, listed)""",
-    )
-    words = with_computed_once(
-        compared,
-        given_words=f"split({text.cleaned('given')}, ' ')",
-        listed_words=f"split({text.cleaned('listed')}, ' ')",
+           AS (field_name, given_text, listed_text)""",
     )
-    differing = words.where("arrays_overlap(given_words, listed_words)").selectExpr(
-        "duns",
-        "field_name",
-        """array(array_except(given_words, listed_words), array_except(listed_words, given_words))
-           AS phrases""",
+    words = {side: f"split({text.cleaned(f'{side}_text')}, ' ')" for side in ("given", "listed")}
+    return with_computed_once(compared, **words).select("duns", "field_name", *words).distinct()
+
+
+def _substitutions(spellings: DataFrame) -> DataFrame:
+    """The two ``phrases`` that are left between common first and last words, by ``companies``."""
+
+    def common(given: str, listed: str) -> str:
+        return f"int(array_position(zip_with({given}, {listed}, (a, b) -> a <=> b), false)) - 1"
+
+    def middle(words: str) -> str:
+        return f"array_join(slice({words}, head + 1, size({words}) - head - tail), ' ')"
+
+    trimmed = spellings.where("given != listed").selectExpr(
+        "*",
+        f"{common('given', 'listed')} AS head",
+        f"{common('reverse(given)', 'reverse(listed)')} AS tail",
     )
-    by_length = """sort_array(transform(phrases, phrase -> struct(
-        length(array_join(phrase, ' ')), array_join(phrase, ' ') AS phrase))).phrase"""
-    return (
-        differing.where(f"forall(phrases, phrase -> size(phrase) BETWEEN 1 AND {_LONGEST_PHRASE})")
-        .selectExpr(
-            "field_name", f"{by_length}[0] AS alias", f"{by_length}[1] AS stands_for", "duns"
-        )
-        .distinct()
+    swapped = trimmed.where("head + tail BETWEEN 1 AND least(size(given), size(listed)) - 1")
+    phrases = f"sort_array(array({middle('given')}, {middle('listed')}))"
+    respelled = with_computed_once(swapped, phrases=phrases).where(
+        f"NOT ({_NUMBERS} OR {_WORDS_MOVED} OR {_WORDS_CUT_OFF})"
     )
+    return aggregate(respelled, ["field_name", "phrases"], companies="count(DISTINCT duns)")
 
 
-def name_aliases(
-    replies: DataFrame, reviews: DataFrame, minimum_companies: int = 2, minimum_share: float = 0.2
-) -> DataFrame:
-    """The substitutions that are a habit rather than a typo.
-
-    Each occurs at several ``companies`` and is a fair ``share`` of its alias's substitutions.
-    """
-    pair = ["field_name", "alias", "stands_for"]
-    counted = checkpointed(aggregate(substitutions(replies, reviews), pair, companies="count(1)"))
-    totals = aggregate(counted, pair[:2], total="sum(companies)")
-    shares = lookup(counted, totals, pair[:2]).selectExpr(
-        *pair, "companies", "companies / total AS share"
+def _users(spellings: DataFrame, phrases: DataFrame) -> DataFrame:
+    """At how many companies each phrase occurs at all; others of its shape are counted too."""
+    shapes = phrases.selectExpr(
+        "field_name", "split(phrase, ' ')[0] AS word", "size(split(phrase, ' ')) AS extent"
     )
-    return shares.where(
-        (F.col("companies") >= minimum_companies) & (F.col("share") >= minimum_share)
+    texts = spellings.selectExpr("duns", "field_name", "explode(array(given, listed)) AS words")
+    starts = texts.selectExpr("*", "posexplode(words) AS (place, word)")
+    return aggregate(
+        lookup(starts, shapes.distinct(), ["field_name", "word"], "inner"),
+        ["field_name", "array_join(slice(words, place + 1, extent), ' ') AS phrase"],
+        users="count(DISTINCT duns)",
     )
+
+
+def _tail(count: str, mean: str) -> str:
+    """A close upper bound on the chance that a Poisson number reaches a count, after Stirling."""
+    exactly = f"exp({count} * (1 + ln({mean} / {count})) - {mean}) / sqrt(2 * pi() * {count})"
+    return f"if({count} > {mean}, least({exactly} / (1 - {mean} / ({count} + 1)), 1), 1)"

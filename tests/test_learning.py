@@ -95,7 +95,7 @@ def test_without_both_verdicts_acceptance_goes_by_confidence(spark):
 
 
 def test_a_site_is_found_however_common_each_of_its_parts_is(spark):
-    crowd = range(3 * matcher.MAX_SITES_PER_KEY)
+    crowd = range(60)
     directory = table(
         "company_directory",
         *({"duns": f"suite{n}", "streetaddress": f"1 High St, Suite {n}"} for n in crowd),
@@ -116,6 +116,24 @@ def test_a_site_is_found_however_common_each_of_its_parts_is(spark):
     assert_rows(answers, [(1, "suite17"), (2, "twin0"), (3, None)], "record_id", "duns")
 
 
+def test_a_branch_is_found_among_any_number_of_namesakes(spark):
+    chains = {"Acme Coffee": 20, "Bolt Burgers": 21, "Dart Gyms": 5000}
+    directory = table(
+        "company_directory",
+        *(
+            {"duns": f"{name} {n}", "name": name, "streetaddress": f"{n} Maple Avenue"}
+            for name, branches in chains.items()
+            for n in range(branches)
+        ),
+    )
+    asked = ({"name": name, "streetaddress": "7 Maple Ave", "postal_code": None} for name in chains)
+    records, index = table("company_records", *asked), matcher.index_sites(directory)
+    model = matcher.learn(table("match_responses"), table("match_reviews"), index)
+    answers = matcher.match(records, "record_id", index, model, minimum_probability=0.5)
+    assert_rows(answers, [(f"{name} 7",) for name in chains], "duns")
+    assert matcher.compare(records, index).count() <= 3 * len(chains)
+
+
 def test_calibration_pools_codes_whose_shares_fall(spark):
     verdicts = [(2, False), (4, True), (4, True), (4, False), (6, False), (9, True)]
     parsed = replies(
@@ -139,6 +157,22 @@ def test_habits_become_aliases_but_typos_and_refuted_matches_do_not(spark):
         ("c", "Cogg Tools", "Cog Tools", True),
         ("d", "Dart Foods", "Dart Glass", False),
         ("e", "Echo Foods", "Echo Glass", False),
+        *(
+            (f"{first} {given}", f"{first} {given}", f"{first} {listed}", True)
+            for first in ("Fir", "Gum", "Hop", "Ivy")
+            for given, listed in (
+                ("G.m.b.H. Nord", "GmbH Nord"),
+                ("GmbH", "GmbH"),
+                ("Unit 6", "Unit 8"),
+                ("Engi", "Engineering Inc"),
+                ("Blue Sky", "Sky Blue"),
+            )
+        ),
+        *(
+            (f"{first} {typo}", f"{first} {typo}", f"{first} Media", True)
+            for first in ("Jay", "Kit")
+            for typo in ("Meddia", "Mdia", "Medai")
+        ),
     ]
     parsed = replies(
         *(
@@ -151,10 +185,24 @@ def test_habits_become_aliases_but_typos_and_refuted_matches_do_not(spark):
     )
     assert_rows(
         name_aliases(parsed, reviews),
-        [("name", "INTL", "INTERNATIONAL", 2, 1.0), ("streetaddress", "ST", "STREET", 3, 1.0)],
+        [
+            ("name", "INTL", "INTERNATIONAL", 2),
+            ("name", "G M B H", "GMBH", 4),
+            ("streetaddress", "ST", "STREET", 29),
+        ],
+        "* EXCEPT (chance)",
     )
 
 
+def test_the_sample_gives_abbreviations_and_legal_forms_only(spark, large_tables):
+    expected = {
+        **{"ST": "STREET", "RD": "ROAD", "AVE": "AVENUE", "LN": "LANE", "C": "CALLE"},
+        **{"LIMITED": "LTD", "L L C": "LLC", "CORPORATION": "CORP", "B V": "BV", "COMPANY": "CO"},
+    }
+    found = learning.learned_name_aliases(spark, large_tables)
+    assert_rows(found, expected.items(), "alias", "stands_for")
+
+
 def test_agreement_weights_equal_iterating_over_every_pair(spark, small_tables):
     same_named = f"""FROM ({reference_sql('scores')})
                      WHERE side = 'record' AND listing = 'entry' AND by_name"""
