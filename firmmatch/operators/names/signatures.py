@@ -17,6 +17,9 @@ PAIRS_PER_SHUFFLED_ROW = 25
 # What splitting a group costs at the least, in shuffled rows.
 _LEAST_SPLIT_COST = 40
 
+# A group that stays whole and has more pairs than this is paired in tiles of about this size.
+_PAIRS_PER_TILE = 10_000_000
+
 # The values of ``listed`` with which a name takes part: as a listed one, a submitted one or both.
 SIDES = "if(records > 0 AND entries > 0, array(false, true), array(entries > 0))"
 
@@ -45,9 +48,10 @@ def signature_pairs(members: DataFrame, split: Split, pairs_per_row: float) -> D
 
     Their columns get the prefixes ``record_`` and ``entry_``. ``split`` replaces members by ones
     with finer signatures, at the ``split_cost`` that each of them states, or not at all if that is
-    null. A group is split as long as that is cheaper than comparing its pairs.
+    null. A group is split as long as that is cheaper than comparing its pairs. One that is still
+    large then is paired by many tasks.
     """
-    levels = []
+    paired = []
     while True:
         sizes = aggregate(
             members,
@@ -56,18 +60,42 @@ def signature_pairs(members: DataFrame, split: Split, pairs_per_row: float) -> D
             cost=f"greatest(sum(split_cost), {_LEAST_SPLIT_COST})",
             can_split="count(split_cost) = count(1)",
         )
-        crowded = sizes.where(f"can_split AND pairs > {pairs_per_row}D * cost").select("signature")
-        crowded, figures = measured(staged, crowded, groups="count(1)")
-        if not figures["groups"]:
-            return reduce(DataFrame.unionByName, map(_pairs, [*levels, members]))
-        levels.append(splittable_join(members, crowded, ["signature"], "left_anti"))
-        members = split(staged(splittable_join(members, crowded, ["signature"], "left_semi")))
+        marked = sizes.selectExpr(
+            "signature",
+            f"can_split AND pairs > {pairs_per_row}D * cost AS to_split",
+            f"int(ceil(sqrt(pairs / {_PAIRS_PER_TILE}))) AS strips",
+        )
+        crowded, groups = measured(
+            staged,
+            marked.where("to_split OR strips > 1"),
+            to_split="count_if(to_split)",
+            to_tile="count_if(NOT to_split)",
+        )
+        if not any(groups.values()):
+            return reduce(DataFrame.unionByName, paired, _pairs(members))
+        paired.append(_pairs(splittable_join(members, crowded, ["signature"], "left_anti")))
+        large = staged(splittable_join(members, crowded, ["signature"], "inner"))
+        if groups["to_tile"]:
+            paired.append(_pairs(large.where("NOT to_split").drop("to_split")))
+        if not groups["to_split"]:
+            return reduce(DataFrame.unionByName, paired)
+        members = split(large.where("to_split").drop("to_split", "strips"))
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    def side(condition: str, prefix: str) -> DataFrame:
-        columns = (f"{column} AS {prefix}_{column}" for column in members.columns)
-        return members.where(condition).selectExpr("signature", *columns)
+    """With ``strips``, both sides of a group are cut into so many, and each two make a tile."""
+    columns = [column for column in members.columns if column != "strips"]
+    tiled = columns != members.columns
+
+    def side(condition: str, own: str, other: str) -> DataFrame:
+        tiles = [
+            f"pmod(hash({', '.join(columns)}), strips) AS {own}_strip",
+            f"explode(sequence(0, strips - 1)) AS {other}_strip",
+        ]
+        renamed = (f"{column} AS {own}_{column}" for column in columns)
+        return members.where(condition).selectExpr("signature", *renamed, *(tiles if tiled else ()))
 
+    strips = ["record_strip", "entry_strip"] if tiled else []
     # Size estimates ignore that names were multiplied into signatures, so rule out a broadcast.
-    return side("NOT listed", "record").join(side("listed", "entry").hint("merge"), "signature")
+    entries = side("listed", "entry", "record").hint("merge")
+    return side("NOT listed", "record", "entry").join(entries, ["signature", *strips]).drop(*strips)
