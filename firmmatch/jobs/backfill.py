@@ -30,13 +30,14 @@ def backfill_results(
     """Write the ``results`` and the ``quarantine`` by day, and a ``ledger`` of each day's input.
 
     A day is finished once the ledger, which is written last, accounts for all its rows; a late row
-    opens it again. A run replaces the unfinished days and those to ``redo``, a few at a time, so a
-    stop loses one step at most.
+    or another minimum confidence opens it again. A run replaces the unfinished days and those to
+    ``redo``, a few at a time, so a stop loses one step at most.
     """
     require_confidence(minimum_confidence)
     require_company_inputs(responses)
     require_positive(rows_per_step=rows_per_step)
     results, quarantine, ledger = map(output.table, ("results", "quarantine", "ledger"))
+    rules = f"minimum confidence {minimum_confidence}"
 
     def write(rows: DataFrame, days: Sequence[date]) -> None:
         with parsed_once(rows) as parsed:
@@ -44,7 +45,7 @@ def backfill_results(
             graded = adv_match_and_cleanse(replies, minimum_confidence, F.col("update_date"))
             # Rebalancing gives a day few files, yet lets several tasks write a large one.
             balanced = graded.hint("rebalance", "update_date")
-            results.replace_days(balanced, "update_date", days, divided=True)
+            results.replace_days(balanced, "update_date", days, rules, divided=True)
             quarantine.replace_days(unusable_replies(replies), "update_date", days)
             counts = {status: f"count_if(status = '{status}')" for status in STATUSES}
             totals = aggregate(replies, ["update_date"], input_rows="count(1)", **counts)
@@ -53,8 +54,11 @@ def backfill_results(
     # Both have one row per day of the calendar.
     sizes = dict(aggregate(responses, [_DAY], size="count(1)").collect())
     accounted = ledger.read().collect() if ledger.exists() else []
+    graded_by = results.day_labels()
     finished = {
-        row.update_date for row in accounted if row.input_rows >= sizes.get(row.update_date, 0)
+        day
+        for day, input_rows, *_ in accounted
+        if input_rows >= sizes.get(day, 0) and graded_by[day] == rules
     }
     pending = sorted((sizes.keys() - finished).union(redo))
     for days in _steps(pending, sizes, rows_per_step):

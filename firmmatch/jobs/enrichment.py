@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators.blocks import append_data, company_data
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import checkpointed
 from firmmatch.validation import require_text_columns
 
+_ENRICHED_COLUMNS = ("update_date", "duns", "append_data")
+
 
 def write_enriched(
     results: DataFrame,
@@ -18,10 +19,13 @@ def write_enriched(
     block_ids: Sequence[str],
     run_date: date | None = None,
 ) -> dict:
-    """Write (update_date, duns, append_data) to ``enriched`` for every row of a standard result."""
+    """Write every row of a stored result with ``match_duns`` to ``enriched``, without matching.
+
+    It has update_date, duns and append_data, and then all columns of the result that are not named
+    like these. The result is read twice, so it should not be costly to compute.
+    """
     require_text_columns(results, ["match_duns"])
     data = company_data(blocks, block_ids)
-    # The join also counts the ids, which should not mean computing the result twice.
-    ids = checkpointed(results.selectExpr("match_duns AS duns"))
-    enriched = append_data(ids, data, run_date)
+    rows = results.drop(*_ENRICHED_COLUMNS).selectExpr("match_duns AS duns", "struct(*) AS result")
+    enriched = append_data(rows, data, run_date).select(*_ENRICHED_COLUMNS, "result.*")
     return output.report(result_rows=output.table("enriched").replace(enriched))

@@ -15,6 +15,7 @@ from firmmatch.operators.watchlists import MEMBER_KEY, new_members
 from firmmatch.schemas import INQUIRY_FIELDS, table_columns
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import checkpointed
+from firmmatch.sources.tables import content_label
 from firmmatch.sources.versioned import label_of
 from firmmatch.validation import (
     require_block_ids,
@@ -37,12 +38,15 @@ def onboard(
     reg_id: str,
     run_date: date,
     minimum_confidence: int = MINIMUM_CONFIDENCE,
+    identify: Callable[[DataFrame], object] = content_label,
 ) -> DataFrame:
     """Match each account's latest record, enrich it and put its company on a watchlist.
 
     Writes ``no_account``, ``matches``, ``enrichment``, ``new_members`` and ``watchlist_members``,
-    and returns the enriched accounts with their ``outcome``. The parameters, run date included,
-    name the run: a stage that this run has finished in the output folder is not done again.
+    and returns the enriched accounts with their ``outcome``. The inputs and the parameters, run
+    date included, name the run: a stage that this run has finished in the output folder is not done
+    again. Inputs are told by their rows; for whole stored tables, ``identify`` can be the cheaper
+    ``file_labels``.
     """
     require_confidence(minimum_confidence)
     require_block_ids(block_ids)
@@ -53,7 +57,8 @@ def onboard(
     require_columns(blocks, table_columns("data_blocks"))
     require_text_columns(members, MEMBER_KEY)
 
-    run = label_of(minimum_confidence, list(block_ids), reg_id, run_date)
+    inputs = map(identify, (records, directory, blocks, members))
+    run = label_of(minimum_confidence, list(block_ids), reg_id, run_date, *inputs)
     counts = {}
 
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:

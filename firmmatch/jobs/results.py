@@ -1,14 +1,24 @@
-"""From stored replies to result tables. No bad reply stops a run or vanishes unnoticed."""
+"""From stored replies to result tables. No bad reply stops a run or vanishes unnoticed.
 
-from collections.abc import Iterator
+Results and quarantine are written in one pass over the archive, of which nothing is cached.
+"""
+
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators import results
-from firmmatch.operators.replies import UNUSABLE, parse_replies, typed_candidates, unusable_replies
-from firmmatch.operators.results import MINIMUM_CONFIDENCE
+from firmmatch.operators.grading import grade_matches
+from firmmatch.operators.replies import (
+    UNUSABLE,
+    candidates_and_unusable,
+    parse_replies,
+    typed_candidates,
+    unusable_replies,
+)
+from firmmatch.operators.results import MINIMUM_CONFIDENCE, as_result
+from firmmatch.schemas import RESULT_COLUMNS
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import cached
 from firmmatch.sources.tables import declared_only
@@ -16,9 +26,9 @@ from firmmatch.validation import require_company_inputs, require_confidence
 
 
 @contextmanager
-def parsed_once(responses: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
-    """Parsed replies for writing several tables. Only the unusable ones keep their raw text."""
-    replies = parse_replies(declared_only(responses, "match_responses"), strict=strict).selectExpr(
+def parsed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch of bounded size, parsed and cached. Only the unusable replies keep their raw text."""
+    replies = _parsed(batch).selectExpr(
         "* EXCEPT (response_json)", f"if({UNUSABLE}, response_json, NULL) AS response_json"
     )
     with cached(replies):
@@ -33,16 +43,9 @@ def write_results(
     graded: bool = True,
 ) -> dict:
     """Write the standard ``results``, graded or not, and the unusable replies to ``quarantine``."""
-    require_confidence(minimum_confidence)
-    require_company_inputs(responses)
-    pipeline = results.adv_match_and_cleanse if graded else results.match_and_cleanse
-    with parsed_once(responses) as replies:
-        return output.report(
-            quarantined=output.table("quarantine").replace(unusable_replies(replies)),
-            result_rows=output.table("results").replace(
-                pipeline(replies, minimum_confidence, run_date)
-            ),
-        )
+    rows = _results_and_unusable(responses, minimum_confidence, run_date, graded)
+    counts = _publish(rows, output, "'results'", results=list(RESULT_COLUMNS))
+    return output.report(quarantined=counts["quarantine"], result_rows=counts["results"])
 
 
 def write_split_results(
@@ -56,17 +59,11 @@ def write_split_results(
     The standard columns are followed by ``response_id`` and ``candidate_no``. Unusable replies go
     to ``quarantine``.
     """
-    require_confidence(minimum_confidence)
-    require_company_inputs(responses)
-    with parsed_once(responses) as replies:
-        graded = results.adv_match_and_cleanse(
-            replies, minimum_confidence, run_date, keep=["response_id", "candidate_no"]
-        )
-        return output.report(
-            quarantined=output.table("quarantine").replace(unusable_replies(replies)),
-            accepted=output.table("accepted").replace(results.split_matches(graded, True)),
-            rejected=output.table("rejected").replace(results.split_matches(graded, False)),
-        )
+    keep = ["response_id", "candidate_no"]
+    rows = _results_and_unusable(responses, minimum_confidence, run_date, True, keep)
+    columns, verdict = [*RESULT_COLUMNS, *keep], "if(accepted, 'accepted', 'rejected')"
+    counts = _publish(rows, output, verdict, accepted=columns, rejected=columns)
+    return output.report(quarantined=counts.pop("quarantine"), **counts)
 
 
 def write_statuses(responses: DataFrame, output: Output, strict: bool = False) -> dict:
@@ -74,19 +71,58 @@ def write_statuses(responses: DataFrame, output: Output, strict: bool = False) -
 
     If ``strict``, an unusable reply fails the job and neither table changes.
     """
-    columns = ("response_id", "status", "candidate_count", "error_code")
-    with parsed_once(responses, strict) as replies:
-        return output.report(
-            quarantined=output.table("quarantine").replace(unusable_replies(replies)),
-            replies=output.table("statuses").replace(replies.selectExpr(*columns)),
-        )
+    columns = ["response_id", "status", "candidate_count", "error_code"]
+    once_or_twice = "explode(if(unusable IS NULL, array(NULL), array(NULL, unusable))) AS unusable"
+    rows = _with_unusable(_parsed(responses, strict)).selectExpr(*columns, once_or_twice)
+    counts = _publish(rows, output, "'statuses'", statuses=columns)
+    return output.report(quarantined=counts["quarantine"], replies=counts["statuses"])
 
 
 def write_typed_candidates(responses: DataFrame, output: Output) -> dict:
-    """Write the ``candidates`` of all well-formed replies, and the others to ``malformed``."""
-    with parsed_once(responses) as replies:
-        malformed = unusable_replies(replies).where("status = 'malformed'")
-        return output.report(
-            malformed=output.table("malformed").replace(malformed),
-            candidates=output.table("candidates").replace(typed_candidates(replies)),
-        )
+    """Write the ``candidates`` of all well-formed replies, and the others to ``malformed``.
+
+    This takes two scans, because the candidates are shuffled to drop copies and the others are not.
+    """
+    replies = _parsed(responses)
+    malformed = unusable_replies(replies).where("status = 'malformed'")
+    return output.report(
+        malformed=output.table("malformed").replace(malformed),
+        candidates=output.table("candidates").replace(typed_candidates(replies)),
+    )
+
+
+def _parsed(responses: DataFrame, strict: bool = False) -> DataFrame:
+    return parse_replies(declared_only(responses, "match_responses"), strict=strict)
+
+
+def _with_unusable(replies: DataFrame) -> DataFrame:
+    """Add ``unusable``: the reply's row for the quarantine, or null."""
+    columns = ", ".join(unusable_replies(replies).columns)
+    return replies.selectExpr("*", f"if({UNUSABLE}, struct({columns}), NULL) AS unusable")
+
+
+def _results_and_unusable(
+    responses: DataFrame,
+    minimum_confidence: int,
+    run_date: date | None,
+    graded: bool,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    require_confidence(minimum_confidence)
+    require_company_inputs(responses)
+    candidates = candidates_and_unusable(_with_unusable(_parsed(responses)))
+    if graded:
+        candidates = grade_matches(candidates)
+    return as_result(candidates, minimum_confidence, run_date, [*keep, "unusable"])
+
+
+def _publish(rows: DataFrame, output: Output, destination: str, **tables: Sequence[str]) -> dict:
+    """Send each ``unusable`` value to the quarantine, and the other rows to their destination."""
+    quarantined = rows.schema["unusable"].dataType.names
+    own = [column for column in rows.columns if column != "unusable"]
+    flat = rows.selectExpr(
+        f"if(unusable IS NULL, {destination}, 'quarantine') AS destination",
+        *own,
+        *(f"unusable.{column}" for column in quarantined if column not in own),
+    )
+    return output.publish_divided(flat, quarantine=quarantined, **tables)

@@ -24,8 +24,12 @@ Batches = Mapping[str, DataFrame]
 def merge_current_matches(
     responses: Batches, output: Output, minimum_confidence: int = MINIMUM_CONFIDENCE
 ) -> DataFrame:
-    """Keep each account's latest accepted match, with its grade, in ``current_matches``."""
+    """Keep each account's latest accepted match, with its grade, in ``current_matches``.
+
+    The table has forgotten the rejected replies, so another minimum confidence is refused.
+    """
     require_confidence(minimum_confidence)
+    output.require_same(minimum_confidence=minimum_confidence)
 
     def matches(batch: DataFrame) -> DataFrame:
         return accounts.account_matches(
@@ -65,8 +69,9 @@ def merge_watchlist_requests(members: DataFrame, requests: Batches, output: Outp
 def _merge_all(
     table: MergedTable, batches: Batches, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """The table is rewritten once, at the end, however many batches there are."""
+    """The table is rewritten only if that costs little more than storing its changes did."""
     for label, batch in batches.items():
         table.merge(prepare(batch) if prepare else batch, label)
-    table.compact()
+    if table.has_large_changes():
+        table.compact()
     return table.read()

@@ -9,8 +9,8 @@ from firmmatch.operators import watchlists
 from firmmatch.sources.output import Output
 from firmmatch.validation import require_text_columns
 
-# File systems allow about 255 bytes in a name.
-_LONGEST_FOLDER_NAME = 200
+# Any file system can store this, and tell two apart, whatever the length and the case of the ids.
+_FOLDER_NAME = "concat(left(url_encode(reg_id), 100), '-', left(sha2(reg_id, 256), 16))"
 
 
 def add_members(members: DataFrame, requests: DataFrame, output: Output) -> dict:
@@ -38,12 +38,29 @@ def delete_members(members: DataFrame, requests: DataFrame, output: Output) -> d
     )
 
 
+def reconcile(members: DataFrame, replies: DataFrame, output: Output) -> dict:
+    """Write the ``findings``, and the adds that the service never confirmed as requests.
+
+    The table is ``watchlist_requests``, so the output can be sent to the service as it is. Each
+    pair is there once, so the order of ``seq`` does not matter.
+    """
+    findings = output.table("findings")
+    found = findings.replace(watchlists.discrepancies(members, replies))
+    requests = findings.read().where("finding != 'unrecorded'").selectExpr(
+        "monotonically_increasing_id() + 1 AS seq",
+        *watchlists.MEMBER_KEY,
+        "false AS is_delete",
+        "current_timestamp() AS requested_at",
+    )
+    queued = output.table("watchlist_requests").replace(requests)
+    return output.report(findings=found, requests=queued)
+
+
 def write_alerts(alerts: DataFrame, output: Output) -> dict:
     """Write ``alerts`` with one folder per watchlist, so that each owner reads only their own.
 
-    The folder's name, ``watchlist``, is the URL-encoded id, which any file system can store.
+    The folder's name, ``watchlist``, is the URL-encoded id, cut to 100 characters, then a hyphen
+    and the first 16 hexadecimal digits of the id's SHA-256.
     """
-    encoded = "url_encode(reg_id)"
-    folder = f"if(length({encoded}) > {_LONGEST_FOLDER_NAME}, sha2(reg_id, 256), {encoded})"
-    balanced = alerts.selectExpr("*", f"{folder} AS watchlist").hint("rebalance", "watchlist")
+    balanced = alerts.selectExpr("*", f"{_FOLDER_NAME} AS watchlist").hint("rebalance", "watchlist")
     return output.report(alerts=output.table("alerts").replace(balanced, partition_by="watchlist"))

@@ -6,15 +6,15 @@ postcode, or the city with the start of the name. That makes the search an equi-
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import STANDARD_FIELDS, distinct_records, standardize
-from firmmatch.operators.joins import is_broadcast, is_small, lookup, narrowed, splittable_join
+from firmmatch.operators.joins import is_small, lookup, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.schemas import INQUIRY_FIELDS
-from firmmatch.sources.scratch import checkpointed, measured, staged
+from firmmatch.sources.scratch import checkpointed, measured
 from firmmatch.validation import require_columns, require_positive
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,10 @@ KEY_VALUES = {
     "city_name": "concat({side}std_city, '|', left({side}std_name, 4))",
 }
 
-# A key gets one lane per this many entries. Its entries are copied into every lane and the
-# companies that ask for it are dealt out among them, so a costly key is shared by many tasks.
-_ENTRIES_PER_LANE = 32
+# The entries of a key are counted if there are more than this.
+_CROWDED_ENTRIES = 32
+# Comparing a company with so many entries takes about as long as joining a row.
+_ENTRIES_PER_ROW = 4
 
 _MAX_BROADCAST_BYTES = 32 << 20
 
@@ -41,8 +42,8 @@ _MAX_BROADCAST_BYTES = 32 << 20
 class DirectoryIndex:
     """A directory prepared for matching; see ``index_directory``.
 
-    ``postings`` has one row per entry, usable key and lane. ``crowded_keys`` has the keys that need
-    more than one lane or are too common, with their ``entries`` and ``lanes``: 0 for the latter.
+    ``postings`` has one row per entry and usable key. ``crowded_keys`` has the keys that many
+    entries hold, or too many, with their number of ``entries``.
     """
 
     directory: DataFrame
@@ -51,17 +52,6 @@ class DirectoryIndex:
     max_block: int
     too_common_keys: int
 
-    def stored(self) -> "DirectoryIndex":
-        """The same index with its postings computed once, for use in many queries."""
-        return replace(self, postings=staged(self.postings))
-
-    def narrowed_to(self, companies: DataFrame) -> "DirectoryIndex":
-        """The part that a small batch of companies can reach, found without shuffling the rest."""
-        if is_broadcast(self.postings):
-            return self
-        keys = match_keys(standardize(companies))
-        return replace(self, postings=narrowed(self.postings, keys, KEY_COLUMNS))
-
 
 def match_keys(standardized: DataFrame) -> DataFrame:
     """One row per standardized row and match key that it has, with the ``KEY_COLUMNS``."""
@@ -79,13 +69,11 @@ def index_directory(directory: DataFrame, max_block: int = MAX_BLOCK) -> Directo
     entries = standardize(directory, "duns")
 
     sizes = aggregate(match_keys(entries), KEY_COLUMNS, entries="count(1)")
-    crowded = sizes.where(f"entries > {min(_ENTRIES_PER_LANE, max_block)}").selectExpr(
-        "*", f"if(entries > {max_block}, 0, int(ceil(entries / {_ENTRIES_PER_LANE}))) AS lanes"
-    )
+    crowded = sizes.where(f"entries > {min(_CROWDED_ENTRIES, max_block)}")
     crowded, figures = measured(
         checkpointed,
         crowded,
-        too_common="count_if(lanes = 0)",
+        too_common=f"count_if(entries > {max_block})",
         size="coalesce(sum(octet_length(key_value) + octet_length(std_country) + 64L), 0)",
     )
     crowded = crowded.hint("broadcast" if figures["size"] <= _MAX_BROADCAST_BYTES else "merge")
@@ -95,7 +83,7 @@ def index_directory(directory: DataFrame, max_block: int = MAX_BLOCK) -> Directo
         figures["too_common"],
         max_block,
     )
-    postings = _postings(entries, crowded)
+    postings = _postings(entries, crowded, max_block)
     return DirectoryIndex(directory, postings, crowded, max_block, figures["too_common"])
 
 
@@ -109,23 +97,23 @@ def candidate_pairs(
     only where it meets on the first of them, so the pairs need no shuffle to be distinct.
     """
     keys = match_keys(standardize(companies, id_column, *keep))
-    probes = splittable_join(keys, index.crowded_keys, KEY_COLUMNS)
-    dealt = probes.where("lanes IS DISTINCT FROM 0").selectExpr(
-        "* EXCEPT (entries, lanes)", f"pmod(hash({id_column}), greatest(lanes, 1)) AS lane"
-    )
+    probes = splittable_join(keys, index.crowded_keys, KEY_COLUMNS).where(_usable(index.max_block))
     shared = [
-        f"""{kind}_lanes > 0
+        f"""{kind}_usable
             AND ({_key_value(kind)} = {_key_value(kind, 'entry_')}) IS TRUE AS by_{kind}"""
         for kind in KEY_VALUES
     ]
     first_shared = " ".join(f"WHEN by_{kind} THEN '{kind}'" for kind in KEY_VALUES)
-    # Lanes spread the keys with many entries, and the lookup those that many companies ask for.
-    join = splittable_join if is_small(companies) else lookup
+    if is_small(companies):
+        pairs = splittable_join(probes, index.postings, KEY_COLUMNS, "inner")
+    else:
+        # A key is divided by its companies times its entries, and only then are entries copied.
+        weight = f"greatest(entries div {_ENTRIES_PER_ROW}, 1)"
+        pairs = lookup(probes, index.postings, KEY_COLUMNS, "inner", weight)
     return (
-        join(dealt, index.postings, [*KEY_COLUMNS, "lane"], "inner")
-        .selectExpr("*", *shared)
+        pairs.selectExpr("*", *shared)
         .where(f"key_kind = CASE {first_shared} END")
-        .drop("key_kind", "key_value", "lane")
+        .drop("key_kind", "key_value", "entries")
     )
 
 
@@ -149,27 +137,29 @@ def key_sizes(records: DataFrame, directory: DataFrame, max_block: int = MAX_BLO
     )
 
 
-def _postings(entries: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Every posting also tells how many lanes the entry's other keys have, so which are usable."""
+def _postings(entries: DataFrame, crowded: DataFrame, max_block: int) -> DataFrame:
+    """Every posting also tells which of the entry's other keys are usable."""
     for kind in KEY_VALUES:
         keyed = entries.selectExpr("*", f"'{kind}' AS key_kind", f"{_key_value(kind)} AS key_value")
         entries = splittable_join(keyed, crowded, KEY_COLUMNS).selectExpr(
-            "* EXCEPT (key_kind, key_value, entries, lanes)", f"coalesce(lanes, 1) AS {kind}_lanes"
+            "* EXCEPT (key_kind, key_value, entries)", f"{_usable(max_block)} AS {kind}_usable"
         )
-    own_lanes = " ".join(f"WHEN '{kind}' THEN {kind}_lanes" for kind in KEY_VALUES)
+    own_is_usable = " ".join(f"WHEN '{kind}' THEN {kind}_usable" for kind in KEY_VALUES)
     return (
         match_keys(entries)
-        .selectExpr("*", f"CASE key_kind {own_lanes} END AS lanes")
-        .where("lanes > 0")
+        .where(f"CASE key_kind {own_is_usable} END")
         .selectExpr(
             *KEY_COLUMNS,
-            "explode(sequence(0, lanes - 1)) AS lane",
             "duns",
             *(f"{field} AS entry_{field}" for field in STANDARD_FIELDS),
-            *(f"{kind}_lanes" for kind in KEY_VALUES),
+            *(f"{kind}_usable" for kind in KEY_VALUES),
         )
     )
 
 
+def _usable(max_block: int) -> str:
+    return f"coalesce(entries <= {max_block}, true)"
+
+
 def _key_value(kind: str, side: str = "") -> str:
     return KEY_VALUES[kind].format(side=side)

@@ -27,15 +27,16 @@ def with_json_object(
 
     The struct is null unless the text is exactly one complete object whose values have these types.
     ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the first
-    item of a list whose second item must be an end mark.
+    item of a list whose second item must be an end mark: the text's hash, which it cannot hold.
     """
     shape = ", ".join(f"{field} {sql_type}" for field, sql_type in fields.items())
-    envelope = f"""from_json(concat('{{"items":[', {column}, ',{{"{_END}":1}}]}}'),
+    mark = f"string(xxhash64({column}))"
+    envelope = f"""from_json(concat('{{"items":[', {column}, ',{{"{_END}":"', {mark}, '"}}]}}'),
                              'items array<struct<{shape}, {_END} string>>, damage string',
                              {_STRICT})"""
     complete = f"""_envelope.damage IS NULL AND size(_envelope.items) = 2
                    AND get(_envelope.items, 0) IS NOT NULL
-                   AND get(_envelope.items, 1).{_END} IS NOT NULL"""
+                   AND get(_envelope.items, 1).{_END} <=> {mark}"""
     content = ", ".join(f"_envelope.items[0].{field} AS {field}" for field in fields)
     return with_computed_once(rows, _envelope=envelope).selectExpr(
         "* EXCEPT (_envelope)", f"if({complete}, struct({content}), NULL) AS {name}"

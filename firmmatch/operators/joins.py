@@ -17,20 +17,23 @@ _MAX_SALTED_KEYS = 1000
 _MAX_SALTS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", weight: str = "1"
+) -> DataFrame:
     """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
     A table that Spark finds small enough is broadcast. Otherwise the rows are counted by key, those
     of a frequent key are dealt out among several tasks, and its table rows are copied to each.
     Counting reads the rows again, so they must be deterministic, and should come from a scan, a
-    checkpoint or a shuffle.
+    checkpoint or a shuffle. A row that will meet many table rows can count for more by its
+    ``weight``, an SQL expression.
     """
     if rows.isStreaming or is_small(rows) or is_broadcast(table):
         return rows.join(table, list(keys), how)
 
     route = _route(keys)
     hot = (
-        aggregate(rows, [route], size="count(1)")
+        aggregate(rows, [route], size=f"sum({weight})")
         .where(f"size > {ROWS_PER_SALT}")
         .orderBy(F.desc("size"), "_route")
         .limit(_MAX_SALTED_KEYS)
@@ -74,19 +77,20 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark expects so few rows that even one key with all of them needs no salt."""
-    return _estimated_bytes(rows) <= ROWS_PER_SALT * _TYPICAL_ROW_BYTES
+    return estimated_bytes(rows) <= ROWS_PER_SALT * _TYPICAL_ROW_BYTES
 
 
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table is within the session's limit for a broadcast."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark expects the rows to weigh; for stored ones, the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _route(keys: Sequence[str]) -> str:
     """Keys are hashed as text, so that equal numbers of different types get the same hash."""
     return f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _route"
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -113,10 +113,7 @@ def unusable_replies(replies: DataFrame) -> DataFrame:
 
 def explode_candidates(replies: DataFrame) -> DataFrame:
     """One row per ``candidate`` with its ``candidate_no``, from 1; none for a reply without any."""
-    exploded = replies.selectExpr(
-        "* EXCEPT (response)", "posexplode(response.matchCandidates) AS (_place, candidate)"
-    )
-    return exploded.selectExpr("* EXCEPT (_place)", "_place + 1 AS candidate_no")
+    return _exploded(replies, "response.matchCandidates")
 
 
 def flatten_candidates(candidates: DataFrame) -> DataFrame:
@@ -131,6 +128,12 @@ def usable_candidates(replies: DataFrame) -> DataFrame:
     return flatten_candidates(explode_candidates(replies.where("status = 'ok'")))
 
 
+def candidates_and_unusable(replies: DataFrame) -> DataFrame:
+    """The ``usable_candidates``, and one row without a candidate for each unusable reply."""
+    listed = f"if({UNUSABLE}, array(NULL), response.matchCandidates)"
+    return flatten_candidates(_exploded(replies, listed))
+
+
 def first_candidates(replies: DataFrame) -> DataFrame:
     """Every reply with the flat columns of its first candidate, which are null unless it is ok."""
     first = "if(status = 'ok', response.matchCandidates[0], NULL) AS candidate"
@@ -178,3 +181,10 @@ def match_components(responses: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(components) AS (place, component)")
         .selectExpr("response_id", "candidate_no", "kind", "place + 1 AS element_no", "component.*")
     )
+
+
+def _exploded(replies: DataFrame, candidates: str) -> DataFrame:
+    exploded = replies.selectExpr(
+        "* EXCEPT (response)", f"posexplode({candidates}) AS (_place, candidate)"
+    )
+    return exploded.selectExpr("* EXCEPT (_place)", "_place + 1 AS candidate_no")

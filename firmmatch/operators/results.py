@@ -61,8 +61,9 @@ def conform_result(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def result_count(results: DataFrame) -> DataFrame:
-    """One row with the number of result rows and of the accepted ones among them."""
-    return results.selectExpr("count(1) AS result_rows", "count_if(accepted) AS accepted_rows")
+    """One row with the number of result rows and of the accepted ones, null if they do not say."""
+    accepted = "count_if(accepted)" if "accepted" in results.columns else "bigint(NULL)"
+    return results.selectExpr("count(1) AS result_rows", f"{accepted} AS accepted_rows")
 
 
 def match_and_cleanse(
@@ -73,7 +74,7 @@ def match_and_cleanse(
 ) -> DataFrame:
     """The basic result: input, candidate and acceptance, with the 41 grading columns null."""
     require_company_inputs(replies)
-    return _as_result(usable_candidates(replies), minimum_confidence, run_date, keep)
+    return as_result(usable_candidates(replies), minimum_confidence, run_date, keep)
 
 
 def adv_match_and_cleanse(
@@ -85,7 +86,7 @@ def adv_match_and_cleanse(
     """The full result, with every candidate graded. The grade never affects ``accepted``."""
     require_company_inputs(replies)
     graded = grade_matches(usable_candidates(replies))
-    return _as_result(graded, minimum_confidence, run_date, keep)
+    return as_result(graded, minimum_confidence, run_date, keep)
 
 
 def reply_outcomes(replies: DataFrame, minimum_confidence: int = MINIMUM_CONFIDENCE) -> DataFrame:
@@ -113,11 +114,12 @@ def graded_candidates(replies: DataFrame, *columns: str) -> DataFrame:
     return named.selectExpr("response_id", "candidate_no", *columns).distinct()
 
 
-def _as_result(
+def as_result(
     candidates: DataFrame,
     minimum_confidence: int,
     run_date: date | Column | None,
     keep: Sequence[str],
 ) -> DataFrame:
+    """Flat candidates, graded or not, as accepted or rejected rows of the standard result."""
     decided = stamp_date(accept_matches(candidates, minimum_confidence), run_date)
     return conform_result(decided.withColumnsRenamed(_RESULT_NAMES), *keep)

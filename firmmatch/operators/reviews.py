@@ -7,9 +7,9 @@ from firmmatch.functions.statistics import wilson_lower_bound
 from firmmatch.operators.blocking import DirectoryIndex
 from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.operators.joins import lookup, splittable_join
-from firmmatch.operators.keyed import aggregate, with_null_row
+from firmmatch.operators.keyed import aggregate, latest, with_null_row
 from firmmatch.operators.matching import best_candidates, rank_candidates, scored_inquiries
-from firmmatch.operators.replies import parse_replies
+from firmmatch.operators.replies import parse_replies, usable_candidates
 from firmmatch.operators.results import (
     MINIMUM_CONFIDENCE,
     accept_matches,
@@ -34,6 +34,49 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_reviewed_account(reviews: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add to each review its account's ``source_id`` and the ``problem`` why it does not count.
+
+    The problem is null, 'undecided', 'no_such_candidate' among those of the replies that are ok,
+    or 'no_account'.
+    """
+    offered = usable_candidates(replies).selectExpr(*REVIEW_KEY, "source_id", "true AS offered")
+    return splittable_join(reviews, offered.distinct(), REVIEW_KEY).selectExpr(
+        *reviews.columns,
+        "source_id",
+        """CASE WHEN is_match IS NULL THEN 'undecided'
+                WHEN offered IS NULL THEN 'no_such_candidate'
+                WHEN source_id IS NULL THEN 'no_account' END AS problem""",
+    )
+
+
+def final_matches(automatic: DataFrame, counting: DataFrame) -> DataFrame:
+    """Each account's company once the counting reviews are applied to its (source_id, duns) match.
+
+    The latest review of an account and a company is the verdict on them. The latest true verdict
+    makes the match 'confirmed' or 'corrected'. Otherwise a false one on the automatic match makes
+    it 'withdrawn', and without that it is 'unreviewed'.
+    """
+    order = ["reviewed_at", "review_id"]
+    key = ["source_id", "duns"]
+    judged = checkpointed(latest(counting.select(*key, "is_match", *order), key, order))
+    approved = latest(judged.where("is_match"), ["source_id"], order).selectExpr(
+        "source_id", "duns AS approved_duns", "review_id AS approval"
+    )
+    refuted = judged.where("NOT is_match").selectExpr(*key, "review_id AS refusal")
+    matches = automatic.select(*key).join(refuted, key, "left").join(approved, "source_id", "full")
+    return matches.withColumnRenamed("duns", "automatic_duns").selectExpr(
+        "source_id",
+        "coalesce(approved_duns, if(refusal IS NULL, automatic_duns, NULL)) AS duns",
+        "automatic_duns",
+        """CASE WHEN approved_duns = automatic_duns THEN 'confirmed'
+                WHEN approved_duns IS NOT NULL THEN 'corrected'
+                WHEN refusal IS NOT NULL THEN 'withdrawn'
+                ELSE 'unreviewed' END AS outcome""",
+        "coalesce(approval, refusal) AS review_id",
+    )
+
+
 def judged_candidates(replies: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """The given columns of every usable candidate, with its ``verdict`` or null."""
     candidates = graded_candidates(replies, "duns", *columns)

@@ -113,34 +113,67 @@ def delete_outcomes(members: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def reply_summary(replies: DataFrame) -> DataFrame:
-    """How the service answered the add calls of each watchlist; failed ones are not processed."""
+def call_outcomes(replies: DataFrame, *keep: str) -> DataFrame:
+    """Each add call once, with the ``keep`` columns: 'added', 'already_registered' or 'failed'."""
     parsed = with_json_object(
         replies, "reply_json", {"error": "variant", "information": "variant"}, "reply"
     )
     coded = parsed.selectExpr(
         "call_id",
-        "reg_id",
+        *keep,
         f"{variants.member('reply.error', 'errorCode')} AS error",
         f"{variants.member('reply.information', 'code')} AS information",
     )
     calls = coded.selectExpr(
         "call_id",
-        "reg_id",
+        *keep,
         f"""CASE WHEN {variants.text_value('error')} = '{ALREADY_REGISTERED_CODE}'
                  THEN 'already_registered'
                  WHEN {variants.text_value('information')} = '{ADDED_CODE}' THEN 'added'
                  ELSE 'failed' END AS outcome""",
     )
-    return _outcome_counts(calls.distinct(), "failed").selectExpr(
+    return calls.distinct()
+
+
+def reply_summary(replies: DataFrame) -> DataFrame:
+    """How the service answered the add calls of each watchlist; failed ones are not processed."""
+    return _outcome_counts(call_outcomes(replies, "reg_id"), "failed").selectExpr(
         "* EXCEPT (failed)", "added + already_registered AS processed", "failed"
     )
 
 
+def discrepancies(members: DataFrame, replies: DataFrame) -> DataFrame:
+    """The valid pairs on which the member list and the replies to add calls disagree.
+
+    The ``finding`` is 'never_sent' for a member without calls, 'failed' if none of a pair's calls
+    succeeded, and 'unrecorded' if one did but the pair is no member.
+    """
+    calls = call_outcomes(valid_requests(replies), *MEMBER_KEY, "replied_at")
+    listed = valid_requests(members).selectExpr(*MEMBER_KEY, "true AS listed")
+    pairs = aggregate(
+        calls.unionByName(listed, allowMissingColumns=True),
+        MEMBER_KEY,
+        is_member="count(listed) > 0",
+        calls="count(outcome)",
+        successes="count_if(outcome != 'failed')",
+        last="max(struct(replied_at, call_id))",
+    )
+    return pairs.where("successes = 0 OR NOT is_member").selectExpr(
+        *MEMBER_KEY,
+        """CASE WHEN calls = 0 THEN 'never_sent'
+                WHEN successes = 0 THEN 'failed'
+                ELSE 'unrecorded' END AS finding""",
+        "is_member",
+        "calls",
+        "last.call_id AS last_call_id",
+        "last.replied_at AS last_replied_at",
+    )
+
+
 def sync_plan(members: DataFrame, companies: DataFrame, reg_id: str) -> DataFrame:
     """The adds and deletes that make a watchlist hold exactly the (duns, accounts) companies."""
     require_reg_id(reg_id)
-    present = watchlist_export(members, reg_id).selectExpr("duns", "true AS present")
+    present = watchlist_export(members, reg_id).selectExpr("duns", "true AS present").distinct()
     return (
         companies.join(present, "duns", "full")
         .where("accounts IS NULL OR present IS NULL")

@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.jobs.corrections import apply_reviews
 from firmmatch.jobs.upserts import merge_current_matches
 from firmmatch.operators import accounts
 from firmmatch.operators.directory import apply_updates
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import EXPIRY_DAYS, RUN_DATE
 from firmmatch.plans.inputs import read_replies
-from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_batches
+from firmmatch.sources.arrivals import DEFAULT_BATCHES, new_batches
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
 
@@ -23,8 +24,9 @@ def current_match_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge the replies batch by batch into a table of each account's latest accepted match."""
-    responses = read_batches(spark, input_dir, "match_responses", batches)
-    return merge_current_matches(responses, Output(spark, output_dir), minimum_confidence)
+    output = Output(spark, output_dir)
+    with new_batches(spark, input_dir, "match_responses", output, batches) as responses:
+        return merge_current_matches(responses, output, minimum_confidence)
 
 
 def match_history(
@@ -110,6 +112,19 @@ def review_queue(
     return accounts.review_queue(read_replies(spark, input_dir), reviews, minimum_confidence)
 
 
+def apply_match_reviews(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+) -> DataFrame:
+    """Give each account its final company: confirmed, corrected, withdrawn or unreviewed."""
+    output, replies = Output(spark, output_dir), read_replies(spark, input_dir)
+    automatic = accounts.current_matches(replies, minimum_confidence=minimum_confidence)
+    apply_reviews(automatic, replies, read_table(spark, input_dir, "match_reviews"), output)
+    return output.table("final_matches").read()
+
+
 def stale_matches(
     spark: SparkSession, input_dir: str, minimum_confidence: int = MINIMUM_CONFIDENCE
 ) -> DataFrame:

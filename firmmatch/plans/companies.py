@@ -5,16 +5,21 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.jobs.corrections import merge_companies
 from firmmatch.jobs.enrichment import write_enriched
 from firmmatch.jobs.upserts import merge_data_blocks, merge_directory_updates
 from firmmatch.operators import blocks, families
+from firmmatch.operators.accounts import current_matches
 from firmmatch.operators.directory import duplicate_clusters
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, match_and_cleanse, reply_outcomes
 from firmmatch.plans.defaults import BLOCK_IDS, EXPIRY_DAYS, RUN_DATE
 from firmmatch.plans.inputs import read_matched_companies, read_replies
-from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_batches
+from firmmatch.plans.matching import match_and_grade_companies
+from firmmatch.sources.arrivals import DEFAULT_BATCHES, new_batches
 from firmmatch.sources.output import Output
-from firmmatch.sources.tables import read_table
+from firmmatch.sources.scratch import checkpointed
+from firmmatch.sources.tables import read_stored, read_table
+from firmmatch.validation import require_block_ids
 
 
 def append_data(
@@ -25,10 +30,37 @@ def append_data(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Attach the current payloads of the requested blocks to every row of the match result."""
+    require_block_ids(block_ids)
     output = Output(spark, output_dir)
-    results = match_and_cleanse(read_replies(spark, input_dir))
+    ids = checkpointed(match_and_cleanse(read_replies(spark, input_dir)).select("match_duns"))
+    write_enriched(ids, _blocks(spark, input_dir), output, block_ids, run_date)
+    return blocks.payload_columns(output.table("enriched").read().drop("match_duns"), block_ids)
+
+
+def enrich_result_table(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    result_table: str | None = None,
+    block_ids: Sequence[str] = BLOCK_IDS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Attach data blocks to a stored result table, whichever job wrote it, without matching again.
+
+    ``result_table`` is the table's folder, such as ``/data/graded/results``, or plain Parquet.
+    Without it, ``match_and_grade_companies`` is run first to write one.
+    """
+    require_block_ids(block_ids)
+    output = Output(spark, output_dir)
+    if result_table:
+        results = read_stored(spark, result_table)
+    else:
+        results = match_and_grade_companies(spark, input_dir, run_date=run_date)
     write_enriched(results, _blocks(spark, input_dir), output, block_ids, run_date)
-    return blocks.payload_columns(output.table("enriched").read(), block_ids)
+    enriched = output.table("enriched").read()
+    echoed = [column for column in ("input_id", "accepted") if column in enriched.columns]
+    overview = enriched.select("update_date", *echoed, "duns", "append_data")
+    return blocks.payload_columns(overview, block_ids)
 
 
 def append_data_as_of(
@@ -50,8 +82,9 @@ def data_block_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge the fetches batch by batch into the store of current data blocks."""
-    fetches = read_batches(spark, input_dir, "data_blocks", batches)
-    return merge_data_blocks(fetches, Output(spark, output_dir))
+    output = Output(spark, output_dir)
+    with new_batches(spark, input_dir, "data_blocks", output, batches) as fetches:
+        return merge_data_blocks(fetches, output)
 
 
 def company_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,11 +137,9 @@ def directory_upsert(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Merge inserts, changes and deletes batch by batch into a stored copy of the directory."""
-    return merge_directory_updates(
-        read_table(spark, input_dir, "company_directory"),
-        read_batches(spark, input_dir, "directory_updates", batches),
-        Output(spark, output_dir),
-    )
+    output, entries = Output(spark, output_dir), read_table(spark, input_dir, "company_directory")
+    with new_batches(spark, input_dir, "directory_updates", output, batches) as updates:
+        return merge_directory_updates(entries, updates, output)
 
 
 def directory_duplicate_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -116,6 +147,22 @@ def directory_duplicate_clusters(spark: SparkSession, input_dir: str) -> DataFra
     return duplicate_clusters(read_table(spark, input_dir, "company_directory"))
 
 
+def merge_duplicate_companies(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+) -> DataFrame:
+    """Merge duplicate directory entries, and move matches and members to the surviving ids."""
+    replies = read_replies(spark, input_dir)
+    return merge_companies(
+        read_table(spark, input_dir, "company_directory"),
+        current_matches(replies, "confidence_code", "grade", minimum_confidence=minimum_confidence),
+        read_table(spark, input_dir, "watchlist_members"),
+        Output(spark, output_dir),
+    )
+
+
 def _blocks(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "data_blocks")
 

@@ -10,7 +10,7 @@ from firmmatch.operators.blocks import COMPANY_INFO, payload_columns
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import REG_ID, RUN_DATE
 from firmmatch.sources.output import Output
-from firmmatch.sources.tables import read_table
+from firmmatch.sources.tables import file_labels, read_table
 
 
 def onboard_companies(
@@ -33,6 +33,7 @@ def onboard_companies(
         reg_id=reg_id,
         run_date=run_date,
         minimum_confidence=minimum_confidence,
+        identify=file_labels,
     )
     return payload_columns(accounts, block_ids).selectExpr(
         "* EXCEPT (update_date, outcome)", "outcome"

@@ -1,6 +1,7 @@
 """Runs that take an input table as a stream, work off what has arrived, and stop.
 
-Scheduled again with the same ``output_dir``, each reads only the files that are new.
+Scheduled again with the same ``output_dir``, each reads only the rows that are new. Other
+parameters, or an input that was replaced rather than added to, are refused.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ from firmmatch.operators.directory import entry_changes
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import REG_ID
 from firmmatch.plans.inputs import read_matched_companies
-from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_batches
+from firmmatch.sources.arrivals import DEFAULT_BATCHES, new_batches
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
 
@@ -69,6 +69,15 @@ def watchlist_reply_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return watchlists.reply_summary(read_table(spark, input_dir, "watchlist_replies"))
 
 
+def watchlist_reconcile(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the members against the service's replies, and queue the adds it never confirmed."""
+    output, replies = Output(spark, output_dir), read_table(spark, input_dir, "watchlist_replies")
+    jobs.reconcile(_members(spark, input_dir), replies, output)
+    return output.table("findings").read()
+
+
 def watchlist_replay(
     spark: SparkSession,
     input_dir: str,
@@ -76,8 +85,9 @@ def watchlist_replay(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Apply mixed adds and deletes in time order, batch by batch, and give the final members."""
-    requests = read_batches(spark, input_dir, "watchlist_requests", batches)
-    return merge_watchlist_requests(_members(spark, input_dir), requests, Output(spark, output_dir))
+    output = Output(spark, output_dir)
+    with new_batches(spark, input_dir, "watchlist_requests", output, batches) as requests:
+        return merge_watchlist_requests(_members(spark, input_dir), requests, output)
 
 
 def watchlist_membership_periods(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
-"""An input table taken piece by piece, as batches or as a stream."""
+"""An input table taken piece by piece, as batches or as a stream. A rerun reads only new rows."""
 
-from itertools import batched
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import batched, pairwise
 from math import ceil
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmmatch.schemas import TABLE_SCHEMAS, table_columns
-from firmmatch.session import temporary_settings
 from firmmatch.sources.files import Location, join_path
 from firmmatch.sources.output import Output
-from firmmatch.sources.tables import read_table, table_path
-from firmmatch.sources.versioned import label_of
+from firmmatch.sources.tables import declared_only, file_labels, read_table, table_path
+from firmmatch.sources.versioned import VersionedTable, label_of
 from firmmatch.validation import require_columns, require_positive
 
 DEFAULT_BATCHES = 3
@@ -23,34 +24,42 @@ _REPLAY_FILE_ROWS = 20_000
 _MAX_STREAM_FILES = 10_000
 
 
-def read_batches(
-    spark: SparkSession, input_dir: str, table: str, batches: int = DEFAULT_BATCHES
-) -> dict[str, DataFrame]:
-    """Divide a whole table into consecutive batches, each under a label that identifies it.
+class SourceReplaced(ValueError):
+    """A stream's input was replaced rather than added to, so its new rows cannot be told."""
 
-    Batches are groups of files, which are taken never to change, or ranges of rows if there are too
-    few files for that.
+    def __init__(self, path: str):
+        super().__init__(f"{path} was replaced since the stream last read it; use a new output")
+
+
+@contextmanager
+def new_batches(
+    spark: SparkSession, input_dir: str, table: str, output: Output, batches: int = DEFAULT_BATCHES
+) -> Iterator[dict[str, DataFrame]]:
+    """The rows of the files that the output has not seen yet, as batches by label.
+
+    The files count as seen once the ``with`` block ends well. Batches are groups of files, or
+    ranges of the table's ids if there are too few files. No new files give one empty batch.
     """
     require_positive(batches=batches)
     stored = read_table(spark, input_dir, table)
     require_columns(stored, table_columns(table))
-    files = sorted(map(unquote, stored.inputFiles()))
-    if len(files) >= max(batches, 2):
-        # From the base path Spark reads the values of any columns that the table is divided by.
-        path = table_path(input_dir, table)
-        options = {"basePath": path} if Location(spark, path).is_folder() else {}
-        reader = spark.read.schema(stored.schema).options(**options)
-        groups = batched(files, ceil(len(files) / batches))
-        return {label_of(group): reader.parquet(*group).select(stored.columns) for group in groups}
-
-    stamps = [(file, Location(spark, file).stamp()) for file in files]
-    size = max(ceil(stored.count() / batches), 1)
-    return {
-        label_of(stamps, start, size): stored.where(
-            f"_metadata.row_index >= {start} AND _metadata.row_index < {start + size}"
-        )
-        for start in range(0, size * batches, size)
+    seen, present = set(output.last_note("seen_files").get(table, ())), file_labels(stored)
+    new = [file for file, label in present.items() if label not in seen]
+    if not new:
+        yield {label_of(): stored.limit(0)}
+        return
+
+    # From the base path Spark reads the values of any columns that the table is divided by.
+    path = table_path(input_dir, table)
+    options = {"basePath": path} if Location(spark, path).is_folder() else {}
+    reader = spark.read.schema(stored.schema).options(**options)
+    groups = batched(new, ceil(len(new) / batches)) if len(new) >= batches else [new]
+    parts = {
+        label_of(*map(present.get, files)): reader.parquet(*files).select(stored.columns)
+        for files in groups
     }
+    yield parts if len(new) >= batches else _id_ranges(*parts.popitem(), table, batches)
+    output.note("seen_files", {table: list(present.values())})
 
 
 def read_stream(
@@ -58,24 +67,60 @@ def read_stream(
 ) -> DataFrame:
     """A table as a stream with its declared schema; what it holds now comes in several batches.
 
-    A folder is followed as new files land in it. A single file cannot arrive in parts, so it is
-    replayed from a copy in several files, which stays in the output folder for a restart.
+    A folder is followed as new files land in it. A single file or another job's table is replayed
+    from a copy in the output folder, to which each call adds the rows appended since the last. If
+    such an input has been replaced instead, ``SourceReplaced`` is raised.
     """
     require_positive(batches=batches)
     stored = read_table(spark, input_dir, table)
     require_columns(stored, table_columns(table))
-    folder = table_path(input_dir, table)
+    folder, options = table_path(input_dir, table), {}
     if not Location(spark, folder).is_folder():
-        replay = output.table("replay")
-        if not replay.exists():
-            file_rows = min(ceil(stored.count() / batches), _REPLAY_FILE_ROWS)
-            with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": file_rows}):
-                replay.replace(stored)
-        stored = replay.read()
-        folder = join_path(replay.path, replay.commits[-1].folder)
+        folder, options = output.path("replay"), {"recursiveFileLookup": True}
+        copied = max(Location(spark, folder).children(), default=None)
+        piece, rows = _since(copied, stored, input_dir, table)
+        if piece != copied:
+            draft = output.path("_drafts", uuid.uuid4().hex)
+            file_rows = min(ceil(rows.count() / batches), _REPLAY_FILE_ROWS)
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(draft)
+            Location(spark, draft).move_to(Location(spark, join_path(folder, piece)))
+        stored = spark.read.schema(stored.schema).options(**options).parquet(folder)
     files_per_batch = min(max(ceil(len(stored.inputFiles()) / batches), 1), _MAX_STREAM_FILES)
     return (
         spark.readStream.schema(TABLE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, **options)
         .parquet(folder)
     )
+
+
+def _id_ranges(label: str, rows: DataFrame, table: str, batches: int) -> dict[str, DataFrame]:
+    """Ids grow as rows arrive, so the scan of one range skips most row groups of the others."""
+    column = table_columns(table)[0]
+    low, high = (end or 0 for end in rows.selectExpr(f"min({column})", f"max({column})").first())
+    cuts = [low + (high + 1 - low) * number // batches for number in range(batches + 1)]
+    ranges = [f"{column} >= {start} AND {column} <= {end - 1}" for start, end in pairwise(cuts)]
+    ranges[-1] += f" OR {column} IS NULL"
+    return {label_of(label, condition): rows.where(condition) for condition in ranges}
+
+
+def _since(
+    copied: str | None, stored: DataFrame, input_dir: str, table: str
+) -> tuple[str, DataFrame]:
+    """A name for the input's present state, and its rows that the state ``copied`` lacked."""
+    spark, path = stored.sparkSession, table_path(input_dir, table)
+    if (file := Location(spark, path)).exists():
+        piece = f"{0:08d}-{label_of(file.stamp())}"
+        if copied not in (None, piece):
+            raise SourceReplaced(path)
+        return piece, stored
+
+    source = VersionedTable(spark, join_path(input_dir, table))
+    piece = source.commits[-1].folder
+    if copied is None:
+        return piece, declared_only(source.read(), table)
+    writes = source.history(max(int(copied.partition("-")[0]), 1))
+    later = [commit for commit in writes[1:] if commit.kind != "compaction"]
+    only_added = all(commit.kind == "addition" and not commit.days for commit in later)
+    if not (writes and writes[0].folder == copied and only_added):
+        raise SourceReplaced(source.path)
+    return piece, declared_only(source.read_commits(later), table)

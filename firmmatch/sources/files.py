@@ -31,6 +31,12 @@ class Location:
         """Have the folder removed when the Spark application ends."""
         self._system.deleteOnExit(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not create {target._path.toString()}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

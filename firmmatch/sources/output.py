@@ -2,13 +2,15 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.session import temporary_settings
 from firmmatch.sources.files import Location, join_path
-from firmmatch.sources.scratch import new_folder
+from firmmatch.sources.scratch import measured, new_folder
 from firmmatch.sources.versioned import MergedTable, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -41,18 +43,60 @@ class Output:
         table.replace(rows)
         return table.read()
 
+    def publish_divided(self, rows: DataFrame, **tables: Sequence[str]) -> dict[str, int]:
+        """Replace several tables in one pass over the rows, and count what each of them gets.
+
+        A row's ``destination`` names its table, and each table has the columns given for it.
+        """
+        draft = self.path("_drafts", uuid.uuid4().hex)
+        # With a writer for each table at once, Spark need not sort the rows by destination.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}
+        with temporary_settings(rows.sparkSession, writers):
+            _, counts = measured(
+                lambda observed: observed.write.parquet(draft, partitionBy="destination"),
+                rows,
+                **{name: f"count_if(destination = '{name}')" for name in tables},
+            )
+        for name, columns in tables.items():
+            own, table = rows.select(*columns), self.table(name)
+            if counts[name]:
+                written = join_path(draft, f"destination={name}")
+                table.replace_by_folder(written, own.schema, counts[name])
+            else:
+                table.replace(own.limit(0))
+        return counts
+
+    def require_same(self, **parameters: object) -> None:
+        """Note the parameters of a job that adds to its tables, and refuse others later on."""
+        wanted = json.dumps(parameters, sort_keys=True)
+        noted = Location(self.spark, self.path("parameters.json"))
+        if not noted.exists():
+            noted.create_text(wanted)
+        elif (earlier := noted.read_text()) != wanted:
+            raise ValueError(
+                f"the tables in {self.folder} were made with {earlier}; "
+                f"use a new output folder for {wanted}"
+            )
+
     def report(self, **figures: object) -> dict:
         """Log the figures of a run, keep them under ``reports/`` and return them."""
-        text = json.dumps(figures)
-        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}.json"
-        Location(self.spark, self.path("reports", name)).create_text(text)
-        log.info("%s: %s", self.folder, text)
+        self.note("reports", figures)
+        log.info("%s: %s", self.folder, json.dumps(figures))
         return figures
 
     def last_report(self) -> dict:
         """The figures of the newest run; empty if none has reported."""
-        names = Location(self.spark, self.path("reports")).children()
+        return self.last_note("reports")
+
+    def note(self, topic: str, content: dict) -> None:
+        """Keep a small JSON document in the topic's folder, after the earlier ones."""
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}.json"
+        Location(self.spark, self.path(topic, name)).create_text(json.dumps(content))
+
+    def last_note(self, topic: str) -> dict:
+        """The topic's newest document; empty if it has none."""
+        names = Location(self.spark, self.path(topic)).children()
         finished = [name for name in names if name.endswith(".json")]
         if not finished:
             return {}
-        return json.loads(Location(self.spark, self.path("reports", finished[-1])).read_text())
+        return json.loads(Location(self.spark, self.path(topic, finished[-1])).read_text())

@@ -18,12 +18,17 @@ from firmmatch.sources.files import Location, join_path
 T = TypeVar("T")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="firmmatch-")
     if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):

@@ -4,11 +4,13 @@ A job's output folder can be the input of the next: where there is no such file
 that a job has written under that name is read instead.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmmatch.schemas import table_columns
 from firmmatch.sources.files import Location, join_path
-from firmmatch.sources.versioned import VersionedTable
+from firmmatch.sources.versioned import VersionedTable, label_of
 
 
 def table_path(input_dir: str, table: str) -> str:
@@ -30,6 +32,23 @@ def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return declared_only(written.read(), table)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a table that a job has written at this path, or of plain Parquet."""
+    written = VersionedTable(spark, path)
+    return written.read() if written.exists() else spark.read.parquet(path)
+
+
+def file_labels(rows: DataFrame) -> dict[str, str]:
+    """The files that the rows are read from, each with a label that changes whenever it does."""
+    files = sorted(map(unquote, rows.inputFiles()))
+    return {file: label_of(file, Location(rows.sparkSession, file).stamp()) for file in files}
+
+
+def content_label(rows: DataFrame) -> str:
+    """A label that changes whenever the rows do, wherever they come from. This reads them all."""
+    return label_of(*rows.selectExpr("count(1)", "sum(cast(xxhash64(*) AS decimal(38)))").first())
+
+
 def declared_only(rows: DataFrame, table: str) -> DataFrame:
     """Drop the columns that the table does not declare; they could clash with derived ones."""
     declared = table_columns(table)

@@ -2,13 +2,15 @@
 
 Spark's own overwrite empties a folder before it writes, so a stop loses the table, and a job cannot
 read the table it replaces. Here every write goes to a new Parquet folder, and counts once a small
-commit file lies in it. Nothing is ever deleted. A table takes one writer at a time.
+version file names it. That file lists all folders that make up the table, so only the newest is
+read to open it. Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import hashlib
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,12 +26,19 @@ from firmmatch.sources.scratch import measured
 
 log = logging.getLogger(__name__)
 
-_COMMIT_FILE = "_commit.json"
-
 # Changes of up to this share of a table's rows are applied without combining the whole table.
 _SMALL_CHANGE = 0.1
+# A table that has been appended to this often has its smaller folders rewritten as one.
+_MAX_FOLDERS = 50
+
+_BATCH = "batch-"
+
+Kind = Literal["whole", "addition", "change", "compaction"]
 
-Kind = Literal["whole", "addition", "change"]
+
+def batch_label(number: int) -> str:
+    """The label of a stream's batch. Only the last is remembered, as no other is ever repeated."""
+    return f"{_BATCH}{number}"
 
 
 def label_of(*parts: object) -> str:
@@ -41,56 +50,65 @@ def label_of(*parts: object) -> str:
 class Commit:
     """One finished write: the whole table, an addition to it, or a change to a ``MergedTable``.
 
-    An addition with ``days`` takes the place of the earlier rows of those days.
+    An addition with ``days`` takes the place of the earlier rows of those days. A compaction has
+    the very rows of the last ``replaces`` commits.
     """
 
     folder: str
-    schema: dict
     rows: int
     kind: Kind
     label: str | None = None
     day_column: str | None = None
     days: list[str] = field(default_factory=list)
+    replaces: int = 0
 
-    @property
-    def number(self) -> int:
-        return int(self.folder.partition("-")[0])
+    def outdates(self, earlier: "Commit") -> bool:
+        """Whether this write replaces every day of an earlier one."""
+        return bool(earlier.days) and set(earlier.days) <= set(self.days)
 
 
 class VersionedTable:
-    """A table as it was when this object was made, plus what is written through the object."""
+    """A table as it was when this object was made, plus what is written through the object.
+
+    ``version`` counts the writes, and ``commits`` has those that make up the table now.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.commits: list[Commit] = []
-        for folder in Location(spark, path).children():
-            commit_file = self._commit_file(folder)
-            if commit_file.exists():
-                self.commits.append(Commit(**json.loads(commit_file.read_text())))
+        self.version = _last_number(lambda number: self._version_file(number).exists())
+        state = self._state(self.version) if self.version else {}
+        self.commits = [Commit(**commit) for commit in state.get("commits", [])]
+        self._labels: list[str] = state.get("labels", [])
+        self._schema: dict | None = state.get("schema")
 
     def exists(self) -> bool:
         return bool(self.commits)
 
     def holds(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
-        return label is not None and any(commit.label == label for commit in self.commits)
+        return label in self._labels
+
+    def history(self, first_version: int = 1) -> list[Commit]:
+        """The writes from a version on. This reads a file for each of them."""
+        versions = range(first_version, self.version + 1)
+        return [Commit(**self._state(number)["commits"][-1]) for number in versions]
 
     def read(self) -> DataFrame:
         """The last complete version. Of a merged table, that is the one last compacted."""
         commits = [commit for commit in self._live() if commit.kind != "change"]
         if not any(commit.day_column for commit in commits):
-            return self._read(commits)
+            return self.read_commits(commits)
         parts, newer_days = [], set()
         for commit in reversed(commits):
-            part = self._read([commit])
+            part = self.read_commits([commit])
             if outdated := newer_days.intersection(commit.days):
                 replaced = is_one_of(commit.day_column, map(date.fromisoformat, outdated))
                 part = part.where(f"NOT {replaced}")
             parts.append(part)
             newer_days.update(commit.days)
         # Spark puts the column that the folders are divided by last.
-        columns = StructType.fromJson(commits[-1].schema).names
+        columns = StructType.fromJson(self._schema).names
         return reduce(DataFrame.unionByName, parts).selectExpr(*columns)
 
     def replace(
@@ -99,54 +117,92 @@ class VersionedTable:
         """Make the rows the table's whole content, and count them. They may derive from it."""
         return self._write(rows, "whole", partition_by, label=label)
 
+    def replace_by_folder(self, written: str, schema: StructType, rows: int) -> int:
+        """Make a finished Parquet folder the table's whole content, by moving it into the table."""
+        folder = self._new_folder()
+        Location(self.spark, written).move_to(Location(self.spark, join_path(self.path, folder)))
+        self._commit(Commit(folder, rows, "whole"), schema)
+        return rows
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add the rows and count them. A label that the table already holds adds nothing."""
-        return 0 if self.holds(label) else self._write(rows, "addition", label=label)
+        added = 0 if self.holds(label) else self._write(rows, "addition", label=label)
+        if len(self.commits) >= _MAX_FOLDERS:
+            self._compact_additions()
+        return added
 
     def replace_days(
-        self, rows: DataFrame, column: str, days: Iterable[date], divided: bool = False
+        self,
+        rows: DataFrame,
+        column: str,
+        days: Iterable[date],
+        label: str | None = None,
+        divided: bool = False,
     ) -> int:
         """Make the rows, even none, the whole content of these days in a table kept by day."""
-        stated = [day.isoformat() for day in days]
-        partition_by = column if divided else None
-        return self._write(rows, "addition", partition_by, day_column=column, days=stated)
+        details = {"label": label, "day_column": column, "days": [day.isoformat() for day in days]}
+        return self._write(rows, "addition", column if divided else None, **details)
+
+    def day_labels(self) -> dict[date, str | None]:
+        """The label with which each day was last written."""
+        return {date.fromisoformat(day): each.label for each in self.commits for day in each.days}
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which may be expired once nobody reads them."""
-        earlier = self.commits[: -len(self._live())]
+        earlier = [commit for commit in self.history() if commit not in self.commits]
         return [join_path(self.path, commit.folder) for commit in earlier]
 
+    def read_commits(self, commits: list[Commit]) -> DataFrame:
+        """The rows that these writes stored."""
+        folders = [join_path(self.path, commit.folder) for commit in commits]
+        return self.spark.read.schema(StructType.fromJson(self._schema)).parquet(*folders)
+
     def _live(self) -> list[Commit]:
         if not self.commits:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        wholes = [place for place, commit in enumerate(self.commits) if commit.kind == "whole"]
-        return self.commits[max(wholes, default=0) :]
+        return self.commits
 
-    def _read(self, commits: list[Commit]) -> DataFrame:
-        folders = [join_path(self.path, commit.folder) for commit in commits]
-        return self.spark.read.schema(StructType.fromJson(commits[-1].schema)).parquet(*folders)
+    def _compact_additions(self) -> None:
+        """A folder stays while it outweighs all later ones, so rows are seldom rewritten."""
+        small = self.commits
+        while len(small) > 2 and small[0].rows > sum(commit.rows for commit in small[1:]):
+            small = small[1:]
+        self._write(self.read_commits(small), "compaction", replaces=len(small))
 
     def _write(
         self, rows: DataFrame, kind: Kind, partition_by: str | None = None, **details
     ) -> int:
-        number = self.commits[-1].number + 1 if self.commits else 1
-        folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder()
         target = join_path(self.path, folder)
         _, figures = measured(
             lambda observed: observed.write.parquet(target, partitionBy=partition_by),
             rows,
             written="count(1)",
         )
-        self._commit(Commit(folder, rows.schema.jsonValue(), figures["written"], kind, **details))
-        log.info("wrote %d rows to %s", figures["written"], target)
+        self._commit(Commit(folder, figures["written"], kind, **details), rows.schema)
         return figures["written"]
 
-    def _commit(self, commit: Commit) -> None:
-        self._commit_file(commit.folder).create_text(json.dumps(asdict(commit)))
-        self.commits.append(commit)
+    def _new_folder(self) -> str:
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, commit: Commit, schema: StructType) -> None:
+        staying = 0 if commit.kind == "whole" else len(self.commits) - commit.replaces
+        commits = [*(old for old in self.commits[:staying] if not commit.outdates(old)), commit]
+        labels = self._labels
+        if commit.label:
+            obsolete = _BATCH if commit.label.startswith(_BATCH) else ()
+            labels = list({old for old in labels if not old.startswith(obsolete)} | {commit.label})
+        state = {"schema": schema.jsonValue(), "labels": labels, "commits": [*map(asdict, commits)]}
+        self._version_file(self.version + 1).create_text(json.dumps(state))
+        self.version += 1
+        self.commits, self._labels, self._schema = commits, labels, state["schema"]
+        log.info("wrote %d rows to %s", commit.rows, join_path(self.path, commit.folder))
+
+    def _state(self, version: int) -> dict:
+        return json.loads(self._version_file(version).read_text())
 
-    def _commit_file(self, folder: str) -> Location:
-        return Location(self.spark, join_path(self.path, folder, _COMMIT_FILE))
+    def _version_file(self, version: int) -> Location:
+        return Location(self.spark, join_path(self.path, "_versions", f"{version:08d}.json"))
 
 
 class MergedTable(VersionedTable):
@@ -154,8 +210,8 @@ class MergedTable(VersionedTable):
 
     ``combine`` reduces the rows of each key to what must be kept of them, such as the newest, and
     must not care how they were divided or ordered. Keys are never null. A batch is stored combined,
-    as a change to the table. Reading applies the changes, and every ``compact_every`` batches they
-    are folded in for good.
+    as a change to the table. Reading applies the changes. They are folded in for good after
+    ``compact_every`` batches, or on request once they are no longer small.
     """
 
     def __init__(
@@ -186,18 +242,30 @@ class MergedTable(VersionedTable):
     def compact(self) -> None:
         """Fold in the changes, which leaves the table as one plain Parquet folder."""
         if len(self._live()) > 1:
-            # A stream may repeat its last batch, so that label must outlive the change's folder.
-            self.replace(self.read(), self.commits[-1].label)
+            self.replace(self.read())
+
+    def has_large_changes(self) -> bool:
+        """Whether folding in the changes would cost no more than a few times what they did."""
+        first, *later = self._live()
+        return sum(commit.rows for commit in later) > first.rows * _SMALL_CHANGE
 
     def read(self) -> DataFrame:
         """The table with every batch that has been merged."""
         first, *later = self._live()
         if not later:
-            return self._read([first])
-        if sum(commit.rows for commit in later) > first.rows * _SMALL_CHANGE:
-            return self.combine(self._read([first, *later]))
+            return self.read_commits([first])
+        if self.has_large_changes():
+            return self.combine(self.read_commits([first, *later]))
         # Only the changed keys are combined. If Spark can broadcast them, the rest is not shuffled.
-        base, changes = self._read([first]), self._read(later)
+        base, changes = self.read_commits([first]), self.read_commits(later)
         changed = changes.select(self.keys).distinct()
         combined = self.combine(base.join(changed, self.keys, "left_semi").unionByName(changes))
         return combined.unionByName(base.join(changed, self.keys, "left_anti"))
+
+
+def _last_number(exists: Callable[[int], bool]) -> int:
+    """The last of the numbers 1, 2, ... that exist without a gap, in logarithmically many tries."""
+    missing = 1
+    while exists(missing):
+        missing *= 2
+    return bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not exists(n)) - 1

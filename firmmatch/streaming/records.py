@@ -1,19 +1,19 @@
 """Jobs on a stream of submitted company records."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators.blocking import MAX_BLOCK, index_directory
-from firmmatch.operators.inputs import company_inputs, with_inquiry_id
-from firmmatch.operators.joins import narrowed
+from firmmatch.operators.blocking import KEY_COLUMNS, MAX_BLOCK, index_directory, match_keys
+from firmmatch.operators.inputs import company_inputs, standardize, with_inquiry_id
 from firmmatch.operators.matching import with_best_entry
 from firmmatch.operators.replies import FAILED, parse_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
 from firmmatch.schemas import INQUIRY_FIELDS
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import staged
-from firmmatch.streaming.runner import run_without_repeats
+from firmmatch.streaming.runner import run_on_distinct, run_without_repeats
+from firmmatch.streaming.sides import FixedSide
 from firmmatch.validation import require_confidence
 
 
@@ -28,11 +28,14 @@ def match_records(
     """Append each record's best entry to ``matches``, once, from the directory as it is now."""
     require_confidence(minimum_confidence)
     inputs = company_inputs(records, "record_id")
-    index = index_directory(directory, max_block).stored()
+    output.require_same(minimum_confidence=minimum_confidence, max_block=max_block)
+    index = index_directory(directory, max_block)
+    postings = FixedSide(index.postings, KEY_COLUMNS)
     matches = output.table("matches")
 
     def handle(batch: DataFrame, label: str) -> None:
-        answers = with_best_entry(batch, index.narrowed_to(batch))
+        reached = postings.narrowed_to(match_keys(standardize(batch)))
+        answers = with_best_entry(batch, replace(index, postings=reached))
         decided = accept_matches(answers, minimum_confidence).selectExpr(
             "record_id", "source_id", "duns AS match_duns", "confidence_code", "accepted"
         )
@@ -46,14 +49,14 @@ def forward_new_inquiries(
     records: DataFrame, responses: DataFrame, output: Output, every: timedelta | None = None
 ) -> DataFrame:
     """Append to ``outgoing`` each inquiry that no stored reply answers, when it first appears."""
-    inquiries = with_inquiry_id(records.selectExpr(*INQUIRY_FIELDS))
     answers = with_inquiry_id(parse_replies(responses).where(f"NOT {FAILED}"))
-    answered = staged(answers.select("inquiry_id").distinct())
+    answered = FixedSide(answers.select("inquiry_id").distinct(), ["inquiry_id"])
     outgoing = output.table("outgoing")
 
     def handle(batch: DataFrame, label: str) -> None:
-        new = batch.join(narrowed(answered, batch, ["inquiry_id"]), "inquiry_id", "left_anti")
+        inquiries = with_inquiry_id(batch)
+        new = inquiries.join(answered.narrowed_to(inquiries), "inquiry_id", "left_anti")
         outgoing.append(new.drop("inquiry_id"), label)
 
-    run_without_repeats(inquiries, "inquiry_id", output, handle, every)
+    run_on_distinct(records.selectExpr(*INQUIRY_FIELDS), output, handle, every)
     return outgoing.read()

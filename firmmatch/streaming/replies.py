@@ -10,14 +10,14 @@ from firmmatch.jobs.results import parsed_once
 from firmmatch.operators import reports
 from firmmatch.operators.accounts import MATCH_COLUMNS, account_matches
 from firmmatch.operators.blocks import append_data, company_data
-from firmmatch.operators.joins import narrowed
 from firmmatch.operators.keyed import latest
 from firmmatch.operators.replies import FAILED, parse_replies, unusable_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleanse, reply_outcomes
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import cached, staged
+from firmmatch.sources.scratch import cached
 from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
+from firmmatch.streaming.sides import FixedSide
 from firmmatch.validation import require_company_inputs, require_confidence
 
 
@@ -31,6 +31,7 @@ def grade_replies(
     """Append graded candidates to ``results`` and unusable replies to ``quarantine``."""
     require_confidence(minimum_confidence)
     require_company_inputs(responses)
+    output.require_same(minimum_confidence=minimum_confidence)
     results, quarantine = output.table("results"), output.table("quarantine")
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -54,13 +55,14 @@ def enrich_matches(
     """Append each accepted reply to ``enriched``, with the blocks that are current now."""
     outcomes = reply_outcomes(parse_replies(responses), minimum_confidence)
     accepted = outcomes.where("accepted").selectExpr("response_id", "source_id", "duns")
-    data = staged(company_data(blocks, block_ids))
+    data = FixedSide(company_data(blocks, block_ids), ["duns"])
+    output.require_same(minimum_confidence=minimum_confidence, block_ids=sorted(set(block_ids)))
     enriched = output.table("enriched")
 
     def handle(batch: DataFrame, label: str) -> None:
         with cached(batch):
             batch.count()
-            enriched.append(append_data(batch, narrowed(data, batch, ["duns"]), run_date), label)
+            enriched.append(append_data(batch, data.narrowed_to(batch), run_date), label)
 
     run_stream(accepted, output, handle, every)
     return enriched.read()
@@ -77,6 +79,7 @@ def track_current_matches(
     states = matches.selectExpr(
         "*", "matched_at AS first_matched_at", "duns AS smallest_duns", "duns AS greatest_duns"
     )
+    output.require_same(minimum_confidence=minimum_confidence)
     run_stream(states, output, _current_matches(output).merge, every)
     return read_current_matches(output)
 
@@ -103,6 +106,7 @@ def track_hourly_rates(
     outcomes = reply_outcomes(parse_replies(responses), minimum_confidence).selectExpr(
         "response_id", "requested_at", "outcome", "confidence_code"
     )
+    output.require_same(minimum_confidence=minimum_confidence)
     table = _hourly_totals(output)
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -130,6 +134,7 @@ def detect_error_bursts(
     ``failure_spans``, which has at most one row per gap-long period of the calendar.
     """
     failures = parse_replies(responses).where(FAILED).selectExpr("response_id", "requested_at")
+    output.require_same(gap_seconds=gap.total_seconds(), minimum_failures=minimum_failures)
     spans = output.merged("failure_spans", ["period"], reports.add_failure_spans)
     bursts = output.table("bursts")
 

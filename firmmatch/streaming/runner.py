@@ -5,9 +5,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from firmmatch.operators.keyed import aggregate
 from firmmatch.session import temporary_settings
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import cached
+from firmmatch.sources.scratch import cached, is_local
+from firmmatch.sources.versioned import batch_label
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -18,8 +20,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LANES = 256
-
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -32,16 +32,18 @@ def run_stream(
     A handler that passes the label on to its tables therefore writes each of them once.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.option("checkpointLocation", output.path("checkpoint"))
-    writer = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    writer = stream.writeStream.outputMode("update")
+    writer = writer.option("checkpointLocation", output.path("checkpoint"))
+    writer = writer.foreachBatch(lambda batch, number: handle(batch, batch_label(number)))
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds():f} seconds")
 
-    # The number of state partitions is fixed at the first start and is not adapted later.
-    cores = spark.sparkContext.defaultParallelism
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+    wanted = dict(_STATE_SETTINGS)
+    # State keeps the partitions of its first start. Only a single machine is sure not to grow.
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     with temporary_settings(spark, unset):
         query = writer.start()
@@ -59,17 +61,32 @@ def run_without_repeats(
     every: timedelta | None = None,
 ) -> None:
     """Like ``run_stream``, but the handler sees only the first row of each id."""
+    _run_with_state(stream.dropDuplicates([id_column]), output, handle, every)
+
+
+def run_on_distinct(
+    stream: DataFrame, output: Output, handle: BatchHandler, every: timedelta | None = None
+) -> None:
+    """Like ``run_stream``, but the handler sees each distinct row once, however common it is.
+
+    Dropping duplicates does nothing before its shuffle, whereas an aggregate sends one row per
+    task. A row is new if the times of its first and its last batch are the same.
+    """
+    timed = stream.selectExpr("*", "current_timestamp() AS _batch_time")
+    marked = aggregate(timed, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
+    _run_with_state(marked.where("_is_new").drop("_is_new"), output, handle, every)
+
+
+def _run_with_state(
+    stream: DataFrame, output: Output, handle: BatchHandler, every: timedelta | None
+) -> None:
     adaptive = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}
 
-    def handle_new(batch: DataFrame, label: str) -> None:
+    def handle_whole(batch: DataFrame, label: str) -> None:
         # Spark turns adaptive execution off for a stream with state; the handler's joins need it.
         with temporary_settings(batch.sparkSession, adaptive), cached(batch):
             # The state is only saved if every partition is read, which a join need not do.
             batch.count()
             handle(batch, label)
 
-    # Dropping duplicates does nothing before its shuffle, so one id's rows would all go to one
-    # task. They are first thinned out within lanes, which leaves at most one per lane.
-    in_lanes = stream.selectExpr("*", f"spark_partition_id() % {_LANES} AS _lane")
-    thinned = in_lanes.dropDuplicates([id_column, "_lane"]).drop("_lane")
-    run_stream(thinned.dropDuplicates([id_column]), output, handle_new, every)
+    run_stream(stream, output, handle_whole, every)

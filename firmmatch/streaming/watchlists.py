@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators import membership
 from firmmatch.operators.directory import adverse_updates
-from firmmatch.operators.joins import lookup, narrowed
+from firmmatch.operators.joins import lookup
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
 from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
+from firmmatch.streaming.sides import FixedSide
 
 
 def track_members(
@@ -44,10 +45,11 @@ def raise_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each adverse update, once for every watchlist that holds its company."""
     adverse = adverse_updates(updates)
+    watched = FixedSide(members, ["duns"])
     alerts = output.table("alerts")
 
     def handle(batch: DataFrame, label: str) -> None:
-        addressed = lookup(batch, narrowed(members, batch, ["duns"]), ["duns"], "inner")
+        addressed = lookup(batch, watched.narrowed_to(batch), ["duns"], "inner")
         alerts.append(addressed.selectExpr("reg_id", *adverse.columns).distinct(), label)
 
     run_without_repeats(adverse, "update_id", output, handle, every)

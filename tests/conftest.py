@@ -27,19 +27,25 @@ def spark():
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder, scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture
@@ -60,7 +66,7 @@ class Stopped(Exception):
 
 @pytest.fixture
 def stop_before_commit(monkeypatch):
-    """Arms a single stop after a table's n-th write from now has its data but no commit file."""
+    """Arms a single stop after a table's n-th write from now has its data but no version file."""
     commit = VersionedTable._commit
 
     def arm(table_name: str, write: int = 1) -> None:

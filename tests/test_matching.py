@@ -4,11 +4,13 @@ from itertools import groupby
 import pytest
 
 from firmmatch.jobs import matching as jobs
-from firmmatch.operators import blocking, matching
+from firmmatch.operators import blocking, joins, matching
 from firmmatch.operators.directory import apply_updates
 from firmmatch.operators.replies import first_candidates, parse_replies, usable_candidates
+from firmmatch.session import temporary_settings
 from firmmatch.sources.output import Output
 from tests import brute_force
+from tests.plans import final_plan
 from tests.rows import assert_rows, table, values
 
 MAX_BLOCK = 60
@@ -50,10 +52,19 @@ def index(spark) -> blocking.DirectoryIndex:
     return blocking.index_directory(table("company_directory", *ENTRIES), MAX_BLOCK)
 
 
-def test_the_sample_has_a_too_common_key_and_one_in_several_lanes(index):
+def test_the_sample_has_crowded_keys_and_the_index_copies_none_of_them(index):
     assert index.too_common_keys == 1
-    lanes = dict(values(index.crowded_keys, "key_value", "lanes"))
-    assert (lanes["TOWER"], lanes["LS11AA"]) == (0, 2)
+    entries = dict(values(index.crowded_keys, "key_value", "entries"))
+    assert entries["LS11AA"] <= MAX_BLOCK < entries["TOWER"]
+    assert index.postings.count() == index.postings.distinct().count() <= 3 * len(ENTRIES)
+
+
+def test_keys_that_are_divided_by_demand_give_the_same_pairs(spark, index, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = blocking.candidate_pairs(table("company_records", *RECORDS), index, "record_id")
+        assert "_salt" in final_plan(pairs)
+        assert_rows(pairs, [pair[:2] for pair in PAIRS], "record_id", "duns")
 
 
 def test_pairs_and_scores_equal_comparing_everything_with_everything(index):
@@ -157,7 +168,8 @@ def test_updating_matches_equals_matching_anew(spark, output, tmp_path):
     records = records.union(records)
 
     jobs.write_matches(records, directory, output, max_block=2)
-    assert jobs.update_matches(directory, updates, output, max_block=2)["rematched"] == 4
+    for _ in range(2):
+        assert jobs.update_matches(directory, updates, output, max_block=2)["rematched"] == 4
     assert_rows(
         output.table("changes").read(),
         [
@@ -170,3 +182,8 @@ def test_updating_matches_equals_matching_anew(spark, output, tmp_path):
     anew = Output(spark, str(tmp_path / "anew"))
     jobs.write_matches(records, apply_updates(directory, updates), anew, max_block=2)
     assert_rows(output.table("matches").read(), values(anew.table("matches").read()))
+
+    assert jobs.update_matches(directory, updates, output, 10, max_block=2)["changed"] == 0
+    assert output.table("matches").read().where("accepted").isEmpty()
+    with pytest.raises(ValueError, match="max_block"):
+        jobs.update_matches(directory, updates, output)

@@ -1,4 +1,5 @@
 import re
+import shutil
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,15 +8,18 @@ import pytest
 
 from firmmatch.jobs import upserts
 from firmmatch.operators.keyed import aggregate
+from firmmatch.plans.accounts import current_match_upsert
 from firmmatch.session import temporary_settings
-from firmmatch.sources.arrivals import read_batches
+from firmmatch.sources import versioned
+from firmmatch.sources.arrivals import new_batches
+from firmmatch.sources.files import Location
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import checkpointed, shared_folder, staged
 from firmmatch.sources.tables import read_table
-from firmmatch.sources.versioned import MergedTable
+from firmmatch.sources.versioned import MergedTable, batch_label
 from tests.conftest import Stopped
 from tests.plans import final_plan
-from tests.rows import assert_rows, at, deliver, frame, table, values
+from tests.rows import answer, assert_rows, at, candidate, deliver, frame, table, values
 
 numbers = partial(frame, "number int")
 
@@ -49,6 +53,21 @@ def test_a_labelled_append_happens_once(spark, output):
     assert output.table("numbers").read().count() == 2
 
 
+def test_a_long_stream_leaves_few_folders_and_one_file_to_open(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_FOLDERS", 4)
+    output.table("numbers").replace(numbers([(-1,)] * 100))
+    for number in range(9):
+        for _ in range(2):
+            output.table("numbers").append(numbers([(number,)]), batch_label(number))
+
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: opened.append(file) or read_text(file))
+    stored = output.table("numbers")
+    assert len(opened) == 1
+    assert len(stored.commits) < 4 and stored.commits[0].rows == 100
+    assert_rows(stored.read(), [(-1,)] * 100 + [(number,) for number in range(9)])
+
+
 def open_totals(output: Output) -> MergedTable:
     def add_up(rows):
         return aggregate(rows, ["key"], amount="sum(amount)")
@@ -60,7 +79,7 @@ def test_merging_rewrites_the_table_only_now_and_then(spark, output):
     for label in "abcdeab":
         open_totals(output).merge(frame("key bigint, amount bigint", [(7, 1), (7, 2)]), label)
     assert values(open_totals(output).read()) == [(7, 15)]
-    kinds = [commit.kind for commit in open_totals(output).commits]
+    kinds = [commit.kind for commit in open_totals(output).history()]
     assert kinds == ["whole", "change", "change", "change", "whole", "change"]
     assert values(output.table("totals").read()) == [(7, 12)]
 
@@ -71,9 +90,10 @@ def test_the_last_batch_is_remembered_when_superseded_folders_have_expired(spark
     for label in "ab":
         totals.merge(batch, label)
     totals.compact()
-    totals.commits = totals.commits[len(totals.superseded()) :]
-    totals.merge(batch, "b")
-    assert values(totals.read()) == [(7, 2)]
+    for folder in totals.superseded():
+        shutil.rmtree(folder)
+    open_totals(output).merge(batch, "b")
+    assert values(open_totals(output).read()) == [(7, 2)]
 
 
 def test_a_small_change_is_applied_without_combining_the_whole_table(spark, output):
@@ -119,11 +139,29 @@ def test_a_failed_fetch_never_erases_a_block(spark, output):
 def test_batches_hold_every_row_once(spark, tmp_path, files):
     for file in range(files):
         deliver(tmp_path, "company_records", *({"source_id": file} for _ in range(5)))
-    batches = read_batches(spark, str(tmp_path), "company_records", batches=3)
-    parts = [values(batch) for batch in batches.values()]
+    with new_batches(spark, str(tmp_path), "company_records", Output(spark), 3) as batches:
+        parts = [values(batch) for batch in batches.values()]
     assert sum(map(bool, parts)) >= 2
     assert_rows(read_table(spark, str(tmp_path), "company_records"), sum(parts, []))
-    assert list(read_batches(spark, str(tmp_path), "company_records", batches=3)) == list(batches)
+    with new_batches(spark, str(tmp_path), "company_records", Output(spark), 3) as again:
+        assert list(again) == list(batches)
+
+
+def test_a_tenth_file_is_the_only_one_read_and_rewrites_nothing(spark, tmp_path, output):
+    for file in range(9):
+        rows = (answer(candidate("old"), source_id=10 * file + n) for n in range(10))
+        deliver(tmp_path, "match_responses", *rows)
+    current_match_upsert(spark, str(tmp_path), output.folder)
+    before = output.table("current_matches")
+    deliver(tmp_path, "match_responses", answer(candidate("new"), requested_at=at(1)))
+    for _ in range(2):
+        merged = current_match_upsert(spark, str(tmp_path), output.folder, batches=1)
+    assert_rows(merged, [(n, "new" if n == 1 else "old") for n in range(90)], "source_id", "duns")
+    later = output.table("current_matches").history(before.version + 1)
+    assert [(commit.kind, commit.rows) for commit in later] == [("change", 1), ("change", 0)]
+
+    with pytest.raises(ValueError, match='made with {"minimum_confidence": 5}'):
+        current_match_upsert(spark, str(tmp_path), output.folder, minimum_confidence=9)
 
 
 def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark):

@@ -3,16 +3,21 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmmatch.plans import streams
-from firmmatch.sources.arrivals import read_stream
+from firmmatch.sources import versioned
+from firmmatch.sources.arrivals import SourceReplaced, read_stream
+from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import VersionedTable
+from firmmatch.streaming import sides
 from firmmatch.streaming.replies import read_current_matches, track_current_matches
 from tests.conftest import Stopped
-from tests.rows import add, answer, assert_rows, at, candidate, delete, deliver, error
+from tests.rows import add, answer, assert_rows, at, candidate, delete, deliver, error, table
 
 
 @pytest.fixture
@@ -29,8 +34,8 @@ def interrupted(spark, inbox, output, monkeypatch):
     """
     commit = VersionedTable._commit
 
-    def commit_and_stop(table, written):
-        commit(table, written)
+    def commit_and_stop(table, written, schema):
+        commit(table, written, schema)
         if written.label == "batch-0":
             raise Stopped
 
@@ -53,6 +58,10 @@ def matched(response_id: int, duns: str, days: float = 0, confidence: int = 8, *
     )
 
 
+def state_stores(output: Output) -> int:
+    return len(list(Path(output.path("checkpoint", "state")).iterdir()))
+
+
 def test_grading_repeats_repeated_rows_and_no_others(interrupted, output):
     first = [matched(1, "a"), {"response_id": 2, "response_json": "{"}]
     result = interrupted(
@@ -109,19 +118,21 @@ def test_a_late_failure_joins_two_bursts(interrupted):
     )
 
 
-def test_each_record_is_answered_once(interrupted, inbox):
+def test_each_record_is_answered_once(interrupted, inbox, output):
     deliver(inbox, "company_directory", {"duns": "a"})
     result = interrupted(
         streams.stream_match_companies, "company_records", [{}], [{}, {"country": None}]
     )
     assert_rows(result, [(1, 1, "a", 9, True), (2, 1, None, None, False)])
+    assert state_stores(output) == 1
 
 
-def test_an_inquiry_is_passed_on_once_unless_it_was_answered(interrupted, inbox):
+def test_an_inquiry_is_passed_on_once_unless_it_was_answered(interrupted, inbox, output):
     deliver(inbox, "match_responses", answer(), error(state="failed"))
     first, second = [{}, {"state": ""}], [{"state": "", "source_id": 2}, {"state": "failed"}]
     result = interrupted(streams.stream_new_inquiries, "company_records", first, second)
     assert_rows(result, [("",), ("failed",)], "state")
+    assert state_stores(output) == 1
 
 
 def test_a_late_add_does_not_undo_a_newer_delete(interrupted, inbox, output):
@@ -150,6 +161,42 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, small
     assert len(output.table("invalid_requests").commits) == 3
 
 
+def test_a_stream_follows_the_table_of_another_job(spark, inbox, output, monkeypatch):
+    def run(**options):
+        return streams.stream_adv_match_and_cleanse(spark, str(inbox), output.folder, **options)
+
+    monkeypatch.setattr(versioned, "_MAX_FOLDERS", 3)
+    source = Output(spark, str(inbox)).table("match_responses")
+    for arrivals, expected in (("a", "a"), ("bc", "abc"), ("", "abc")):
+        for duns in arrivals:
+            source.append(table("match_responses", matched(1, duns)))
+        assert_rows(run(), zip(expected), "match_duns")
+
+    with pytest.raises(ValueError, match="minimum_confidence"):
+        run(minimum_confidence=9)
+    source.replace(table("match_responses", matched(1, "d")))
+    with pytest.raises(SourceReplaced):
+        run()
+
+
+def test_a_single_file_that_was_replaced_is_refused(spark, tmp_path, output):
+    file = tmp_path / "company_records.parquet"
+    pq.write_table(table("company_records", {}).toArrow(), file)
+    read_stream(spark, str(tmp_path), "company_records", output)
+    pq.write_table(table("company_records", {}, {}).toArrow(), file)
+    with pytest.raises(SourceReplaced):
+        read_stream(spark, str(tmp_path), "company_records", output)
+
+
+def test_a_batch_reads_only_its_own_buckets_of_a_large_fixed_side(spark, monkeypatch):
+    monkeypatch.setattr(sides, "BUCKET_BYTES", 500)
+    side = sides.FixedSide(spark.range(2000), ["id"])
+    near = side.narrowed_to(spark.range(7, 9))
+    assert near.count() < 500
+    assert_rows(near.where("id IN (7, 8)"), [(7,), (8,)])
+    assert side.narrowed_to(spark.range(0)).isEmpty()
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox, output):
     def wait_for_batches(count: int) -> None:
         deadline = time.monotonic() + 120
