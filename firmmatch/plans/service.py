@@ -1,21 +1,23 @@
 """Runs that call the remote service.
 
 Unless a ``Service`` is passed, it is described by the Spark settings ``spark.firmmatch.service.``
-``apiUrl``, ``tokenUrl``, ``accessKey`` and ``secret``, and optionally ``connections`` and
-``callsPerSecond``.
+``apiUrl``, ``tokenUrl``, ``accessKey`` and ``secret``, and optionally ``connections``,
+``callsPerSecond`` and ``callsPerTask``.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmmatch.operators.replies import usable_candidates
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
-from firmmatch.plans.defaults import BLOCK_IDS
+from firmmatch.plans.defaults import BLOCK_IDS, RUN_DATE
 from firmmatch.plans.inputs import read_replies
 from firmmatch.service import jobs
 from firmmatch.service.client import Service
+from firmmatch.service.recorded import RecordedService
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
 from firmmatch.validation import require_block_ids
@@ -35,6 +37,29 @@ def service_match_calls(
     return jobs.match_records(records, service or _configured(spark), Output(spark, output_dir))
 
 
+def service_match_and_cleanse(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+    run_date: date = RUN_DATE,
+    basic: bool = False,
+    live: bool = False,
+) -> DataFrame:
+    """Take plain company rows through the service to the standard result in one run; resumable.
+
+    The answers are those recorded in ``match_responses`` unless the ``live`` service is asked.
+    The result is graded unless the ``basic`` one is wanted.
+    """
+    if live:
+        service = _configured(spark)
+    else:
+        service = RecordedService(read_table(spark, input_dir, "match_responses"))
+    output, companies = Output(spark, output_dir), read_table(spark, input_dir, "company_records")
+    jobs.match_and_cleanse(companies, service, output, minimum_confidence, run_date, not basic)
+    return output.table("results").read()
+
+
 def service_block_calls(
     spark: SparkSession,
     input_dir: str,
@@ -71,4 +96,5 @@ def _configured(spark: SparkSession) -> Service:
         *required.values(),
         connections=int(spark.conf.get(_PREFIX + "connections", str(Service.connections))),
         calls_per_second=float(rate) if rate else None,
+        calls_per_task=int(spark.conf.get(_PREFIX + "callsPerTask", str(Service.calls_per_task))),
     )

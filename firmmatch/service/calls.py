@@ -1,6 +1,5 @@
 """Sending a table of calls, with a log of the replies from which a stopped run resumes."""
 
-import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
@@ -18,30 +17,30 @@ from firmmatch.sources.scratch import checkpointed, measured, staged
 from firmmatch.sources.versioned import VersionedTable
 from firmmatch.validation import require_positive
 
-log = logging.getLogger(__name__)
-
-# Nothing else in the library runs Python on the executors, so they need not have it installed.
+# Tasks carry the client with them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(client)
 
-CALLS_PER_STEP = 100_000
-
 # After this many unanswered calls in a row a task takes the service to be down and stops calling.
+# The run then fails, and the next one makes the calls that are left.
 _OUTAGE_CALLS = 10
 
 _CALL_COLUMNS = ["call_id", "method", "path"]
 _REPLY_COLUMNS = "answered boolean, http_status int, body string, replied_at timestamp_ltz"
 
 
-def send_calls(
-    calls: DataFrame,
-    service: Service,
-    call_log: VersionedTable,
-    calls_per_step: int = CALLS_PER_STEP,
-) -> DataFrame:
+class CallsOutstanding(RuntimeError):
+    """Some calls have no answer yet. The others are stored; run the job again to make the rest."""
+
+    def __init__(self, outstanding: int):
+        super().__init__(f"{outstanding} calls are unanswered; run the job again to make them")
+        self.outstanding = outstanding
+
+
+def send_calls(calls: DataFrame, service: Service, call_log: VersionedTable) -> DataFrame:
     """Make the (call_id, method, path) calls that the log has no answer to.
 
-    Returns all the calls with ``http_status``, ``body`` and ``replied_at``; an unanswered one has
-    neither status nor body.
+    Returns all the calls with ``http_status``, ``body`` and ``replied_at``, or raises
+    ``CallsOutstanding`` if any of them is still without an answer.
 
     The calls go out in steps of consecutive ids, and each step's replies are stored before the next
     begins. Calls to one path are made in the order of their ids, and wait for a later run if an
@@ -49,7 +48,9 @@ def send_calls(
     same order, so calls must be safe to repeat.
     """
     require_positive(
-        calls_per_step=calls_per_step, connections=service.connections, attempts=service.attempts
+        calls_per_task=service.calls_per_task,
+        connections=service.connections,
+        attempts=service.attempts,
     )
     if calls.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off: it would make calls twice and out of order")
@@ -57,7 +58,10 @@ def send_calls(
     pending = calls.select(_CALL_COLUMNS)
     if call_log.exists():
         pending = pending.join(call_log.read().where("answered"), _CALL_COLUMNS, "left_anti")
-    planned, steps = _in_steps(pending, calls_per_step)
+    pending, figures = measured(checkpointed, pending, calls="count(1)")
+    outstanding = figures["calls"]
+    steps = max(ceil(outstanding / (service.connections * service.calls_per_task)), 1)
+    planned = _in_steps(pending, steps)
 
     logged = StructType([*pending.schema.toNullable(), *StructType.fromDDL(_REPLY_COLUMNS)])
     run, unanswered = uuid.uuid4().hex, 0
@@ -70,22 +74,18 @@ def send_calls(
         replies = queued.mapInArrow(_caller(service), logged).selectExpr("*", f"'{run}' AS run")
         made, outcome = measured(call_log.append, replies, unanswered="count_if(NOT answered)")
         unanswered += outcome["unanswered"]
+        outstanding -= made - outcome["unanswered"]
         if outcome["unanswered"] == made >= _OUTAGE_CALLS:
             break
-    if unanswered:
-        log.warning("some calls got no answer; run the job again to make them")
-    return calls.join(call_log.read().where("answered"), _CALL_COLUMNS, "left").selectExpr(
-        "* EXCEPT (answered, run, replied_at)",
-        "coalesce(replied_at, current_timestamp()) AS replied_at",
-    )
+    if outstanding:
+        raise CallsOutstanding(outstanding)
+    return calls.join(call_log.read().where("answered"), _CALL_COLUMNS).drop("answered", "run")
 
 
-def _in_steps(calls: DataFrame, calls_per_step: int) -> tuple[DataFrame, int]:
-    """The calls, stored by their ``step`` so that each step reads only its own, and the steps."""
-    stored, figures = measured(checkpointed, calls, calls="count(1)")
-    steps = max(ceil(figures["calls"] / calls_per_step), 1)
-    ranges = stored.repartitionByRange(steps, "call_id")
-    return staged(ranges.selectExpr("*", "spark_partition_id() AS step"), "step"), steps
+def _in_steps(calls: DataFrame, steps: int) -> DataFrame:
+    """The calls, stored by their ``step`` so that each step reads only its own."""
+    ranges = calls.repartitionByRange(steps, "call_id")
+    return staged(ranges.selectExpr("*", "spark_partition_id() AS step"), "step")
 
 
 def _caller(service: Service) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -68,7 +68,10 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class Service:
-    """Where the service is, how to log in, and how hard the whole cluster may press it."""
+    """Where the service is, how to log in, and how hard the whole cluster may press it.
+
+    Replies are stored each time that every connection has made about ``calls_per_task`` calls.
+    """
 
     api_url: str
     token_url: str
@@ -76,6 +79,7 @@ class Service:
     secret: str = field(repr=False)
     connections: int = 8
     calls_per_second: float | None = None
+    calls_per_task: int = 20_000
     attempts: int = 5
     first_wait_seconds: float = 1.0
     transport: Callable[[], HttpTransport] = HttpTransport

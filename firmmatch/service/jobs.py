@@ -1,21 +1,28 @@
 """Matching, fetching data blocks and changing watchlists at the service.
 
 Each job keeps every raw reply in ``call_log``, and writes a table in the shape of the input table
-that other jobs read such replies from. Run again on the same output, it makes only the calls that
-are still unanswered. To ask again what has been answered, use a new output.
+that other jobs read such replies from. While any call is unanswered it writes no such table and
+raises ``CallsOutstanding``. Run again on the same output, it makes only the calls that are still
+unanswered. To ask again what has been answered, use a new output.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from firmmatch.operators.inputs import distinct_records, with_inquiry_id
+from firmmatch.operators import results
+from firmmatch.operators.inputs import company_inputs, distinct_records, with_inquiry_id
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
+from firmmatch.operators.replies import parse_replies
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests, valid_requests
 from firmmatch.schemas import INPUT_COLUMNS, INQUIRY_FIELDS
-from firmmatch.service.calls import CALLS_PER_STEP, send_calls
+from firmmatch.service.calls import send_calls
 from firmmatch.service.client import Service
+from firmmatch.service.recorded import RecordedService
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import checkpointed
+from firmmatch.sources.scratch import checkpointed, staged
+from firmmatch.validation import require_confidence
 
 # The service's paths, with %s for each value.
 MATCH_PATH = "/match/cleanseMatch?%s"
@@ -35,26 +42,14 @@ MATCH_PARAMETERS = {
 }
 
 
-def match_records(
-    records: DataFrame, service: Service, output: Output, calls_per_step: int = CALLS_PER_STEP
-) -> DataFrame:
+def match_records(records: DataFrame, service: Service, output: Output) -> DataFrame:
     """Ask for each record's best candidate and write ``match_responses``, one row per record.
 
     Records with equal fields share one call. A null field is left out of it. A record that is sent
     again another day gets another ``response_id``, so that its new reply is not taken for a copy.
     """
     submitted = with_inquiry_id(distinct_records(records))
-    parameters = (
-        f"concat('{key}=', url_encode({value}))" for key, value in MATCH_PARAMETERS.items()
-    )
-    calls = with_inquiry_id(records.selectExpr(*INQUIRY_FIELDS).distinct()).selectExpr(
-        "inquiry_id",
-        "inquiry_id AS call_id",
-        "'GET' AS method",
-        f"format_string('{MATCH_PATH}', concat_ws('&', {', '.join(parameters)})) AS path",
-    )
-    answers = send_calls(calls, service, output.table("call_log"), calls_per_step)
-    responses = lookup(submitted, answers, ["inquiry_id"]).selectExpr(
+    responses = lookup(submitted, _answers(records, service, output), ["inquiry_id"]).selectExpr(
         "xxhash64(record_id, replied_at) AS response_id",
         *INPUT_COLUMNS,
         "body AS response_json",
@@ -65,20 +60,54 @@ def match_records(
     return _publish(output, "match_responses", responses)
 
 
-def fetch_blocks(
-    wanted: DataFrame, service: Service, output: Output, calls_per_step: int = CALLS_PER_STEP
-) -> DataFrame:
-    """Fetch each wanted (duns, block_id) once and write ``data_blocks``.
+def match_and_cleanse(
+    companies: DataFrame,
+    service: Service | RecordedService,
+    output: Output,
+    minimum_confidence: int = results.MINIMUM_CONFIDENCE,
+    run_date: date | None = None,
+    graded: bool = True,
+) -> dict:
+    """Take rows of ``source_id`` and the six fields through the service to standard ``results``.
+
+    A row that gives no result is set aside: in ``unanswered`` if a recorded service has no reply to
+    it, otherwise in ``unusable`` with the reply and its status.
+    """
+    require_confidence(minimum_confidence)
+    inputs = company_inputs(companies)
+    answers = _answers(inputs, service, output).selectExpr(
+        "inquiry_id", "body AS response_json", "true AS answered"
+    )
+    asked = staged(lookup(with_inquiry_id(inputs), answers, ["inquiry_id"]).drop("inquiry_id"))
+    unanswered = asked.where("answered IS NULL").select(*INPUT_COLUMNS)
+    replies = parse_replies(asked.where("answered").drop("answered"))
+    unusable = replies.where("status != 'ok'").drop("response", "candidate_count")
+    pipeline = results.adv_match_and_cleanse if graded else results.match_and_cleanse
+    return output.report(
+        unanswered=output.table("unanswered").replace(unanswered),
+        unusable=output.table("unusable").replace(unusable),
+        result_rows=output.table("results").replace(
+            pipeline(replies, minimum_confidence, run_date)
+        ),
+    )
+
+
+def fetch_blocks(wanted: DataFrame, service: Service, output: Output) -> DataFrame:
+    """Fetch the wanted (duns, block_id) pairs with one call per company, and write ``data_blocks``.
 
-    The payload is null unless the fetch succeeded, so that an error never replaces good data.
+    The reply holds the fields of all blocks asked for, and becomes the payload of each. That is
+    null unless the fetch succeeded, so that an error never replaces good data.
     """
-    distinct = wanted.select("duns", "block_id").dropna().distinct()
-    path = f"format_string('{BLOCK_PATH}', {_path_segment('duns')}, url_encode(block_id))"
+    pairs = wanted.select("duns", "block_id").dropna()
+    companies = aggregate(pairs, ["duns"], block_ids="sort_array(collect_set(block_id))")
+    listed = "url_encode(array_join(block_ids, ','))"
+    path = f"format_string('{BLOCK_PATH}', {_path_segment('duns')}, {listed})"
     calls = checkpointed(
-        distinct.selectExpr("*", f"{path} AS path", "path AS call_id", "'GET' AS method")
+        companies.selectExpr("*", f"{path} AS path", "path AS call_id", "'GET' AS method")
     )
-    blocks = send_calls(calls, service, output.table("call_log"), calls_per_step).selectExpr(
-        "xxhash64(path, replied_at) AS fetch_id",
+    fetched = send_calls(calls, service, output.table("call_log"))
+    blocks = fetched.selectExpr("*", "explode(block_ids) AS block_id").selectExpr(
+        "xxhash64(duns, block_id, replied_at) AS fetch_id",
         "duns",
         "block_id",
         "if(http_status = 200, body, NULL) AS payload",
@@ -88,13 +117,12 @@ def fetch_blocks(
     return _publish(output, "data_blocks", blocks)
 
 
-def change_watchlists(
-    requests: DataFrame, service: Service, output: Output, calls_per_step: int = CALLS_PER_STEP
-) -> DataFrame:
-    """Send adds and deletes in list order, write ``watchlist_replies`` and download the members.
+def change_watchlists(requests: DataFrame, service: Service, output: Output) -> DataFrame:
+    """Send adds and deletes in list order, download the members, and return all replies.
 
     The requests for one member keep their order; others, which cannot affect them, run beside them.
-    Invalid requests go to ``invalid_requests`` and each list's raw members to ``member_lists``.
+    Replies to adds go to ``watchlist_replies`` and those to deletes to ``delete_replies``. Invalid
+    requests go to ``invalid_requests`` and each list's raw members to ``member_lists``.
     """
     output.table("invalid_requests").replace(invalid_requests(requests))
     calls = valid_requests(requests).selectExpr(
@@ -104,14 +132,37 @@ def change_watchlists(
         *MEMBER_KEY,
         "is_delete",
     )
-    replies = send_calls(calls, service, output.table("call_log"), calls_per_step).selectExpr(
+    replies = send_calls(calls, service, output.table("call_log")).selectExpr(
         "call_id", *MEMBER_KEY, "body AS reply_json", "replied_at", "is_delete", "http_status"
     )
-    written = _publish(output, "watchlist_replies", replies)
+    adds, deletes = output.table("watchlist_replies"), output.table("delete_replies")
+    counts = {
+        "add_replies": adds.replace(replies.where("NOT is_delete")),
+        "delete_replies": deletes.replace(replies.where("is_delete")),
+    }
+    written = adds.read().union(deletes.read())
     _download_members(written, service, output)
+    output.report(**counts)
     return written
 
 
+def _answers(companies: DataFrame, service: Service | RecordedService, output: Output) -> DataFrame:
+    """The ``body`` and time of the reply to each distinct ``inquiry_id``."""
+    inquiries = with_inquiry_id(companies.selectExpr(*INQUIRY_FIELDS).distinct())
+    if isinstance(service, RecordedService):
+        return service.answers(inquiries, output.table("recorded_log"))
+    parameters = (
+        f"concat('{key}=', url_encode({value}))" for key, value in MATCH_PARAMETERS.items()
+    )
+    calls = inquiries.selectExpr(
+        "inquiry_id",
+        "inquiry_id AS call_id",
+        "'GET' AS method",
+        f"format_string('{MATCH_PATH}', concat_ws('&', {', '.join(parameters)})) AS path",
+    )
+    return send_calls(calls, service, output.table("call_log"))
+
+
 def _download_members(replies: DataFrame, service: Service, output: Output) -> None:
     # The id changes with every further answer, so a list is downloaded again once it has changed.
     calls = aggregate(replies, ["reg_id"], answers="count(http_status)").selectExpr(
@@ -127,10 +178,9 @@ def _download_members(replies: DataFrame, service: Service, output: Output) -> N
 
 
 def _publish(output: Output, name: str, rows: DataFrame) -> DataFrame:
-    written = output.publish(name, rows)
-    figures = aggregate(written, [], replies="count(1)", unanswered="count_if(http_status IS NULL)")
-    output.report(**figures.first().asDict())
-    return written
+    table = output.table(name)
+    output.report(replies=table.replace(rows))
+    return table.read()
 
 
 def _path_segment(value: str) -> str:

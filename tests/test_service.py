@@ -12,12 +12,15 @@ import pytest
 from pyspark import cloudpickle
 
 from firmmatch.plans.service import service_match_calls
+from firmmatch.schemas import INPUT_COLUMNS, RESULT_COLUMNS
 from firmmatch.service import client, jobs
+from firmmatch.service.calls import CallsOutstanding
 from firmmatch.service.client import Connection, HttpTransport, LoginError, Reply, Service
+from firmmatch.service.recorded import RecordedService
 from firmmatch.sources.output import Output
 from tests import fake_service
 from tests.conftest import Stopped
-from tests.rows import add, assert_rows, delete, frame, table, values
+from tests.rows import add, answer, assert_rows, at, candidate, delete, error, frame, table, values
 
 cloudpickle.register_pickle_by_value(fake_service)
 
@@ -136,10 +139,11 @@ def test_equal_records_share_a_call_that_leaves_out_null_fields(spark, output, r
 def test_a_stopped_run_repeats_one_step_at_most(spark, output, remote, stop_before_commit):
     records = table("company_records", *({"name": str(number)} for number in range(12)))
     stop_before_commit("call_log", write=2)
+    service = replace(remote.service, calls_per_task=2)
     with pytest.raises(Stopped):
-        jobs.match_records(records, remote.service, output, calls_per_step=4)
-    jobs.match_records(records, remote.service, output, calls_per_step=4)
-    assert output.last_report() == {"replies": 12, "unanswered": 0}
+        jobs.match_records(records, service, output)
+    jobs.match_records(records, service, output)
+    assert output.last_report() == {"replies": 12}
     assert (len(set(remote.calls())), len(remote.calls())) == (12, 16)
 
 
@@ -147,8 +151,8 @@ def test_only_unanswered_fetches_are_repeated_and_errors_give_no_payload(spark,
     ids = ["a", "a", "slow", "unknown", None]
     wanted = frame("duns string, block_id string", [(duns, "x") for duns in ids])
     remote.fail_on("slow")
-    jobs.fetch_blocks(wanted, remote.service, output)
-    assert output.last_report() == {"replies": 3, "unanswered": 1}
+    with pytest.raises(CallsOutstanding, match="^1 calls"):
+        jobs.fetch_blocks(wanted, remote.service, output)
     remote.fail_on("")
     blocks = jobs.fetch_blocks(wanted, remote.service, output)
     assert remote.calls()[3:] == ["GET /data/duns/slow?blockIDs=x"]
@@ -157,12 +161,59 @@ def test_only_unanswered_fetches_are_repeated_and_errors_give_no_payload(spark,
     )
 
 
-def test_a_service_that_is_down_is_left_alone(spark, output, remote):
+def test_all_blocks_of_a_company_come_from_one_call(spark, output, remote):
+    wanted = frame("duns string, block_id string", [("a", "y"), ("a", "x"), ("a", "x")])
+    blocks = jobs.fetch_blocks(wanted, remote.service, output)
+    assert remote.calls() == ["GET /data/duns/a?blockIDs=x%2Cy"]
+    assert_rows(blocks, [("x", False), ("y", False)], "block_id", "payload IS NULL")
+
+
+def test_an_outage_fails_the_run_and_no_unsent_call_becomes_a_reply(spark, output, remote):
+    records = table("company_records", *({"name": str(number)} for number in range(200)))
+    service = replace(remote.service, calls_per_task=50)
     remote.fail_on("GET")
-    wanted = spark.range(200).selectExpr("string(id) AS duns", "'x' AS block_id")
-    jobs.fetch_blocks(wanted, remote.service, output, calls_per_step=50)
-    assert output.last_report() == {"replies": 200, "unanswered": 200}
+    with pytest.raises(CallsOutstanding, match="^200 calls"):
+        jobs.match_records(records, service, output)
     assert len(remote.calls()) <= 20
+    assert not output.table("match_responses").exists()
+
+    remote.fail_on("")
+    columns = "record_id", "response_json", "http_status"
+    unbroken = values(jobs.match_records(records, service, Output(spark)), *columns)
+    assert_rows(jobs.match_records(records, service, output), unbroken, *columns)
+
+
+def test_plain_rows_go_through_a_recorded_service_to_results(spark, output, stop_before_commit):
+    recorded = table(
+        "match_responses",
+        answer(candidate("outdated")),
+        answer(candidate("a", 9), candidate("b", 2), source_id=77),
+        answer(candidate("outdated"), state=""),
+        error(state="", requested_at=at(1)),
+    )
+    rows = {}, {"source_id": None}, {"state": ""}, {"name": "Never asked"}
+    companies = table("company_records", *rows).select(*INPUT_COLUMNS)
+    stop_before_commit("results")
+    with pytest.raises(Stopped):
+        jobs.match_and_cleanse(companies, RecordedService(recorded), output)
+
+    report = jobs.match_and_cleanse(companies, RecordedService(recorded.limit(0)), output)
+    assert report == {"unanswered": 1, "unusable": 1, "result_rows": 4}
+    written = output.table("results").read()
+    assert written.dtypes == list(RESULT_COLUMNS.items())
+    expected = [(account, duns, duns == "a") for account in (1, None) for duns in "ab"]
+    assert_rows(written, expected, "input_id", "match_duns", "accepted")
+
+
+def test_a_live_service_is_asked_once_per_inquiry_and_only_for_valid_input(spark, output, remote):
+    companies = table("company_records", {}, {}).select(*INPUT_COLUMNS)
+    with pytest.raises(ValueError, match="minimum_confidence"):
+        jobs.match_and_cleanse(companies, remote.service, output, minimum_confidence=11)
+    with pytest.raises(ValueError, match="city"):
+        jobs.match_and_cleanse(companies.drop("city"), remote.service, output)
+    assert jobs.match_and_cleanse(companies, remote.service, output, graded=False)["unusable"] == 2
+    (call,) = remote.calls()
+    assert "candidateMaximumQuantity=1&" in call
 
 
 def test_no_request_for_a_member_overtakes_an_unanswered_one(spark, output, remote):
@@ -176,8 +227,9 @@ def test_no_request_for_a_member_overtakes_an_unanswered_one(spark, output, remo
         add("r", None),
     )
     remote.fail_on("DELETE")
-    jobs.change_watchlists(requests, remote.service, output, calls_per_step=3)
-    assert output.last_report() == {"replies": 5, "unanswered": 3}
+    with pytest.raises(CallsOutstanding, match="^3 calls"):
+        jobs.change_watchlists(requests, replace(remote.service, calls_per_task=2), output)
+    assert not output.table("watchlist_replies").exists()
     remote.fail_on("")
     for _ in range(2):
         replies = jobs.change_watchlists(requests, remote.service, output)
@@ -186,8 +238,10 @@ def test_no_request_for_a_member_overtakes_an_unanswered_one(spark, output, remo
     assert methods == ["POST", "DELETE", "DELETE", "POST", "DELETE"]
     assert "POST /monitoring/registrations/r/duns/%2E%2E%2Fb%20c" in remote.calls()
     assert_rows(replies, [(seq, 200) for seq in range(1, 6)], "call_id", "http_status")
+    assert_rows(output.table("delete_replies").read(), [(2,), (5,)], "call_id")
+    assert_rows(output.table("watchlist_replies").read(), [(1,), (3,), (4,)], "call_id")
     download = "GET /monitoring/registrations/r/subjects"
-    assert remote.calls()[-1] == download and remote.calls().count(download) == 2
+    assert remote.calls()[-1] == download and remote.calls().count(download) == 1
     lists = output.table("member_lists").read()
     assert values(lists, "reg_id", "members_json") == [("r", json.dumps({"call": download}))]
     assert values(output.table("invalid_requests").read(), "seq") == [(6,)]
