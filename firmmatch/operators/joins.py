@@ -18,18 +18,27 @@ _MAX_SALTS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", weight: str = "1"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    weight: str = "1",
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
-    A table that Spark finds small enough is broadcast. Otherwise the rows are counted by key, those
-    of a frequent key are dealt out among several tasks, and its table rows are copied to each.
-    Counting reads the rows again, so they must be deterministic, and should come from a scan, a
-    checkpoint or a shuffle. A row that will meet many table rows can count for more by its
-    ``weight``, an SQL expression.
+    A table that Spark finds small enough is broadcast, if that is allowed. Otherwise the rows are
+    counted by key, those of a frequent key are dealt out among several tasks, and its table rows
+    are copied to each. Counting reads the rows again, so they must be deterministic, and should
+    come from a scan, a checkpoint or a shuffle. A row that will meet many table rows can count for
+    more by its ``weight``, an SQL expression.
     """
-    if rows.isStreaming or is_small(rows) or is_broadcast(table):
-        return rows.join(table, list(keys), how)
+
+    def joined(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
+        return left.join(right if broadcast else right.hint("merge"), list(columns), how)
+
+    if rows.isStreaming or is_small(rows) or broadcast and is_broadcast(table):
+        return joined(rows, table, *keys)
 
     route = _route(keys)
     hot = (
@@ -49,7 +58,7 @@ def lookup(
     salts = "coalesce(_salts, 1)"
     dealt = salted(rows, f"pmod(hash(spark_partition_id(), {', '.join(plain)}), {salts})")
     copied = salted(table, f"explode(sequence(0, {salts} - 1))")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(dealt, copied, *keys, "_salt").drop("_salt")
 
 
 def splittable_join(
