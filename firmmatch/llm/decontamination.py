@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmmatch.llm import simhash
 from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, constant_array, stored, without_documents
+from firmmatch.operators.documents import with_computed_once
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_columns, require_positive
@@ -60,19 +61,11 @@ def benchmark_matches(
     items = labelled.where("n_words > 0").drop("item_id").distinct()
     passages = _candidates(documents, items, radius, max_broadcast_keys)
 
-    found = "size(array_intersect(part.shingles, shingles)) * part.weight"
-    compared = lookup(passages, _weighted_shingles(items, shingle_words), ["item"], "inner")
-    scored = compared.selectExpr(
-        "*",
-        f"""transform(
-            array({_shingles(shingle_words)}),
-            shingles -> round(aggregate(parts, 0D, (sum, part) -> sum + {found}) / total, 12)
-        )[0] AS similarity""",
-    )
+    scored = _verified(passages, _weighted_shingles(items, shingle_words), shingle_words)
     best = aggregate(
         scored,
         ["doc_id", "digest", "item"],
-        best="max(struct(similarity, -first_word AS earliness, size(words) AS n_words))",
+        best="max(struct(similarity, -first_word AS earliness, n_words))",
     )
     matches = stored(best.where(f"best.similarity >= {threshold}D"))
     return lookup(matches, labelled.select("item", "item_id"), ["item"], "inner").selectExpr(
@@ -115,7 +108,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_keys: int) -> DataFrame:
-    """The ``words`` of each item-sized passage that has a window near one of that item's."""
+    """The ``words`` around each window whose fingerprint is near that of one of an item's."""
     sized = _with_window(items).selectExpr("* EXCEPT (words)", f"{_HASHES} AS hashes")
     windows = sized.selectExpr("*", "explode(sequence(0, n_words - size)) AS offset")
     windows = simhash.with_fingerprint(windows, "slice(hashes, offset + 1, size)")
@@ -175,19 +168,35 @@ def _hits(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
     near = probes.join(F.broadcast(index), "key").where(
         f"bit_count(fingerprint ^ wanted) <= {radius}"
     )
-    first_word = "greatest(start - offset, 0)"
-    return near.selectExpr(
+    # A window also resembles those a few words before and after its own, so leave some room.
+    begin = "int(greatest(start - offset - n_words div 4, 0))"
+    words = f"slice(words, {begin} + 1, int(n_words * 3 div 2)) AS words"
+    return near.selectExpr("doc_id", "digest", "item", "n_words", f"{begin} AS begin", words)
+
+
+def _verified(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+    """Weigh the item-sized window that begins with a passage's first shingle of its item."""
+    paired = lookup(passages, items, ["item"], "inner")
+    shingled = with_computed_once(paired, shingles=_shingles(shingle_words))
+    first_shared = "get(array_intersect(shingles, flatten(parts.shingles)), 0)"
+    skipped = f"int(array_position(shingles, {first_shared})) - 1"
+    aligned = with_computed_once(shingled, skipped=skipped).where("skipped >= 0")
+    window = f"slice(shingles, skipped + 1, greatest(n_words - {shingle_words - 1}, 1))"
+    found = f"size(array_intersect(part.shingles, {window})) * part.weight"
+    return aligned.selectExpr(
         "doc_id",
         "digest",
         "item",
-        f"{first_word} AS first_word",
-        f"slice(words, {first_word} + 1, n_words) AS words",
+        "begin + skipped AS first_word",
+        "least(n_words, size(words) - skipped) AS n_words",
+        f"round(aggregate(parts, 0D, (sum, part) -> sum + {found}) / total, 12) AS similarity",
     )
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Per item, its shingles in ``parts`` of equal weight, and their ``total`` weight."""
-    shingles = items.selectExpr("item", f"explode({_shingles(shingle_words)}) AS shingle")
+    distinct = f"array_distinct({_shingles(shingle_words)})"
+    shingles = items.selectExpr("item", f"explode({distinct}) AS shingle")
     weights = aggregate(shingles, ["shingle"], weight="1 / count(1)")
     parts = aggregate(
         lookup(shingles, weights, ["shingle"]), ["item", "weight"], shingles="collect_list(shingle)"
@@ -202,6 +211,8 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _shingles(length: int) -> str:
-    starts = f"sequence(1, greatest(size(words) - {length - 1}, 1))"
-    return f"array_distinct(transform({starts}, i -> array_join(slice(words, i, {length}), ' ')))"
+def _shingles(shingle_words: int) -> str:
+    """SQL for the shingles of ``words`` in order; they are no longer than their item."""
+    length = f"least({shingle_words}, n_words)"
+    starts = f"sequence(1, greatest(size(words) - {length} + 1, 1))"
+    return f"transform({starts}, i -> array_join(slice(words, i, {length}), ' '))"
