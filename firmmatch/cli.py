@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,11 +50,11 @@ _OPTIONS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All ready-made runs by name."""
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' ready-made runs by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,21 +62,21 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="firmmatch", description="Company matching on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="firmmatch", description="Ready-made Spark jobs.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, run in commands().items():
+    for name, run in commands(modules).items():
         text = inspect.getdoc(run)
         command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(command, run)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the command that the arguments, or those of the process, name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save_as = options.pop("command"), options.pop("save_as")
-    run = commands()[name]
+    run = commands(modules)[name]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("firmmatch").setLevel(logging.INFO)
     spark = session_builder(f"firmmatch {name}").getOrCreate()
