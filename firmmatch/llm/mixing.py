@@ -148,9 +148,10 @@ def _divided(nodes: DataFrame, path: list[str], level: str) -> DataFrame:
     running total so that no token is lost.
     """
     siblings = Window.partitionBy(*path)
-    in_order = siblings.orderBy(F.col("capacity") / F.col("weight"), level)
-    onward = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     quota, capacity, weight = map(F.col, ("quota", "capacity", "weight"))
+    in_order = siblings.orderBy(capacity / weight, level)
+    # Spark would add up a frame that reaches to the end anew for every row.
+    onward = siblings.orderBy(F.desc(capacity / weight), F.desc(level))
 
     left = quota - F.sum(capacity).over(in_order) + capacity
     marked = nodes.withColumn("exhausted", capacity <= left * (weight / F.sum(weight).over(onward)))
