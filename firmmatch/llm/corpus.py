@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firmmatch.session import temporary_settings
 from firmmatch.sources.scratch import staged
+from firmmatch.sources.tables import table_path
 
 TEXT = "coalesce(text, '')"
 # Python cannot decode broken UTF-8, which Spark lets a string hold.
@@ -21,6 +22,11 @@ _FRUGAL_SETTINGS = {
 }
 
 
+def read_corpus_table(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
+    """A folder's ``<table>.parquet`` with all its columns."""
+    return spark.read.parquet(table_path(input_dir, table))
+
+
 def frugal_writes(spark: SparkSession) -> AbstractContextManager:
     """Within the block, tables are compressed well and each write frees its shuffle files."""
     return temporary_settings(spark, _FRUGAL_SETTINGS)

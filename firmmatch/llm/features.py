@@ -15,12 +15,12 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 2**64))
 
 
-def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[tuple[slice, list[str]]]:
-    """Consecutive whole texts of about ``size`` bytes together, each time with their rows."""
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order and whole, a few at a time."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False) + 1)
-    starts = np.flatnonzero(run_starts(ends // size)).tolist()
+    starts = np.flatnonzero(run_starts(ends // _PORTION_BYTES)).tolist()
     for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield slice(start, end), texts[start:end].to_pylist()
+        yield texts[start:end].to_pylist()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Where the markup says that a block lies, from the least to the most likely place for main text.
-FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(5)
+FURNITURE, FORM, UNMARKED, CONTENT, MAIN, ARTICLE = range(6)
 
 # Elements that begin and end a block, that have no end tag, and that a sibling's start ends.
 _BLOCKS = frozenset(
@@ -22,15 +22,16 @@ _UNSEEN = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-# Elements, and words in a class, id or role, that mark furniture or the main part.
+# Elements, and words in a class, id or role, that mark furniture or content.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer footer header masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    reply share sidebar social sponsor sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
+    gdpr header legal masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo rail related replies reply responses share side sidebar signup social sponsor sponsored
+    subscribe teaser topbar widget""".split()
 )
-_MAIN_WORDS = frozenset("article content entry main post story".split())
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # In "has-sidebar" or "page-with-ads", the rest of the name does not say what the element is.
@@ -131,7 +132,7 @@ class _Cutter(HTMLParser):
             return around._replace(tag=tag, unseen=unseen or named_furniture)
 
         # An article's own header is furniture, but for the article's title in it.
-        titled = around.zone >= MAIN and (tag == "header" or "header" in words)
+        titled = around.zone >= CONTENT and (tag == "header" or "header" in words)
         heading_zone = around.zone if titled else around.heading_zone
         self._elements += 1
         zone = _zone(tag, words, around.zone)
@@ -145,11 +146,11 @@ def _zone(tag: str, words: set[str], around: int) -> int:
         return FURNITURE
     if tag == "form":
         return FORM
-    # Some sites wrap the whole page in a form, so an article may lie in one.
+    # An article may lie in a form that wraps the whole page. In another article, it is a comment.
     if tag == "article":
-        return ARTICLE
-    if around == UNMARKED and tag in ("div", "section", "td") and words & _MAIN_WORDS:
-        return MAIN
+        return FURNITURE if around == ARTICLE else ARTICLE
+    if around == UNMARKED and tag in ("div", "section", "td") and words & _CONTENT_WORDS:
+        return CONTENT
     return around
 
 

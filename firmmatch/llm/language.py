@@ -30,6 +30,7 @@ MAX_LANGUAGES = 256
 
 _SLOT_BITS = 16
 _LONGEST_GRAM = 3
+_CHARACTERS_AT_ONCE = 1 << 15
 # The share of every n-gram's probability that is taken from all languages together.
 _SMOOTHING = 0.05
 # A text counts as if it had so many more letters that say nothing, so short ones get low margins.
@@ -49,10 +50,14 @@ class LanguageModel:
 
     def margins(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each classifier's evidence per letter of each text, and the numbers of letters."""
-        slots, bounds = _gram_slots(texts)
-        letters = np.add.reduceat(slots[0] != 0, bounds[:-1], dtype=np.int64)
-        evidence = sum(self.weights.take(grams, axis=0) for grams in slots)
-        totals = np.add.reduceat(evidence, bounds[:-1], dtype=np.float64)
+        codes, bounds = folded(texts, "L")
+        letters = np.add.reduceat(codes != 0, bounds[:-1], dtype=np.int64)
+        totals = np.zeros((len(texts), self.weights.shape[1]))
+        for start, slots in _gram_slots(codes):
+            evidence = sum(self.weights.take(grams, axis=0) for grams in slots)
+            first, last = np.searchsorted(bounds, [start, start + len(evidence) - 1], "right")
+            cuts = np.maximum(bounds[first - 1 : last] - start, 0)
+            totals[first - 1 : last] += np.add.reduceat(evidence, cuts, dtype=np.float64)
         return totals / (letters[:, None] + _IDLE_LETTERS), letters
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
@@ -129,7 +134,7 @@ def identify_languages(
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode(some) for _, some in portions(texts)])
+        return pa.concat_arrays([decode(some) for some in portions(texts)])
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     judged = documents.withColumn("lang_pred", predict.asNondeterministic()(F.expr(VALID_TEXT)))
@@ -137,23 +142,24 @@ def identify_languages(
     return judged.withColumns({name: verdict[name] for name in ("lang_pred", "score", "ambiguous")})
 
 
-def _gram_slots(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the slot of the n-gram at each character; and the bounds of the texts.
+def _gram_slots(codes: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Stretch by stretch, its start and for each length the slot of the n-gram at each character.
 
     All that is not a letter is one blank, which may only begin or end an n-gram. Slot 0 takes the
     others and has no weight.
     """
-    codes, bounds = folded(texts, "L")
-    padded = np.append(codes, np.zeros(_LONGEST_GRAM, np.uint64))
-    slots, hashes, inside = [], np.zeros(len(codes), np.uint64), True
-    for length in range(1, _LONGEST_GRAM + 1):
-        last = padded[length - 1 :][: len(codes)]
-        hashes = (hashes + last + np.uint64(1)) * MULTIPLIER
-        usable = inside if length > 2 else (codes != 0) | (last != 0)
-        slots.append(np.maximum(hashes >> 64 - _SLOT_BITS, 1).view(np.int64) * usable)
-        if length > 1:
-            inside = inside & (last != 0)
-    return slots, bounds
+    for start in range(0, len(codes), _CHARACTERS_AT_ONCE):
+        firsts = codes[start : start + _CHARACTERS_AT_ONCE]
+        padded = np.pad(codes[start : start + len(firsts) + _LONGEST_GRAM], (0, _LONGEST_GRAM))
+        slots, hashes, inside = [], np.zeros(len(firsts), np.uint64), True
+        for length in range(1, _LONGEST_GRAM + 1):
+            lasts = padded[length - 1 :][: len(firsts)]
+            hashes = (hashes + lasts + np.uint64(1)) * MULTIPLIER
+            usable = inside if length > 2 else (firsts != 0) | (lasts != 0)
+            slots.append(np.maximum(hashes >> 64 - _SLOT_BITS, 1).view(np.int64) * usable)
+            if length > 1:
+                inside = inside & (lasts != 0)
+        yield start, slots
 
 
 def _gram_counts(examples: DataFrame) -> dict[str, np.ndarray]:
@@ -161,9 +167,12 @@ def _gram_counts(examples: DataFrame) -> dict[str, np.ndarray]:
         totals = {}
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
-                for _, texts in portions(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                    slots = np.concatenate(_gram_slots(texts)[0])
-                    totals[lang] = totals.get(lang, 0) + np.bincount(slots, minlength=2**_SLOT_BITS)
+                own = batch["text"].filter(pc.equal(batch["lang"], lang))
+                totals[lang] = totals.get(lang, 0) + sum(
+                    np.bincount(np.concatenate(slots), minlength=2**_SLOT_BITS)
+                    for texts in portions(own)
+                    for _, slots in _gram_slots(folded(texts, "L")[0])
+                )
                 _require_few(len(totals))
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts[1:]) + 1
@@ -189,7 +198,7 @@ def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
 
     @F.arrow_udf("array<double>")
     def margins(texts: pa.Array) -> pa.Array:
-        return pa.array([row for _, some in portions(texts) for row in model.margins(some)[0]])
+        return pa.array([row for some in portions(texts) for row in model.margins(some)[0]])
 
     outcomes = aggregate(
         sample.select("lang", F.posexplode(margins("text")).alias("bit", "margin")),

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from firmmatch.llm.corpus import once
 from firmmatch.llm.features import portions
-from firmmatch.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, page_blocks
+from firmmatch.llm.html_blocks import CONTENT, MAIN, UNMARKED, Block, page_blocks
 from firmmatch.validation import require_columns
 
 # The commonest function words of English, French, German and Spanish.
@@ -59,12 +59,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     @F.arrow_udf(from_arrow_type(_BLOCK_LIST))
     def cut(markup: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [
-                pa.array([page_blocks(html, stop_words) for html in some], _BLOCK_LIST)
-                for _, some in portions(markup)
-            ]
-        )
+        parts = ([page_blocks(html, stop_words) for html in some] for some in portions(markup))
+        return pa.concat_arrays([pa.array(part, _BLOCK_LIST) for part in parts])
 
     cut_pages = pages.withColumn("text", cut(F.expr("make_valid_utf8(coalesce(html, ''))")))
     labelled = _first_pass(once(F.col("text"), _in_question), rules)
@@ -73,11 +69,13 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _in_question(blocks: Column) -> Column:
-    """All blocks but furniture; only those of articles, if the page marks any."""
-    return F.when(
-        F.exists(blocks, lambda block: block.zone == ARTICLE),
-        F.filter(blocks, lambda block: block.zone == ARTICLE),
-    ).otherwise(F.filter(blocks, lambda block: block.zone >= UNMARKED))
+    """The blocks of the page's articles, else of its main element, else all but furniture."""
+
+    def within(best: Column) -> Column:
+        lowest = F.when(best >= MAIN, best).otherwise(UNMARKED)
+        return F.filter(blocks, lambda block: block.zone >= lowest)
+
+    return once(F.array_max(blocks["zone"]), within)
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
@@ -88,7 +86,7 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
     """
 
     def labelled(block: Column, place: Column) -> Column:
-        length, marked = F.length(block.text), block.zone >= MAIN
+        length, marked = F.length(block.text), block.zone >= CONTENT
         most_links = F.when(marked, rules.max_link_density_in_article)
         prose = (length >= rules.long) & (block.stop_word_density >= rules.many_stop_words)
         label = (
@@ -116,7 +114,7 @@ def _second_pass(blocks: Column) -> Column:
 
     def end(place: Column, outermost: Column) -> Column:
         no_prose = ~F.exists(blocks, lambda block: block.label == "good")
-        in_main_part = F.get(blocks, outermost).zone >= MAIN
+        in_main_part = F.get(blocks, outermost).zone >= CONTENT
         return F.array(neighbour(place, no_prose | in_main_part, F.lit(-1)))
 
     def between(before: Column, after: Column) -> Column:

@@ -17,7 +17,7 @@ _COLUMNS_AT_ONCE = 4096
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """Per text, the distinct 64-bit hashes of its runs of ``length`` words, or of all if fewer."""
-    for _, some in portions(texts):
+    for some in portions(texts):
         words = Words(some)
         hashes = words.hashes()
         shingles = _run_hashes(hashes, length)

@@ -6,6 +6,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.decontamination import contamination
 from firmmatch.llm.exact_dedup import exact_duplicates
 from firmmatch.llm.language import fit_language_model, identify_languages
@@ -17,7 +18,6 @@ from firmmatch.llm.secret_scan import corpus_samples, fit_markov_ratio, scan_sec
 from firmmatch.llm.token_counts import Vocabulary, count_tokens
 from firmmatch.llm.toxicity import score_toxicity
 from firmmatch.sources.output import Output
-from firmmatch.sources.tables import table_path
 
 # A mix for sources that are named src0, src1 and so on. Pass your own for other names.
 _SOURCE_NUMBERS = {"news": range(8, 13), "books": range(13, 18), "wiki": range(18, 20)}
@@ -30,10 +30,6 @@ STANDARD_RECIPE = Recipe(
 )
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(input_dir, table))
-
-
 def source_mix(spark: SparkSession, input_dir: str, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """List the uses of documents, epoch by epoch, that give as many words in the recipe's mix."""
     mixed = mix_sources(read_corpus_table(spark, input_dir), recipe)

@@ -105,7 +105,7 @@ def count_tokens(
         count = None
         for batch in batches:
             count = count or vocabulary.counter()
-            counts = [n for _, some in portions(batch["text"]) for n in count(some)]
+            counts = [n for some in portions(batch["text"]) for n in count(some)]
             yield batch.select(["digest"]).append_column("n_tokens", pa.array(counts, pa.int64()))
 
     counted = misses.mapInArrow(encode, "digest binary, n_tokens long")

@@ -174,7 +174,7 @@ def _chosen_terms(examples: DataFrame, most: int) -> list[np.ndarray]:
     @F.arrow_udf("array<long>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, some in portions(texts):
+        for some in portions(texts):
             owners, hashes = _text_terms(some)
             coded = pa.array(hashes).dictionary_encode()
             offsets, terms, _ = _tally(owners, coded.indices.to_numpy(), len(some))
@@ -222,7 +222,7 @@ def _term_counts(vocabulary: np.ndarray) -> Column:
         possible = np.zeros(1 << 20, bool)
         possible[vocabulary & (len(possible) - 1)] = True
         parts = []
-        for _, some in portions(texts):
+        for some in portions(texts):
             owners, hashes = _text_terms(some)
             found = np.flatnonzero(possible[hashes & (len(possible) - 1)])
             found = found[np.isin(hashes[found], vocabulary)]

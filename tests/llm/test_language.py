@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.language import LanguageModel, codebook, fit_language_model, identify_languages
-from firmmatch.llm.queries import document_languages, read_corpus_table
+from firmmatch.llm.queries import document_languages
 from tests.llm.texts import (
     SYLLABLES,
     documents,

@@ -5,7 +5,8 @@ import re
 import string
 from hashlib import sha256
 
-from firmmatch.llm.queries import read_corpus_table, secret_spans
+from firmmatch.llm.corpus import read_corpus_table
+from firmmatch.llm.queries import secret_spans
 from firmmatch.llm.secret_scan import KINDS, corpus_samples, fit_markov_ratio, scan_secrets
 from tests.llm.texts import documents, prose, stored_rows, with_clashing_columns, with_ids
 from tests.rows import assert_rows, frame, values

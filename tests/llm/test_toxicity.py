@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.llm.block_max import BlockMaxIndex
-from firmmatch.llm.queries import read_corpus_table, toxicity_scores
+from firmmatch.llm.corpus import read_corpus_table
+from firmmatch.llm.queries import toxicity_scores
 from firmmatch.llm.toxicity import Calibration, score_toxicity
 from tests.llm.texts import documents, prose, stored_rows, with_clashing_columns, with_ids
 from tests.rows import frame, values
