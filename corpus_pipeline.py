@@ -5,15 +5,19 @@ the last return the columns that they were given. Null and empty texts have no l
 the first stage; the operators' own descriptions say how they treat other odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.decontamination import drop_contaminated
 from firmmatch.llm.exact_dedup import drop_exact_duplicates
 from firmmatch.llm.language import fit_language_model, identify_languages
 from firmmatch.llm.mixing import mix_sources
 from firmmatch.llm.near_dedup import drop_near_duplicates
-from firmmatch.llm.queries import STANDARD_RECIPE, read_corpus_table
+from firmmatch.llm.queries import STANDARD_RECIPE
+from firmmatch.session import session_builder
 from firmmatch.sources.output import Output
 
 
@@ -66,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         docs = table.read()
     output.report(**rows)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("input_dir", help="the folder with the documents and the benchmark")
+    parser.add_argument("output_dir", help="the folder for the stages' tables")
+    folders = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), folders.input_dir, folders.output_dir)
