@@ -24,6 +24,7 @@ from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_columns, require_positive
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE r'\p{L}'"
 CALIBRATION_DOCUMENTS = 20_000
 # With the number of n-gram slots, this bounds the counts that are collected and the model.
 MAX_LANGUAGES = 256
@@ -91,7 +92,7 @@ def fit_language_model(
     """
     require_columns(documents, ["text", "lang"])
     require_positive(calibration_documents=calibration_documents)
-    examples = documents.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
+    examples = documents.where(f"lang IS NOT NULL AND {HAS_LETTER}").selectExpr(
         f"{VALID_TEXT} AS text", "lang"
     )
     counts = _gram_counts(examples)
