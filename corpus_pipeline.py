@@ -1,8 +1,8 @@
 """From raw documents to a training mix: the stages of ``firmmatch.llm``, one after the other.
 
 Each stage takes all that the one before it kept, which is written as Parquet in between. All but
-the last return the columns that they were given. Null and empty texts have no language and go in
-the first stage; the operators' own descriptions say how they treat other odd rows.
+the last return the columns that they were given, whatever their names. Every stage reads texts of
+any length whole, accepts nulls in any column, and gives no rows for no rows.
 """
 
 import argparse
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.decontamination import drop_contaminated
 from firmmatch.llm.exact_dedup import drop_exact_duplicates
-from firmmatch.llm.language import fit_language_model, identify_languages
+from firmmatch.llm.language import HAS_LETTER, fit_language_model, identify_languages
 from firmmatch.llm.mixing import mix_sources
 from firmmatch.llm.near_dedup import drop_near_duplicates
 from firmmatch.llm.queries import STANDARD_RECIPE
@@ -24,31 +24,45 @@ from firmmatch.sources.output import Output
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, and give it to those that state none.
 
-    The model learns from the documents that do state one; if none does, nothing is kept.
+    The model learns from the documents that do state one. Texts without a letter go, null and empty
+    ones too; if no document states a language, only those go. Repeated rows stay repeated.
     """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(HAS_LETTER)
     rows = docs.select("text", F.struct("*").alias("document"))
-    clear = identify_languages(rows, fit_language_model(docs)).where("NOT ambiguous")
+    clear = identify_languages(rows, model).where("NOT ambiguous")
     lang = F.coalesce("document.lang", "lang_pred")
     return clear.select(F.col("document").withField("lang", lang).alias("kept")).select("kept.*")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text."""
+    """Keep one row of each text, with the largest id; null and empty texts are the same text."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies: five-word shingles, similarity 0.8."""
+    """Keep one row of each class of near copies, with the smallest id.
+
+    Links need a similarity of 0.8 on five-word shingles. Null and empty texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts are clean, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left in the standard mix, one row for each use of a document."""
+    """Draw as many words as are left in the standard mix, one row for each use of a document.
+
+    Null and empty texts are never drawn, and repeated rows are drawn together. ``domain``,
+    ``n_tokens``, ``epoch`` and ``position`` are added, and replace columns of these names.
+    """
     return mix_sources(docs, STANDARD_RECIPE)
 
 
