@@ -50,6 +50,11 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(run, output):
     assert ids("source_mixing") <= wanted
 
 
+def test_a_corpus_that_states_no_language_keeps_its_texts(spark):
+    docs = frame(COLUMNS, [(1, "some words"), (2, "123"), (3, None)])
+    assert values(corpus_pipeline.language_id(spark, docs, ""), "doc_id") == [(1,)]
+
+
 def test_no_documents_give_no_mix(run):
     assert run([]).isEmpty()
 
