@@ -31,6 +31,10 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _MAX_REMEMBERED_WORDS = 500_000
+# Latin letters and then punctuation, which byte-level BPE cuts into just these two pieces.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)?([!#$%&*,.:;?]*)")
+# Byte-level BPE spells these bytes with the characters from U+0100 on, and others as in Latin-1.
+_UNPRINTABLE = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,9 @@ class Vocabulary:
                 for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ]
 
-        return _by_word(count) if _keeps_words_apart(json.loads(self.content)) else count
+        if _keeps_words_apart(json.loads(self.content)):
+            return _by_word(count, tokenizer.model.tokenize)
+        return count
 
 
 def count_tokens(
@@ -128,22 +134,37 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            added["lstrip"] or added["rstrip"] or re.search(f"[{_SPACE}]", added["content"])
+            added["lstrip"]
+            or added["rstrip"]
+            or re.search(f"[{_SPACE}]", added["content"])
+            or _PLAIN_WORD.fullmatch(added["content"])
             for added in definition.get("added_tokens", [])
         )
     )
 
 
-def _by_word(count: Counter) -> Counter:
-    """The same counts, with each distinct word and the space before it encoded only once."""
+def _by_word(count: Counter, merge: Callable[[str], list]) -> Counter:
+    """The same counts, with each distinct word and the space before it encoded only once.
+
+    Plain words go straight to the model's ``merge``, which saves most of the cost of a call.
+    """
     known: dict[str, int] = {}
 
+    def piece_count(piece: str) -> int:
+        if piece not in known:
+            known[piece] = len(merge(piece.encode().decode("latin-1").translate(_UNPRINTABLE)))
+        return known[piece]
+
     def count_words(texts: list[str]) -> list[int]:
         if len(known) > _MAX_REMEMBERED_WORDS:
             known.clear()
-        split = list(map(_WORD.findall, texts))
-        new = list(set().union(*split).difference(known))
-        known.update(zip(new, count(new)))
+        split, others = list(map(_WORD.findall, texts)), []
+        for word in set().union(*split).difference(known):
+            if plain := _PLAIN_WORD.fullmatch(word):
+                known[word] = sum(map(piece_count, plain.groups("")))
+            else:
+                others.append(word)
+        known.update(zip(others, count(others)))
         return [sum(map(known.__getitem__, words)) for words in split]
 
     return count_words
