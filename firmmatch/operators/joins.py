@@ -56,7 +56,7 @@ def lookup(
     # The partition tells copies apart and, unlike a random number, is the same in a repeated task.
     plain = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salts = "coalesce(_salts, 1)"
-    dealt = salted(rows, f"pmod(hash(spark_partition_id(), {', '.join(plain)}), {salts})")
+    dealt = salted(rows, f"pmod(hash({', '.join(['spark_partition_id()', *plain])}), {salts})")
     copied = salted(table, f"explode(sequence(0, {salts} - 1))")
     return joined(dealt, copied, *keys, "_salt").drop("_salt")
 
