@@ -129,15 +129,15 @@ def _with_window(items: DataFrame) -> DataFrame:
     """Add the ``size`` and ``stride`` of the windows in which each item is looked for.
 
     A class has the lengths that agree in their first three binary digits. Size and stride together
-    span its shortest length, and a window covers at least 70% of an item, up to the 63 words that
-    a fingerprint can take.
+    span its shortest length, and a window covers two thirds of an item or more, up to the 63 words
+    that a fingerprint can take.
     """
     unit = "shiftleft(1, greatest(length(bin(n_words)) - 3, 0))"
     shortest = f"(n_words - n_words % {unit})"
     return items.selectExpr(
         "*",
-        f"int(least({shortest} - {shortest} div 8, {simhash.MAX_FEATURES})) AS size",
-        f"int(least({shortest}, {simhash.MAX_FEATURES}) div 8 + 1) AS stride",
+        f"int(least({shortest} - {shortest} div 5, {simhash.MAX_FEATURES})) AS size",
+        f"int(least({shortest}, {simhash.MAX_FEATURES}) div 5 + 1) AS stride",
     )
 
 
