@@ -50,6 +50,12 @@ def permutations(trees: int) -> np.ndarray:
     return scrambled(numbers).astype(np.uint32) | 1
 
 
+def jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    """The exact similarity of two sets; 0 if either is empty."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return shared / max(len(left) + len(right) - shared, 1)
+
+
 def jaccard_matrix(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """The exact similarity of each left set with each right one; no set may be empty.
 

@@ -4,6 +4,9 @@ Copies of a text are one node. An LSH forest says which nodes may be similar, bu
 never listed. Nodes are put into blocks of bounded size, and two blocks that meet in the forest form
 a tile. A task verifies a tile exactly and returns only each node's number of links and a spanning
 set of them. So a group of any size is spread over many tasks and loses no link.
+
+In a large group, the nodes that are very like its hub form a core. Jaccard distance obeys the
+triangle inequality, so they are all linked to each other, and are counted without any tile.
 """
 
 from collections.abc import Callable
@@ -35,6 +38,7 @@ def jaccard_classes(
     target_recall: float = 0.999,
     trees: int = 24,
     block_texts: int = BLOCK_TEXTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets reach a Jaccard similarity, and class them by links.
 
@@ -42,6 +46,7 @@ def jaccard_classes(
     that links connect, directly or not; its id is its smallest ``doc_id``, and that document is
     ``kept``. ``n_links`` counts the other rows that a row is linked to. Every link is verified on
     all shingles, as 64-bit hashes; words are runs of letters and digits, whatever their case.
+    Without ``count_links`` that column is left out, which saves most of the work in large groups.
 
     Equal texts are always linked, null and empty ones too. A text with fewer words than a shingle
     is one shingle, and one without words has no other links. Texts of any length are read whole. A
@@ -66,19 +71,25 @@ def jaccard_classes(
     )
     depth, branches = LshForest(nodes, trees, threshold, target_recall).search()
 
-    seats = stored(_seats(branches, nodes, block_texts))
-    texts = rows.select("node", "text").dropDuplicates(["node"])
-    tiles = texts.join(seats, "node").selectExpr("* EXCEPT (seats)", "inline(seats)")
-    verified = stored(
-        tiles.groupBy("low", "high").applyInArrow(
-            _verifier(threshold, shingle_words, depth), "node binary, link binary, partners long"
-        )
+    homes = aggregate(branches, ["node"], home="min(hub)").join(nodes, "node")
+    candidates = stored(rows.select("node", "text").dropDuplicates(["node"]).join(homes, "node"))
+    # To share a class, a link to the hub is enough; to be linked, two must be twice as near to it.
+    tightness = (1 + threshold) / 2 if count_links else threshold
+    cores = stored(_cores(candidates, tightness, shingle_words, block_texts))
+    placed = stored(_in_blocks(cores, block_texts))
+
+    tiles = candidates.join(_seats(branches, placed), "node").selectExpr(
+        "node", "text", "labels", "copies", "inline(seats)"
+    )
+    verified = tiles.groupBy("low", "high").applyInArrow(
+        _verifier(threshold, shingle_words, depth), "node binary, link binary, partners long"
     )
-    classes = stored(_classes(nodes, verified))
+    in_cores = placed.where("core != 0").selectExpr("node", "home AS link", "partners")
+    classes = stored(_classes(nodes, stored(verified).union(in_cores)))
     return lookup(labelled.select("doc_id", "node"), classes, ["node"]).selectExpr(
         "doc_id",
         "head.first AS class_id",
-        "n_links",
+        *(["n_links"] if count_links else []),
         "class_size",
         "node = head.node AND doc_id <=> head.first AS kept",
         "node AS digest",
@@ -87,7 +98,8 @@ def jaccard_classes(
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of each document that ``jaccard_classes`` keeps."""
-    return only_documents(documents, jaccard_classes(documents, **options).where("kept"))
+    classes = jaccard_classes(documents, count_links=False, **options)
+    return only_documents(documents, classes.where("kept"))
 
 
 def _labels(shingle_words: int, trees: int) -> Column:
@@ -101,30 +113,56 @@ def _labels(shingle_words: int, trees: int) -> Column:
     return label("text")
 
 
-def _seats(branches: DataFrame, nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Per node, its ``seats``: the (low, high) tiles where it has candidates, and its own block.
+def _cores(candidates: DataFrame, tightness: float, shingle_words: int, few: int) -> DataFrame:
+    """Each node's ``core``, or 0. Its ``home`` is its smallest hub; small homes have no core."""
+
+    @F.arrow_udf("boolean")
+    def is_tight(texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
+        pairs = zip(*(minhash.shingle_sets(side, shingle_words) for side in (texts, hub_texts)))
+        return pa.array([minhash.jaccard(*pair) >= tightness for pair in pairs], pa.bool_())
+
+    large = aggregate(candidates, ["home"], members="count(1)").where(f"members > {few}")
+    texts = candidates.selectExpr("node AS home", "text AS hub_text")
+    compared = lookup(candidates, stored(texts.join(large, "home", "left_semi")), ["home"])
+    tight = is_tight(F.expr("if(hub_text IS NULL, '', text)"), F.expr("coalesce(hub_text, '')"))
+    core = F.when(tight, F.xxhash64("home").bitwiseOR(1)).otherwise(0).alias("core")
+    return compared.select("node", "home", "copies", "n_bytes", core)
+
 
-    Each node has one block, so each pair has one tile. Nodes with the same smallest hub share
-    their blocks, which keeps a group of near copies in few tiles.
+def _in_blocks(nodes: DataFrame, block_texts: int) -> DataFrame:
+    """Add each node's ``block``, and the rows of its ``partners`` with the same home and core.
+
+    Those share their blocks, which keeps a group of near copies in few tiles.
     """
-    homes = stored(aggregate(branches, ["node"], home="min(hub)").join(nodes, "node"))
     parts = f"ceil(greatest(count(1) / {block_texts}, sum(n_bytes) / {_BLOCK_BYTES}))"
-    placed = lookup(homes, aggregate(homes, ["home"], parts=parts), ["home"]).selectExpr(
-        "node", "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
+    groups = aggregate(nodes, ["home", "core"], parts=parts, total="sum(copies)")
+    block = "xxhash64(home, core, pmod(xxhash64(node), parts)) AS block"
+    return lookup(nodes, groups, ["home", "core"]).selectExpr(
+        "node", "home", "core", block, "total - copies AS partners"
+    )
+
+
+def _seats(branches: DataFrame, placed: DataFrame) -> DataFrame:
+    """Per node, its ``seats``: the (low, high) tiles where it has candidates, and its own block.
+
+    Each node has one block, so each pair has one tile. Blocks of one core are never paired.
+    """
+    keys = ["branch", "core", "block", f"ceil(members / {_MEMBERS_PER_LANE}) AS lanes"]
+    present = stored(aggregate(branches.join(placed, "node"), keys, nodes="collect_list(node)"))
+    own = present.selectExpr("branch", "pmod(block, lanes) AS lane", "core", "block", "nodes")
+    others = present.selectExpr(
+        "branch", "explode(sequence(0, lanes - 1)) AS lane", "core AS other_core", "block AS other"
+    )
+    met = (
+        own.join(others.drop("other").distinct(), ["branch", "lane"])
+        .where("core = 0 OR core != other_core")
+        .join(others, ["branch", "lane", "other_core"])
+        .where("block != other OR size(nodes) > 1")
     )
-    lanes = f"ceil(members / {_MEMBERS_PER_LANE}) AS lanes"
-    present = branches.join(placed, "node")
-    present = stored(aggregate(present, ["branch", "block", lanes], nodes="collect_list(node)"))
-
-    own = present.selectExpr("branch", "block", "pmod(block, lanes) AS lane", "nodes")
-    every_lane = "explode(sequence(0, lanes - 1)) AS lane"
-    others = present.selectExpr("branch", "block AS other", every_lane)
-    met = own.join(others, ["branch", "lane"]).where("block != other OR size(nodes) > 1")
     sides = aggregate(met, ["block", "other"], nodes="array_distinct(flatten(collect_set(nodes)))")
     seat = "struct(least(block, other) AS low, greatest(block, other) AS high, block)"
     seated = sides.selectExpr("explode(nodes) AS node", f"{seat} AS seat")
-    seats = aggregate(seated, ["node"], seats="collect_list(seat)")
-    return seats.join(homes.select("node", "labels", "copies"), "node")
+    return aggregate(seated, ["node"], seats="collect_list(seat)")
 
 
 def _verifier(threshold: float, shingle_words: int, depth: int) -> Callable[[pa.Table], pa.Table]:

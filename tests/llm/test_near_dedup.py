@@ -55,7 +55,18 @@ def test_a_large_group_is_tiled_and_loses_no_link(spark, monkeypatch, many_parti
     ]
     monkeypatch.setattr(near_dedup, "_MEMBERS_PER_LANE", 30)
     found = jaccard_classes(documents(*texts), block_texts=16)
-    assert_rows(found, classes(texts), "doc_id", "class_id", "n_links", "class_size")
+    expected = classes(texts)
+    assert_rows(found, expected, "doc_id", "class_id", "n_links", "class_size")
+    kept = drop_near_duplicates(documents(*texts), block_texts=16)
+    assert_rows(kept, {row[1:2] for row in expected}, "doc_id")
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, seats, find_seats = prose("base", 300), [], near_dedup._seats
+    monkeypatch.setattr(near_dedup, "_seats", lambda *a: seats.append(find_seats(*a)) or seats[0])
+    corpus = documents(*(edited(base, n % 300, word=f"x{n}") for n in range(3000)))
+    assert_rows(jaccard_classes(corpus), [(0, 2999)] * 3000, "class_id", "n_links")
+    assert seats[0].isEmpty()
 
 
 def test_odd_rows(spark):
