@@ -70,12 +70,14 @@ def remove_repeats(
     found = stored(_repeated_in_segments(segments, min_bytes, shard_bytes))
     places = segments.selectExpr(*_TEXT_KEY, "start AS offset", _SEGMENT_DIGEST)
     runs = aggregate(
-        lookup(stored(places), found, ["digest"], "inner"),
+        lookup(stored(places), found, ["digest"], "inner", broadcast=False),
         _TEXT_KEY,
         runs="array_sort(collect_list(struct(offset + start AS start, offset + end AS end)))",
     )
     removed = stored(runs.select(*_TEXT_KEY, _merged(F.col("runs")).alias("removed")))
-    cut = lookup(rows, removed, _TEXT_KEY).withColumn("removed", F.coalesce("removed", F.array()))
+    # The runs grow with the corpus, and weigh far more in memory than their files suggest.
+    cut = lookup(rows, removed, _TEXT_KEY, broadcast=False)
+    cut = cut.withColumn("removed", F.coalesce("removed", F.array()))
     return cut.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
