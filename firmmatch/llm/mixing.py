@@ -180,7 +180,8 @@ def _prefix_ends(counted: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         .withColumn("position", _position(seed, "whole_epochs"))
         .withColumn("slice", F.floor(F.col("position") / 2.0**63 * F.col("slices")))
     )
-    last_slices = _reaching_rest(placed, "slice")
+    # Stored, so that the join cannot take over the window's partitions, which hold whole leaves.
+    last_slices = stored(_reaching_rest(placed, "slice"))
     inside = placed.drop("rest").join(last_slices, [*_LEVELS, "slice"])
     return _reaching_rest(inside, "position").selectExpr(*_LEVELS, "position AS last_position")
 
