@@ -26,6 +26,7 @@ from firmmatch.validation import require_columns, require_positive
 
 _STEM_LENGTHS = (4, 5, 6)
 _FOLDS = 4
+_TEXTS_PER_TASK = 10_000
 # A term is used if its G statistic reaches this, and toxic texts have it so many times as often.
 _MIN_EVIDENCE = 15.0
 _MIN_RISK_RATIO = 50.0
@@ -129,7 +130,8 @@ def score_toxicity(
     vocabulary = np.unique(np.concatenate(choices))
 
     counted = stored(texts.select("doc_id", _term_counts(vocabulary)))
-    idf = _inverse_frequencies(counted, len(vocabulary))
+    n_texts = counted.count()
+    idf = _inverse_frequencies(counted, n_texts, len(vocabulary))
     sample = _collected(examples.select("*", _term_counts(vocabulary)).drop("text"), max_postings)
 
     def without(fold: int) -> Electorate:
@@ -142,7 +144,9 @@ def score_toxicity(
         shares += [share for share, _ in without(fold).polls(held_out["counts"].combine_chunks())]
         toxic += held_out["toxic"].to_pylist()
     calibration = Calibration.fit(np.array(shares), np.array(toxic))
-    judged = counted.withColumn("verdict", _verdict(without(_FOLDS), calibration))
+    # Counts are so small on disk that a scan alone would give each task far too many searches.
+    dealt = counted.repartition(n_texts // _TEXTS_PER_TASK + 1)
+    judged = dealt.withColumn("verdict", _verdict(without(_FOLDS), calibration))
     return judged.select("doc_id", "verdict.*")
 
 
@@ -243,11 +247,11 @@ def _tally(owners: np.ndarray, terms: np.ndarray, texts: int) -> tuple[np.ndarra
     return offsets, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
 
 
-def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
+def _inverse_frequencies(counted: DataFrame, n_texts: int, n_terms: int) -> np.ndarray:
     frequencies = np.zeros(n_terms)
     for term, texts in counted.selectExpr("explode(counts.term)").groupBy("col").count().collect():
         frequencies[term] = texts
-    return np.log((1 + counted.count()) / (1 + frequencies)) + 1
+    return np.log((1 + n_texts) / (1 + frequencies)) + 1
 
 
 def _collected(examples: DataFrame, max_postings: int) -> pa.Table:
