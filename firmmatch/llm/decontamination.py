@@ -3,8 +3,8 @@
 Items are put into narrow classes by their number of words. For each class, a window of nearly that
 size slides over every document, in steps so short that one falls wholly inside any copy of an item.
 The items' own windows are indexed by blocks of their fingerprints, which yields every pair within
-a Hamming radius. Each hit is aligned with its item, and a passage of exactly the item's length is
-compared with it by weighted shingles.
+a Hamming radius. Around each hit, the passages of exactly the item's length are compared with it by
+weighted shingles.
 
 Words are runs of letters, marks and digits, whatever their case. No Python runs on the executors,
 and of the corpus only candidate passages are shuffled.
@@ -175,13 +175,18 @@ def _hits(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
 
 
 def _verified(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Weigh the item-sized window that begins with a passage's first shingle of its item."""
+    """Weigh each item-sized window between a passage's first and last shingle of its item.
+
+    No other window can hold more of them. Mostly they all fit into one.
+    """
     paired = lookup(passages, items, ["item"], "inner")
     shingled = with_computed_once(paired, shingles=_shingles(shingle_words))
-    first_shared = "get(array_intersect(shingles, flatten(parts.shingles)), 0)"
-    skipped = f"int(array_position(shingles, {first_shared})) - 1"
-    aligned = with_computed_once(shingled, skipped=skipped).where("skipped >= 0")
-    window = f"slice(shingles, skipped + 1, greatest(n_words - {shingle_words - 1}, 1))"
+    sharing = with_computed_once(shingled, first=_first_shared("shingles")).where("first >= 0")
+    length = f"greatest(n_words - {shingle_words - 1}, 1)"
+    last_start = f"size(shingles) - {_first_shared('reverse(shingles)')} - {length}"
+    starts = f"sequence(first, greatest(first, {last_start}))"
+    aligned = sharing.selectExpr("*", f"explode({starts}) AS skipped")
+    window = f"slice(shingles, skipped + 1, {length})"
     found = f"size(array_intersect(part.shingles, {window})) * part.weight"
     return aligned.selectExpr(
         "doc_id",
@@ -193,6 +198,12 @@ def _verified(passages: DataFrame, items: DataFrame, shingle_words: int) -> Data
     )
 
 
+def _first_shared(shingles: str) -> str:
+    """SQL for the first place, from 0, that holds a shingle of the item's ``parts``; else -1."""
+    shared = f"array_intersect({shingles}, flatten(parts.shingles))"
+    return f"int(coalesce(array_position({shingles}, get({shared}, 0)), 0) - 1)"
+
+
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Per item, its shingles in ``parts`` of equal weight, and their ``total`` weight."""
     distinct = f"array_distinct({_shingles(shingle_words)})"

@@ -89,6 +89,17 @@ def test_edited_items_are_found_and_shared_wording_is_not(spark):
     assert similarities == pytest.approx({pair: expected[pair] for pair in similarities})
 
 
+def test_an_item_is_found_whole_after_a_quotation_from_it(spark):
+    benchmark = [prose(n, 24 + 4 * n, "de") for n in range(10)]
+    texts, expected = [], []
+    for item_id, words in enumerate(map(str.split, benchmark)):
+        for quoted in range(5, len(words) // 3):
+            expected.append((len(texts), item_id, 20 + quoted, 1.0))
+            texts.append(" ".join([prose(quoted, 20), *words[:quoted], *words, *words[-6:]]))
+    found = benchmark_matches(documents(*texts), items(*benchmark))
+    assert_rows(found, expected, "doc_id", "item_id", "first_word", "similarity")
+
+
 def test_odd_rows(spark):
     item = prose("item", 20, "de") + " straße"
     benchmark = frame(
