@@ -1,9 +1,11 @@
 """Cutting one page into blocks of text, with the measures that the extraction rules read."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Where the markup says that a block lies, from the least to the most likely place for main text.
@@ -57,30 +59,58 @@ class _Element(NamedTuple):
     number: int = 0
     parent: int = 0
     unseen: bool = False
+    linked: bool = False
     heading_zone: int | None = None
 
 
-def page_blocks(html: str, stop_words: Container[str]) -> list[Block]:
-    """The blocks of a page in order, however badly its tags are nested."""
-    cutter = _Cutter(stop_words)
-    # Some releases of the parser raise on marked sections, which browsers take for comments.
-    cutter.feed(html.replace("<![", "<!-["))
-    cutter.close()
-    cutter.end_block()
+def page_blocks(html: str, stop_words: Container[str], shortest_article: int) -> list[Block]:
+    """The blocks of a page in order, however badly its tags are nested.
+
+    A page whose article turns out to lie in what looks like furniture is cut a second time.
+    """
+    cutter = _Cutter(stop_words).read(html)
+    if wrappers := cutter.wrappers(shortest_article):
+        cutter = _Cutter(stop_words, wrappers).read(html)
     return cutter.blocks
 
 
 class _Cutter(HTMLParser):
-    def __init__(self, stop_words: Container[str]):
+    def __init__(self, stop_words: Container[str], wrappers: Container[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stop_words = stop_words
+        self._stop_words, self._wrappers = stop_words, wrappers
         self._path, self._open = [_Element()], Counter()
         self._pieces, self._linked = [], 0
         self._elements, self._after_break = 0, False
+        # The blocks at which forms and elements named as furniture begin and end, and the titles.
+        self._begins, self._ends, self._titles = {}, {}, []
+
+    def read(self, html: str) -> "_Cutter":
+        # Some releases of the parser raise on marked sections, which browsers take for comments.
+        self.feed(html.replace("<![", "<!-["))
+        self.close()
+        self.end_block()
+        return self
+
+    def wrappers(self, shortest_article: int) -> set[int]:
+        """The forms and named furniture that hold a title and most of the page's unlinked text.
+
+        A page that marks its content elsewhere has none.
+        """
+        if any(block.zone >= CONTENT for block in self.blocks):
+            return set()
+        before = [0, *accumulate(len(b.text) * (1 - b.link_density) for b in self.blocks)]
+        enough = max(before[-1] / 2, shortest_article)
+
+        def wraps(number: int) -> bool:
+            begin, end = self._begins[number], self._ends.get(number, len(self.blocks))
+            titled = bisect_left(self._titles, begin) < bisect_left(self._titles, end)
+            return titled and before[end] - before[begin] > enough
+
+        return set(filter(wraps, self._begins))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS and self._open["p"]:
+        if tag in _BLOCKS and self._open["p"] and not any(map(self._open.get, _UNSEEN)):
             self.handle_endtag("p")
         if tag in _SELF_ENDING and self._path[-1].tag == tag:
             self.handle_endtag(tag)
@@ -98,16 +128,18 @@ class _Cutter(HTMLParser):
         while self._open[tag]:
             if self._path[-1].tag in _BLOCKS and not self._path[-1].unseen:
                 self.end_block()
-            closed = self._path.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._path.pop()
+            self._open[closed.tag] -= 1
+            if closed.tag in _BLOCKS and closed.number in self._begins:
+                self._ends[closed.number] = len(self.blocks)
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
         if not self._path[-1].unseen:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
-            if self._open["a"]:
+            if self._path[-1].linked:
                 self._linked += len(" ".join(data.split()))
 
     def end_block(self) -> None:
@@ -117,6 +149,8 @@ class _Cutter(HTMLParser):
             element = self._path[-1]
             heading = any(self._open[tag] for tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
             zone = element.heading_zone if heading and element.heading_zone else element.zone
+            if self._open["h1"]:
+                self._titles.append(len(self.blocks))
             self.blocks.append(
                 Block(text, self._linked / len(text), stop_words, zone, element.parent, heading)
             )
@@ -129,14 +163,21 @@ class _Cutter(HTMLParser):
         unseen = around.unseen or tag in _UNSEEN or bool(hidden)
         named_furniture = not words.isdisjoint(_FURNITURE_WORDS) and not self._open["pre"]
         if tag not in _BLOCKS:
-            return around._replace(tag=tag, unseen=unseen or named_furniture)
+            linked = "href" in attributes if tag == "a" else around.linked
+            return around._replace(tag=tag, unseen=unseen or named_furniture, linked=linked)
+
+        self._elements += 1
+        number, acts_as = self._elements, tag
+        if number in self._wrappers:
+            words, acts_as = words - _FURNITURE_WORDS, "div" if tag == "form" else tag
+        elif named_furniture or tag == "form":
+            self._begins[number] = len(self.blocks)
 
         # An article's own header is furniture, but for the article's title in it.
         titled = around.zone >= CONTENT and (tag == "header" or "header" in words)
         heading_zone = around.zone if titled else around.heading_zone
-        self._elements += 1
-        zone = _zone(tag, words, around.zone)
-        return _Element(tag, zone, self._elements, around.number, unseen, heading_zone)
+        zone = _zone(acts_as, words, around.zone)
+        return _Element(tag, zone, number, around.number, unseen, around.linked, heading_zone)
 
 
 def _zone(tag: str, words: set[str], around: int) -> int:

@@ -6,6 +6,7 @@ Python only cuts the markup into blocks; the rules are Spark expressions, and no
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,16 +51,17 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. Scripts,
     styles and what the markup calls menus, headers, footers, sidebars, notices, adverts, forms or
-    comments never count. A page of any length is read whole; one that is null, empty or all
-    boilerplate gives an empty text. Every row and its other columns are kept, repeated rows too,
-    but that an input column named ``text`` is replaced.
+    comments do not count, unless a form or an element of such a name wraps the title and most of
+    the text. A page of any length is read whole; one that is null, empty or all boilerplate gives
+    an empty text. Every row and its other columns are kept, repeated rows too, but that an input
+    column named ``text`` is replaced.
     """
     require_columns(pages, ["html"])
-    stop_words = rules.stop_words
+    blocks_of = partial(page_blocks, stop_words=rules.stop_words, shortest_article=rules.long)
 
     @F.arrow_udf(from_arrow_type(_BLOCK_LIST))
     def cut(markup: pa.Array) -> pa.Array:
-        parts = ([page_blocks(html, stop_words) for html in some] for some in portions(markup))
+        parts = (list(map(blocks_of, some)) for some in portions(markup))
         return pa.concat_arrays([pa.array(part, _BLOCK_LIST) for part in parts])
 
     cut_pages = pages.withColumn("text", cut(F.expr("make_valid_utf8(coalesce(html, ''))")))
