@@ -1,10 +1,9 @@
-"""Benchmark items in a corpus, found by SimHash over windows of the items' sizes.
+"""Benchmark items in a corpus, found exactly by their weighted shingles.
 
-Items are put into narrow classes by their number of words. For each class, a window of nearly that
-size slides over every document, in steps so short that one falls wholly inside any copy of an item.
-The items' own windows are indexed by blocks of their fingerprints, which yields every pair within
-a Hamming radius. Around each hit, the passages of exactly the item's length are compared with it by
-weighted shingles.
+An item's anchors are its heaviest shingles, so many that the others together fall short of the
+threshold. Every passage that reaches the threshold therefore holds an anchor. Anchors are looked up
+at every word of every document, and around each hit the passages of exactly the item's length are
+compared with it.
 
 Words are runs of letters, marks and digits, whatever their case. No Python runs on the executors,
 and of the corpus only candidate passages are shuffled.
@@ -16,8 +15,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.llm import simhash
-from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, constant_array, stored, without_documents
+from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, stored, without_documents
 from firmmatch.operators.documents import with_computed_once
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
@@ -28,7 +26,8 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 # Upper case, because it also unites ß with the SS that capitals turn it into.
 _WORDS = rf"regexp_extract_all(upper({TEXT}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-_HASHES = "transform(words, word -> xxhash64(word))"
+# Sums of weights are inexact; this margin makes them err towards one anchor more.
+_ROUNDING = 1e-9
 
 
 def benchmark_matches(
@@ -36,7 +35,6 @@ def benchmark_matches(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """The best passage of each document for each (item_id, text) item that it holds.
@@ -46,22 +44,23 @@ def benchmark_matches(
     ``threshold``. A shingle weighs 1 / the number of distinct item texts that have it, so wording
     that many items share counts for little. Of equally good passages, the first is given.
 
-    An unchanged copy of an item is always found; an edited one if any of its windows stays within
-    ``radius`` bits. An item with fewer words than a shingle must occur whole, and one without words
-    matches nothing. Repeated documents and items count once.
+    No passage that reaches the threshold is missed, however it was edited or cut. An item with
+    fewer words than a shingle must occur whole, and one without words matches nothing. Repeated
+    documents and items count once.
     """
     require_columns(documents, ["doc_id", "text"])
     require_columns(benchmark, ["item_id", "text"])
     require_positive(shingle_words=shingle_words, max_broadcast_keys=max_broadcast_keys)
-    if not 0 < threshold <= 1 or radius not in range(16):
-        raise ValueError("use a threshold above 0 and up to 1, and a radius from 0 to 15")
+    if not 0 < threshold <= 1:
+        raise ValueError("use a threshold above 0 and up to 1")
 
     labelled = benchmark.selectExpr("item_id", f"{_WORDS} AS words").distinct()
     labelled = stored(labelled.selectExpr("*", "xxhash64(words) AS item", "size(words) AS n_words"))
     items = labelled.where("n_words > 0").drop("item_id").distinct()
-    passages = _candidates(documents, items, radius, max_broadcast_keys)
+    shingles = _weighted_shingles(items, shingle_words)
+    passages = _candidates(documents, _anchors(shingles, threshold), max_broadcast_keys)
 
-    scored = _verified(passages, _weighted_shingles(items, shingle_words), shingle_words)
+    scored = _verified(passages, _by_weight(shingles), shingle_words)
     best = aggregate(
         scored,
         ["doc_id", "digest", "item"],
@@ -107,71 +106,52 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return without_documents(documents, benchmark_matches(documents, benchmark, **options))
 
 
-def _candidates(documents: DataFrame, items: DataFrame, radius: int, max_keys: int) -> DataFrame:
-    """The ``words`` around each window whose fingerprint is near that of one of an item's."""
-    sized = _with_window(items).selectExpr("* EXCEPT (words)", f"{_HASHES} AS hashes")
-    windows = sized.selectExpr("*", "explode(sequence(0, n_words - size)) AS offset")
-    windows = simhash.with_fingerprint(windows, "slice(hashes, offset + 1, size)")
-    windows = stored(windows.drop("hashes"))
+def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Each item's shingles but the lightest, as the ``key`` of their ``size`` words."""
+    so_far = "sum(weight) OVER (PARTITION BY item ORDER BY weight, shingle)"
+    total = "sum(weight) OVER (PARTITION BY item)"
+    words = "split(shingle, ' ') AS words"
+    ranked = shingles.selectExpr("*", words, f"{so_far} / {total} AS share")
+    needed = ranked.where(F.col("share") >= threshold - _ROUNDING)
+    return stored(
+        needed.selectExpr("item", "n_words", "size(words) AS size", "xxhash64(words) AS key")
+    )
+
+
+def _candidates(documents: DataFrame, anchors: DataFrame, max_keys: int) -> DataFrame:
+    """The ``words`` around each place where a document has one of an item's anchors."""
     # At most one row per possible size.
-    sizes = aggregate(windows, ["size"], stride="min(stride)", windows="count(1)").collect()
-    probes = _probes(documents, {row.size: row.stride for row in sizes})
+    sizes = aggregate(anchors, ["size"], anchors="count(1)").collect()
+    probes = _probes(documents, sorted(row.size for row in sizes))
 
-    keys = sum(row.windows for row in sizes) * simhash.keys_per_fingerprint(radius)
-    parts = max(ceil(keys / max_keys), 1)
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    hits = [_hits(probes, windows.where(part == number), radius) for number in range(parts)]
+    parts = max(ceil(sum(row.anchors for row in sizes) / max_keys), 1)
+    part = F.pmod(F.xxhash64("item", "key"), F.lit(parts))
+    hits = [_hits(probes, anchors.where(part == number)) for number in range(parts)]
     # Each part is stored by itself, so that only one is in memory at a time.
     return reduce(DataFrame.unionByName, [stored(passages.distinct()) for passages in hits])
 
 
-def _with_window(items: DataFrame) -> DataFrame:
-    """Add the ``size`` and ``stride`` of the windows in which each item is looked for.
-
-    A class has the lengths that agree in their first three binary digits. Size and stride together
-    span its shortest length, and a window covers two thirds of an item or more, up to the 63 words
-    that a fingerprint can take.
-    """
-    unit = "shiftleft(1, greatest(length(bin(n_words)) - 3, 0))"
-    shortest = f"(n_words - n_words % {unit})"
-    return items.selectExpr(
-        "*",
-        f"int(least({shortest} - {shortest} div 5, {simhash.MAX_FEATURES})) AS size",
-        f"int(least({shortest}, {simhash.MAX_FEATURES}) div 5 + 1) AS stride",
-    )
-
-
-def _probes(documents: DataFrame, strides: dict[int, int]) -> DataFrame:
-    """One row per block key of each window. Generated code passes ``words`` on without copying."""
-    classes = [f"struct({size} AS size, {stride} AS stride)" for size, stride in strides.items()]
-    texts = documents.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest", f"{_WORDS} AS words")
-    if not classes:
-        texts, classes = texts.where("false"), ["struct(1 AS size, 1 AS stride)"]
-    starts = "if(size(hashes) < size, NULL, sequence(0, size(hashes) - size, stride))"
-    windows = (
-        texts.selectExpr("*", f"{_HASHES} AS hashes")
-        .selectExpr("*", f"inline(array({', '.join(sorted(classes))}))")
+def _probes(documents: DataFrame, sizes: list[int]) -> DataFrame:
+    """One row per shingle of each size. Generated code passes ``words`` on without copying."""
+    # As plain columns, these would be computed anew for every shingle of the text.
+    texts = documents.select("doc_id", "text")
+    texts = with_computed_once(texts, digest=TEXT_DIGEST, words=_WORDS).drop("text")
+    if not sizes:
+        texts, sizes = texts.where("false"), [1]
+    starts = "if(size(words) < size, NULL, sequence(0, size(words) - size))"
+    return (
+        texts.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS size")
         .selectExpr("*", f"explode({starts}) AS start")
-    )
-    features = "slice(hashes, start + 1, size)"
-    return simhash.with_fingerprint(windows, features, max(strides, default=1)).selectExpr(
-        "* EXCEPT (hashes, size, stride)", f"explode({simhash.block_keys('size')}) AS key"
+        .selectExpr("* EXCEPT (size)", "xxhash64(slice(words, start + 1, size)) AS key")
     )
 
 
-def _hits(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    index = (
-        item_windows.selectExpr("*", f"explode({simhash.block_keys('size')}) AS own_key")
-        .withColumn("flips", F.explode(constant_array(simhash.key_variations(radius), "long")))
-        .selectExpr("own_key ^ flips AS key", "fingerprint AS wanted", "item", "n_words", "offset")
-    )
-    near = probes.join(F.broadcast(index), "key").where(
-        f"bit_count(fingerprint ^ wanted) <= {radius}"
-    )
-    # A window also resembles those a few words before and after its own, so leave some room.
-    begin = "int(greatest(start - offset - n_words div 4, 0))"
-    words = f"slice(words, {begin} + 1, int(n_words * 3 div 2)) AS words"
-    return near.selectExpr("doc_id", "digest", "item", "n_words", f"{begin} AS begin", words)
+def _hits(probes: DataFrame, anchors: DataFrame) -> DataFrame:
+    found = probes.join(F.broadcast(anchors.drop("size")), "key")
+    # Hits in one item-sized stretch share a passage: that stretch and the one on either side.
+    begin = "int(greatest(start div n_words - 1, 0) * n_words)"
+    words = f"slice(words, {begin} + 1, 3 * n_words) AS words"
+    return found.selectExpr("doc_id", "digest", "item", "n_words", f"{begin} AS begin", words)
 
 
 def _verified(passages: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
@@ -205,13 +185,16 @@ def _first_shared(shingles: str) -> str:
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per item, its shingles in ``parts`` of equal weight, and their ``total`` weight."""
+    """One row per item and distinct ``shingle``, with its ``weight``."""
     distinct = f"array_distinct({_shingles(shingle_words)})"
-    shingles = items.selectExpr("item", f"explode({distinct}) AS shingle")
+    shingles = items.selectExpr("item", "n_words", f"explode({distinct}) AS shingle")
     weights = aggregate(shingles, ["shingle"], weight="1 / count(1)")
-    parts = aggregate(
-        lookup(shingles, weights, ["shingle"]), ["item", "weight"], shingles="collect_list(shingle)"
-    )
+    return stored(lookup(shingles, weights, ["shingle"]))
+
+
+def _by_weight(shingles: DataFrame) -> DataFrame:
+    """Per item, its shingles in ``parts`` of equal weight, and their ``total`` weight."""
+    parts = aggregate(shingles, ["item", "weight"], shingles="collect_list(shingle)")
     return stored(
         aggregate(
             parts,

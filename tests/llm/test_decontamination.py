@@ -89,6 +89,26 @@ def test_edited_items_are_found_and_shared_wording_is_not(spark):
     assert similarities == pytest.approx({pair: expected[pair] for pair in similarities})
 
 
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_keys": 150}], ids=["whole", "divided"])
+def test_every_passage_at_the_threshold_is_found_however_it_was_edited_or_cut(spark, options):
+    benchmark = [prose(n, 24 + 2 * n, "de") for n in range(24)]
+    benchmark += [f"{prose('preamble', 20, 'es')} {prose(n, 24, 'fr')}" for n in range(4)]
+    texts = []
+    for n, item in enumerate(benchmark):
+        words = item.split()
+        spare = (len(words) - 4) // 5
+        copies = [edited(item, *range(start, start + max(spare - 4, 1))) for start in (6, 11, 17)]
+        for cut in (spare, spare + 1):
+            copies += map(" ".join, (words[cut:], words[:-cut], words[2 : 2 - cut]))
+        texts += [f"{prose(k, (n + k) % 3 * 29)} {copy}" for k, copy in enumerate(copies)]
+    found = benchmark_matches(documents(*texts), items(*benchmark), **options)
+    similarities = {row[:2]: row[2] for row in values(found, "doc_id", "item_id", "similarity")}
+    expected = leaks(texts, benchmark)
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert len(similarities) == len(expected)
+    assert similarities == pytest.approx(expected)
+
+
 def test_an_item_is_found_whole_after_a_quotation_from_it(spark):
     benchmark = [prose(n, 24 + 4 * n, "de") for n in range(10)]
     texts, expected = [], []
