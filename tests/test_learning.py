@@ -134,6 +134,16 @@ def test_a_branch_is_found_among_any_number_of_namesakes(spark):
     assert matcher.compare(records, index).count() <= 3 * len(chains)
 
 
+def test_a_misspelt_name_meets_every_holder_of_its_keys(spark):
+    names = ["Marlingford Optics", *(f"Z{n} Optics" for n in range(30))]
+    directory = table("company_directory", *({"duns": name, "name": name} for name in names))
+    no_address = dict.fromkeys(("streetaddress", "city", "postal_code"))
+    misspelt = {"name": "Narlingford Optics"}
+    records = table("company_records", misspelt, misspelt | no_address)
+    index = matcher.index_sites(directory)
+    assert_rows(matcher.compare(records, index), [(name,) for name in names * 2], "duns")
+
+
 def test_calibration_pools_codes_whose_shares_fall(spark):
     verdicts = [(2, False), (4, True), (4, True), (4, False), (6, False), (9, True)]
     parsed = replies(
