@@ -69,7 +69,9 @@ def jaccard_classes(
     nodes = stored(
         aggregate(labelled, ["node", "n_bytes", "labels"], copies="count(1)", first="min(doc_id)")
     )
-    depth, branches = LshForest(nodes, trees, threshold, target_recall).search()
+    # Only the shortest prefix gives every pair the target recall, whatever else the corpus holds.
+    forest = LshForest(nodes, trees, threshold, target_recall)
+    depth, branches = forest.floor, forest.branches(forest.floor)
 
     homes = aggregate(branches, ["node"], home="min(hub)").join(nodes, "node")
     candidates = stored(rows.select("node", "text").dropDuplicates(["node"]).join(homes, "node"))

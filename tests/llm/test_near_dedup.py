@@ -106,6 +106,17 @@ def test_prefixes_are_shortened_only_as_far_as_the_corpus_needs(spark, kept_word
     assert LshForest(signed, 24, threshold=0.8, target_recall=0.997).search()[0] in depths
 
 
+def test_many_tight_copies_do_not_hide_a_pair_at_the_threshold(spark):
+    wholes = [prose(n, 104, "de") for n in range(600)]
+    parts = [" ".join(text.split()[:84]) for text in wholes]
+    differences = np.array(labels_of(wholes)) ^ np.array(labels_of(parts))
+    only_short = (differences >> 16 == 0).any(axis=1) & (differences != 0).all(axis=1)
+    loose = np.flatnonzero(only_short)[0]
+    tight = [prose(n, words) for n in range(1200) for words in (103, 104)]
+    classes = jaccard_classes(documents(wholes[loose], parts[loose], *tight), target_recall=0.997)
+    assert_rows(classes.where("doc_id < 2"), [(0, 1), (0, 1)], "class_id", "n_links")
+
+
 def test_a_recall_that_the_trees_cannot_give_is_refused(spark):
     with pytest.raises(ValueError, match="trees"):
         jaccard_classes(documents("a"), trees=2)
