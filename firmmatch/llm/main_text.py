@@ -71,13 +71,24 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def _in_question(blocks: Column) -> Column:
-    """The blocks of the page's articles, else of its main element, else all but furniture."""
+    """All blocks but furniture; an article does not displace other parts marked as content.
 
-    def within(best: Column) -> Column:
-        lowest = F.when(best >= MAIN, best).otherwise(UNMARKED)
+    Unmarked blocks are left out where articles and the main element hold a third of the unlinked
+    text or more, which a teaser beside a story does not.
+    """
+
+    def unlinked_text(lowest: int) -> Column:
+        def add(total: Column, block: Column) -> Column:
+            own = F.length(block.text) * (1 - block.link_density)
+            return total + F.when(block.zone >= lowest, own).otherwise(0)
+
+        return F.aggregate(blocks, F.lit(0.0), add)
+
+    def within(lowest: Column) -> Column:
         return F.filter(blocks, lambda block: block.zone >= lowest)
 
-    return once(F.array_max(blocks["zone"]), within)
+    marks_its_story = 3 * unlinked_text(MAIN) >= unlinked_text(UNMARKED)
+    return once(F.when(marks_its_story, CONTENT).otherwise(UNMARKED), within)
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
