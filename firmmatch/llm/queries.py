@@ -1,15 +1,19 @@
 """The corpus operators as ready-made runs over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``.
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding,
+label), each as ``<table>.parquet``.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
-from firmmatch.llm.corpus import read_corpus_table
+from firmmatch.llm.corpus import read_corpus_table, stored
 from firmmatch.llm.decontamination import contamination
 from firmmatch.llm.exact_dedup import exact_duplicates
 from firmmatch.llm.language import fit_language_model, identify_languages
+from firmmatch.llm.lexical_search import rank_documents
 from firmmatch.llm.main_text import extract_main_text
 from firmmatch.llm.mixing import Recipe, mix_sources
 from firmmatch.llm.near_dedup import jaccard_classes
@@ -17,6 +21,10 @@ from firmmatch.llm.repeats import remove_repeats
 from firmmatch.llm.secret_scan import corpus_samples, fit_markov_ratio, scan_secrets
 from firmmatch.llm.token_counts import Vocabulary, count_tokens
 from firmmatch.llm.toxicity import score_toxicity
+from firmmatch.llm.url_filter import Rule, judge_urls
+from firmmatch.llm.vector_codes import compress_vectors
+from firmmatch.operators.joins import lookup
+from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.output import Output
 
 # A mix for sources that are named src0, src1 and so on. Pass your own for other names.
@@ -29,6 +37,14 @@ STANDARD_RECIPE = Recipe(
     max_epochs=2,
 )
 
+STANDARD_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def source_mix(spark: SparkSession, input_dir: str, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """List the uses of documents, epoch by epoch, that give as many words in the recipe's mix."""
@@ -128,5 +144,37 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, input_dir: str, k: int = 50) -> DataFrame:
+    """Rank the documents for each benchmark item by BM25, and list the best of them."""
+    benchmark = read_corpus_table(spark, input_dir, "benchmark")
+    return rank_documents(read_corpus_table(spark, input_dir), benchmark, k)
+
+
+def url_verdicts(
+    spark: SparkSession, input_dir: str, rules: tuple[Rule, ...] = STANDARD_RULES
+) -> DataFrame:
+    """Allow or block every page, by a rule for its URL or by the reputation of its host."""
+    return judge_urls(read_corpus_table(spark, input_dir, "pages"), rules)
+
+
+def vector_codes(
+    spark: SparkSession, input_dir: str, parts: int = 16, entries: int = 64, rounds: int = 2
+) -> DataFrame:
+    """Compress every vector to a short code, and say how much that loses per vector and label."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    coded, books = compress_vectors(embeddings, parts, entries, rounds, keep=["label"])
+    # As fields of a struct, null labels are equal to each other.
+    coded = stored(coded).selectExpr("*", "struct(label) AS class")
+    by_label = stored(aggregate(coded, ["class"], label_error="sum(error)"))
+    digest = sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return lookup(coded, by_label, ["class"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{digest}' AS codebooks_sha256",
+    )
+
+
 def _held_out(folds: int, fold: int) -> str:
     return f"(crc32(binary(string(doc_id))) % {folds} <=> {fold})"

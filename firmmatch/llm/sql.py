@@ -35,3 +35,33 @@ SELECT doc_id, class_id, n_links, class_size, doc_id = class_id AS kept
 FROM (SELECT doc_id, min(other) AS class_id, count(*) AS class_size FROM reached GROUP BY doc_id)
 JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
+
+# For documents and items with distinct ids.
+BENCHMARK_SEARCH_SQL = r"""
+WITH
+uses AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+counts AS (
+    SELECT doc_id, term, count(*) AS tf,
+           count(*) OVER (PARTITION BY term) AS df,
+           sum(count(*)) OVER (PARTITION BY doc_id) AS size
+    FROM uses WHERE doc_id IS NOT NULL GROUP BY doc_id, term),
+corpus AS (SELECT count(DISTINCT doc_id) AS texts, sum(tf) AS terms FROM counts),
+gains AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * texts + 2) / (2 * df + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * size * texts // terms))) AS gain
+    FROM counts, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM uses WHERE doc_id IS NULL) JOIN gains USING (term)
+    GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER best_first::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+WINDOW best_first AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+QUALIFY rank <= 50
+"""

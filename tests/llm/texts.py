@@ -20,7 +20,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = """key row digest node words hashes start size item score kept n_bytes n_tokens domain
-    epoch position document weight owner bytes counts toxic fold verdict _route _salt a.b""".split()
+    epoch position document weight owner bytes counts toxic fold verdict _route _salt a.b
+    rank term host path rule trust vector code error""".split()
 
 
 def prose(seed: object, words: int, lang: str = "en") -> str:
@@ -53,5 +54,6 @@ def stored_rows(input_dir: str, table: str) -> list[dict]:
 
 def run_corpus_sql(sql: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(Path(input_dir, "documents.parquet")))
+        for table in ("documents", "benchmark"):
+            connection.register(table, pq.read_table(Path(input_dir, f"{table}.parquet")))
         return pa.table(connection.sql(sql))
