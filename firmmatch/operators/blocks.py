@@ -3,7 +3,7 @@
 A block's *current* payload is the latest that is not null; a null payload is a failed fetch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -68,13 +68,29 @@ def company_data(blocks: DataFrame, block_ids: Sequence[str]) -> DataFrame:
     )
 
 
-def append_data(matches: DataFrame, data: DataFrame, run_date: date | None = None) -> DataFrame:
+def current_versions(blocks: DataFrame, block_ids: Sequence[str]) -> DataFrame:
+    """Per company, ``version_0`` and so on: the current (fetched_at, fetch_id, payload) of each id.
+
+    Versions compare by their age, so the greater of two from different fetches is the current one.
+    """
+    version = F.struct("fetched_at", "fetch_id", "payload")
+    newest = (
+        F.max(F.when(F.col("block_id") == block_id, version)).alias(f"version_{number}")
+        for number, block_id in enumerate(block_ids)
+    )
+    wanted = blocks.where("payload IS NOT NULL").where(F.col("block_id").isin(list(block_ids)))
+    return wanted.groupBy("duns").agg(*newest)
+
+
+def append_data(
+    matches: DataFrame, data: DataFrame, run_date: date | None = None, join: Callable = lookup
+) -> DataFrame:
     """Add ``update_date`` and the ``company_data`` of each row's ``duns``, or null.
 
     Every row stays, whether it is repeated, rejected or has no id.
     """
     require_text_columns(matches, ["duns"])
-    enriched = stamp_date(lookup(matches, data, ["duns"]), run_date)
+    enriched = stamp_date(join(matches, data, ["duns"]), run_date)
     others = [column for column in matches.columns if column != "update_date"]
     return enriched.select("update_date", *others, "append_data")
 

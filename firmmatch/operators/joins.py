@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from firmmatch.operators.keyed import aggregate
+from firmmatch.sources.scratch import staged
 
 # A key is divided into one part per this many rows.
 ROWS_PER_SALT = 10_000
@@ -61,6 +62,25 @@ def lookup(
     return joined(dealt, copied, *keys, "_salt").drop("_salt")
 
 
+def bucketed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join with a table that is bucketed by the one key, and stays in its buckets.
+
+    Salt would have to move the table. So the rows of the most frequent keys go a way of their own,
+    to only those keys' rows of the table. The rows are read up to three times.
+    """
+    (key,) = keys
+    if is_small(rows) or is_broadcast(table):
+        return rows.join(table, key, "left")
+    frequent = aggregate(rows, [key], _size="count(1)").where(f"_size > {ROWS_PER_SALT}")
+    hot = [row[key] for row in frequent.orderBy(F.desc("_size"), key).head(_MAX_SALTED_KEYS)]
+    if not hot:
+        return rows.join(table, key, "left")
+    named = F.col(key).isin([value for value in hot if value is not None])
+    apart = F.col(key).isNull() | named
+    crowds = lookup(rows.where(apart), staged(table.where(named)), keys)
+    return rows.where(~apart).join(table, key, "left").unionByName(crowds)
+
+
 def splittable_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Runs that take an input table as a stream, work off what has arrived, and stop.
 
 Scheduled again with the same ``output_dir``, each reads only the rows that are new. Other
-parameters, or an input that was replaced rather than added to, are refused.
+parameters, or an input that was replaced rather than added to, are refused. The fixed side of a
+join is kept in the output too, and prepared again only when its files have changed.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from firmmatch.operators.results import MINIMUM_CONFIDENCE
 from firmmatch.plans.defaults import RUN_DATE
 from firmmatch.sources.arrivals import DEFAULT_BATCHES, read_stream
 from firmmatch.sources.output import Output
-from firmmatch.sources.tables import read_table
+from firmmatch.sources.tables import files_label, read_table
 from firmmatch.streaming import records, replies, watchlists
 
 
@@ -42,14 +43,15 @@ def stream_append_data(
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Enrich accepted matches with stored company data as their replies arrive."""
-    output = Output(spark, output_dir)
+    output, blocks = Output(spark, output_dir), read_table(spark, input_dir, "data_blocks")
     enriched = replies.enrich_matches(
         read_stream(spark, input_dir, "match_responses", output, batches),
-        read_table(spark, input_dir, "data_blocks"),
+        blocks,
         output,
         block_ids,
         minimum_confidence,
         run_date,
+        version=files_label(blocks),
     )
     return payload_columns(enriched, block_ids)
 
@@ -106,7 +108,8 @@ def stream_match_companies(
     output = Output(spark, output_dir)
     submitted = read_stream(spark, input_dir, "company_records", output, batches)
     directory = read_table(spark, input_dir, "company_directory")
-    return records.match_records(submitted, directory, output, minimum_confidence)
+    version = files_label(directory)
+    return records.match_records(submitted, directory, output, minimum_confidence, version=version)
 
 
 def stream_new_inquiries(
@@ -119,7 +122,8 @@ def stream_new_inquiries(
     output = Output(spark, output_dir)
     submitted = read_stream(spark, input_dir, "company_records", output, batches)
     responses = read_table(spark, input_dir, "match_responses")
-    return records.forward_new_inquiries(submitted, responses, output)
+    version = files_label(responses)
+    return records.forward_new_inquiries(submitted, responses, output, version=version)
 
 
 def stream_watchlist_state(
@@ -145,4 +149,4 @@ def stream_watchlist_alerts(
     output = Output(spark, output_dir)
     updates = read_stream(spark, input_dir, "directory_updates", output, batches)
     members = read_table(spark, input_dir, "watchlist_members")
-    return watchlists.raise_alerts(updates, members, output)
+    return watchlists.raise_alerts(updates, members, output, version=files_label(members))

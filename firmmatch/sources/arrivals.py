@@ -1,7 +1,7 @@
 """An input table taken piece by piece, as batches or as a stream. A rerun reads only new rows."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched, pairwise
 from math import ceil
@@ -49,19 +49,23 @@ def new_batches(
         yield {label_of(): stored.limit(0)}
         return
 
-    # From the base path Spark reads the values of any columns that the table is divided by.
     path = table_path(input_dir, table)
-    options = {"basePath": path} if Location(spark, path).is_folder() else {}
-    reader = spark.read.schema(stored.schema).options(**options)
     groups = batched(new, ceil(len(new) / batches)) if len(new) >= batches else [new]
     parts = {
-        label_of(*map(present.get, files)): reader.parquet(*files).select(stored.columns)
-        for files in groups
+        label_of(*map(present.get, files)): read_files(stored, path, files) for files in groups
     }
     yield parts if len(new) >= batches else _id_ranges(*parts.popitem(), table, batches)
     output.note("seen_files", {table: list(present.values())})
 
 
+def read_files(table: DataFrame, path: str, files: Sequence[str]) -> DataFrame:
+    """The rows in some of the files of a table that was read from this path."""
+    spark = table.sparkSession
+    # From the base path Spark reads the values of any columns that the table is divided by.
+    options = {"basePath": path} if Location(spark, path).is_folder() else {}
+    return spark.read.schema(table.schema).options(**options).parquet(*files).select(table.columns)
+
+
 def read_stream(
     spark: SparkSession, input_dir: str, table: str, output: Output, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

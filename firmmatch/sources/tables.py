@@ -44,6 +44,11 @@ def file_labels(rows: DataFrame) -> dict[str, str]:
     return {file: label_of(file, Location(rows.sparkSession, file).stamp()) for file in files}
 
 
+def files_label(table: DataFrame) -> str:
+    """A label that changes whenever the files of a table do. No rows are read for it."""
+    return label_of(*file_labels(table).values())
+
+
 def content_label(rows: DataFrame) -> str:
     """A label that changes whenever the rows do, wherever they come from. This reads them all."""
     return label_of(*rows.selectExpr("count(1)", "sum(cast(xxhash64(*) AS decimal(38)))").first())

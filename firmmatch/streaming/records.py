@@ -1,16 +1,17 @@
 """Jobs on a stream of submitted company records."""
 
-from dataclasses import replace
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators.blocking import KEY_COLUMNS, MAX_BLOCK, index_directory, match_keys
+from firmmatch.operators.blocking import MAX_BLOCK, DirectoryIndex, index_directory, match_keys
 from firmmatch.operators.inputs import company_inputs, standardize, with_inquiry_id
 from firmmatch.operators.matching import with_best_entry
 from firmmatch.operators.replies import FAILED, parse_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
 from firmmatch.schemas import INQUIRY_FIELDS
+from firmmatch.sources.bucketed import BucketedTable
 from firmmatch.sources.output import Output
 from firmmatch.streaming.runner import run_on_distinct, run_without_repeats
 from firmmatch.streaming.sides import FixedSide
@@ -24,18 +25,29 @@ def match_records(
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     max_block: int = MAX_BLOCK,
     every: timedelta | None = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """Append each record's best entry to ``matches``, once, from the directory as it is now."""
+    """Append each record's best entry to ``matches``, once, from the directory as it is now.
+
+    A directory of the same ``version`` as in the last run is not indexed again.
+    """
     require_confidence(minimum_confidence)
     inputs = company_inputs(records, "record_id")
     output.require_same(minimum_confidence=minimum_confidence, max_block=max_block)
-    index = index_directory(directory, max_block)
-    postings = FixedSide(index.postings, KEY_COLUMNS)
+    indexed = cache(lambda: index_directory(directory, max_block))
+
+    def kept(part: str) -> FixedSide:
+        table = BucketedTable(output, part, "key_value")
+        return FixedSide(table, directory, version, lambda _: getattr(indexed(), part))
+
+    postings, crowded = kept("postings"), kept("crowded_keys").rows
+    too_common = crowded.where(f"entries > {max_block}").count()
     matches = output.table("matches")
 
     def handle(batch: DataFrame, label: str) -> None:
         reached = postings.narrowed_to(match_keys(standardize(batch)))
-        answers = with_best_entry(batch, replace(index, postings=reached))
+        index = DirectoryIndex(directory, reached, crowded, max_block, too_common)
+        answers = with_best_entry(batch, index)
         decided = accept_matches(answers, minimum_confidence).selectExpr(
             "record_id", "source_id", "duns AS match_duns", "confidence_code", "accepted"
         )
@@ -46,11 +58,18 @@ def match_records(
 
 
 def forward_new_inquiries(
-    records: DataFrame, responses: DataFrame, output: Output, every: timedelta | None = None
+    records: DataFrame,
+    responses: DataFrame,
+    output: Output,
+    every: timedelta | None = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """Append to ``outgoing`` each inquiry that no stored reply answers, when it first appears."""
-    answers = with_inquiry_id(parse_replies(responses).where(f"NOT {FAILED}"))
-    answered = FixedSide(answers.select("inquiry_id").distinct(), ["inquiry_id"])
+    """Append to ``outgoing`` each inquiry that no stored reply answers, when it first appears.
+
+    Responses of the same ``version`` as in the last run are not parsed again.
+    """
+    table = BucketedTable(output, "answered", "inquiry_id")
+    answered = FixedSide(table, responses, version, _answered_inquiries)
     outgoing = output.table("outgoing")
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -60,3 +79,8 @@ def forward_new_inquiries(
 
     run_on_distinct(records.selectExpr(*INQUIRY_FIELDS), output, handle, every)
     return outgoing.read()
+
+
+def _answered_inquiries(responses: DataFrame) -> DataFrame:
+    answers = with_inquiry_id(parse_replies(responses).where(f"NOT {FAILED}"))
+    return answers.select("inquiry_id").distinct()

@@ -13,12 +13,13 @@ from firmmatch.operators.blocks import append_data, company_data
 from firmmatch.operators.keyed import latest
 from firmmatch.operators.replies import FAILED, parse_replies, unusable_replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, adv_match_and_cleanse, reply_outcomes
+from firmmatch.sources.bucketed import BucketedTable
 from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import cached
 from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
 from firmmatch.streaming.sides import FixedSide
-from firmmatch.validation import require_company_inputs, require_confidence
+from firmmatch.validation import require_block_ids, require_company_inputs, require_confidence
 
 
 def grade_replies(
@@ -51,12 +52,18 @@ def enrich_matches(
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     run_date: date | None = None,
     every: timedelta | None = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """Append each accepted reply to ``enriched``, with the blocks that are current now."""
+    """Append each accepted reply to ``enriched``, with the blocks that are current now.
+
+    Blocks of the same ``version`` as in the last run are not grouped again.
+    """
+    require_block_ids(block_ids)
     outcomes = reply_outcomes(parse_replies(responses), minimum_confidence)
     accepted = outcomes.where("accepted").selectExpr("response_id", "source_id", "duns")
-    data = FixedSide(company_data(blocks, block_ids), ["duns"])
     output.require_same(minimum_confidence=minimum_confidence, block_ids=sorted(set(block_ids)))
+    table = BucketedTable(output, "company_data", "duns")
+    data = FixedSide(table, blocks, version, partial(company_data, block_ids=block_ids))
     enriched = output.table("enriched")
 
     def handle(batch: DataFrame, label: str) -> None:

@@ -1,35 +1,41 @@
-"""The fixed side of a stream's join, stored so that a batch reads only the parts it refers to."""
+"""The fixed side of a stream's join, kept between runs as a table that no batch has to shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmmatch.operators.joins import estimated_bytes, is_broadcast, narrowed
-from firmmatch.sources.scratch import staged
+from firmmatch.sources.bucketed import BucketedTable, buckets_for
 
-BUCKET_BYTES = 16 << 20
-
-# This bounds the folders of a side, and the numbers that are collected for a batch.
-_MAX_BUCKETS = 100_000
+# A batch with at most so many keys names them in a filter, and reads only their buckets.
+_MAX_NAMED_KEYS = 1000
 
 
 class FixedSide:
-    """A table as it is now, in one folder per hash bucket of its keys."""
-
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.rows = staged(table)
-        self.buckets = min(estimated_bytes(self.rows) // BUCKET_BYTES + 1, _MAX_BUCKETS)
-        self._bucket = F.pmod(F.hash(*keys), F.lit(self.buckets)).alias("bucket")
-        if self.buckets > 1:
-            dealt = self.rows.select("*", self._bucket).hint("rebalance", "bucket")
-            self.rows = staged(dealt, partition_by="bucket")
+    """What ``derive`` makes of a source, in a bucketed table.
+
+    ``version`` names the source's content, as ``tables.files_label`` does. The table is only built
+    if it is of another version, or if there is no name to tell by.
+    """
+
+    def __init__(
+        self,
+        table: BucketedTable,
+        source: DataFrame,
+        version: str | None,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        if version is None or table.layout.get("version") != version:
+            table.replace(derive(source), buckets_for(estimated_bytes(source)), version=version)
+        self.key = table.key
+        self.rows = table.read()
 
     def narrowed_to(self, batch: DataFrame) -> DataFrame:
         """At least the rows with a key that the batch has, found without shuffling the others."""
-        rows = self.rows
-        if self.buckets > 1:
-            wanted = [row.bucket for row in batch.select(self._bucket).distinct().collect()]
-            rows = rows.where(f"bucket IN ({', '.join(map(str, wanted or [-1]))})").drop("bucket")
-        return rows if is_broadcast(rows) else narrowed(rows, batch, self.keys)
+        if is_broadcast(self.rows):
+            return self.rows
+        keys = batch.select(self.key).dropna().distinct().head(_MAX_NAMED_KEYS + 1)
+        if len(keys) > _MAX_NAMED_KEYS:
+            return narrowed(self.rows, batch, [self.key])
+        return self.rows.where(F.col(self.key).isin([key for (key,) in keys]))

@@ -8,6 +8,7 @@ from firmmatch.operators import membership
 from firmmatch.operators.directory import adverse_updates
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests
+from firmmatch.sources.bucketed import BucketedTable
 from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import MergedTable
 from firmmatch.streaming.runner import run_stream, run_without_repeats
@@ -41,11 +42,18 @@ def read_members(output: Output) -> DataFrame:
 
 
 def raise_alerts(
-    updates: DataFrame, members: DataFrame, output: Output, every: timedelta | None = None
+    updates: DataFrame,
+    members: DataFrame,
+    output: Output,
+    every: timedelta | None = None,
+    version: str | None = None,
 ) -> DataFrame:
-    """Append to ``alerts`` each adverse update, once for every watchlist that holds its company."""
+    """Append to ``alerts`` each adverse update, once for every watchlist that holds its company.
+
+    Members of the same ``version`` as in the last run are not stored again.
+    """
     adverse = adverse_updates(updates)
-    watched = FixedSide(members, ["duns"])
+    watched = FixedSide(BucketedTable(output, "watched", "duns"), members, version)
     alerts = output.table("alerts")
 
     def handle(batch: DataFrame, label: str) -> None:

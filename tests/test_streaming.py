@@ -1,5 +1,6 @@
 """Every stream is stopped in the middle of a batch, restarted, and sent late rows and copies."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -10,13 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from firmmatch.plans import streams
+from firmmatch.session import temporary_settings
 from firmmatch.sources import versioned
 from firmmatch.sources.arrivals import SourceReplaced, read_stream
+from firmmatch.sources.bucketed import BucketedTable
 from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import VersionedTable
 from firmmatch.streaming import sides
 from firmmatch.streaming.replies import read_current_matches, track_current_matches
 from tests.conftest import Stopped
+from tests.plans import final_plan
 from tests.rows import add, answer, assert_rows, at, candidate, delete, deliver, error, table
 
 
@@ -188,13 +192,29 @@ def test_a_single_file_that_was_replaced_is_refused(spark, tmp_path, output):
         read_stream(spark, str(tmp_path), "company_records", output)
 
 
-def test_a_batch_reads_only_its_own_buckets_of_a_large_fixed_side(spark, monkeypatch):
-    monkeypatch.setattr(sides, "BUCKET_BYTES", 500)
-    side = sides.FixedSide(spark.range(2000), ["id"])
-    near = side.narrowed_to(spark.range(7, 9))
-    assert near.count() < 500
-    assert_rows(near.where("id IN (7, 8)"), [(7,), (8,)])
-    assert side.narrowed_to(spark.range(0)).isEmpty()
+def test_a_batch_reads_only_its_own_buckets_of_a_large_fixed_side(spark, output):
+    side = sides.FixedSide(BucketedTable(output, "side", "id"), spark.range(3000), version=None)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        near = side.narrowed_to(spark.range(7, 9))
+        assert re.search("SelectedBucketsCount: [12] out of 8", final_plan(near.distinct()))
+        assert_rows(near, [(7,), (8,)])
+        assert side.narrowed_to(spark.range(1500)).count() == 1500
+        assert side.narrowed_to(spark.range(0)).isEmpty()
+
+
+def test_a_fixed_side_is_built_again_only_when_its_files_change(spark, inbox, output):
+    def run(update_id: int) -> tuple[int, str]:
+        update = {"update_id": update_id, "duns": "a", "is_delete": True}
+        deliver(inbox, "directory_updates", update)
+        alerts = streams.stream_watchlist_alerts(spark, str(inbox), output.folder)
+        return alerts.count(), BucketedTable(output, "watched", "duns").layout["folder"]
+
+    deliver(inbox, "watchlist_members", {"reg_id": "r", "duns": "a"})
+    _, built = run(1)
+    assert run(2) == (2, built)
+    deliver(inbox, "watchlist_members", {"reg_id": "s", "duns": "a"})
+    alerts, rebuilt = run(3)
+    assert alerts == 4 and rebuilt != built
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox, output):
