@@ -1,13 +1,20 @@
-"""Correcting the matches by people's reviews, and the directory by merging its duplicates."""
+"""Correcting the matches by people's reviews, and the directory by merging and extending it."""
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators.directory import merged_entries, retired_ids, with_surviving_ids
+from firmmatch.operators.directory import (
+    chained_retirements,
+    extended_directory,
+    merged_entries,
+    retired_ids,
+    sighted_entries,
+    with_surviving_ids,
+)
 from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.reviews import final_matches, with_reviewed_account
 from firmmatch.operators.watchlists import MEMBER_KEY
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import staged
+from firmmatch.sources.scratch import measured, staged
 from firmmatch.validation import require_text_columns
 
 
@@ -35,9 +42,15 @@ def merge_companies(
     with the surviving ids. Each is a new version, so the tables being read are not harmed, and the
     directory comes last, so a stopped run finds the same duplicates again. Returns the merged
     companies with their numbers of ``entries``, ``accounts`` and ``watchlists``.
+
+    The ids that earlier runs on this output retired stay in ``retired_ids``, since old replies and
+    requests go on naming them.
     """
     require_text_columns(members, MEMBER_KEY)
-    retired = output.publish("retired_ids", retired_ids(directory))
+    retired, earlier = retired_ids(directory), output.table("retired_ids")
+    if earlier.exists():
+        retired = chained_retirements(earlier.read(), staged(retired), directory)
+    retired = output.publish("retired_ids", retired)
     moved = output.publish("account_matches", with_surviving_ids(staged(matches), retired))
     watched = output.publish(
         "watchlist_members", with_surviving_ids(members.select(*MEMBER_KEY), retired).distinct()
@@ -48,3 +61,18 @@ def merge_companies(
         .join(aggregate(watched, ["duns"], watchlists="count(1)"), "duns", "left")
         .fillna({"accounts": 0, "watchlists": 0})
     )
+
+
+def extend_directory(
+    replies: DataFrame, output: Output, directory: DataFrame | None = None
+) -> dict:
+    """Write a ``company_directory`` that also has the companies which only the replies describe.
+
+    It is a new version, so the directory that is being read is not harmed.
+    """
+    entries, figures = measured(
+        output.table("company_directory").replace,
+        extended_directory(directory, sighted_entries(replies)),
+        added="count_if(origin = 'replies')",
+    )
+    return output.report(entries=entries, **figures)

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmmatch.jobs.corrections import merge_companies
+from firmmatch.jobs.company_store import CompanyStore
+from firmmatch.jobs.corrections import extend_directory, merge_companies
 from firmmatch.jobs.enrichment import write_enriched
 from firmmatch.jobs.upserts import merge_data_blocks, merge_directory_updates
 from firmmatch.operators import blocks, families
@@ -17,7 +18,7 @@ from firmmatch.plans.inputs import read_matched_companies, read_replies
 from firmmatch.plans.matching import match_and_grade_companies
 from firmmatch.sources.arrivals import DEFAULT_BATCHES, new_batches
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import checkpointed
+from firmmatch.sources.scratch import checkpointed, staged
 from firmmatch.sources.tables import read_stored, read_table
 from firmmatch.validation import require_block_ids
 
@@ -37,6 +38,29 @@ def append_data(
     return blocks.payload_columns(output.table("enriched").read().drop("match_duns"), block_ids)
 
 
+def append_stored_data(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    block_ids: Sequence[str] = BLOCK_IDS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Give the rows of ``append_data`` from a bucketed store that lasts from run to run.
+
+    The store lies in ``store_dir``, by default the output folder. Only files of ``data_blocks``
+    that it has not seen are read, and the payloads are not shuffled for the join.
+    """
+    output = Output(spark, output_dir)
+    store = CompanyStore(Output(spark, store_dir or output.folder))
+    files_read = store.refresh(input_dir, block_ids)
+    ids = staged(match_and_cleanse(read_replies(spark, input_dir)).selectExpr("match_duns AS duns"))
+    enriched = output.table("enriched")
+    rows = enriched.replace(store.append_data(ids, block_ids, run_date))
+    output.report(result_rows=rows, block_files_read=files_read)
+    return blocks.payload_columns(enriched.read(), block_ids)
+
+
 def enrich_result_table(
     spark: SparkSession,
     input_dir: str,
@@ -142,6 +166,19 @@ def directory_upsert(
         return merge_directory_updates(entries, updates, output)
 
 
+def extend_directory_from_replies(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, from_empty: bool = False
+) -> DataFrame:
+    """Add the companies that stored replies describe to the directory, to match them without calls.
+
+    With ``from_empty``, no directory is read and the new one has only those companies.
+    """
+    output = Output(spark, output_dir)
+    directory = None if from_empty else read_table(spark, input_dir, "company_directory")
+    extend_directory(read_replies(spark, input_dir), output, directory)
+    return output.table("company_directory").read()
+
+
 def directory_duplicate_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the directory entries that describe the same company under several ids."""
     return duplicate_clusters(read_table(spark, input_dir, "company_directory"))
