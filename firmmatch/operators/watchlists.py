@@ -113,26 +113,28 @@ def delete_outcomes(members: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def call_outcomes(replies: DataFrame, *keep: str) -> DataFrame:
-    """Each add call once, with the ``keep`` columns: 'added', 'already_registered' or 'failed'."""
+def with_outcome(replies: DataFrame) -> DataFrame:
+    """Add what the ``reply_json`` to an add says: 'added', 'already_registered' or 'failed'."""
     parsed = with_json_object(
-        replies, "reply_json", {"error": "variant", "information": "variant"}, "reply"
+        replies, "reply_json", {"error": "variant", "information": "variant"}, "_reply"
     )
     coded = parsed.selectExpr(
-        "call_id",
-        *keep,
-        f"{variants.member('reply.error', 'errorCode')} AS error",
-        f"{variants.member('reply.information', 'code')} AS information",
+        "*",
+        f"{variants.member('_reply.error', 'errorCode')} AS _error",
+        f"{variants.member('_reply.information', 'code')} AS _information",
     )
-    calls = coded.selectExpr(
-        "call_id",
-        *keep,
-        f"""CASE WHEN {variants.text_value('error')} = '{ALREADY_REGISTERED_CODE}'
+    return coded.selectExpr(
+        "* EXCEPT (_reply, _error, _information)",
+        f"""CASE WHEN {variants.text_value('_error')} = '{ALREADY_REGISTERED_CODE}'
                  THEN 'already_registered'
-                 WHEN {variants.text_value('information')} = '{ADDED_CODE}' THEN 'added'
+                 WHEN {variants.text_value('_information')} = '{ADDED_CODE}' THEN 'added'
                  ELSE 'failed' END AS outcome""",
     )
-    return calls.distinct()
+
+
+def call_outcomes(replies: DataFrame, *keep: str) -> DataFrame:
+    """Each add call once, with the ``keep`` columns and its outcome."""
+    return with_outcome(replies).selectExpr("call_id", *keep, "outcome").distinct()
 
 
 def reply_summary(replies: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from firmmatch.operators.replies import usable_candidates
 from firmmatch.operators.results import MINIMUM_CONFIDENCE, accept_matches
-from firmmatch.plans.defaults import BLOCK_IDS, RUN_DATE
+from firmmatch.plans.defaults import BLOCK_IDS, REG_ID, RUN_DATE
 from firmmatch.plans.inputs import read_replies
 from firmmatch.service import jobs
 from firmmatch.service.client import Service
-from firmmatch.service.recorded import RecordedService
+from firmmatch.service.recorded import RecordedService, RecordedWatchlists
+from firmmatch.service.watching import watch_companies
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
 from firmmatch.validation import require_block_ids
@@ -87,6 +88,33 @@ def service_watchlist_calls(
     return jobs.change_watchlists(requests, service or _configured(spark), output)
 
 
+def service_watch_companies(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    reg_id: str = REG_ID,
+    duns: str | Sequence[str] | None = None,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+    delete: bool = False,
+    live: bool = False,
+) -> DataFrame:
+    """Put companies on one of the service's watchlists, and tell how each was answered; resumable.
+
+    They are the given ``duns``, or else all accepted matches. The answers are those recorded in
+    ``watchlist_replies`` unless the ``live`` service is asked.
+    """
+    if live:
+        service = _configured(spark)
+    else:
+        service = RecordedWatchlists(read_table(spark, input_dir, "watchlist_replies"))
+    if duns is None:
+        candidates = usable_candidates(read_replies(spark, input_dir))
+        duns = accept_matches(candidates, minimum_confidence).where("accepted")
+    output = Output(spark, output_dir)
+    watch_companies(duns, reg_id, service, output, delete)
+    return output.table("outcomes").read()
+
+
 def _configured(spark: SparkSession) -> Service:
     required = {name: spark.conf.get(_PREFIX + name, None) for name in _REQUIRED_SETTINGS}
     if missing := [_PREFIX + name for name, value in required.items() if not value]:

@@ -36,11 +36,32 @@ class CallsOutstanding(RuntimeError):
         self.outstanding = outstanding
 
 
-def send_calls(calls: DataFrame, service: Service, call_log: VersionedTable) -> DataFrame:
-    """Make the (call_id, method, path) calls that the log has no answer to.
+def send_calls(
+    calls: DataFrame, service: Service, call_log: VersionedTable, skip_failing: bool = False
+) -> DataFrame:
+    """The calls with their ``http_status``, ``body`` and ``replied_at``, after ``attempt_calls``.
+
+    Raises ``CallsOutstanding`` if any of them is still without an answer. With ``skip_failing``,
+    calls that were made and failed are left out instead, provided that the service answered others
+    and no call is waiting to be made at all.
+    """
+    outstanding = attempt_calls(calls, service, call_log)
+    answered = calls.join(answered_calls(call_log), _CALL_COLUMNS)
+    if outstanding:
+        made = call_log.read().where("replied_at IS NOT NULL")
+        never_made = calls.join(made, _CALL_COLUMNS, "left_anti")
+        if not skip_failing or answered.isEmpty() or not never_made.isEmpty():
+            raise CallsOutstanding(outstanding)
+    return answered
+
 
-    Returns all the calls with ``http_status``, ``body`` and ``replied_at``, or raises
-    ``CallsOutstanding`` if any of them is still without an answer.
+def answered_calls(call_log: VersionedTable) -> DataFrame:
+    """The calls of a log that the service has dealt with."""
+    return call_log.read().where("answered").drop("answered", "run")
+
+
+def attempt_calls(calls: DataFrame, service: Service, call_log: VersionedTable) -> int:
+    """Make the (call_id, method, path) calls that the log has no answer to; count those left so.
 
     The calls go out in steps of consecutive ids, and each step's replies are stored before the next
     begins. Calls to one path are made in the order of their ids, and wait for a later run if an
@@ -57,7 +78,7 @@ def send_calls(calls: DataFrame, service: Service, call_log: VersionedTable) ->
 
     pending = calls.select(_CALL_COLUMNS)
     if call_log.exists():
-        pending = pending.join(call_log.read().where("answered"), _CALL_COLUMNS, "left_anti")
+        pending = pending.join(answered_calls(call_log), _CALL_COLUMNS, "left_anti")
     pending, figures = measured(checkpointed, pending, calls="count(1)")
     outstanding = figures["calls"]
     steps = max(ceil(outstanding / (service.connections * service.calls_per_task)), 1)
@@ -77,9 +98,7 @@ def send_calls(calls: DataFrame, service: Service, call_log: VersionedTable) ->
         outstanding -= made - outcome["unanswered"]
         if outcome["unanswered"] == made >= _OUTAGE_CALLS:
             break
-    if outstanding:
-        raise CallsOutstanding(outstanding)
-    return calls.join(call_log.read().where("answered"), _CALL_COLUMNS).drop("answered", "run")
+    return outstanding
 
 
 def _in_steps(calls: DataFrame, steps: int) -> DataFrame:
@@ -95,14 +114,14 @@ def _caller(service: Service) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for batch in batches:
                 replies, times = [], []
                 for method, path in zip(batch["method"].to_pylist(), batch["path"].to_pylist()):
-                    reply = Reply()
+                    reply, time = Reply(), None
                     if path not in blocked and failures_in_a_row < _OUTAGE_CALLS:
-                        reply = connection.call(method, path)
+                        reply, time = connection.call(method, path), datetime.now(UTC)
                         failures_in_a_row = 0 if reply.answered else failures_in_a_row + 1
                     if not reply.answered:
                         blocked.add(path)
                     replies.append(reply)
-                    times.append(datetime.now(UTC))
+                    times.append(time)
                 columns = {
                     "answered": pa.array([reply.answered for reply in replies], pa.bool_()),
                     "http_status": pa.array([reply.status for reply in replies], pa.int32()),

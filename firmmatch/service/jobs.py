@@ -70,12 +70,13 @@ def match_and_cleanse(
 ) -> dict:
     """Take rows of ``source_id`` and the six fields through the service to standard ``results``.
 
-    A row that gives no result is set aside: in ``unanswered`` if a recorded service has no reply to
-    it, otherwise in ``unusable`` with the reply and its status.
+    A row that gives no result is set aside: in ``unusable`` with the reply and its status, or in
+    ``unanswered``. That is where no reply is recorded, or where a live service fails on the row
+    while it answers others; the next run asks again. An outage raises ``CallsOutstanding``.
     """
     require_confidence(minimum_confidence)
     inputs = company_inputs(companies)
-    answers = _answers(inputs, service, output).selectExpr(
+    answers = _answers(inputs, service, output, skip_failing=True).selectExpr(
         "inquiry_id", "body AS response_json", "true AS answered"
     )
     asked = staged(lookup(with_inquiry_id(inputs), answers, ["inquiry_id"]).drop("inquiry_id"))
@@ -125,13 +126,7 @@ def change_watchlists(requests: DataFrame, service: Service, output: Output) ->
     requests go to ``invalid_requests`` and each list's raw members to ``member_lists``.
     """
     output.table("invalid_requests").replace(invalid_requests(requests))
-    calls = valid_requests(requests).selectExpr(
-        "seq AS call_id",
-        "if(is_delete, 'DELETE', 'POST') AS method",
-        f"format_string('{MEMBER_PATH}', {', '.join(map(_path_segment, MEMBER_KEY))}) AS path",
-        *MEMBER_KEY,
-        "is_delete",
-    )
+    calls = member_calls(valid_requests(requests))
     replies = send_calls(calls, service, output.table("call_log")).selectExpr(
         "call_id", *MEMBER_KEY, "body AS reply_json", "replied_at", "is_delete", "http_status"
     )
@@ -146,7 +141,23 @@ def change_watchlists(requests: DataFrame, service: Service, output: Output) ->
     return written
 
 
-def _answers(companies: DataFrame, service: Service | RecordedService, output: Output) -> DataFrame:
+def member_calls(requests: DataFrame) -> DataFrame:
+    """The call that each valid request stands for."""
+    return requests.selectExpr(
+        "seq AS call_id",
+        "if(is_delete, 'DELETE', 'POST') AS method",
+        f"format_string('{MEMBER_PATH}', {', '.join(map(_path_segment, MEMBER_KEY))}) AS path",
+        *MEMBER_KEY,
+        "is_delete",
+    )
+
+
+def _answers(
+    companies: DataFrame,
+    service: Service | RecordedService,
+    output: Output,
+    skip_failing: bool = False,
+) -> DataFrame:
     """The ``body`` and time of the reply to each distinct ``inquiry_id``."""
     inquiries = with_inquiry_id(companies.selectExpr(*INQUIRY_FIELDS).distinct())
     if isinstance(service, RecordedService):
@@ -160,7 +171,7 @@ def _answers(companies: DataFrame, service: Service | RecordedService, output: O
         "'GET' AS method",
         f"format_string('{MATCH_PATH}', concat_ws('&', {', '.join(parameters)})) AS path",
     )
-    return send_calls(calls, service, output.table("call_log"))
+    return send_calls(calls, service, output.table("call_log"), skip_failing)
 
 
 def _download_members(replies: DataFrame, service: Service, output: Output) -> None:

@@ -1,4 +1,4 @@
-"""An archive of match replies in the place of the service, to run a job again without calls."""
+"""Archives of the service's replies in its place, to run a job again without calls."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.operators.keyed import latest
+from firmmatch.operators.watchlists import MEMBER_KEY
 from firmmatch.sources.versioned import VersionedTable
 
 
@@ -17,12 +18,36 @@ class RecordedService:
 
     def answers(self, inquiries: DataFrame, reply_log: VersionedTable) -> DataFrame:
         """Add the replies that the log lacks for these ``inquiry_id`` rows, and return the log."""
-        pending = inquiries.select("inquiry_id")
-        if reply_log.exists():
-            pending = pending.join(reply_log.read(), "inquiry_id", "left_anti")
         recorded = with_inquiry_id(self.responses).selectExpr(
             "inquiry_id", "response_id", "response_json AS body", "requested_at AS replied_at"
         )
-        last = latest(recorded, ["inquiry_id"], ["replied_at", "response_id"])
-        reply_log.append(last.join(pending, "inquiry_id", "left_semi"))
-        return reply_log.read()
+        return _replayed(recorded, "response_id", inquiries.select("inquiry_id"), reply_log)
+
+
+@dataclass(frozen=True)
+class RecordedWatchlists:
+    """Answers a request with the latest of the ``replies`` to the same one, if any.
+
+    They are replies to adds, unless they have a column ``is_delete`` that says otherwise.
+    """
+
+    replies: DataFrame
+
+    def answers(self, requests: DataFrame, reply_log: VersionedTable) -> DataFrame:
+        """Add the replies that the log lacks for these requests, and return the log."""
+        action = "is_delete" if "is_delete" in self.replies.columns else "false AS is_delete"
+        recorded = self.replies.selectExpr(
+            *MEMBER_KEY, action, "call_id", "reply_json AS body", "replied_at"
+        )
+        return _replayed(recorded, "call_id", requests.select(*MEMBER_KEY, "is_delete"), reply_log)
+
+
+def _replayed(
+    recorded: DataFrame, id_column: str, asked: DataFrame, reply_log: VersionedTable
+) -> DataFrame:
+    keys = asked.columns
+    if reply_log.exists():
+        asked = asked.join(reply_log.read(), keys, "left_anti")
+    last = latest(recorded, keys, ["replied_at", id_column])
+    reply_log.append(last.join(asked, keys, "left_semi"))
+    return reply_log.read()

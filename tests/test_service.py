@@ -16,7 +16,8 @@ from firmmatch.schemas import INPUT_COLUMNS, RESULT_COLUMNS
 from firmmatch.service import client, jobs
 from firmmatch.service.calls import CallsOutstanding
 from firmmatch.service.client import Connection, HttpTransport, LoginError, Reply, Service
-from firmmatch.service.recorded import RecordedService
+from firmmatch.service.recorded import RecordedService, RecordedWatchlists
+from firmmatch.service.watching import watch_companies
 from firmmatch.sources.output import Output
 from tests import fake_service
 from tests.conftest import Stopped
@@ -216,6 +217,49 @@ def test_a_live_service_is_asked_once_per_inquiry_and_only_for_valid_input(spark
     assert "candidateMaximumQuantity=1&" in call
 
 
+def test_an_inquiry_that_always_fails_is_set_aside_but_an_outage_is_not(spark, output, remote):
+    names = [f"Firm {number}" for number in range(49)] + ["Poison"]
+    companies = table("company_records", *({"name": name} for name in names))
+    remote.fail_on("GET")
+    with pytest.raises(CallsOutstanding, match="^50 calls"):
+        jobs.match_and_cleanse(companies, remote.service, output, graded=False)
+    remote.fail_on("Poison")
+    report = jobs.match_and_cleanse(companies, remote.service, output, graded=False)
+    assert report == {"unanswered": 1, "unusable": 49, "result_rows": 0}
+    assert values(output.table("unanswered").read(), "name") == [("Poison",)]
+
+
+def test_a_list_of_ids_goes_out_in_its_order_and_only_unanswered_ones_again(spark, output, remote):
+    ids = ["z", "slow", " ", "a", "z", "m"]
+    remote.fail_on("slow")
+    report = watch_companies(ids, "r", remote.service, output, delete=True)
+    assert (report["processed"], report["deleted"], report["unanswered"]) == (3, 3, 1)
+    remote.fail_on("")
+    assert watch_companies(ids[::-1], "r", remote.service, output, delete=True)["deleted"] == 4
+    sent = [f"DELETE /monitoring/registrations/r/duns/{duns}" for duns in "z slow a m slow".split()]
+    assert remote.calls() == sent
+
+    with pytest.raises(ValueError, match="new output folder"):
+        watch_companies("a", "r", remote.service, output)
+    for numbers in (7, ["a", 7], frame("duns long", [(7,)])):
+        with pytest.raises(TypeError, match="must be text"):
+            watch_companies(numbers, "r", remote.service, Output(spark))
+    assert remote.calls() == sent
+
+
+def test_recorded_replies_answer_a_column_of_ids(spark, output):
+    added, known = '{"information": {"code": "21113"}}', '{"error": {"errorCode": "21012"}}'
+    calls = zip("rrrrs", "aabcd", ["{", added, known, None, added])
+    columns = "reg_id", "duns", "reply_json"
+    replies = table("watchlist_replies", *(dict(zip(columns, call)) for call in calls))
+    ids = frame("match_duns string", zip([*"aabcdA ", "", None]))
+    report = watch_companies(ids, "r", RecordedWatchlists(replies), output, column="match_duns")
+    assert (report["added"], report["already_registered"], report["processed"]) == (1, 1, 2)
+    expected = [("a", added, "added"), ("b", known, "already_registered"), ("c", None, "failed")]
+    expected += [(duns, None, "unanswered") for duns in "dA"]
+    assert_rows(output.table("outcomes").read(), [("r", *row) for row in expected])
+
+
 def test_no_request_for_a_member_overtakes_an_unanswered_one(spark, output, remote):
     requests = table(
         "watchlist_requests",
