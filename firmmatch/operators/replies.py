@@ -72,13 +72,18 @@ def parse_replies(
     are only read if asked for, which makes no difference to the status.
     """
     require_columns(responses, [column])
+    parsed = with_json_object(responses, column, reply_fields(components), "response")
+    return with_status(parsed, strict)
+
+
+def reply_fields(components: bool) -> dict[str, str]:
+    """The declared shape of a reply: the SQL type of each of its keys."""
     quality = _QUALITY.format(*(_COMPONENTS if components else _UNREAD_COMPONENTS))
     candidate = f"struct<organization {_ORGANIZATION}, matchQualityInformation {quality}>"
-    fields = {
+    return {
         "error": "struct<errorCode string, errorMessage string>",
         "matchCandidates": f"array<{candidate}>",
     }
-    return with_status(with_json_object(responses, column, fields, "response"), strict)
 
 
 def with_status(responses: DataFrame, strict: bool = False) -> DataFrame:

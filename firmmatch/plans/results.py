@@ -9,6 +9,7 @@ from firmmatch.jobs import results as jobs
 from firmmatch.jobs.backfill import backfill_results, reconciliation
 from firmmatch.operators import replies
 from firmmatch.operators.results import MINIMUM_CONFIDENCE
+from firmmatch.operators.shapes import ShapeAudit
 from firmmatch.plans.defaults import RUN_DATE
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
@@ -102,3 +103,13 @@ def parse_responses(
 def match_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the per-field ratings and profile values behind each match, which the result drops."""
     return replies.match_components(read_table(spark, input_dir, "match_responses"))
+
+
+def reply_shape_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count every JSON path and type in the replies by day, and trace values of a wrong type."""
+    output = Output(spark, output_dir)
+    audit = ShapeAudit(read_table(spark, input_dir, "match_responses"))
+    output.report(wrong_values=output.table("wrong_values").replace(audit.wrong_values()))
+    return output.publish("paths", audit.daily_counts())
