@@ -50,6 +50,11 @@ def with_inquiry_id(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{text.inquiry_id()} AS inquiry_id")
 
 
+def standardized_inquiries(companies: DataFrame) -> DataFrame:
+    """The ``inquiry_id`` and the comparable form of each distinct inquiry."""
+    return standardize(with_inquiry_id(companies.select(*INQUIRY_FIELDS).distinct()), "inquiry_id")
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record, however often it was delivered."""
     return company_inputs(records, "record_id").distinct()

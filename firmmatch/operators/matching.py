@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from firmmatch.functions import text
 from firmmatch.functions.similarity import agrees, rating, similarity
 from firmmatch.operators.blocking import KEY_COLUMNS, DirectoryIndex, candidate_pairs, match_keys
-from firmmatch.operators.inputs import company_inputs, standardize, with_inquiry_id
+from firmmatch.operators.documents import with_computed_once
+from firmmatch.operators.inputs import STANDARD_FIELDS, company_inputs, standardize, with_inquiry_id
 from firmmatch.operators.joins import lookup, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.replies import with_status
@@ -27,6 +28,9 @@ ADDRESS_SLOTS = {
     "MG_PostCode": "std_postcode",
 }
 
+# What the name adds to a pair's confidence, beside 1 for each address field that agrees.
+EQUAL_NAME, CLOSE_NAME, OTHER_NAME = 5, 3, -1
+
 SCORE_COLUMNS = ("match_grade", "name_score", "confidence_code")
 
 _BEST_FIRST = "PARTITION BY inquiry_id ORDER BY confidence_code DESC, name_score DESC"
@@ -65,11 +69,25 @@ def score_candidates(pairs: DataFrame) -> DataFrame:
 
     slots = ", ".join(slot if slot in letters else "'Z'" for slot in GRADE_COMPONENTS)
     agreeing = " + ".join(f"int({agrees(slot)})" for slot in ADDRESS_SLOTS)
+    by_name = f"""CASE MG_Name WHEN 'A' THEN {EQUAL_NAME} WHEN 'B' THEN {CLOSE_NAME}
+                               ELSE {OTHER_NAME} END"""
     return rated.selectExpr(
         "*",
         f"concat({slots}) AS match_grade",
-        f"""greatest(1, {agreeing} + CASE MG_Name WHEN 'A' THEN 5 WHEN 'B' THEN 3 ELSE -1 END)
-            AS confidence_code""",
+        f"greatest(1, {agreeing} + {by_name}) AS confidence_code",
+    )
+
+
+def score_pairs(pairs: DataFrame, inquiries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give stored (inquiry_id, duns) pairs both sides' standardized fields and their scores.
+
+    Filtering on the scores does not compute them again.
+    """
+    listed = entries.selectExpr("duns", *(f"{own} AS entry_{own}" for own in STANDARD_FIELDS))
+    both = splittable_join(lookup(pairs, listed, ["duns"]), inquiries, ["inquiry_id"])
+    scores = f"struct({', '.join(SCORE_COLUMNS)})"
+    return with_computed_once(score_candidates(both), _scores=scores).select(
+        *both.columns, "_scores.*"
     )
 
 
@@ -106,9 +124,14 @@ def match_companies(inputs: DataFrame, index: DirectoryIndex, k: int = 1) -> Dat
 
     It lists the ``k`` best entries as stored, best first, and is empty if there is no pair.
     """
-    require_columns(index.directory, ENTRY_FIELDS)
     best = best_candidates(scored_inquiries(inputs, index), k)
-    entries = index.directory.selectExpr("duns", *ENTRY_FIELDS)
+    return with_response(inputs, best, index.directory)
+
+
+def with_response(inputs: DataFrame, best: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add the ``response`` and status for the inquiries' best pairs, however they were found."""
+    require_columns(directory, ENTRY_FIELDS)
+    entries = directory.selectExpr("duns", *ENTRY_FIELDS)
     answers = aggregate(
         splittable_join(best, entries, ["duns"], "inner"),
         ["inquiry_id"],
@@ -125,8 +148,12 @@ def match_companies(inputs: DataFrame, index: DirectoryIndex, k: int = 1) -> Dat
 def shortlist(records: DataFrame, index: DirectoryIndex, k: int) -> DataFrame:
     """The ``k`` best entries of each record, however low their confidence."""
     inputs = company_inputs(records, "record_id")
-    asked = with_inquiry_id(inputs).selectExpr("record_id", "inquiry_id").distinct()
-    best = best_candidates(scored_inquiries(inputs, index), k)
+    return record_candidates(inputs, best_candidates(scored_inquiries(inputs, index), k))
+
+
+def record_candidates(records: DataFrame, best: DataFrame) -> DataFrame:
+    """The best pairs of inquiries as those of the records that ask them; copies count once."""
+    asked = with_inquiry_id(records).selectExpr("record_id", "inquiry_id").distinct()
     return lookup(asked, best, ["inquiry_id"], "inner").selectExpr(
         "record_id", "candidate_no", "duns", "confidence_code", "name_score"
     )
