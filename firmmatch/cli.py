@@ -18,6 +18,7 @@ from firmmatch.plans import (
     onboarding,
     reports,
     results,
+    searches,
     service,
     steps,
     streams,
@@ -27,8 +28,8 @@ from firmmatch.session import session_builder
 from firmmatch.sources.output import Output
 
 _MODULES = (
-    results, matching, onboarding, accounts, companies, watchlists, reports, learning, streams,
-    service, grading, steps,
+    results, matching, searches, onboarding, accounts, companies, watchlists, reports, learning,
+    streams, service, grading, steps,
 )
 
 _FOLDERS = {
@@ -45,6 +46,7 @@ _OPTIONS = {
     str | None: {},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     str | Sequence[str] | None: {"nargs": "+"},
     Sequence[date]: {"nargs": "+", "type": date.fromisoformat},
 }

@@ -23,9 +23,25 @@ def cleaned(text: str) -> str:
     return f"nullif(trim(regexp_replace(upper({text}), r'[^{_LETTER_OR_DIGIT}]+', ' ')), '')"
 
 
+def spelling(text: str) -> str:
+    """Like ``cleaned``, but a combining mark stays with its letter and does not end the word."""
+    separators = rf"r'[^{_LETTER_OR_DIGIT}\p{{M}}]+'"
+    return f"nullif(trim(regexp_replace(upper({text}), {separators}, ' ')), '')"
+
+
+def base_letters(text: str) -> str:
+    """The text as it compares, groups and joins without regard to case and accents."""
+    return f"collate({text}, 'UNICODE_CI_AI')"
+
+
+def without_legal_form(cleaned_name: str) -> str:
+    """A cleaned name without a closing legal form, unless that is its only word."""
+    return f"regexp_replace({cleaned_name}, ' (?:{'|'.join(LEGAL_FORMS)})$', '')"
+
+
 def standard_name(name: str) -> str:
-    """The cleaned name without a closing legal form, unless that is its only word."""
-    return f"regexp_replace({cleaned(name)}, ' (?:{'|'.join(LEGAL_FORMS)})$', '')"
+    """The name as matching compares it: cleaned, and without its legal form."""
+    return without_legal_form(cleaned(name))
 
 
 def standard_postcode(postcode: str) -> str:

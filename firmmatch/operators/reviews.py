@@ -9,6 +9,7 @@ from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.operators.joins import lookup, splittable_join
 from firmmatch.operators.keyed import aggregate, latest, with_null_row
 from firmmatch.operators.matching import best_candidates, rank_candidates, scored_inquiries
+from firmmatch.operators.neighbourhood import WINDOW, with_second_search
 from firmmatch.operators.replies import parse_replies, usable_candidates
 from firmmatch.operators.results import (
     MINIMUM_CONFIDENCE,
@@ -141,11 +142,7 @@ def matcher_quality(
 
     Only the reviewed inquiries are matched, and the replies' JSON is not read.
     """
-    listed = splittable_join(verdicts(reviews), index.directory, ["duns"], "left_semi")
-    inquiries = responses.selectExpr("response_id", *INQUIRY_FIELDS).distinct()
-    stored = splittable_join(listed, inquiries, ["response_id"], "inner")
-    reviewed = checkpointed(with_inquiry_id(stored))
-
+    reviewed = _reviewed_inquiries(responses, reviews, index.directory)
     ranked = accept_matches(rank_candidates(scored_inquiries(reviewed, index)), minimum_confidence)
     reached = ranked.selectExpr("inquiry_id", "duns", "accepted AND candidate_no = 1 AS chosen")
     return aggregate(
@@ -158,6 +155,30 @@ def matcher_quality(
     ).selectExpr("*", _PRECISION, "try_divide(true_accepts, confirmed) AS match_recall")
 
 
+def recovery_gain(
+    responses: DataFrame,
+    reviews: DataFrame,
+    index: DirectoryIndex,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+    window: int = WINDOW,
+) -> DataFrame:
+    """Per country, the confirmed pairs that the keys accept, and what a second search adds.
+
+    ``gained`` counts its confirmed answers and ``false_gains`` its refuted ones.
+    """
+    reviewed = _reviewed_inquiries(responses, reviews, index.directory)
+    best = with_second_search(reviewed.drop("inquiry_id"), index, minimum_confidence, window)
+    chosen = accept_matches(best, minimum_confidence).where("accepted")
+    return aggregate(
+        lookup(reviewed, chosen.select("inquiry_id", "duns", "recovered"), ["inquiry_id", "duns"]),
+        [f"{text.cleaned('country')} AS country"],
+        confirmed="count_if(verdict)",
+        found_by_keys="count_if(verdict AND NOT recovered)",
+        gained="count_if(verdict AND recovered)",
+        false_gains="count_if(NOT verdict AND recovered)",
+    )
+
+
 def service_agreement(
     responses: DataFrame, index: DirectoryIndex, minimum_confidence: int = MINIMUM_CONFIDENCE
 ) -> DataFrame:
@@ -183,3 +204,13 @@ def service_agreement(
         replies="count(1)",
         accounts="count(DISTINCT source_id)",
     )
+
+
+def _reviewed_inquiries(
+    responses: DataFrame, reviews: DataFrame, directory: DataFrame
+) -> DataFrame:
+    """The verdicts on listed companies, each with the inquiry that it answers."""
+    listed = splittable_join(verdicts(reviews), directory, ["duns"], "left_semi")
+    inquiries = responses.selectExpr("response_id", *INQUIRY_FIELDS).distinct()
+    stored = splittable_join(listed, inquiries, ["response_id"], "inner")
+    return checkpointed(with_inquiry_id(stored))

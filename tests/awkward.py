@@ -103,7 +103,8 @@ class AwkwardTables:
         return {**self.pick(self.companies), "source_id": self.pick([None, *range(-1, 130)])}
 
     def record(self, number: int) -> dict:
-        sent = {"source_system": self.pick([None, "", "a"]), "submitted_at": self.instant()}
+        systems = [None, "", "crm" if number % 2 else "billing"]
+        sent = {"source_system": self.pick(systems), "submitted_at": self.instant()}
         return {"record_id": number, **self.inquiry(), **sent}
 
     def entry(self, duns: str) -> dict:

@@ -3,10 +3,12 @@
 import re
 import unicodedata
 from collections import Counter
+from functools import cache
 
 LEGAL_FORMS = "LTD LIMITED INC LLC PLC BV GMBH CORP CO".split()
 
 
+@cache
 def edit_distance(left: str, right: str) -> int:
     row = list(range(len(right) + 1))
     for i, a in enumerate(left, start=1):
@@ -67,3 +69,26 @@ def scored_pairs(records: list[dict], entries: list[dict], max_block: int) -> li
                 shared = (kind in kinds for kind in ("name", "postcode", "city_name"))
                 pairs.append((record["record_id"], entry["duns"], *shared, *scores(record, entry)))
     return pairs
+
+
+def best_pairs(pairs: list[tuple], k: int, minimum_confidence: int = 1) -> list[tuple]:
+    """(record_id, candidate_no, duns, confidence, name score) of the best ``scored_pairs``."""
+    places, best = Counter(), []
+    for record_id, duns, *_, score, confidence in sorted(pairs, key=_best_first):
+        places[record_id] += 1
+        if places[record_id] <= k and confidence >= minimum_confidence:
+            best.append((record_id, places[record_id], duns, confidence, score))
+    return best
+
+
+def greedy_links(pairs: list[tuple]) -> list[tuple]:
+    """(left, right, confidence, name score) from one pass over the ``scored_pairs``."""
+    links = []
+    for left, right, *_, score, confidence in sorted(pairs, key=_best_first):
+        if all(left != link[0] and right != link[1] for link in links):
+            links.append((left, right, confidence, score))
+    return links
+
+
+def _best_first(pair: tuple) -> tuple:
+    return -pair[-1], -pair[-2], *pair[:2]
