@@ -1,10 +1,8 @@
-import random
 import re
 from collections import Counter
 
 import pytest
 
-from firmmatch.llm import simhash
 from firmmatch.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from firmmatch.llm.queries import benchmark_leaks
 from tests.llm.texts import documents, edited, prose, stored_rows, with_clashing_columns, with_ids
@@ -38,26 +36,6 @@ def leaks(texts: list[str], benchmark: list[str]) -> dict[tuple[int, int], float
     return {pair: similarity for pair, similarity in found.items() if similarity >= 0.8}
 
 
-@pytest.mark.parametrize("most", [1, 5, 20, 63])
-def test_a_fingerprint_has_the_majority_of_each_bit(spark, most):
-    chooser = random.Random(most)
-    sets = [[chooser.getrandbits(64) - 2**63 for _ in range(size)] for size in range(most + 1)]
-    rows = simhash.with_fingerprint(frame("hashes array<long>", zip(sets)), "hashes", most)
-    for hashes, fingerprint in values(rows):
-        for bit in range(64):
-            assert fingerprint >> bit & 1 == (2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-
-
-@pytest.mark.parametrize("radius", [3, 7, 11])
-def test_the_blocks_find_every_fingerprint_within_the_radius(spark, radius):
-    chooser = random.Random(radius)
-    noise = [sum(1 << bit for bit in chooser.sample(range(63), radius)) for _ in range(500)]
-    fingerprints = frame("fingerprint long", zip([0, *noise]))
-    keys = values(fingerprints, "fingerprint", simhash.block_keys("9"))
-    indexed = {key ^ flips for key in dict(keys)[0] for flips in simhash.key_variations(radius)}
-    assert all(indexed.intersection(own) for _, own in keys)
-
-
 def test_the_run_equals_brute_force_and_needs_no_python(spark, tables, assert_native):
     texts = [row["text"] for row in stored_rows(tables, "documents")]
     expected = leaks(texts, [row["text"] for row in stored_rows(tables, "benchmark")])
@@ -70,7 +48,7 @@ def test_the_run_equals_brute_force_and_needs_no_python(spark, tables, assert_na
 def test_items_of_every_length_are_found_at_every_place_by_a_divided_index(spark):
     benchmark = [prose(size, size, "de") for size in (*range(5, 70), 150)]
     texts = [f"{prose(n, n % 9)} {benchmark[n // 9]} {prose(-n, n % 2)}" for n in range(9 * 66)]
-    found = benchmark_matches(documents(*texts), items(*benchmark), max_broadcast_keys=30_000)
+    found = benchmark_matches(documents(*texts), items(*benchmark), max_broadcast_keys=300)
     expected = [(n, n // 9, n % 9, 1.0) for n in range(len(texts))]
     assert_rows(found, expected, "doc_id", "item_id", "first_word", "similarity")
 
@@ -85,8 +63,7 @@ def test_edited_items_are_found_and_shared_wording_is_not(spark):
     similarities = {row[:2]: row[2] for row in values(found, "doc_id", "item_id", "similarity")}
     expected = leaks(texts, benchmark)
     assert len(expected) == 40
-    assert len(similarities) >= 0.95 * len(expected)
-    assert similarities == pytest.approx({pair: expected[pair] for pair in similarities})
+    assert similarities == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("options", [{}, {"max_broadcast_keys": 150}], ids=["whole", "divided"])
