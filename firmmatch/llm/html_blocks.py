@@ -9,7 +9,11 @@ from itertools import accumulate
 from typing import NamedTuple
 
 # Where the markup says that a block lies, from the least to the most likely place for main text.
-FURNITURE, FORM, UNMARKED, CONTENT, MAIN, ARTICLE = range(6)
+FURNITURE, FORM, UNMARKED, CONTENT, ARTICLE = range(5)
+
+# The part of a page that all marked content outside articles belongs to.
+_CONTENT_PART = -1
+_CLAIM_FACTOR = 3
 
 # Elements that begin and end a block, that have no end tag, and that a sibling's start ends.
 _BLOCKS = frozenset(
@@ -18,6 +22,7 @@ _BLOCKS = frozenset(
     section summary table td th tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 # Elements that show no running text.
 _UNSEEN = frozenset(
@@ -27,13 +32,22 @@ _UNSEEN = frozenset(
 # Elements, and words in a class, id or role, that mark furniture or content.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
-    gdpr header legal masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo rail related replies reply responses share side sidebar signup social sponsor sponsored
-    subscribe teaser topbar widget""".split()
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation
+    newsletter pagination popup promo sidebar signup sponsored subscribe teaser topbar
+    widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that name furniture when they stand alone, but may be the subject in "side-effects".
+_DOUBTFUL_WORDS = frozenset(
+    """alert banner copyright disclaimer discussion foot legal notice rail related replies reply
+    responses share side social sponsor""".split()
+)
+# Words that add nothing to what a name says an element is.
+_FILLER_WORDS = frozenset(
+    """area articles bar block bottom box buttons col column container icons inner left links list
+    page panel posts right section site slot stories top wrap wrapper""".split()
+)
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # In "has-sidebar" or "page-with-ads", the rest of the name does not say what the element is.
@@ -43,14 +57,30 @@ _PUNCTUATION = re.compile(r"[.,;:!?()\"]")
 
 
 class Block(NamedTuple):
-    """``parent`` numbers the element around the block's own, so that siblings can be told."""
+    """``parent`` numbers the element around the block's own, so that siblings can be told.
+
+    ``part`` tells apart each article, all other marked content, and the unmarked rest, which is 0.
+    One part of a page is its story. ``hint`` is 1 where the markup speaks for the block, -1 where
+    it casts doubt on it, and else 0.
+    """
 
     text: str
     link_density: float
     stop_word_density: float
-    zone: int
     parent: int
-    is_heading: bool
+    heading_level: int
+    part: int
+    hint: int
+    in_story: bool = False
+
+
+class _Naming(NamedTuple):
+    """What the class, id and role of an element suggest that it is."""
+
+    furniture: bool = False
+    doubtful: bool = False
+    content: bool = False
+    header: bool = False
 
 
 class _Element(NamedTuple):
@@ -61,28 +91,55 @@ class _Element(NamedTuple):
     unseen: bool = False
     linked: bool = False
     heading_zone: int | None = None
+    part: int = 0
+    doubtful: bool = False
 
 
 def page_blocks(html: str, stop_words: Container[str], shortest_article: int) -> list[Block]:
-    """The blocks of a page in order, however badly its tags are nested.
+    """The blocks of a page in order, however badly its tags are nested, without its furniture.
 
     A page whose article turns out to lie in what looks like furniture is cut a second time.
     """
     cutter = _Cutter(stop_words).read(html)
     if wrappers := cutter.wrappers(shortest_article):
         cutter = _Cutter(stop_words, wrappers).read(html)
-    return cutter.blocks
+    blocks = [block for block, zone in zip(cutter.blocks, cutter.zones) if zone >= UNMARKED]
+    return _with_story(blocks, cutter.parts_in_main)
+
+
+def _with_story(blocks: list[Block], parts_in_main: set[int]) -> list[Block]:
+    """The story is the part with the most unlinked text; a title or a main element adds weight.
+
+    A story that has one of these casts doubt on the other articles and the unmarked rest, if they
+    do not. No part is doubted for its size.
+    """
+    claims = parts_in_main, {block.part for block in blocks if block.heading_level == 1}
+    weights = Counter()
+    for block in blocks:
+        factor = _CLAIM_FACTOR ** sum(block.part in claim for claim in claims)
+        weights[block.part] += factor * len(block.text) * (1 - block.link_density)
+    story = max(weights, key=weights.get, default=0)
+
+    def hint(block: Block) -> int:
+        if block.part == story:
+            return block.hint or int(story != 0)
+        outranked = any(story in claim and block.part not in claim for claim in claims)
+        return block.hint or -int(outranked and block.part != _CONTENT_PART)
+
+    return [block._replace(hint=hint(block), in_story=block.part == story) for block in blocks]
 
 
 class _Cutter(HTMLParser):
     def __init__(self, stop_words: Container[str], wrappers: Container[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
+        self.zones: list[int] = []
+        self.parts_in_main: set[int] = set()
         self._stop_words, self._wrappers = stop_words, wrappers
         self._path, self._open = [_Element()], Counter()
         self._pieces, self._linked = [], 0
         self._elements, self._after_break = 0, False
-        # The blocks at which forms and elements named as furniture begin and end, and the titles.
+        # The blocks at which possible wrappers begin and end, and the titles.
         self._begins, self._ends, self._titles = {}, {}, []
 
     def read(self, html: str) -> "_Cutter":
@@ -93,19 +150,13 @@ class _Cutter(HTMLParser):
         return self
 
     def wrappers(self, shortest_article: int) -> set[int]:
-        """The forms and named furniture that hold a title and most of the page's unlinked text.
-
-        A page that marks its content elsewhere has none.
-        """
-        if any(block.zone >= CONTENT for block in self.blocks):
-            return set()
+        """The forms, and elements named as both furniture and content, that hold a titled text."""
         before = [0, *accumulate(len(b.text) * (1 - b.link_density) for b in self.blocks)]
-        enough = max(before[-1] / 2, shortest_article)
 
         def wraps(number: int) -> bool:
             begin, end = self._begins[number], self._ends.get(number, len(self.blocks))
             titled = bisect_left(self._titles, begin) < bisect_left(self._titles, end)
-            return titled and before[end] - before[begin] > enough
+            return titled and before[end] - before[begin] > shortest_article
 
         return set(filter(wraps, self._begins))
 
@@ -147,54 +198,78 @@ class _Cutter(HTMLParser):
             words = _PUNCTUATION.sub(" ", text.lower()).split()
             stop_words = sum(map(self._stop_words.__contains__, words)) / max(len(words), 1)
             element = self._path[-1]
-            heading = any(self._open[tag] for tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
-            zone = element.heading_zone if heading and element.heading_zone else element.zone
-            if self._open["h1"]:
+            level = next((int(tag[1]) for tag in _HEADINGS if self._open.get(tag)), 0)
+            zone = element.heading_zone if level and element.heading_zone else element.zone
+            if level == 1:
                 self._titles.append(len(self.blocks))
-            self.blocks.append(
-                Block(text, self._linked / len(text), stop_words, zone, element.parent, heading)
-            )
+            if self._open.get("main"):
+                self.parts_in_main.add(element.part)
+            place = element.parent, level, element.part, -int(element.doubtful)
+            self.blocks.append(Block(text, self._linked / len(text), stop_words, *place))
+            self.zones.append(zone)
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def _child(self, tag: str, attributes: dict) -> _Element:
         around = self._path[-1]
-        words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+        named = attributes and tag not in ("html", "body") and not self._open["pre"]
+        naming = _naming(attributes) if named else _Naming()
         hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
         unseen = around.unseen or tag in _UNSEEN or bool(hidden)
-        named_furniture = not words.isdisjoint(_FURNITURE_WORDS) and not self._open["pre"]
         if tag not in _BLOCKS:
-            linked = "href" in attributes if tag == "a" else around.linked
-            return around._replace(tag=tag, unseen=unseen or named_furniture, linked=linked)
+            # Inline furniture weighs against its block as a link does, and is never cut out of it.
+            linked = "href" in attributes if tag == "a" else around.linked or naming.furniture
+            return around._replace(tag=tag, unseen=unseen, linked=linked)
 
         self._elements += 1
         number, acts_as = self._elements, tag
         if number in self._wrappers:
-            words, acts_as = words - _FURNITURE_WORDS, "div" if tag == "form" else tag
-        elif named_furniture or tag == "form":
+            naming, acts_as = _Naming(content=naming.content), "div" if tag == "form" else tag
+        elif tag == "form" or naming.furniture and (naming.content or tag == "article"):
             self._begins[number] = len(self.blocks)
 
         # An article's own header is furniture, but for the article's title in it.
-        titled = around.zone >= CONTENT and (tag == "header" or "header" in words)
+        titled = around.zone >= CONTENT and (tag == "header" or naming.header)
         heading_zone = around.zone if titled else around.heading_zone
-        zone = _zone(acts_as, words, around.zone)
-        return _Element(tag, zone, number, around.number, unseen, around.linked, heading_zone)
+        zone, part = _zone(acts_as, naming, around.zone), around.part
+        doubtful = around.doubtful or naming.doubtful
+        if zone > max(around.zone, UNMARKED):
+            part, doubtful = number if zone == ARTICLE else _CONTENT_PART, naming.doubtful
+        return _Element(
+            tag, zone, number, around.number, unseen, around.linked, heading_zone, part, doubtful
+        )
 
 
-def _zone(tag: str, words: set[str], around: int) -> int:
+def _zone(tag: str, naming: _Naming, around: int) -> int:
     if tag == "main":
-        return max(around, MAIN)
-    if around == FURNITURE or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+        return max(around, CONTENT)
+    if around == FURNITURE or tag in _FURNITURE_TAGS or naming.furniture:
         return FURNITURE
     if tag == "form":
         return FORM
     # An article may lie in a form that wraps the whole page. In another article, it is a comment.
     if tag == "article":
         return FURNITURE if around == ARTICLE else ARTICLE
-    if around == UNMARKED and tag in ("div", "section", "td") and words & _CONTENT_WORDS:
+    if around == UNMARKED and tag in ("div", "section", "td") and naming.content:
         return CONTENT
     return around
 
 
-def _name_words(attributes: dict) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", names))}
+def _naming(attributes: dict) -> _Naming:
+    """An id is often made of a heading's words, so it names furniture only if all of them do."""
+
+    def words(name: str) -> set[str]:
+        return {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", name))}
+
+    def is_furniture(name: set[str]) -> bool:
+        telling = name - _FILLER_WORDS - _CONTENT_WORDS
+        return bool(telling) and not telling - _FURNITURE_WORDS - _DOUBTFUL_WORDS
+
+    listed = f"{attributes.get('class') or ''} {attributes.get('role') or ''}".split()
+    classes, identity = list(map(words, listed)), words(attributes.get("id") or "")
+    of_classes = set().union(*classes)
+    return _Naming(
+        bool(of_classes & _FURNITURE_WORDS) or any(map(is_furniture, [*classes, identity])),
+        doubtful=bool(of_classes & _DOUBTFUL_WORDS or identity & _FURNITURE_WORDS),
+        content=bool((of_classes | identity) & _CONTENT_WORDS),
+        header="header" in of_classes | identity,
+    )

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from firmmatch.llm.corpus import once
 from firmmatch.llm.features import portions
-from firmmatch.llm.html_blocks import CONTENT, MAIN, UNMARKED, Block, page_blocks
+from firmmatch.llm.html_blocks import Block, page_blocks
 from firmmatch.validation import require_columns
 
 # The commonest function words of English, French, German and Spanish.
@@ -29,7 +29,9 @@ STOP_WORDS = frozenset(
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
 
-_BLOCK_TYPES = [pa.string(), pa.float64(), pa.float64(), pa.int32(), pa.int32(), pa.bool_()]
+_BAD, _SHORT, _LIKELY, _GOOD = range(4)
+
+_BLOCK_TYPES = [pa.string(), *[pa.float64()] * 2, *[pa.int32()] * 4, pa.bool_()]
 _BLOCK_LIST = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES)))
 
 
@@ -51,10 +53,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. Scripts,
     styles and what the markup calls menus, headers, footers, sidebars, notices, adverts, forms or
-    comments do not count, unless a form or an element of such a name wraps the title and most of
-    the text. A page of any length is read whole; one that is null, empty or all boilerplate gives
-    an empty text. Every row and its other columns are kept, repeated rows too, but that an input
-    column named ``text`` is replaced.
+    comments do not count, unless a form or an element that is also named as content wraps a titled
+    text. All other blocks are judged by the rules, to which the markup only gives hints.
+
+    A page of any length is read whole; one that is null, empty or all boilerplate gives an empty
+    text. Every row and its other columns are kept, repeated rows too, but that an input column
+    named ``text`` is replaced.
     """
     require_columns(pages, ["html"])
     blocks_of = partial(page_blocks, stop_words=rules.stop_words, shortest_article=rules.long)
@@ -65,50 +69,34 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         return pa.concat_arrays([pa.array(part, _BLOCK_LIST) for part in parts])
 
     cut_pages = pages.withColumn("text", cut(F.expr("make_valid_utf8(coalesce(html, ''))")))
-    labelled = _first_pass(once(F.col("text"), _in_question), rules)
+    labelled = _first_pass(F.col("text"), rules)
     kept = once(labelled, _second_pass)
     return cut_pages.withColumn("text", F.array_join(kept["text"], "\n")).drop("html")
 
 
-def _in_question(blocks: Column) -> Column:
-    """All blocks but furniture; an article does not displace other parts marked as content.
-
-    Unmarked blocks are left out where articles and the main element hold a third of the unlinked
-    text or more, which a teaser beside a story does not.
-    """
-
-    def unlinked_text(lowest: int) -> Column:
-        def add(total: Column, block: Column) -> Column:
-            own = F.length(block.text) * (1 - block.link_density)
-            return total + F.when(block.zone >= lowest, own).otherwise(0)
-
-        return F.aggregate(blocks, F.lit(0.0), add)
-
-    def within(lowest: Column) -> Column:
-        return F.filter(blocks, lambda block: block.zone >= lowest)
-
-    marks_its_story = 3 * unlinked_text(MAIN) >= unlinked_text(UNMARKED)
-    return once(F.when(marks_its_story, CONTENT).otherwise(UNMARKED), within)
-
-
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:
-    """Label blocks ``good`` or ``bad``, or leave them undecided as ``likely`` or ``short``.
+    """Label every block good or bad, or leave it undecided as likely or short.
 
-    Inside the part that a page marks as its main one, only links make a block bad: tables, code and
-    other languages have few stop words too.
+    In a story that the page marks, only links make a block bad: tables, code and other languages
+    have few stop words too. A block that the markup casts doubt on is put one label lower.
     """
 
     def labelled(block: Column, place: Column) -> Column:
-        length, marked = F.length(block.text), block.zone >= CONTENT
-        most_links = F.when(marked, rules.max_link_density_in_article)
+        length, favoured = F.length(block.text), block.hint > 0
         prose = (length >= rules.long) & (block.stop_word_density >= rules.many_stop_words)
+        measured = (
+            F.when(prose, _GOOD)
+            .when(favoured, _LIKELY)
+            .when(length < rules.short, _SHORT)
+            .when(block.stop_word_density >= rules.few_stop_words, _LIKELY)
+            .otherwise(_BAD)
+        )
+        most_links = F.when(favoured, rules.max_link_density_in_article)
+        lowest = F.when(block.in_story & (block.heading_level > 0), _SHORT).otherwise(_BAD)
         label = (
-            F.when(block.link_density > most_links.otherwise(rules.max_link_density), "bad")
-            .when(prose, "good")
-            .when(marked, "likely")
-            .when(length < rules.short, "short")
-            .when(block.stop_word_density >= rules.few_stop_words, "likely")
-            .otherwise("bad")
+            F.when(block.link_density > most_links.otherwise(rules.max_link_density), _BAD)
+            .when(block.hint < 0, F.greatest(measured - 1, lowest))
+            .otherwise(measured)
         )
         return block.withField("label", label).withField("place", place)
 
@@ -116,42 +104,49 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
 
 
 def _second_pass(blocks: Column) -> Column:
-    """The good blocks, and the undecided ones that inherit that label.
-
-    The ends of the page count as bad neighbours. They count as good where it begins or ends with
-    its main part, or has no good block at all, so that a page of short paragraphs keeps them.
-    """
+    """The good blocks, and the undecided ones that inherit that label."""
 
-    def neighbour(place: Column, good: Column, parent: Column) -> Column:
-        return F.struct(place.alias("place"), good.alias("good"), parent.alias("parent"))
+    def neighbour(place: Column, good: Column, parent: Column, part: Column) -> Column:
+        fields = {"place": place, "good": good, "parent": parent, "part": part}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def end(place: Column, outermost: Column) -> Column:
-        no_prose = ~F.exists(blocks, lambda block: block.label == "good")
-        in_main_part = F.get(blocks, outermost).zone >= CONTENT
-        return F.array(neighbour(place, no_prose | in_main_part, F.lit(-1)))
+    def end(place: Column) -> Column:
+        return F.array(neighbour(place, F.lit(False), F.lit(-1), F.lit(None).cast("int")))
 
-    def between(before: Column, after: Column) -> Column:
-        stretch = F.slice(blocks, before.place + 2, after.place - before.place)
-        return F.filter(stretch, lambda block: _is_kept(block, before, after))
+    def stretches(decided: Column, has_prose: Column) -> Column:
+        def between(before: Column, after: Column) -> Column:
+            stretch = F.slice(blocks, before.place + 2, after.place - before.place)
+            return F.filter(stretch, lambda block: _is_kept(block, before, after, has_prose))
 
-    def stretches(decided: Column) -> Column:
         befores, afters = (F.slice(decided, start, F.size(decided) - 1) for start in (1, 2))
         return F.flatten(F.zip_with(befores, afters, between))
 
+    def kept(decided: Column) -> Column:
+        return once(F.array_contains(decided.good, True), lambda some: stretches(decided, some))
+
     inner = F.transform(
-        F.filter(blocks, lambda block: block.label.isin("good", "bad")),
-        lambda block: neighbour(block.place, block.label == "good", block.parent),
+        F.filter(blocks, lambda block: block.label.isin(_GOOD, _BAD)),
+        lambda block: neighbour(block.place, block.label == _GOOD, block.parent, block.part),
     )
-    count = F.size(blocks)
-    return once(F.concat(end(F.lit(-1), F.lit(0)), inner, end(count, count - 1)), stretches)
+    return once(F.concat(end(F.lit(-1)), inner, end(F.size(blocks))), kept)
+
 
+def _is_kept(block: Column, before: Column, after: Column, has_prose: Column) -> Column:
+    """Neighbours that agree decide. Otherwise a short block needs a tie to the good one.
 
-def _is_kept(block: Column, before: Column, after: Column) -> Column:
-    """Neighbours that agree decide. Otherwise a short block needs a tie to the good one."""
-    good_parent = F.when(before.good, before.parent).otherwise(after.parent)
-    tied = (block.parent == good_parent) | (block.is_heading & after.good)
+    The edges of a block's part stand in for neighbours beyond them. They are bad, but for those of
+    the story if the page marks it or has no good block, so that a story of short paragraphs stays.
+    A title stays with the good block after it in any case.
+    """
+    edge = block.in_story & ((block.part != 0) | ~has_prose)
+    from_before, from_after = (
+        F.when(side.part == block.part, side.good).otherwise(edge) for side in (before, after)
+    )
+    good_parent = F.when(from_before, before.parent).otherwise(after.parent)
+    tied = (block.parent == good_parent) | ((block.heading_level > 0) & from_after)
     return (
-        F.when(block.label.isin("good", "bad"), block.label == "good")
-        .when(before.good == after.good, before.good)
-        .otherwise((block.label == "likely") | tied)
+        F.when(block.label.isin(_GOOD, _BAD), block.label == _GOOD)
+        .when((block.heading_level == 1) & after.good, True)
+        .when(from_before == from_after, from_before)
+        .otherwise((block.label == _LIKELY) | tied)
     )
