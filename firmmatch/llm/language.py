@@ -10,28 +10,32 @@ Training and prediction read texts where they lie; only counts are shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil, log2
+from math import ceil, log, log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.llm.corpus import VALID_TEXT, bounded_sample
+from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, stored
 from firmmatch.llm.features import MULTIPLIER, folded, portions
+from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_columns, require_positive
 
 UNDETERMINED = "und"
 HAS_LETTER = r"text RLIKE r'\p{L}'"
 CALIBRATION_DOCUMENTS = 20_000
-# With the number of n-gram slots, this bounds the counts that are collected and the model.
-MAX_LANGUAGES = 256
+MIN_LEAD = 0.2
 
 _SLOT_BITS = 16
 _LONGEST_GRAM = 3
 _CHARACTERS_AT_ONCE = 1 << 15
+# A task sends on its counts whenever it holds those of more languages.
+_LANGUAGES_AT_ONCE = 64
+# Losses are rounded so that equal ones tie in whatever order their bits were added.
+_DECIMALS = 9
 # The share of every n-gram's probability that is taken from all languages together.
 _SMOOTHING = 0.05
 # A text counts as if it had so many more letters that say nothing, so short ones get low margins.
@@ -63,11 +67,11 @@ class LanguageModel:
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
         """Texts by languages: the nearer a codeword, the greater its share of 1."""
-        losses = [
-            np.logaddexp(0, -margins * codeword) @ reliability
-            for codeword, reliability in zip(self.codewords, self.reliability)
-        ]
-        closeness = np.exp(np.min(losses, axis=0) - losses).T
+        losses = sum(
+            np.logaddexp(0, -sign * margins) @ (self.reliability * (self.codewords == sign)).T
+            for sign in (1, -1)
+        ).round(_DECIMALS)
+        closeness = np.exp(losses.min(axis=1, keepdims=True) - losses)
         return closeness / closeness.sum(axis=1, keepdims=True)
 
 
@@ -78,7 +82,10 @@ def codebook(languages: int) -> np.ndarray:
         return (splits >> np.arange(languages)[:, None] & 1) * 2 - 1
     random, bits = np.random.default_rng(languages), ceil(10 * log2(languages))
     halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, bits)
-    tries = (random.permuted(halves, axis=0) for _ in range(200))
+    # Among many languages, one random code is about as good as another, and costly to judge.
+    tries = [random.permuted(halves, axis=0) for _ in range(min(10**7 // languages**2 + 1, 200))]
+    if len(tries) == 1:
+        return tries[0]
     return min(tries, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
@@ -87,32 +94,28 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the (text, lang) rows that have a language and a letter; repeated rows count.
 
-    N-grams are counted over all of them. The classifiers' reliability and typical margins are
-    measured on a sample of at most ``calibration_documents``.
+    N-grams are counted over all of them, for any number of languages. The classifiers' reliability
+    and typical margins are measured on a sample of at most ``calibration_documents``.
     """
     require_columns(documents, ["text", "lang"])
     require_positive(calibration_documents=calibration_documents)
     examples = documents.where(f"lang IS NOT NULL AND {HAS_LETTER}").selectExpr(
         f"{VALID_TEXT} AS text", "lang"
     )
-    counts = _gram_counts(examples)
-    languages = sorted(counts)
+    counts = stored(_gram_counts(examples))
+    sizes = dict(aggregate(counts, ["lang"], size="sum(count)").collect())
+    languages = sorted(sizes)
     codewords = codebook(len(languages))
-    weights = np.zeros((2**_SLOT_BITS, codewords.shape[1]), np.float32)
-    model = LanguageModel(languages, codewords, weights, np.ones(codewords.shape))
     if len(languages) < 2:
-        return model
-
-    shares = np.array([counts[name] / counts[name].sum() for name in languages])
-    floor = _SMOOTHING * shares.mean(axis=0) + 1 / sum(map(np.sum, counts.values()))
-    for bit, signs in enumerate(codewords.T):
-        ones, zeros = shares[signs > 0].mean(axis=0), shares[signs < 0].mean(axis=0)
-        weights[:, bit] = np.log((ones + floor) / (zeros + floor))
+        no_weights = np.zeros((2**_SLOT_BITS, 0), np.float32)
+        return LanguageModel(languages, codewords, no_weights, np.ones(codewords.shape))
+    weights = _bit_weights(counts, {name: sizes[name] for name in languages}, codewords)
+    model = LanguageModel(languages, codewords, weights, np.ones(codewords.shape))
     return _calibrated(model, bounded_sample(examples, calibration_documents, "text", "lang"))
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, min_lead: float = 0.2
+    documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD
 ) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
@@ -122,25 +125,58 @@ def identify_languages(
     is kept, repeated ones too; input columns with the three names are replaced.
     """
     require_columns(documents, ["text"])
+    judged = documents.withColumn("lang_pred", _verdict(model, min_lead))
+    verdict = judged["lang_pred"]
+    ambiguous = F.size(verdict.contenders) != 1
+    return judged.withColumns(
+        {"lang_pred": verdict.lang_pred, "score": verdict.score, "ambiguous": ambiguous}
+    )
+
+
+def with_clear_language(
+    documents: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD
+) -> DataFrame:
+    """The rows whose language is clear enough, with a null ``lang`` filled in.
+
+    An ambiguous text stays if its stated language is among the contenders, or if they are all
+    variants of one, as ``en`` and ``en-US`` are. Texts without a letter go, null and empty ones
+    too; for a model that learned no language, only those go. Repeated rows stay repeated.
+    """
+    require_columns(documents, ["text", "lang"])
+    if not model.languages:
+        return documents.where(HAS_LETTER)
+    rows = documents.select(F.struct("*").alias("row"), _verdict(model, min_lead).alias("verdict"))
+    families = "transform(verdict.contenders, name -> lower(split(name, '[-_]')[0]))"
+    clear = rows.where(
+        f"size(array_distinct({families})) = 1 OR array_contains(verdict.contenders, row.lang)"
+    )
+    lang = F.coalesce("row.lang", "verdict.lang_pred")
+    return clear.select(F.col("row").withField("lang", lang).alias("kept")).select("kept.*")
+
+
+def _verdict(model: LanguageModel, min_lead: float) -> Column:
+    """The best language, its score, and the ``contenders``: it and all that it hardly leads."""
 
     def decode(texts: list[str]) -> pa.StructArray:
         margins, letters = model.margins(texts)
-        chances = np.zeros((len(texts), len(model.languages) + 2))
+        chances = np.zeros((len(texts), len(model.languages) + 1))
         if model.languages:
-            chances[:, 2:] = model.chances(margins) * (letters[:, None] > 0)
-        names = np.array([UNDETERMINED, UNDETERMINED, *model.languages], object)
-        second, best = np.sort(chances, axis=1)[:, -2:].T
-        columns = names[chances.argmax(axis=1)], best, (best - second < min_lead) | (best == 0)
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
-
-    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+            chances[:, 1:] = model.chances(margins) * (letters[:, None] > 0)
+        names, best = pa.array([UNDETERMINED, *model.languages]), chances.max(axis=1)
+        behind = best[:, None] - chances
+        close = ((behind < min_lead) | (behind == 0)) & (best[:, None] > 0)
+        close[:, 0] = False
+        offsets = np.append(0, np.cumsum(close.sum(axis=1))).astype(np.int32)
+        contenders = pa.ListArray.from_arrays(offsets, names.take(np.nonzero(close)[1]))
+        columns = names.take(chances.argmax(axis=1)), best, contenders
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "contenders"])
+
+    @F.arrow_udf("lang_pred string, score double, contenders array<string>")
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([decode(some) for some in portions(texts)])
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
-    judged = documents.withColumn("lang_pred", predict.asNondeterministic()(F.expr(VALID_TEXT)))
-    verdict = judged["lang_pred"]
-    return judged.withColumns({name: verdict[name] for name in ("lang_pred", "score", "ambiguous")})
+    return predict.asNondeterministic()(F.expr(VALID_TEXT))
 
 
 def _gram_slots(codes: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -163,7 +199,17 @@ def _gram_slots(codes: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
         yield start, slots
 
 
-def _gram_counts(examples: DataFrame) -> dict[str, np.ndarray]:
+def _gram_counts(examples: DataFrame) -> DataFrame:
+    """(lang, slot, count) over all examples."""
+
+    def drained(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            seen = np.flatnonzero(counts[1:]) + 1
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(seen)), "slot": seen, "count": counts[seen]}
+            )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
@@ -174,24 +220,31 @@ def _gram_counts(examples: DataFrame) -> dict[str, np.ndarray]:
                     for texts in portions(own)
                     for _, slots in _gram_slots(folded(texts, "L")[0])
                 )
-                _require_few(len(totals))
-        for lang, counts in totals.items():
-            seen = np.flatnonzero(counts[1:]) + 1
-            yield pa.record_batch(
-                {"lang": pa.repeat(lang, len(seen)), "slot": seen, "count": counts[seen]}
-            )
+                if len(totals) > _LANGUAGES_AT_ONCE:
+                    yield from drained(totals)
+        yield from drained(totals)
 
     partial = examples.mapInArrow(count, "lang string, slot long, count long")
-    totals = aggregate(partial, ["lang", "slot"], count="sum(count)")
-    profiles = aggregate(totals, ["lang"], cells="collect_list(struct(slot, count))")
-    rows = profiles.selectExpr("lang", "cells.slot", "cells.count").head(MAX_LANGUAGES + 1)
-    _require_few(len(rows))
-    return {lang: np.bincount(slots, counts, 2**_SLOT_BITS) for lang, slots, counts in rows}
+    return aggregate(partial, ["lang", "slot"], count="sum(count)")
 
 
-def _require_few(languages: int) -> None:
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
+def _bit_weights(counts: DataFrame, sizes: dict[str, int], codewords: np.ndarray) -> np.ndarray:
+    """Slots by bits: the log ratio of an n-gram's mean share in languages with and without a bit.
+
+    Spark adds up the shares for each bit, so what is collected has the size of the result.
+    """
+    has_bit = codewords > 0
+    languages = pa.table({"lang": [*sizes], "size": [*sizes.values()], "bits": has_bit.tolist()})
+    coded = lookup(counts, counts.sparkSession.createDataFrame(languages), ["lang"])
+    bits = {f"bit_{n}": f"sum(if(bits[{n}], count / size, 0))" for n in range(has_bit.shape[1])}
+    sums = aggregate(coded, ["slot"], total="sum(count / size)", **bits).toArrow()
+
+    shares = np.zeros((2**_SLOT_BITS, 1 + len(bits)))
+    shares[sums["slot"].to_numpy()] = np.column_stack(sums.columns[1:])
+    total, ones = shares[:, :1], shares[:, 1:]
+    floor = _SMOOTHING * total / len(sizes) + 1 / sum(sizes.values())
+    with_bit, without = ones / has_bit.sum(axis=0), (total - ones) / (~has_bit).sum(axis=0)
+    return np.log((with_bit + floor) / (without + floor)).astype(np.float32)
 
 
 def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
@@ -210,14 +263,17 @@ def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     )
     shape = model.codewords.shape
     texts, ones, strength = np.zeros(shape), np.zeros(shape), np.zeros(shape)
+    numbers = {lang: number for number, lang in enumerate(model.languages)}
     for lang, bit, *figures in outcomes.collect():
-        cell = model.languages.index(lang), bit
+        cell = numbers[lang], bit
         texts[cell], ones[cell], strength[cell] = figures
     accuracy = (np.where(model.codewords > 0, ones, texts - ones) + 1) / (texts + 2)
     typical = (strength.sum(axis=0) + 1) / (texts.sum(axis=0) + 1)
+    # The more rivals a language has, the more evidence it needs for the same score.
+    odds = max(_TYPICAL_ODDS, 2 * log(len(model.languages)))
     # Two codewords differ in about half of their bits, which so count as one full comparison.
     return replace(
         model,
-        weights=(model.weights * _TYPICAL_ODDS / typical).astype(np.float32),
+        weights=(model.weights * odds / typical).astype(np.float32),
         reliability=2 * accuracy / accuracy.sum(axis=1, keepdims=True),
     )

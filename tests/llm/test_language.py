@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -60,17 +62,58 @@ def test_held_out_documents_are_identified_and_never_learned_from(spark, tables,
     assert sorted(again) == [pytest.approx(row) for row in sorted(result)]
 
 
-def test_many_languages_that_share_an_alphabet(spark):
-    def text(lang: int, seed: int) -> str:
-        spelling = random.Random(lang)
-        words = ["".join(spelling.choices("abcdefghijklmnop", k=5)) for _ in range(100)]
-        return " ".join(random.Random(seed).choices(words, k=40))
+def invented(lang: int, seed: int) -> str:
+    spelling = random.Random(lang)
+    words = ["".join(spelling.choices("abcdefghijklmnop", k=5)) for _ in range(100)]
+    return " ".join(random.Random(seed).choices(words, k=40))
+
 
-    model = fit_language_model(examples(*((text(n % 12, n), f"l{n % 12}") for n in range(120))))
-    found = identify_languages(documents(*(text(n, -n) for n in range(12))), model)
+def test_many_languages_that_share_an_alphabet(spark):
+    model = fit_language_model(examples(*((invented(n % 12, n), f"l{n % 12}") for n in range(120))))
+    found = identify_languages(documents(*(invented(n, -n) for n in range(12))), model)
     assert_rows(found, [(n, f"l{n}", False) for n in range(12)], "doc_id", "lang_pred", "ambiguous")
 
 
+def test_hundreds_of_languages_are_learned_too(spark):
+    known = examples(*((invented(n % 300, n), str(n % 300)) for n in range(3000)))
+    unseen = documents(*(invented(n, 10**6 + n) for n in range(300)))
+    found = identify_languages(unseen, fit_language_model(known))
+    right, sure = values(found, "avg(int(doc_id = lang_pred))", "avg(int(NOT ambiguous))")[0]
+    assert right >= 0.95 and sure >= 0.9
+
+
+def test_the_margins_are_those_of_naive_bayes_over_plain_strings(model):
+    def grams(text: str) -> Counter:
+        spaced = f" {text} "
+        pieces = (spaced[n : n + size] for size in (1, 2, 3) for n in range(len(spaced) - size + 1))
+        return Counter(piece for piece in pieces if piece != " " and " " not in piece[1:-1])
+
+    counts = [grams(" ".join(prose(n, 80, lang) for n in range(20))) for lang in model.languages]
+    least = 1 / sum(own.total() for own in counts)
+
+    def evidence(gram: str) -> np.ndarray:
+        shares = np.array([own[gram] / own.total() for own in counts])
+        floor = 0.05 * shares.mean() + least
+        sides = [[shares[bit == sign].mean() for bit in model.codewords.T] for sign in (1, -1)]
+        return np.subtract(*np.log(np.add(sides, floor)))
+
+    texts = [prose("new", 15, lang) for lang in SYLLABLES]
+    plain = [
+        sum(map(evidence, grams(text).elements())) / (len(text.replace(" ", "")) + 10)
+        for text in texts
+    ]
+    # Calibration scales each classifier, and a few n-grams share a slot.
+    found = model.margins(texts)[0]
+    scales = np.abs(found).sum(axis=0) / np.abs(plain).sum(axis=0)
+    assert found / scales == pytest.approx(np.array(plain), rel=0.05)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=0 * model.weights)
+    found = identify_languages(documents("any text"), undecided)
+    assert values(found, "lang_pred", "score", "ambiguous") == [("de", 0.25, True)]
+
+
 def test_odd_rows(spark, model):
     rows = [
         *((1, None), (2, ""), (3, "12 ?!"), (None, prose(4, 30, "es").upper())),
