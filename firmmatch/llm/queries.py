@@ -87,14 +87,29 @@ def token_counts(
     return counts.selectExpr("*", f"n_tokens > {limit} AS over_limit")
 
 
-def repeated_spans(spark: SparkSession, input_dir: str, min_bytes: int = 400) -> DataFrame:
-    """Say what is left of each document once all long strings that occur twice are cut out."""
-    return remove_repeats(read_corpus_table(spark, input_dir), min_bytes).selectExpr(
+def repeated_spans(
+    spark: SparkSession,
+    input_dir: str,
+    min_bytes: int = 400,
+    report_bytes: int = 240,
+    passage_words: int = 50,
+) -> DataFrame:
+    """Say what is left of each document once all long strings that occur twice are cut out.
+
+    A passage of over ``passage_words`` can be too short to be cut. ``repeats_passage`` flags the
+    documents that have one which strings of ``report_bytes`` that occur twice cover.
+    """
+    documents = read_corpus_table(spark, input_dir)
+    is_long = rf"regexp_count(passage, r'\S+') > {passage_words}"
+    return remove_repeats(documents, min_bytes, report_bytes=report_bytes).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"exists(passages, passage -> {is_long}) AS repeats_passage",
+        "removed",
+        "text",
     )
 
 

@@ -15,6 +15,8 @@ from firmmatch.llm.features import ranges, run_starts
 from firmmatch.llm.prefix_free import phrase_bounds, rolling_hashes, suffix_order
 
 _WINDOWS_AT_ONCE = 1 << 14
+# The corpus's phrases are so short that nearly every window of 240 bytes holds a whole one.
+_CORPUS_SPACING = 36
 
 
 def whole_phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -23,35 +25,53 @@ def whole_phrases(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Any copy of their bytes is cut the same way. A byte is put in front so that a trigger at the
     very beginning counts too.
     """
-    starts, ends = (bounds[1:-1] - 1 for bounds in phrase_bounds(b" " + text))
+    starts, ends = (bounds[1:-1] - 1 for bounds in phrase_bounds(b" " + text, _CORPUS_SPACING))
     hashes = [xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     return starts, ends, np.array(hashes, np.uint64).view(np.int64)
 
 
-def open_stretches(text: bytes, unique: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """The stretches of windows that hold no whole phrase of those that occur just once.
+def open_stretches(
+    text: bytes, unique: np.ndarray, widths: Sequence[int]
+) -> Iterator[tuple[int, int, int]]:
+    """(width, start, end) of the stretches whose windows hold no whole phrase that occurs once.
 
-    Every window that can repeat lies in exactly one of them.
+    Every window that can repeat lies in exactly one stretch of its width.
     """
     starts, ends, hashes = whole_phrases(text)
-    single = np.isin(hashes, unique) & (ends - starts <= width)
-    firsts = np.append(0, starts[single] + 1)
-    lasts = np.append(ends[single] - 1, len(text))
-    wide = lasts - firsts >= width
-    return list(zip(firsts[wide].tolist(), lasts[wide].tolist()))
+    is_unique = np.isin(hashes, unique)
+    for width in widths:
+        single = is_unique & (ends - starts <= width)
+        firsts = np.append(0, starts[single] + 1)
+        lasts = np.append(ends[single] - 1, len(text))
+        wide = lasts - firsts >= width
+        yield from ((width, *span) for span in zip(firsts[wide].tolist(), lasts[wide].tolist()))
 
 
-def segments(stretch: bytes, width: int, anchor_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """The (start, anchor, bytes) segments that hold each window of the stretch once."""
+def segments(
+    stretch: bytes, width: int, anchor_bytes: int, model: bytes | None = None
+) -> Iterator[tuple[int, int, bytes]]:
+    """The (start, anchor, bytes) segments that hold each window of the stretch once.
+
+    With a ``model``, a window is anchored on what it has that the model lacks, if there is any.
+    """
     for offset in range(0, len(stretch) - width + 1, _WINDOWS_AT_ONCE):
         part = stretch[offset : offset + _WINDOWS_AT_ONCE + width - 1]
-        hashes = rolling_hashes(part, anchor_bytes).view(np.int64)
-        anchors = _sliding_minima(hashes, width - anchor_bytes + 1)
+        hashes = rolling_hashes(part, anchor_bytes)
+        if model:
+            familiar = np.isin(hashes, rolling_hashes(model, anchor_bytes))
+            hashes = np.where(familiar, hashes >> 1, ~(hashes >> 1))
+        anchors = _sliding_minima(hashes.view(np.int64), width - anchor_bytes + 1)
         firsts = np.flatnonzero(run_starts(anchors)).tolist()
         for first, after in zip(firsts, [*firsts[1:], len(anchors)]):
             yield offset + first, int(anchors[first]), part[first : after + width - 1]
 
 
+def may_repeat_itself(segment: bytes, width: int) -> bool:
+    """Two of a segment's windows can only be equal if what all of them hold occurs twice in it."""
+    core = segment[len(segment) - width : width]
+    return segment.find(core) != segment.rfind(core)
+
+
 def repeated_ranges(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, ...]:
     """The text numbers, starts and ends of the runs of windows that occur again among the texts.
 

@@ -11,7 +11,6 @@ Hashes only choose and route windows, so the result is exact.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from itertools import batched, groupby
 
 import numpy as np
@@ -23,69 +22,73 @@ from pyspark.sql.types import StructType
 
 from firmmatch.llm import repeat_windows
 from firmmatch.llm.corpus import TEXT, once, stored
-from firmmatch.operators.joins import lookup
+from firmmatch.operators.joins import lookup, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import measured
 from firmmatch.validation import require_columns, require_positive
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 512 << 10
 
 _ANCHOR_BYTES = 32
-# 120 bits of a text's SHA-256, as numbers because Spark aggregates those fastest.
-_TEXT_KEY = ["high", "low"]
-_SEGMENTS = "high long, low long, copies long, start long, anchor long, segment binary"
-_SEGMENT_DIGEST = "unhex(left(sha2(segment, 256), 32)) AS digest"
+# By then an anchor is its whole window, or as good as that.
+_MOST_REROUTINGS = 7
+# 120 bits of the SHA-256 of a text or segment, as numbers because Spark aggregates those fastest.
+_KEY = ["high", "low"]
+# The key is that of the owner, the text or the larger segment that a segment was cut from.
+_SEGMENTS = "high long, low long, copies long, start long, width int, anchor long, segment binary"
+_RUNS = "collect_list(struct(start, end))"
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    min_bytes: int = 400,
+    shard_bytes: int = SHARD_BYTES,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out each byte of any string of ``min_bytes`` UTF-8 bytes that also starts elsewhere.
 
     All occurrences go, within one text or across texts, overlapping or not; a match never spans two
-    texts. Returns (doc_id, n_bytes, removed, kept, text) for every row: ``removed`` has the maximal
-    (start, end) runs of bytes, ``kept`` the other bytes, and ``text`` those as a string, in which a
-    character that was cut through becomes U+FFFD. ``shard_bytes`` bounds what is sorted at once.
+    texts. Returns (doc_id, n_bytes, removed, kept, passages, text) for every row: ``removed`` has
+    the maximal (start, end) runs of bytes, ``kept`` the other bytes, and ``text`` those as a
+    string, in which a character that was cut through becomes U+FFFD. ``passages`` are the texts of
+    the runs for ``report_bytes``, by default the same; a shorter length shows repeats that are
+    worth a look but not a cut. ``shard_bytes`` bounds what is sorted at once.
 
     Null, empty and other short texts lose nothing, and long ones are searched whole. A repeated row
     is a second occurrence of its text. Ids may be null, other columns are ignored, and no rows give
     no rows.
     """
     require_columns(documents, ["doc_id", "text"])
-    require_positive(min_bytes=min_bytes, shard_bytes=shard_bytes)
-    if min_bytes < 2:
-        raise ValueError("min_bytes must be at least 2")
-    rows = documents.selectExpr(
-        "doc_id", f"binary({TEXT}) AS bytes", f"sha2({TEXT}, 256) AS sha256"
-    ).selectExpr(
-        "* EXCEPT (sha256)",
-        "bigint(conv(left(sha256, 15), 16, 10)) AS high",
-        "bigint(conv(right(sha256, 15), 16, 10)) AS low",
-    )
-    long_enough = rows.where(f"length(bytes) >= {min_bytes}")
-    anchor_bytes = min(_ANCHOR_BYTES, min_bytes)
-    segments = _open_segments(long_enough, _unique_phrases(long_enough), min_bytes, anchor_bytes)
-    segments = _uncrowded(stored(segments), min_bytes, anchor_bytes, shard_bytes)
-
-    found = stored(_repeated_in_segments(segments, min_bytes, shard_bytes))
-    places = segments.selectExpr(*_TEXT_KEY, "start AS offset", _SEGMENT_DIGEST)
-    runs = aggregate(
-        lookup(stored(places), found, ["digest"], "inner", broadcast=False),
-        _TEXT_KEY,
-        runs="array_sort(collect_list(struct(offset + start AS start, offset + end AS end)))",
-    )
-    removed = stored(runs.select(*_TEXT_KEY, _merged(F.col("runs")).alias("removed")))
+    wanted = {"removed": min_bytes, "reported": min_bytes if report_bytes is None else report_bytes}
+    require_positive(min_bytes=min_bytes, shard_bytes=shard_bytes, report_bytes=wanted["reported"])
+    widths = sorted(set(wanted.values()))
+    if widths[0] < 2:
+        raise ValueError("min_bytes and report_bytes must be at least 2")
+    rows = documents.selectExpr("doc_id", f"binary({TEXT}) AS bytes", *_key(TEXT))
+    long_enough = rows.where(f"length(bytes) >= {widths[0]}")
+    segments = stored(_open_segments(long_enough, _unique_phrases(long_enough), widths))
+
+    lists = {name: f"{_RUNS} FILTER (WHERE width = {width})" for name, width in wanted.items()}
+    runs = aggregate(_runs_in_owners(segments, shard_bytes), _KEY, **lists)
+    runs = stored(runs.withColumns({name: _merged(F.col(name)) for name in wanted}))
     # The runs grow with the corpus, and weigh far more in memory than their files suggest.
-    cut = lookup(rows, removed, _TEXT_KEY, broadcast=False)
-    cut = cut.withColumn("removed", F.coalesce("removed", F.array()))
+    cut = lookup(rows, runs, _KEY, broadcast=False)
+    cut = cut.withColumns({name: F.coalesce(name, F.array()) for name in wanted})
+    passage = "make_valid_utf8(string(substring(bytes, run.start + 1, run.end - run.start)))"
     return cut.select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         "removed",
         _without(F.col("bytes"), F.col("removed")).alias("kept"),
+        F.expr(f"transform(reported, run -> {passage}) AS passages"),
     ).selectExpr("*", "make_valid_utf8(string(kept)) AS text")
 
 
+def _key(data: str) -> list[str]:
+    ends = zip(("left", "right"), _KEY)
+    return [f"bigint(conv({end}(sha2({data}, 256), 15), 16, 10)) AS {name}" for end, name in ends]
+
+
 def _unique_phrases(rows: DataFrame) -> DataFrame:
     """Per text, the hashes of its phrases that the corpus has just once."""
 
@@ -94,81 +97,103 @@ def _unique_phrases(rows: DataFrame) -> DataFrame:
         hashes = [repeat_windows.whole_phrases(text.as_py())[2] for text in texts]
         return pa.array(hashes, pa.list_(pa.int64()))
 
-    uses = rows.select(*_TEXT_KEY, F.explode(parsed("bytes")).alias("phrase"))
+    uses = rows.select(*_KEY, F.explode(parsed("bytes")).alias("phrase"))
     dictionary = aggregate(uses, ["phrase"], uses="count(1)", high="min(high)", low="min(low)")
-    return stored(aggregate(dictionary.where("uses = 1"), _TEXT_KEY, unique="collect_list(phrase)"))
+    return stored(aggregate(dictionary.where("uses = 1"), _KEY, unique="collect_list(phrase)"))
 
 
-def _open_segments(rows: DataFrame, unique: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
+def _open_segments(rows: DataFrame, unique: DataFrame, widths: list[int]) -> DataFrame:
     """The segments of each distinct text whose windows may repeat."""
 
     def cut(texts: Iterable[tuple]) -> Iterator[tuple]:
-        for high, low, copies, text, phrases in texts:
+        for *owner, text, phrases in texts:
             single = np.array(phrases or [], np.int64)
-            for first, last in repeat_windows.open_stretches(text, single, width):
-                for start, *rest in repeat_windows.segments(text[first:last], width, anchor_bytes):
-                    yield high, low, copies, first + start, *rest
+            for width, first, last in repeat_windows.open_stretches(text, single, widths):
+                found = repeat_windows.segments(text[first:last], width, _anchor_bytes(width))
+                yield from ((*owner, first + start, width, *rest) for start, *rest in found)
 
-    texts = aggregate(rows, _TEXT_KEY, copies="count(1)", bytes="first(bytes)")
-    return _streamed(texts.join(unique, _TEXT_KEY, "left"), cut, _SEGMENTS)
+    texts = aggregate(rows, _KEY, copies="count(1)", bytes="first(bytes)")
+    return _streamed(texts.join(unique, _KEY, "left"), cut, _SEGMENTS)
 
 
-def _uncrowded(segments: DataFrame, width: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """Route the windows of any anchor with too many distinct segments again, by longer anchors.
+def _runs_in_owners(segments: DataFrame, shard_bytes: int, reroutings: int = 0) -> DataFrame:
+    """The (width, start, end) runs of repeated windows, by the key and places of their owners.
 
-    That ends at the latest when an anchor is a whole window, whose segments are all equal.
+    The distinct segments of a crowded anchor become the owners of smaller ones, whose runs are
+    merged before they come back. So however finely a crowd is cut, it adds no rows to this join.
     """
-    settled = []
-    while anchor_bytes < width:
-        distinct = segments.selectExpr("anchor", "xxhash64(segment)", "length(segment) AS size")
-        loads = aggregate(distinct.distinct(), ["anchor"], size="sum(size)")
-        crowded, tally = measured(stored, loads.where(f"size > {shard_bytes}"), anchors="count(1)")
-        if not tally["anchors"]:
-            break
-        settled.append(stored(lookup(segments, crowded, ["anchor"], "left_anti")))
-        again = lookup(segments, crowded, ["anchor"], "left_semi").select(segments.columns)
-        anchor_bytes = width - (width - anchor_bytes) // 4
-        segments = stored(_with_longer_anchors(again, width, anchor_bytes))
-    return reduce(DataFrame.unionByName, settled, segments)
-
-
-def _with_longer_anchors(segments: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
+    group = ["width", "anchor"]
+    sizes = segments.selectExpr(*group, "xxhash64(segment)", "length(segment) AS size").distinct()
+    loads = aggregate(sizes, group, size="sum(size)").where(f"size > {shard_bytes}")
+    crowded, tally = measured(stored, loads, anchors="count(1)")
+    distinct = aggregate(segments, [*group, "segment"], copies="sum(copies)")
+    if tally["anchors"] and reroutings < _MOST_REROUTINGS:
+        marked = stored(splittable_join(distinct, crowded, group))
+        pieces = stored(_rerouted(marked.where("size IS NOT NULL"), reroutings))
+        inner = _runs_in_owners(pieces, shard_bytes, reroutings + 1)
+        merged = aggregate(inner, [*_KEY, "width"], runs=_RUNS).select(
+            *_KEY, "width", F.inline(_merged(F.col("runs")))
+        )
+        found = _repeated_in_segments(marked.where("size IS NULL"), shard_bytes).unionByName(merged)
+    else:
+        found = _repeated_in_segments(distinct, shard_bytes)
+
+    owner = "high AS owner_high", "low AS owner_low", "start AS offset"
+    places = stored(segments.selectExpr(*owner, "width", *_key("segment")))
+    placed = lookup(places, stored(found), [*_KEY, "width"], "inner", broadcast=False)
+    moved = (f"offset + {place} AS {place}" for place in ("start", "end"))
+    return placed.selectExpr("owner_high AS high", "owner_low AS low", "width", *moved)
+
+
+def _rerouted(crowds: DataFrame, reroutings: int) -> DataFrame:
+    """Cut distinct segments by what sets them apart from the longest one of their anchor."""
+
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for high, low, copies, first, _, segment in rows:
-            for start, *rest in repeat_windows.segments(segment, width, anchor_bytes):
-                yield high, low, copies, first + start, *rest
+        for *owner, width, segment, model in rows:
+            found = repeat_windows.segments(segment, width, _anchor_bytes(width, reroutings), model)
+            yield from ((*owner, start, width, *rest) for start, *rest in found)
+
+    group = ["width", "anchor"]
+    longest = "max_by(segment, struct(length(segment), xxhash64(segment)))"
+    modelled = lookup(crowds, stored(aggregate(crowds, group, model=longest)), group)
+    rows = modelled.selectExpr(*_key("segment"), "copies", "width", "segment", "model")
+    return _streamed(rows, cut, _SEGMENTS)
+
 
-    return _streamed(segments, cut, _SEGMENTS)
+def _anchor_bytes(width: int, reroutings: int = 0) -> int:
+    """Each time that a crowd stays together, its anchors get nearer to the whole window."""
+    return width - max(width - _ANCHOR_BYTES, 0) // 4**reroutings
 
 
-def _repeated_in_segments(segments: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The (digest, start, end) runs of repeated windows in each distinct segment."""
+def _repeated_in_segments(distinct: DataFrame, shard_bytes: int) -> DataFrame:
+    """The runs of repeated windows in each distinct segment, under the segment's own key."""
 
-    def compared(shard: list[tuple]) -> Iterator[tuple]:
-        _, digests, copies, texts = zip(*shard)
-        found = repeat_windows.repeated_ranges(texts, width)
+    def compared(shard: list[tuple], width: int) -> Iterator[tuple]:
+        found = repeat_windows.repeated_ranges([row[-1] for row in shard], width)
         for number, start, end in zip(*(values.tolist() for values in found)):
-            if copies[number] == 1:
-                yield digests[number], start, end
+            *key, copies, _ = shard[number]
+            if copies == 1:
+                yield *key, width, start, end
 
     def search(rows: Iterable[tuple]) -> Iterator[tuple]:
-        shard, size = [], 0
-        for _, group in groupby(rows, lambda row: row[0]):
-            group = list(group)
-            yield from ((digest, 0, len(text)) for _, digest, copies, text in group if copies > 1)
-            shard += group
-            size += sum(len(row[-1]) for row in group)
-            # Small shards sort fastest, so only a crowded anchor ever fills one.
-            if size >= shard_bytes // 8:
-                yield from compared(shard)
-                shard, size = [], 0
-        if shard:
-            yield from compared(shard)
-
-    distinct = aggregate(segments, ["anchor", "segment"], copies="sum(copies)")
-    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    rows = by_anchor.selectExpr("anchor", _SEGMENT_DIGEST, "copies", "segment")
-    return _streamed(rows, search, "digest binary, start long, end long")
+        for width, alike in groupby(rows, lambda row: row[0]):
+            shard, size = [], 0
+            for _, group in groupby(alike, lambda row: row[1]):
+                group = [row[2:] for row in group]
+                yield from ((*key, width, 0, len(text)) for *key, n, text in group if n > 1)
+                if len(group) > 1 or repeat_windows.may_repeat_itself(group[0][-1], width):
+                    shard += group
+                    size += sum(len(row[-1]) for row in group)
+                # Small shards sort fastest, so only a crowded anchor ever fills one.
+                if size >= shard_bytes // 2:
+                    yield from compared(shard, width)
+                    shard, size = [], 0
+            if shard:
+                yield from compared(shard, width)
+
+    by_anchor = distinct.repartition("width", "anchor").sortWithinPartitions("width", "anchor")
+    rows = by_anchor.selectExpr("width", "anchor", *_key("segment"), "copies", "segment")
+    return _streamed(rows, search, "high long, low long, width int, start long, end long")
 
 
 def _streamed(rows: DataFrame, step: Callable[[Iterable], Iterator], columns: str) -> DataFrame:
@@ -188,7 +213,7 @@ def _streamed(rows: DataFrame, step: Callable[[Iterable], Iterator], columns: st
 
 
 def _merged(runs: Column) -> Column:
-    """Join the sorted runs that touch. Each ends after the one before it, as its windows do."""
+    """Sort runs and join those that touch. Each ends after the one before, as its windows do."""
 
     def merged(runs: Column) -> Column:
         firsts = F.filter(runs, lambda run, i: (i == 0) | (F.get(runs, i - 1).end < run.start))
@@ -197,7 +222,7 @@ def _merged(runs: Column) -> Column:
         )
         return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last.end))
 
-    return once(runs, merged)
+    return once(F.sort_array(runs), merged)
 
 
 def _without(data: Column, removed: Column) -> Column:

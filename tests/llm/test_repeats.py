@@ -12,7 +12,7 @@ from firmmatch.llm import repeat_windows, repeats
 from firmmatch.llm.prefix_free import phrase_bounds, suffix_order
 from firmmatch.llm.queries import repeated_spans
 from firmmatch.llm.repeats import remove_repeats
-from tests.llm.texts import documents, prose, stored_rows, with_clashing_columns, with_ids
+from tests.llm.texts import documents, edited, prose, stored_rows, with_clashing_columns, with_ids
 from tests.rows import assert_rows, values
 
 PIECES = st.sampled_from([b"a", b"ab", b"\0", b"abcabcabcab", b"\xff" * 9])
@@ -45,10 +45,12 @@ def test_dictionary_and_parse_give_the_suffix_array(data, spacing):
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
 
 
-@given(REPETITIVE, st.integers(1, 12))
-def test_segments_hold_each_window_once_and_equal_ones_share_an_anchor(data, anchor_bytes):
+@given(REPETITIVE, st.integers(1, 12), st.sampled_from([None, b"abcabcabcaba\0"]))
+def test_segments_hold_each_window_once_and_equal_ones_share_an_anchor(data, anchor_bytes, model):
     anchors, starts = {}, []
-    for start, anchor, segment in repeat_windows.segments(data, 12, anchor_bytes):
+    for start, anchor, segment in repeat_windows.segments(data, 12, anchor_bytes, model):
+        if len({segment[n : n + 12] for n in range(len(segment) - 11)}) < len(segment) - 11:
+            assert repeat_windows.may_repeat_itself(segment, 12)
         for offset in range(len(segment) - 11):
             starts.append(start + offset)
             assert anchors.setdefault(segment[offset : offset + 12], anchor) == anchor
@@ -61,7 +63,18 @@ def test_the_run_equals_brute_force(spark, tables):
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
         for doc_id, size, spans, kept in cleaned(rows, 400)
     ]
-    assert_rows(repeated_spans(spark, tables), expected)
+    result = repeated_spans(spark, tables)
+    assert_rows(result, expected, *result.columns[:5])
+
+
+def test_a_passage_that_is_too_short_to_be_cut_is_still_flagged(spark, tmp_path):
+    passages = [prose("long", 51), prose("short", 48), prose("cut", 90)]
+    assert [len(passage) // 200 for passage in passages] == [1, 1, 2]
+    texts = [f"{prose(n, 99)}{n}{passages[n // 2]}{n}{prose(-n - 1, 99)}" for n in range(6)]
+    documents(*texts, prose("own", 500), None).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, n in (0, 1, 4, 5), n in (4, 5)) for n in range(8)]
+    result = repeated_spans(spark, str(tmp_path))
+    assert_rows(result, expected, "doc_id", "repeats_passage", "n_removed > 0")
 
 
 def test_odd_rows(spark):
@@ -93,7 +106,24 @@ def test_a_passage_that_most_texts_share_is_split_and_still_found(spark, monkeyp
     rows = [
         (n, prose(n, 30) + passage[chooser.randrange(9) :] + prose(-n, 30)) for n in range(150)
     ]
-    again = repeats._with_longer_anchors
-    monkeypatch.setattr(repeats, "_with_longer_anchors", lambda *a: rounds.append(a) or again(*a))
+    again = repeats._rerouted
+    monkeypatch.setattr(repeats, "_rerouted", lambda *a: rounds.append(a) or again(*a))
     assert_as_brute_force(with_ids(rows), rows, width, shard_bytes=3000)
     assert bool(rounds) == (width > 32)
+
+
+def test_four_times_the_near_copies_take_about_four_times_the_rows(spark, monkeypatch):
+    base, find, counts = prose("base", 110), repeats._runs_in_owners, []
+
+    def counted(segments, *more):
+        runs = find(segments, *more)
+        counts[-1].append(segments.count() + runs.count())
+        return runs
+
+    monkeypatch.setattr(repeats, "_runs_in_owners", counted)
+    for copies in (500, 2000):
+        counts.append([])
+        rows = [(n, edited(base, n % 110, word=prose(n, 1) + str(n))) for n in range(copies)]
+        assert_as_brute_force(with_ids(rows), rows, 400, shard_bytes=60_000)
+    assert min(map(len, counts)) > 1
+    assert sum(counts[1]) < 5 * sum(counts[0])
