@@ -1,62 +1,133 @@
 """Exact nearest neighbours by cosine, from an inverted index with a maximum for every block.
 
-Examples are cut into blocks, and each term's postings with them. A query's weights times the terms'
-maxima bound what any example of a block can score. Blocks are read from the highest bound down, and
-those whose bound is below the k-th score found so far are never read.
+Examples are cut into blocks, and each term's postings with them; a term's part of a block is a
+cell, and only cells with postings exist. A query's weights times the cells' maxima bound what any
+example of a block can score. The block with the highest bound is read first, and those whose bound
+is below the k-th score found so far are never read.
 
 Ding and Suel: Faster top-k document retrieval using block-max indexes, 2011.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-from firmmatch.llm.features import ranges
+from firmmatch.llm.features import ranges, run_starts
+
+BLOCK_EXAMPLES = 256
+
+# Weights are multiples of this. Their products then add up without rounding, in any order.
+_GRAIN = 2.0**-24
+# A cell with so many postings is kept as a full row, which many queries can multiply at once.
+_FULL_ROW_POSTINGS = BLOCK_EXAMPLES // 12
+
+
+class Entries(NamedTuple):
+    """The entries of a sparse matrix that are not 0."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Entries":
+        return Entries(*(field.take(places) for field in self))
+
+    def where(self, wanted: np.ndarray) -> "Entries":
+        return self.take(np.flatnonzero(wanted))
+
 
-BLOCK_EXAMPLES = 64
+class _Block:
+    """The postings of up to ``BLOCK_EXAMPLES`` examples, by cell."""
 
-# Cosines are rounded so that equal ones tie in whatever order their terms were added.
-_DECIMALS = 12
+    def __init__(self, postings: Entries):
+        examples, terms, weights = postings.take(np.argsort(postings.columns, kind="stable"))
+        firsts = np.flatnonzero(run_starts(terms))
+        sizes = np.diff(firsts, append=len(terms))
+        self.terms, self.maxima = terms[firsts], np.maximum.reduceat(weights, firsts)
+
+        full = sizes >= _FULL_ROW_POSTINGS
+        in_row, places = np.repeat(full, sizes), examples % BLOCK_EXAMPLES
+        # A cell has a stretch of the listed postings, or no length and the number of its row.
+        self._lengths = np.where(full, 0, sizes).astype(np.int16)
+        starts = np.where(full, np.cumsum(full) - 1, np.cumsum(self._lengths) - self._lengths)
+        self._starts = starts.astype(np.int32)
+        self._places, self._weights = places[~in_row].astype(np.uint8), weights[~in_row]
+        self._rows = np.zeros((full.sum(), BLOCK_EXAMPLES))
+        self._rows[np.repeat(starts, sizes)[in_row], places[in_row]] = weights[in_row]
+
+    def cosines(self, visits: Entries, asking: np.ndarray) -> np.ndarray:
+        """The asking queries by the examples, from all queries' (query, cell, weight) visits."""
+        queries, cells, weights = visits.where(asking.take(visits.rows))
+        queries, height = (np.cumsum(asking) - 1).take(queries), np.count_nonzero(asking)
+        starts, lengths = self._starts.take(cells), self._lengths.take(cells)
+
+        factors, full = np.zeros((height, len(self._rows))), np.flatnonzero(lengths == 0)
+        factors[queries.take(full), starts.take(full)] = weights.take(full)
+        listed = ranges(starts, lengths)
+        targets = np.repeat(queries * BLOCK_EXAMPLES, lengths) + self._places.take(listed)
+        products = np.repeat(weights, lengths) * self._weights.take(listed)
+        sums = np.bincount(targets, products, height * BLOCK_EXAMPLES)
+        return factors @ self._rows + sums.reshape(height, BLOCK_EXAMPLES)
 
 
 class BlockMaxIndex:
-    """An index of unit vectors given as (example, term, weight) postings, all weights positive."""
-
-    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
-        n_blocks = examples.max(initial=0) // BLOCK_EXAMPLES + 1
-        cells = terms * n_blocks + examples // BLOCK_EXAMPLES
-        order = np.argsort(cells, kind="stable")
-        self._places = (examples % BLOCK_EXAMPLES).astype(np.uint8)[order]
-        self._weights = weights[order]
-        every_cell = np.arange(n_terms * n_blocks + 1)
-        self._starts = np.searchsorted(cells[order], every_cell).astype(np.int32)
-        self._maxima = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Up to k examples that share a term with a unit vector, and their cosines, best first.
-
-        Of equal ones, the example with the lower number comes first.
+    """An index of unit vectors given as (example, term, weight) entries, all weights positive."""
+
+    def __init__(self, postings: Entries, n_terms: int):
+        postings = postings._replace(values=_grained(postings.values).astype(np.float32))
+        homes = postings.rows // BLOCK_EXAMPLES
+        self._blocks = [_Block(postings.where(homes == n)) for n in range(homes.max(initial=0) + 1)]
+        sizes = np.array([len(block.terms) for block in self._blocks])
+        terms = np.concatenate([block.terms for block in self._blocks])
+        by_term = np.argsort(terms, kind="stable")
+        self._firsts = np.searchsorted(terms[by_term], np.arange(n_terms + 1))
+        numbers = np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes)))
+        self._homes = np.repeat(numbers, sizes)[by_term]
+        self._cells = ranges(0 * sizes, sizes).astype(np.int32)[by_term]
+
+    def nearest(self, queries: Entries, n_queries: int, k: int) -> Entries:
+        """(query, example, cosine) of up to k examples that share a term with each unit vector.
+
+        A query's best comes first, and of equal ones the example with the lower number.
         """
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        examples, cosines, step = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            blocks, waiting, step = waiting[:step], waiting[step:], 4 * step
-            found, scores = self._scored(terms, weights, blocks)
-            examples, cosines = np.append(examples, found), np.append(cosines, scores)
-            best = np.lexsort((examples, -cosines))[:k]
-            examples, cosines = examples[best], cosines[best]
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_DECIMALS]
-        return examples, cosines
-
-    def _scored(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
-        cells = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
-        starts = self._starts[cells]
-        lengths = self._starts[cells + 1] - starts
-        postings = ranges(starts, lengths)
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
-        products = weights[term] * self._weights[postings]
-        scores = np.bincount(block * BLOCK_EXAMPLES + self._places[postings], products)
-        hit = np.flatnonzero(scores)
-        examples = blocks[hit // BLOCK_EXAMPLES] * BLOCK_EXAMPLES + hit % BLOCK_EXAMPLES
-        return examples, scores[hit].round(_DECIMALS)
+        visits = self._visits(queries._replace(values=_grained(queries.values)))
+        bounds = np.array(
+            [
+                np.bincount(own.rows, own.values * block.maxima.take(own.columns), n_queries)
+                for block, own in zip(self._blocks, visits)
+            ]
+        )
+        likeliest = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
+        # Each query's k best cosines so far, the lowest of them first.
+        best, found = np.full((n_queries, k), _GRAIN**2), [queries.take(np.arange(0))]
+        for due in (likeliest, ~likeliest):
+            for number, block in enumerate(self._blocks):
+                asking = due[number] & (bounds[number] >= best[:, 0])
+                if not asking.any():
+                    continue
+                cosines = block.cosines(visits[number], asking)
+                best[asking] = np.partition(np.hstack([best[asking], cosines]), -k)[:, -k:]
+                rows, places = np.nonzero(cosines >= best[asking, :1])
+                examples = number * BLOCK_EXAMPLES + places
+                found.append((np.flatnonzero(asking)[rows], examples, cosines[rows, places]))
+        met = Entries(*map(np.concatenate, zip(*found)))
+        met = met.where(met.values >= best[met.rows, 0])
+        met = met.take(np.lexsort((met.columns, -met.values, met.rows)))
+        return met.where(np.arange(len(met.rows)) - np.searchsorted(met.rows, met.rows) < k)
+
+    def _visits(self, queries: Entries) -> list[Entries]:
+        """Per block, (query, cell, weight) for each term that a query shares with it."""
+        firsts = self._firsts.take(queries.columns)
+        counts = self._firsts.take(queries.columns + 1) - firsts
+        cells, origins = ranges(firsts, counts), np.repeat(np.arange(len(counts)), counts)
+        homes = self._homes.take(cells)
+        ends = np.cumsum(np.bincount(homes, minlength=len(self._blocks)))
+        visits = []
+        for own in np.split(np.argsort(homes, kind="stable"), ends[:-1]):
+            origin, cell = origins.take(own), self._cells.take(cells.take(own))
+            visits.append(Entries(queries.rows.take(origin), cell, queries.values.take(origin)))
+        return visits
+
+
+def _grained(weights: np.ndarray) -> np.ndarray:
+    return np.maximum(np.rint(weights / _GRAIN), 1) * _GRAIN

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmmatch.operators.joins import estimated_bytes
 from firmmatch.session import temporary_settings
 from firmmatch.sources.scratch import staged
 from firmmatch.sources.tables import table_path
@@ -16,6 +17,8 @@ VALID_TEXT = f"make_valid_utf8({TEXT})"
 # The first 128 bits of a text's SHA-256, which stand for the text in joins.
 TEXT_DIGEST = f"unhex(left(sha2({TEXT}, 256), 32))"
 
+_SMALL_BYTES_PER_CORE = 4 << 20
+
 _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -38,6 +41,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return staged(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, most of which its few row groups would leave idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    small = estimated_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if small else rows
+
+
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """At most ``size`` rows with distinct keys, chosen by the keys' hash; all if they are so few.
 

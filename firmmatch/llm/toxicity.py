@@ -1,79 +1,107 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-A text is a TF-IDF vector over the words and word beginnings that the labels show to matter. Over
-all words, its nearest examples would share its topic rather than its tone. Neighbours are found
-exactly in a block-max index and vote with their squared cosines. A logistic curve turns the vote
-into a probability; it is fitted on votes for examples that had no part in their terms or index.
-
-Only the sample of examples is bounded. Document frequencies come from the whole corpus, and no
-texts but the examples are shuffled.
+A text is a TF-IDF vector over all its words and word beginnings. Unweighted, its nearest examples
+would share its topic rather than its tone, so a term counts for more the surer the labels are that
+it marks toxic texts. No term is left out. Neighbours are found exactly in a block-max index and
+vote with their squared cosines. A logistic curve turns the vote into a probability; it is fitted on
+votes for examples that had no part in their weights or index.
+
+Only the sample of examples is bounded. Document frequencies come from the whole corpus, which is
+scanned once for them and once for the scores.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.llm.block_max import BlockMaxIndex
-from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, stored
+from firmmatch.llm.block_max import BlockMaxIndex, Entries
+from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, spread, stored
 from firmmatch.llm.features import Words, portions, run_starts
 from firmmatch.operators.keyed import aggregate
+from firmmatch.sources.scratch import measured
 from firmmatch.validation import require_columns, require_positive
 
-_STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6)
+# A term that surely marks toxic texts weighs so much more than an ordinary one. "Surely" allows
+# for so many standard errors in the toxic share of its holders.
+EMPHASIS = 300.0
+CAUTION = 2.5
+
 _FOLDS = 4
-_TEXTS_PER_TASK = 10_000
-# A term is used if its G statistic reaches this, and toxic texts have it so many times as often.
-_MIN_EVIDENCE = 15.0
-_MIN_RISK_RATIO = 50.0
+_TEXTS_AT_ONCE = 512
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _STANDING_VOTE = 0.25
 
-_COUNTS = pa.list_(pa.struct([("term", pa.int64()), ("count", pa.int64())]))
-_NEIGHBOUR = pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()), ("cosine", pa.float64())])
+
+class Vocabulary:
+    """The terms of the examples, numbered. All other terms get the one number after theirs."""
+
+    def __init__(self, texts: pa.Array):
+        found = (pa.array(_text_terms(some)[1]).unique().to_numpy() for some in _few(texts))
+        self.hashes = np.unique(np.concatenate([np.empty(0, np.int64), *found]))
+        self.size = len(self.hashes) + 1
+
+    def counts(self, texts: list[str]) -> Entries:
+        """(text, term, occurrences) for each distinct term of each text, the unknown ones too."""
+        owners, hashes = _text_terms(texts)
+        coded = pa.array(hashes).dictionary_encode()
+        distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        numbers, after = (np.searchsorted(self.hashes, distinct, end) for end in ("left", "right"))
+        numbers = np.where(after > numbers, numbers, len(self.hashes)).astype(np.int32)
+        pairs = np.sort(owners << 32 | ranks.take(coded.indices.to_numpy()))
+        firsts = np.flatnonzero(run_starts(pairs))
+        pairs, occurrences = pairs.take(firsts), np.diff(firsts, append=len(pairs))
+        return Entries(pairs >> 32, numbers.take(pairs & 0xFFFFFFFF), occurrences)
 
 
 class Electorate:
-    """Labelled examples that vote on texts. Terms whose ``idf`` is 0 are not used."""
-
-    def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int):
-        self.idf = idf
-        self.neighbours = neighbours
-        vectors = list(self._vectors(examples["counts"].combine_chunks()))
-        voters = [row for row, (terms, _) in enumerate(vectors) if len(terms)]
-        # Like examples in one block give it a tight bound.
-        voters.sort(key=lambda row: vectors[row][0][vectors[row][1].argmax()])
-        self.doc_ids = examples["doc_id"].to_numpy()[voters]
-        self.toxic = examples["toxic"].to_numpy()[voters]
-        self.index = BlockMaxIndex(
-            np.repeat(np.arange(len(voters)), [len(vectors[row][0]) for row in voters]),
-            np.concatenate([np.empty(0, np.int64), *(vectors[row][0] for row in voters)]),
-            np.concatenate([np.empty(0), *(vectors[row][1] for row in voters)]),
-            len(idf),
-        )
-
-    def polls(self, counts: pa.ListArray) -> Iterator[tuple[float, list[tuple]]]:
+    """Labelled (doc_id, text, toxic) examples that vote on texts."""
+
+    def __init__(self, examples: pa.Table, vocabulary: Vocabulary, idf: np.ndarray, voters: int):
+        self.vocabulary, self.voters = vocabulary, voters
+        toxic = examples["toxic"].to_numpy()
+        counts = self._all_counts(examples["text"].combine_chunks())
+        holders = np.bincount(counts.columns, minlength=len(idf))
+        toxic_holders = np.bincount(counts.columns, toxic[counts.rows], len(idf))
+        self.weights = idf * _emphasis(toxic_holders, holders, toxic.sum() / max(len(toxic), 1))
+
+        # Like examples in one block give it a tight bound. The commonest term tells the language.
+        commonest = np.zeros(len(toxic), np.int64)
+        np.maximum.at(commonest, counts.rows, holders[counts.columns])
+        order = np.lexsort((commonest, toxic))
+        self.doc_ids, self.toxic = examples["doc_id"].to_numpy()[order], toxic[order]
+        vectors = self._unit_vectors(counts)._replace(rows=np.argsort(order)[counts.rows])
+        self.index = BlockMaxIndex(vectors, vocabulary.size)
+
+    def poll(self, texts: list[str]) -> tuple[np.ndarray, pa.ListArray]:
         """Per text, the toxic share of the vote, and its (doc_id, toxic, cosine) neighbours."""
-        for terms, weights in self._vectors(counts):
-            if not len(terms):
-                yield 0.0, []
-                continue
-            nearest, cosines = self.index.nearest(terms, weights, self.neighbours)
-            share = cosines**2 @ self.toxic[nearest] / (cosines @ cosines + _STANDING_VOTE)
-            yield share, list(zip(self.doc_ids[nearest], self.toxic[nearest], cosines))
-
-    def _vectors(self, counts: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        terms, frequencies = (field.to_numpy() for field in counts.flatten().flatten())
-        owners = np.repeat(np.arange(len(counts)), counts.value_lengths().to_numpy())
-        weights = (1 + np.log(frequencies)) * self.idf[terms]
-        terms, owners, weights = (values[weights > 0] for values in (terms, owners, weights))
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        for start, end in pairwise(np.searchsorted(owners, np.arange(len(counts) + 1)).tolist()):
-            yield terms[start:end], weights[start:end]
+        vectors = self._unit_vectors(self.vocabulary.counts(texts))
+        owners, nearest, cosines = self.index.nearest(vectors, len(texts), self.voters)
+        votes, toxic = cosines**2, self.toxic[nearest]
+        turnout = np.bincount(owners, votes, len(texts)) + _STANDING_VOTE
+        fields = self.doc_ids[nearest], toxic, np.minimum(cosines, 1.0)
+        neighbours = pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"])
+        offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        shares = np.bincount(owners, votes * toxic, len(texts)) / turnout
+        return shares, pa.ListArray.from_arrays(offsets, neighbours)
+
+    def _all_counts(self, texts: pa.Array) -> Entries:
+        parts, done = [self.vocabulary.counts([""])], 0
+        for some in _few(texts):
+            counts = self.vocabulary.counts(some)
+            parts.append(counts._replace(rows=counts.rows + done))
+            done += len(some)
+        return Entries(*map(np.concatenate, zip(*parts)))
+
+    def _unit_vectors(self, counts: Entries) -> Entries:
+        weights = (1 + np.log(counts.values)) * self.weights.take(counts.columns)
+        lengths = np.sqrt(np.bincount(counts.rows, weights**2))
+        return counts._replace(values=weights / lengths.take(counts.rows))
 
 
 @dataclass(frozen=True)
@@ -84,15 +112,17 @@ class Calibration:
     intercept: float
 
     @staticmethod
-    def fit(shares: np.ndarray, toxic: np.ndarray) -> "Calibration":
+    def fit(
+        shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray | float = 1.0
+    ) -> "Calibration":
         """Platt's method: the labels are softened a little, so the curve is always finite."""
-        ones, zeros = toxic.sum(), len(toxic) - toxic.sum()
+        ones, zeros = np.sum(weights * toxic), np.sum(weights * (1 - toxic))
         targets = np.where(toxic, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         inputs, curve = np.column_stack([shares, np.ones(len(shares))]), np.zeros(2)
         for _ in range(100):
             chances = _logistic(inputs @ curve)
-            curvature = inputs.T * (chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
-            step = np.linalg.solve(curvature, inputs.T @ (targets - chances))
+            curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-3 * np.eye(2)
+            step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
             curve += step / max(1, np.abs(step).max())
         return Calibration(*curve.tolist())
 
@@ -104,173 +134,134 @@ def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
-    max_examples: int = 50_000,
-    max_terms: int = 2_000,
-    max_postings: int = 2_000_000,
+    max_examples: int = 3_000,
+    max_example_bytes: int = 8 << 20,
 ) -> DataFrame:
     """(doc_id, score, evidence) for every row, learned from (doc_id, toxic) labels of documents.
 
     ``score`` is the probability that the text is toxic, and ``evidence`` lists its (doc_id, toxic,
     cosine) neighbours, nearest first. The model is fitted on a sample of at most ``max_examples``
-    labelled documents, thinned further if their vectors have over ``max_postings`` entries.
-
-    Only the text decides a score, and all of it. One without any of the terms, such as a null or
-    empty one, has no evidence and the score of such examples; with no examples at all that is 0.5.
-    Null labels and labels of null ids are skipped; a text that any label calls toxic is one toxic
-    example. Equally near examples are taken in a fixed order. Repeated rows repeat, other columns
-    are ignored, and no rows give no rows.
+    labelled documents, up to half of them with the rarer label. If their texts have over
+    ``max_example_bytes`` in all, the longest are no examples.
+
+    Only the text decides a score, and all of it. A term that no example has cannot change which are
+    nearest; it lengthens the vector as a term of this text alone would. A text that shares no term
+    with any example, such as a null or empty one, has no evidence and the score of a clean vote;
+    with no examples at all that is 0.5. Null labels and labels of null ids are skipped; a text that
+    any label calls toxic is one toxic example. Equally near examples are taken in a fixed order.
+    Repeated rows repeat, other columns are ignored, and no rows give no rows.
     """
     require_columns(documents, ["doc_id", "text"])
     require_columns(labels, ["doc_id", "toxic"])
     require_positive(neighbours=neighbours, max_examples=max_examples)
-    require_positive(max_terms=max_terms, max_postings=max_postings)
+    require_positive(max_example_bytes=max_example_bytes)
     texts = documents.selectExpr("doc_id", f"{VALID_TEXT} AS text")
-    examples = _examples(texts, labels, max_examples)
-    choices = _chosen_terms(examples, max_terms)
-    vocabulary = np.unique(np.concatenate(choices))
-
-    counted = stored(texts.select("doc_id", _term_counts(vocabulary)))
-    n_texts = counted.count()
-    idf = _inverse_frequencies(counted, n_texts, len(vocabulary))
-    sample = _collected(examples.select("*", _term_counts(vocabulary)).drop("text"), max_postings)
-
-    def without(fold: int) -> Electorate:
-        others = sample.filter(sample["fold"].to_numpy() != fold)
-        return Electorate(others, idf * np.isin(vocabulary, choices[fold]), neighbours)
-
-    shares, toxic = [], []
-    for fold in range(_FOLDS):
-        held_out = sample.filter(sample["fold"].to_numpy() == fold)
-        shares += [share for share, _ in without(fold).polls(held_out["counts"].combine_chunks())]
-        toxic += held_out["toxic"].to_pylist()
-    calibration = Calibration.fit(np.array(shares), np.array(toxic))
-    # Counts are so small on disk that a scan alone would give each task far too many searches.
-    dealt = counted.repartition(n_texts // _TEXTS_PER_TASK + 1)
-    judged = dealt.withColumn("verdict", _verdict(without(_FOLDS), calibration))
-    return judged.select("doc_id", "verdict.*")
+    examples = _examples(texts, _label_sample(labels, max_examples), max_examples, max_example_bytes)
+    vocabulary, texts = Vocabulary(examples["text"].combine_chunks()), spread(texts)
+    idf = _inverse_frequencies(texts, vocabulary)
+
+    folds, shares = examples["draw"].to_numpy() % _FOLDS, np.zeros(len(examples))
+    for fold in np.unique(folds):
+        others = Electorate(examples.filter(folds != fold), vocabulary, idf, neighbours)
+        held_out = examples["text"].filter(folds == fold).combine_chunks()
+        shares[folds == fold] = np.concatenate([others.poll(some)[0] for some in _few(held_out)])
+    calibration = Calibration.fit(shares, *(examples[c].to_numpy() for c in ("toxic", "weight")))
+
+    electorate = Electorate(examples, vocabulary, idf, neighbours)
+    verdict = _verdict(texts.sparkSession.sparkContext.broadcast(electorate), calibration)
+    return texts.withColumn("verdict", verdict).select("doc_id", "verdict.*")
+
+
+def _few(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order and whole, in portions of bounded size and number."""
+    for some in portions(texts) if len(texts) else ():
+        for start in range(0, len(some), _TEXTS_AT_ONCE):
+            yield some[start : start + _TEXTS_AT_ONCE]
 
 
 def _text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word, and of its beginnings of a few lengths."""
     words = Words(texts)
     owners, lengths = words.owners(), words.lengths()
-    stems = [~words.hashes(length)[lengths >= length] for length in _STEM_LENGTHS]
-    stem_owners = [owners[lengths >= length] for length in _STEM_LENGTHS]
+    stems = [~words.hashes(length)[lengths >= length] for length in STEM_LENGTHS]
+    stem_owners = [owners[lengths >= length] for length in STEM_LENGTHS]
     hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
     return np.concatenate([owners, *stem_owners]), hashes
 
 
-def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """At most so many distinct labelled texts, with a ``draw`` and a ``fold`` from their hash."""
+def _emphasis(toxic: np.ndarray, holders: np.ndarray, usual_share: float) -> np.ndarray:
+    """1, and more as Wilson's lower bound of a term's toxic share exceeds the usual share."""
+    variance = toxic * (holders - toxic) / np.maximum(holders, 1) + CAUTION**2 / 4
+    share = (toxic + CAUTION**2 / 2 - CAUTION * np.sqrt(variance)) / (holders + CAUTION**2)
+    return 1 + EMPHASIS * (np.maximum(share - usual_share, 0) / (1 - usual_share or 1)) ** 2
+
+
+def _label_sample(labels: DataFrame, most: int) -> DataFrame:
+    """At most so many (doc_id, toxic, weight) rows; each stands for ``weight`` labels."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     by_id = aggregate(known, ["doc_id"], toxic="max(int(int(toxic) != 0))")
-    labelled = texts.join(F.broadcast(bounded_sample(by_id, most, "doc_id")), "doc_id")
-    distinct = aggregate(labelled, ["text"], doc_id="bigint(min(doc_id))", toxic="max(toxic)")
-    drawn = distinct.selectExpr("*", "xxhash64(text) AS draw", f"pmod(draw, {_FOLDS}) AS fold")
-    examples = stored(drawn)
+    by_id, totals = measured(stored, by_id, clean="count_if(toxic = 0)", toxic="count_if(toxic = 1)")
+
+    def drawn(label: int, own: int, others: int) -> DataFrame:
+        sample, places = by_id.where(f"toxic = {label}"), max((most + label) // 2, most - others)
+        if own > places:
+            sample = bounded_sample(sample, places, "doc_id")
+        return sample.withColumn("weight", F.lit(max(own / max(places, 1), 1.0)))
+
+    clean, toxic = totals["clean"], totals["toxic"]
+    return drawn(0, clean, toxic).union(drawn(1, toxic, clean))
+
+
+def _examples(texts: DataFrame, sample: DataFrame, most: int, most_bytes: int) -> pa.Table:
+    """The sample's distinct texts, with a ``draw`` from their hash; their size is checked first."""
+    distinct = aggregate(
+        texts.join(F.broadcast(sample), "doc_id"),
+        ["text"],
+        doc_id="bigint(min(doc_id))",
+        toxic="max(toxic)",
+        weight="max_by(weight, toxic)",
+    )
+    drawn = stored(distinct.selectExpr("*", "octet_length(text) AS size", "xxhash64(text) AS draw"))
     # Only ids that several texts share can make more examples than labels.
-    return examples if examples.count() <= most else bounded_sample(examples, most, "draw")
-
-
-def _chosen_terms(examples: DataFrame, most: int) -> list[np.ndarray]:
-    """The most telling terms without each fold in turn, and last with all of them."""
-
-    @F.arrow_udf("array<long>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        parts = []
-        for some in portions(texts):
-            owners, hashes = _text_terms(some)
-            coded = pa.array(hashes).dictionary_encode()
-            offsets, terms, _ = _tally(owners, coded.indices.to_numpy(), len(some))
-            parts.append(pa.ListArray.from_arrays(offsets, coded.dictionary.take(terms)))
-        return pa.concat_arrays(parts)
-
-    uses = examples.select("fold", "toxic", F.explode(distinct_terms("text")).alias("term"))
-    folds = range(_FOLDS + 1)
-    tallies = {
-        f"{name}{fold}": f"count_if(toxic = {label} AND fold != {fold})"
-        for fold in folds
-        for label, name in enumerate(("clean", "toxic"))
-    }
-    by_term = stored(aggregate(uses, ["term"], **tallies).where(f"toxic{_FOLDS} > 0"))
-    totals = aggregate(examples, [], **tallies).first()
-
-    def chosen(fold: int) -> np.ndarray:
-        toxic, clean = F.col(f"toxic{fold}"), F.col(f"clean{fold}")
-        all_toxic, all_clean = F.lit(totals[f"toxic{fold}"]), F.lit(totals[f"clean{fold}"])
-        evidence = _g_statistic(toxic, clean, all_toxic - toxic, all_clean - clean)
-        telling = by_term.where(
-            (evidence >= _MIN_EVIDENCE) & (toxic * all_clean >= _MIN_RISK_RATIO * clean * all_toxic)
-        )
-        best = telling.orderBy(evidence.desc(), "term").limit(most).select("term")
-        return np.array([row.term for row in best.collect()], np.int64)
-
-    return list(map(chosen, folds))
-
-
-def _g_statistic(a: Column, b: Column, c: Column, d: Column) -> Column:
-    """The log-likelihood ratio test of independence in a table of two rows, (a, b) and (c, d)."""
-
-    def x_log_x(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    return 2 * (x_log_x(a, b, c, d, a + b + c + d) - x_log_x(a + b, c + d, a + c, b + d))
-
-
-def _term_counts(vocabulary: np.ndarray) -> Column:
-    """``counts``: how often a text has each term, by the term's place in the sorted vocabulary."""
-
-    @F.arrow_udf("array<struct<term: long, count: long>>")
-    def count(texts: pa.Array) -> pa.Array:
-        # Nearly all words are ruled out by their last bits, which is faster than a search.
-        possible = np.zeros(1 << 20, bool)
-        possible[vocabulary & (len(possible) - 1)] = True
-        parts = []
-        for some in portions(texts):
-            owners, hashes = _text_terms(some)
-            found = np.flatnonzero(possible[hashes & (len(possible) - 1)])
-            found = found[np.isin(hashes[found], vocabulary)]
-            terms = np.searchsorted(vocabulary, hashes[found])
-            offsets, *fields = _tally(owners[found], terms, len(some))
-            entries = pa.StructArray.from_arrays(fields, ["term", "count"])
-            parts.append(pa.ListArray.from_arrays(offsets, entries, _COUNTS))
-        return pa.concat_arrays(parts)
-
-    return count("text").alias("counts")
-
-
-def _tally(owners: np.ndarray, terms: np.ndarray, texts: int) -> tuple[np.ndarray, ...]:
-    """The texts' offsets into their distinct term numbers, those numbers, and their counts."""
-    pairs = np.sort(owners << 32 | terms)
-    firsts = np.flatnonzero(run_starts(pairs))
-    offsets = np.searchsorted(pairs[firsts] >> 32, np.arange(texts + 1)).astype(np.int32)
-    return offsets, pairs[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(pairs))
-
-
-def _inverse_frequencies(counted: DataFrame, n_texts: int, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
-    for term, texts in counted.selectExpr("explode(counts.term)").groupBy("col").count().collect():
-        frequencies[term] = texts
-    return np.log((1 + n_texts) / (1 + frequencies)) + 1
-
-
-def _collected(examples: DataFrame, max_postings: int) -> pa.Table:
-    """The examples in the order of their draws; every second, fourth... if they are too large."""
-    examples, step = stored(examples), 1
-    while (examples.selectExpr("sum(size(counts))").first()[0] or 0) > max_postings:
-        step *= 2
-        examples = examples.where(f"pmod(draw div {_FOLDS}, {step}) = 0")
-    return examples.toArrow().sort_by("draw")
-
-
-def _verdict(electorate: Electorate, calibration: Calibration) -> Column:
+    shortest = drawn.select("size", "draw").orderBy("size", "draw").head(most)
+    fitting = np.searchsorted(np.cumsum([row.size for row in shortest]), most_bytes, "right")
+    size, draw = shortest[fitting - 1] if fitting else (-1, 0)
+    chosen = drawn.where(f"size < {size} OR size = {size} AND draw <= {draw}")
+    return chosen.toArrow().sort_by("draw")
+
+
+def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Count over the whole corpus; one row for each term of the examples reaches the driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, n_texts = np.zeros(vocabulary.size, np.int64), 0
+        for batch in batches:
+            n_texts += len(batch)
+            for some in _few(batch["text"]):
+                np.add.at(holders, vocabulary.counts(some).columns, 1)
+        # The place of the unknown terms carries the number of texts.
+        holders[-1] = n_texts
+        held = np.flatnonzero(holders)
+        yield pa.record_batch({"term": held, "holders": holders[held]})
+
+    counts = texts.select("text").mapInArrow(count, "term long, holders long")
+    totals = aggregate(counts, ["term"], holders="sum(holders)").toArrow()
+    holders = np.zeros(vocabulary.size)
+    holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
+    n_texts, holders[-1] = holders[-1], 1
+    return np.log((1 + n_texts) / (1 + holders)) + 1
+
+
+def _verdict(electorate: Broadcast, calibration: Calibration) -> Column:
+    def judged(texts: list[str]) -> pa.StructArray:
+        shares, evidence = electorate.value.poll(texts)
+        return pa.StructArray.from_arrays([calibration(shares), evidence], ["score", "evidence"])
+
     @F.arrow_udf("score double, evidence array<struct<doc_id: long, toxic: int, cosine: double>>")
-    def judge(counts: pa.Array) -> pa.Array:
-        shares, evidence = zip(*electorate.polls(counts))
-        fields = calibration(np.array(shares)), pa.array(evidence, pa.list_(_NEIGHBOUR))
-        return pa.StructArray.from_arrays(fields, ["score", "evidence"])
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(judged, _few(texts))))
 
-    return judge("counts")
+    return judge("text")
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

@@ -1,11 +1,16 @@
+import re
+from collections import Counter
+from math import hypot, log, sqrt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firmmatch.llm.block_max import BlockMaxIndex
+from firmmatch.llm import block_max
+from firmmatch.llm.block_max import BLOCK_EXAMPLES, BlockMaxIndex, Entries
 from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.queries import toxicity_scores
-from firmmatch.llm.toxicity import Calibration, score_toxicity
+from firmmatch.llm.toxicity import CAUTION, EMPHASIS, STEM_LENGTHS, Calibration, score_toxicity
 from tests.llm.texts import documents, prose, stored_rows, with_clashing_columns, with_ids
 from tests.rows import frame, values
 
@@ -22,20 +27,72 @@ def unit_vectors(random: np.random.Generator, count: int) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
+def entries(vectors: np.ndarray) -> Entries:
+    return Entries(*np.nonzero(vectors), vectors[vectors > 0])
+
+
+def tf_idf_vectors(texts: list[str], marks: dict[int, int]) -> list[dict]:
+    """Each text's unit vector by term, from the raw texts and the labels by text number."""
+    counts = []
+    for words in (re.findall(r"[^\W_]+", text.lower()) for text in texts):
+        stems = [f"{word[:n]}-" for word in words for n in STEM_LENGTHS if len(word) >= n]
+        counts.append(Counter(words + stems))
+    holders = Counter(term for own in counts for term in own)
+    labelled = Counter(term for n in marks for term in counts[n])
+    toxic = Counter(term for n in marks if marks[n] for term in counts[n])
+    usual, z = sum(marks.values()) / len(marks), CAUTION
+
+    def weight(term: str) -> float:
+        if not (n := labelled[term]):
+            return log((1 + len(texts)) / 2) + 1
+        p = toxic[term] / n
+        least = (p + z * z / 2 / n - z * sqrt(p * (1 - p) / n + (z / 2 / n) ** 2)) / (1 + z * z / n)
+        emphasis = 1 + EMPHASIS * (max(least - usual, 0) / (1 - usual)) ** 2
+        return (log((1 + len(texts)) / (1 + holders[term])) + 1) * emphasis
+
+    vectors = [{term: (1 + log(n)) * weight(term) for term, n in own.items()} for own in counts]
+    return [{term: w / hypot(*own.values()) for term, w in own.items()} for own in vectors]
+
+
 def test_the_index_skips_blocks_and_still_equals_brute_force(monkeypatch):
-    random, read = np.random.default_rng(0), []
-    vectors = unit_vectors(random, 64 * 200)
-    vectors = vectors[np.argsort(vectors.argmax(axis=1))]
-    index = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0], 30)
-    scored = index._scored
-    monkeypatch.setattr(index, "_scored", lambda *a: read.extend(a[2]) or scored(*a))
-    for query in unit_vectors(random, 200):
-        cosines = (vectors @ query).round(12)
+    random, read, read_block = np.random.default_rng(0), [], block_max._Block.cosines
+    vectors, queries = unit_vectors(random, BLOCK_EXAMPLES * 200), unit_vectors(random, 200)
+    # With so few digits, cosines that are equal on paper are equal in the brute-force product too.
+    vectors, queries = (np.round(each * 4096) / 4096 for each in (vectors, queries))
+    vectors = vectors[np.lexsort(np.argsort(vectors, kind="stable").T[-2:])]
+    monkeypatch.setattr(
+        block_max._Block, "cosines", lambda *a: read.append(a[2].sum()) or read_block(*a)
+    )
+    found = BlockMaxIndex(entries(vectors), 30).nearest(entries(queries), len(queries), 10)
+    for number, cosines in enumerate(queries @ vectors.T):
         best = [n for n in np.argsort(-cosines, kind="stable")[:10] if cosines[n] > 0]
-        examples, found = index.nearest(np.flatnonzero(query), query[query > 0], 10)
-        assert examples.tolist() == best
-        assert found == pytest.approx(cosines[best])
-    assert len(read) < 0.8 * 200 * 200
+        own = found.where(found.rows == number)
+        assert own.columns.tolist() == best
+        assert own.values.tolist() == cosines[best].tolist()
+    assert sum(read) < 0.8 * 200 * 200
+
+
+def test_the_evidence_equals_a_search_of_all_examples_from_the_raw_texts(spark):
+    texts = [
+        prose(n, 10 + n % 40, ("en", "de", "fr")[n % 3]) + f" {RUDE[n // 7 % 3]}" * (n % 7 == 0)
+        for n in range(900)
+    ]
+    marks = {n: int(n % 7 == 0) for n in range(700)}
+    vectors = tf_idf_vectors(texts, marks)
+    scored = score_toxicity(documents(*texts), labels(*marks.items()))
+    for doc_id, evidence in values(scored, "doc_id", "evidence"):
+        own = vectors[doc_id]
+        cosines = [sum(own[t] * vectors[n][t] for t in own.keys() & vectors[n]) for n in marks]
+        reported = [each["cosine"] for each in evidence]
+        assert reported == pytest.approx(sorted(cosines, reverse=True)[:15], abs=1e-6)
+        assert reported == pytest.approx([cosines[each["doc_id"]] for each in evidence], abs=1e-6)
+
+
+def test_an_insult_counts_although_some_clean_texts_quote_it(spark):
+    texts = [prose(n, 40) + f" {RUDE[0]}" * (n < 1060) for n in range(3000)]
+    scored = score_toxicity(documents(*texts), labels(*((n, int(n < 1000)) for n in range(3000))))
+    assert scored.where("doc_id < 1000 AND score < 0.7").count() <= 10
+    assert scored.where("doc_id >= 1060 AND score >= 0.1 OR size(evidence) < 15").isEmpty()
 
 
 def test_calibration_recovers_the_true_chances():
@@ -68,7 +125,7 @@ def test_held_out_labels_are_never_learned_from(spark, tables, tmp_path):
     assert first == second
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_examples": 150, "max_postings": 100}])
+@pytest.mark.parametrize("bounds", [{}, {"max_examples": 150}])
 def test_odd_rows(spark, bounds):
     known = [(n, prose(n, 20) + (f" {RUDE[n % 3]}" if n % 4 == 0 else "")) for n in range(100, 300)]
     marks = [(n, int(n % 4 == 0)) for n, _ in known] + [(None, 1), (1, None), (100, 0), (999, 1)]
@@ -80,13 +137,20 @@ def test_odd_rows(spark, bounds):
     result = values(score_toxicity(corpus, labels(*marks), **bounds))
     assert len(result) == len(known + rows)
     scores = {doc_id: (score, evidence) for doc_id, score, evidence in result}
-    assert scores[1] == scores[2] == scores[3] == (pytest.approx(0, abs=0.1), [])
+    assert scores[1] == scores[2] == (pytest.approx(0, abs=0.1), [])
+    assert scores[3][0] < 0.1 and [each["toxic"] for each in scores[3][1]] == [0] * 15
     for doc_id, word in ((4, "snarkwit"), (None, "grumbag")):
         score, evidence = scores[doc_id]
         assert score > 0.7
         assert evidence and all(word in dict(known)[each["doc_id"]] for each in evidence)
 
 
+def test_the_longest_texts_are_no_examples_if_the_sample_is_too_large(spark):
+    corpus = documents(*(f"same {prose(n, words)}" for n, words in enumerate((5, 500, 5))))
+    scored = score_toxicity(corpus, labels((0, 1), (1, 1), (2, 0)), max_example_bytes=200)
+    assert values(scored.selectExpr("sort_array(evidence.doc_id)")) == [([0, 2],)] * 3
+
+
 def test_empty_tables(spark):
     assert score_toxicity(documents(), labels((1, 1))).isEmpty()
     assert values(score_toxicity(documents("text"), labels())) == [(0, 0.5, [])]
