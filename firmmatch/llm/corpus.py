@@ -1,4 +1,4 @@
-"""What the corpus operators share on the Spark side: keys, samples and stored steps."""
+"""What the corpus operators share on the Spark side: digests, samples and stored steps."""
 
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
@@ -59,16 +59,6 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return thinned.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0]))
 
 
-def only_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row, with all its columns, of each document that (doc_id, digest) rows name."""
-    return _joined(_keyed(documents).dropDuplicates(["key"]), chosen, "left_semi")
-
-
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """All rows, with all their columns, but those of the documents that (doc_id, digest) name."""
-    return _joined(_keyed(documents), unwanted, "left_anti")
-
-
 def constant_array(values: Iterable[float], element_type: str) -> Column:
     """An array of numbers as a single literal; ``lit`` would make one expression per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
@@ -77,13 +67,3 @@ def constant_array(values: Iterable[float], element_type: str) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly value once per row, however often ``use`` refers to it, even in lambdas."""
     return F.transform(F.array(value), use)[0]
-
-
-def _keyed(documents: DataFrame) -> DataFrame:
-    # As fields of a struct, null ids are equal to each other.
-    key = f"struct(doc_id, {TEXT_DIGEST} AS digest) AS key"
-    return documents.selectExpr(key, "struct(*) AS row")
-
-
-def _joined(keyed: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    return keyed.join(named.selectExpr("struct(doc_id, digest) AS key"), "key", how).select("row.*")

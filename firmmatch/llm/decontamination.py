@@ -15,7 +15,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, stored, without_documents
+from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, stored
+from firmmatch.llm.sieve import without_documents
 from firmmatch.operators.documents import with_computed_once
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate

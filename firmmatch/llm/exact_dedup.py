@@ -17,7 +17,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmmatch.llm.corpus import TEXT, constant_array, frugal_writes, only_documents, stored
+from firmmatch.llm.corpus import TEXT, constant_array, frugal_writes, stored
+from firmmatch.llm.sieve import without_losers
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.files import Location, join_path
@@ -225,9 +226,9 @@ def exact_duplicates(documents: DataFrame, **index_options) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row, with all its columns, per distinct text: one with the largest ``doc_id``."""
-    kept = exact_duplicates(documents).where("kept")
-    chosen = kept.selectExpr("doc_id", "unhex(left(text_sha256, 32)) AS digest")
-    return only_documents(documents, chosen)
+    copies = exact_duplicates(documents).where("group_size > 1")
+    rivals = copies.selectExpr("doc_id", "unhex(left(text_sha256, 32)) AS digest", "kept")
+    return without_losers(documents, rivals)
 
 
 def _prefix(depth: int) -> str:

@@ -1,11 +1,12 @@
 """A MinHash LSH forest: one prefix trie per tree, each kept as a sorted run of labels.
 
 Two sets with Jaccard similarity s share a prefix of length d in one tree with probability s**d. In
-sorted order every node of a trie is a stretch of neighbours, so one sort serves all lengths. A
-search begins with whole labels and shortens them until it reaches enough of the similar pairs.
+sorted order every node of a trie is a stretch of neighbours, so one sort serves all lengths. Each
+branch gets a prefix length of its own, so no group of texts can lower the recall of another.
+
+Bawa, Condie and Ganesan: LSH forest: self-tuning indexes for similarity search, 2005.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,8 @@ from firmmatch.llm.minhash import LABEL_LENGTH
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 
-log = logging.getLogger(__name__)
+# Aggregates that are equal for two branches just if these hold the same nodes.
+MEMBERSHIP = {"hub": "min(node)", "members": "count(1)", "roster": "bit_xor(xxhash64(node))"}
 
 
 def recall_at(similarity: float, depth: int, trees: int) -> float:
@@ -34,67 +36,31 @@ class LshForest:
     """
 
     def __init__(self, signed: DataFrame, trees: int, threshold: float, target_recall: float):
-        self.signed = signed.select("node", "labels")
-        self.trees = trees
-        self.threshold = threshold
-        self.target_recall = target_recall
         self.floor = shortest_prefix(trees, threshold, target_recall)
-        entries = self.signed.selectExpr("posexplode(labels) AS (tree, label)", "node")
+        entries = signed.selectExpr("posexplode(labels) AS (tree, label)", "node")
         # With the node in the sort key, a crowded part of a trie stretches over many tasks.
         tries = entries.repartitionByRange(*entries.columns).sortWithinPartitions("tree", "label")
         self.entries = stored(_without_lone_leaves(tries, self.floor))
 
-    def search(self) -> tuple[int, DataFrame]:
-        """The longest prefix length that reaches the target recall, and the ``branches`` there.
+    def search(self) -> DataFrame:
+        """(branch, node, hub, members, depth) for the branches whose texts must be compared.
 
-        Recall is measured on the corpus: a text is reached if all its probable links are. One
-        unreached text is assumed, so that little evidence cannot end the search early.
-        """
-        widest = self.branches(self.floor)
-        needs = self._needed_depths(widest)
-        at_floor = recall_at(self.threshold, self.floor, self.trees)
-        for depth in range(LABEL_LENGTH, self.floor, -1):
-            reached = sum(texts for needed, texts in needs.items() if needed >= depth)
-            recall = at_floor * reached / (sum(needs.values()) + 1)
-            log.info("prefixes of length %d reach %.5f of the linked texts", depth, recall)
-            if recall >= self.target_recall:
-                return depth, self.branches(depth)
-        return self.floor, widest
-
-    def branches(self, depth: int) -> DataFrame:
-        """(branch, node, hub, members) for the trie nodes at a depth that hold several texts.
-
-        The hub is the smallest of them.
+        A text's matched prefix is shortened only as far as that still brings it other texts, and
+        at most to the floor. Texts that form a branch in several trees keep the one with the
+        longest prefix. So close copies stop at whole labels, only loose ones are followed further
+        up, and every pair that shares a prefix at the floor meets. The hub is the smallest node.
         """
-        prefix = f"shiftrightunsigned(label, {prefix_shift(depth)})"
-        held = self.entries.selectExpr(f"xxhash64(tree, {prefix}) AS branch", "node")
-        shared = aggregate(held, ["branch"], hub="min(node)", members="count(1)")
-        return stored(lookup(held, shared.where("members > 1"), ["branch"], "inner"))
-
-    def _needed_depths(self, branches: DataFrame) -> dict[int, int]:
-        """How many texts need each prefix length to reach all the hubs that they are probably like.
-
-        Whole signatures say which those are, with a tolerance of two standard errors.
-        """
-        pairs = branches.where("node != hub").select("node", "hub").distinct()
-        hubs = self.signed.selectExpr("node AS hub", "labels AS hub_labels")
-        compared = lookup(stored(pairs), hubs, ["hub"]).join(self.signed, "node")
-        differences = "zip_with(labels, hub_labels, (own, other) -> own ^ other)"
-        equal_values = " + ".join(
-            f"int(shiftrightunsigned(x, {8 * place}) & 255 = 0)" for place in range(LABEL_LENGTH)
-        )
-        common_prefix = " + ".join(
-            f"int(shiftrightunsigned(x, {8 * place}) = 0)" for place in range(LABEL_LENGTH)
-        )
-        values = self.trees * LABEL_LENGTH
-        expected = values * self.threshold
-        least = expected - 2 * (expected * (1 - self.threshold)) ** 0.5
-        probable = compared.where(
-            f"aggregate({differences}, 0, (sum, x) -> sum + {equal_values}) >= {least}"
+        stem = f"shiftrightunsigned(label, {prefix_shift(self.floor)})"
+        held = self.entries.selectExpr(f"xxhash64(tree, {stem}) AS branch", "label", "node")
+        # What the first and the last label of a sorted stretch have in common, all of it has.
+        depth = " + ".join(
+            f"int(shiftrightunsigned(min(label) ^ max(label), {prefix_shift(length)}) = 0)"
+            for length in range(1, LABEL_LENGTH + 1)
         )
-        depth = f"array_max(transform({differences}, x -> {common_prefix}))"
-        needs = aggregate(probable, ["node"], depth=f"min({depth})")
-        return dict(needs.groupBy("depth").count().collect())
+        shared = aggregate(held, ["branch"], depth=depth, **MEMBERSHIP).where("members > 1")
+        longest = aggregate(shared, list(MEMBERSHIP), best="max(struct(depth, branch))")
+        needed = stored(longest.select("best.*", "hub", "members"))
+        return stored(lookup(held.drop("label"), needed, ["branch"], "inner"))
 
 
 def shortest_prefix(trees: int, threshold: float, target_recall: float) -> int:

@@ -6,7 +6,8 @@ a tile. A task verifies a tile exactly and returns only each node's number of li
 set of them. So a group of any size is spread over many tasks and loses no link.
 
 In a large group, the nodes that are very like its hub form a core. Jaccard distance obeys the
-triangle inequality, so they are all linked to each other, and are counted without any tile.
+triangle inequality, so they are all linked to each other, and are counted without any tile. Those
+that only share a template are distant, and meet each other only where they share rare shingles too.
 """
 
 from collections.abc import Callable
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmmatch.llm import minhash
-from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, VALID_TEXT, only_documents, stored
-from firmmatch.llm.lsh_forest import LshForest, prefix_shift, shortest_prefix
+from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, VALID_TEXT, spread, stored
+from firmmatch.llm.lsh_forest import LshForest, shortest_prefix
+from firmmatch.llm.sieve import sieved, without_losers
+from firmmatch.llm.templates import distant_texts
 from firmmatch.operators.graphs import connected_components
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
@@ -29,6 +32,8 @@ BLOCK_TEXTS = 512
 _BLOCK_BYTES = 2 << 20
 # The blocks of a branch are paired by one task for every so many of its members.
 _MEMBERS_PER_LANE = 50_000
+# Cores have odd numbers. Distant nodes are kept apart from each other like a core of this number.
+_NO_CORE, _DISTANT = 0, 2
 
 
 def jaccard_classes(
@@ -59,34 +64,28 @@ def jaccard_classes(
         raise ValueError(f"threshold is {threshold!r}; use a number above 0 and up to 1")
     shortest_prefix(trees, threshold, target_recall)
 
-    rows = documents.selectExpr(
-        "doc_id",
-        f"{TEXT_DIGEST} AS node",
-        f"octet_length({TEXT}) AS n_bytes",
-        f"{VALID_TEXT} AS text",
-    )
-    labelled = stored(rows.withColumn("labels", _labels(shingle_words, trees)).drop("text"))
+    texts = documents.select("doc_id", "text")
+    labels = _labels(shingle_words, trees)
+    labelled = stored(_as_nodes(spread(texts)).withColumn("labels", labels).drop("text"))
     nodes = stored(
         aggregate(labelled, ["node", "n_bytes", "labels"], copies="count(1)", first="min(doc_id)")
     )
-    # Only the shortest prefix gives every pair the target recall, whatever else the corpus holds.
-    forest = LshForest(nodes, trees, threshold, target_recall)
-    depth, branches = forest.floor, forest.branches(forest.floor)
+    branches = LshForest(nodes, trees, threshold, target_recall).search()
 
-    homes = aggregate(branches, ["node"], home="min(hub)").join(nodes, "node")
-    candidates = stored(rows.select("node", "text").dropDuplicates(["node"]).join(homes, "node"))
+    candidates = _candidates(texts, nodes, branches)
     # To share a class, a link to the hub is enough; to be linked, two must be twice as near to it.
     tightness = (1 + threshold) / 2 if count_links else threshold
     cores = stored(_cores(candidates, tightness, shingle_words, block_texts))
+    cores, shingle_branches = _set_apart(cores, candidates, threshold, shingle_words, block_texts)
     placed = stored(_in_blocks(cores, block_texts))
 
-    tiles = candidates.join(_seats(branches, placed), "node").selectExpr(
-        "node", "text", "labels", "copies", "inline(seats)"
+    tiles = candidates.join(_seats(branches, shingle_branches, placed), "node").selectExpr(
+        "node", "text", "copies", "inline(seats)"
     )
     verified = tiles.groupBy("low", "high").applyInArrow(
-        _verifier(threshold, shingle_words, depth), "node binary, link binary, partners long"
+        _verifier(threshold, shingle_words), "node binary, link binary, partners long"
     )
-    in_cores = placed.where("core != 0").selectExpr("node", "home AS link", "partners")
+    in_cores = placed.where("core % 2 != 0").selectExpr("node", "home AS link", "partners")
     classes = stored(_classes(nodes, stored(verified).union(in_cores)))
     return lookup(labelled.select("doc_id", "node"), classes, ["node"]).selectExpr(
         "doc_id",
@@ -101,7 +100,24 @@ def jaccard_classes(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of each document that ``jaccard_classes`` keeps."""
     classes = jaccard_classes(documents, count_links=False, **options)
-    return only_documents(documents, classes.where("kept"))
+    return without_losers(documents, classes.where("class_size > 1"))
+
+
+def _as_nodes(texts: DataFrame) -> DataFrame:
+    size = f"octet_length({TEXT}) AS n_bytes"
+    return texts.selectExpr("doc_id", f"{TEXT_DIGEST} AS node", size, f"{VALID_TEXT} AS text")
+
+
+def _candidates(texts: DataFrame, nodes: DataFrame, branches: DataFrame) -> DataFrame:
+    """The nodes in any branch, with their text, their smallest hub as ``home``, and their ``crowd``.
+
+    That is the size of their largest branch. The texts of other nodes are not shuffled.
+    """
+    homes = aggregate(branches, ["node"], home="min(hub)", crowd="max(members)")
+    homes = stored(homes.join(nodes.drop("labels"), "node"))
+    wanted, _ = sieved(texts, homes.selectExpr("first AS doc_id"))
+    distinct = _as_nodes(wanted).select("node", "text").dropDuplicates(["node"])
+    return stored(distinct.join(homes.hint("merge"), "node"))
 
 
 def _labels(shingle_words: int, trees: int) -> Column:
@@ -116,7 +132,7 @@ def _labels(shingle_words: int, trees: int) -> Column:
 
 
 def _cores(candidates: DataFrame, tightness: float, shingle_words: int, few: int) -> DataFrame:
-    """Each node's ``core``, or 0. Its ``home`` is its smallest hub; small homes have no core."""
+    """Each node's ``core``; small homes have none."""
 
     @F.arrow_udf("boolean")
     def is_tight(texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
@@ -127,8 +143,26 @@ def _cores(candidates: DataFrame, tightness: float, shingle_words: int, few: int
     texts = candidates.selectExpr("node AS home", "text AS hub_text")
     compared = lookup(candidates, stored(texts.join(large, "home", "left_semi")), ["home"])
     tight = is_tight(F.expr("if(hub_text IS NULL, '', text)"), F.expr("coalesce(hub_text, '')"))
-    core = F.when(tight, F.xxhash64("home").bitwiseOR(1)).otherwise(0).alias("core")
-    return compared.select("node", "home", "copies", "n_bytes", core)
+    core = F.when(tight, F.xxhash64("home").bitwiseOR(1)).otherwise(_NO_CORE).alias("core")
+    return compared.select("node", "home", "crowd", "copies", "n_bytes", core)
+
+
+def _set_apart(
+    cores: DataFrame, candidates: DataFrame, threshold: float, shingle_words: int, few: int
+) -> tuple[DataFrame, DataFrame]:
+    """Mark the distant nodes among those of crowded branches that are in no large core.
+
+    Also returns the (branch, node, members) rows in which they meet each other instead.
+    """
+    sizes = aggregate(cores.where(f"core != {_NO_CORE}"), ["core"], members="count(1)")
+    loose = lookup(cores.where(f"crowd > {few}"), sizes.where(f"members > {few}"), ["core"], "anti")
+    if loose.count() <= few:
+        return cores, cores.limit(0).selectExpr("0L AS branch", "node", "0L AS members")
+    crowd = candidates.join(loose.select("node"), "node", "left_semi")
+    distant = distant_texts(crowd, threshold, shingle_words, few)
+    marked = cores.join(distant.nodes.withColumn("mark", F.lit(_DISTANT)), "node", "left")
+    marked = marked.withColumn("core", F.coalesce("mark", "core")).drop("mark")
+    return stored(marked), distant.branches
 
 
 def _in_blocks(nodes: DataFrame, block_texts: int) -> DataFrame:
@@ -144,20 +178,23 @@ def _in_blocks(nodes: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
-def _seats(branches: DataFrame, placed: DataFrame) -> DataFrame:
+def _seats(branches: DataFrame, shingle_branches: DataFrame, placed: DataFrame) -> DataFrame:
     """Per node, its ``seats``: the (low, high) tiles where it has candidates, and its own block.
 
-    Each node has one block, so each pair has one tile. Blocks of one core are never paired.
+    Each node has one block, so each pair has one tile. The forest's branches never pair blocks of
+    one core, nor two of distant nodes.
     """
+    in_forest = branches.select(shingle_branches.columns).join(placed, "node")
+    by_shingle = shingle_branches.join(placed, "node").withColumn("core", F.lit(_NO_CORE))
     keys = ["branch", "core", "block", f"ceil(members / {_MEMBERS_PER_LANE}) AS lanes"]
-    present = stored(aggregate(branches.join(placed, "node"), keys, nodes="collect_list(node)"))
+    present = stored(aggregate(in_forest.union(by_shingle), keys, nodes="collect_list(node)"))
     own = present.selectExpr("branch", "pmod(block, lanes) AS lane", "core", "block", "nodes")
     others = present.selectExpr(
         "branch", "explode(sequence(0, lanes - 1)) AS lane", "core AS other_core", "block AS other"
     )
     met = (
         own.join(others.drop("other").distinct(), ["branch", "lane"])
-        .where("core = 0 OR core != other_core")
+        .where(f"core = {_NO_CORE} OR core != other_core")
         .join(others, ["branch", "lane", "other_core"])
         .where("block != other OR size(nodes) > 1")
     )
@@ -167,21 +204,16 @@ def _seats(branches: DataFrame, placed: DataFrame) -> DataFrame:
     return aggregate(seated, ["node"], seats="collect_list(seat)")
 
 
-def _verifier(threshold: float, shingle_words: int, depth: int) -> Callable[[pa.Table], pa.Table]:
-    shift = prefix_shift(depth)
-
+def _verifier(threshold: float, shingle_words: int) -> Callable[[pa.Table], pa.Table]:
     def verify(tile: pa.Table) -> pa.Table:
         """Per linked node, the rows that it is linked to and the first node of its component."""
         tile = tile.sort_by("node").combine_chunks()
         blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
         left, right = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
-        prefixes = tile["labels"].chunk(0).flatten().to_numpy().reshape(len(tile), -1) >> shift
-        met = (prefixes[left, None] == prefixes[right]).any(axis=2) & (left[:, None] != right)
-
         sets = list(minhash.shingle_sets(tile["text"].chunk(0), shingle_words))
         similar = minhash.jaccard_matrix([sets[i] for i in left], [sets[i] for i in right])
         links = np.zeros((len(tile), len(tile)), bool)
-        links[np.ix_(left, right)] = met & (similar >= threshold)
+        links[np.ix_(left, right)] = (similar >= threshold) & (left[:, None] != right)
         links |= links.T
 
         linked = np.flatnonzero(links.any(axis=1))

@@ -18,7 +18,7 @@ from tests.llm.texts import (
     with_clashing_columns,
     with_ids,
 )
-from tests.rows import assert_rows, frame
+from tests.rows import assert_rows, frame, values
 
 
 def shingles(text: str) -> set:
@@ -69,6 +69,27 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert seats[0].isEmpty()
 
 
+def test_texts_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    template, seats, find_seats = prose("template", 80), [], near_dedup._seats
+    monkeypatch.setattr(near_dedup, "_seats", lambda *a: seats.append(find_seats(*a)) or seats[-1])
+    for size in (1000, 4000):
+        pages = [f"{template} {prose(n, 20)}" for n in range(size)]
+        copies = [edited(pages[n], 5 * n) for n in range(20)]
+        found = jaccard_classes(documents(*pages, *copies), block_texts=64).where("n_links > 0")
+        expected = [(n + offset, n, 1) for n in range(20) for offset in (0, size)]
+        assert_rows(found, expected, "doc_id", "class_id", "n_links")
+        assert seats[-1].selectExpr("sum(size(seats))").first()[0] < size / 5
+
+
+def test_distant_texts_keep_their_links_to_each_other_and_to_the_bare_template(spark):
+    template = prose("template", 64)
+    pages = [f"{template} {prose(n, 4 + n % 20)}" for n in range(200)]
+    longer = [f"{page} {prose(-n, n % 25, 'de')}" for n, page in enumerate(pages[:100])]
+    texts = [template, *pages, *longer]
+    found = jaccard_classes(documents(*texts), block_texts=16, trees=48, target_recall=0.999_999)
+    assert_rows(found, classes(texts), "doc_id", "class_id", "n_links", "class_size")
+
+
 def test_odd_rows(spark):
     long, words = prose("long", 100_000), prose("edge", 14).split()
     rows = [
@@ -99,11 +120,15 @@ def test_prefixes_match_as_often_as_the_similarity_says():
 
 
 @pytest.mark.parametrize("kept_words, depths", [(103, [8]), (84, [6, 7])])
-def test_prefixes_are_shortened_only_as_far_as_the_corpus_needs(spark, kept_words, depths):
+def test_prefixes_are_shortened_only_as_far_as_each_text_needs(spark, kept_words, depths):
     wholes = [prose(n, 104) for n in range(600)]
     texts = wholes + [" ".join(text.split()[:kept_words]) for text in wholes]
     signed = frame("node long, labels array<long>", enumerate(labels_of(texts)))
-    assert LshForest(signed, 24, threshold=0.8, target_recall=0.997).search()[0] in depths
+    branches = LshForest(signed, 24, threshold=0.8, target_recall=0.997).search()
+    found = dict(values(branches, "node", "depth"))
+    assert min(found.values()) in depths
+    assert list(found.values()).count(8) >= 0.97 * len(texts)
+    assert 0.995 * len(texts) <= len(found) == branches.count()
 
 
 def test_many_tight_copies_do_not_hide_a_pair_at_the_threshold(spark):
