@@ -14,6 +14,7 @@ from firmmatch.learning.logistic import split_reviews
 from firmmatch.learning.weights import FIELDS
 from firmmatch.plans import learning
 from firmmatch.plans.sql import reference_sql
+from firmmatch.sources.tables import read_table
 from tests.compare import run_sql
 from tests.rows import answer, assert_rows, at, candidate, replies, table, values
 
@@ -134,14 +135,31 @@ def test_a_branch_is_found_among_any_number_of_namesakes(spark):
     assert matcher.compare(records, index).count() <= 3 * len(chains)
 
 
-def test_a_misspelt_name_meets_every_holder_of_its_keys(spark):
+def test_a_misspelt_name_is_found_without_meeting_every_holder_of_a_common_word(spark):
     names = ["Marlingford Optics", *(f"Z{n} Optics" for n in range(30))]
     directory = table("company_directory", *({"duns": name, "name": name} for name in names))
     no_address = dict.fromkeys(("streetaddress", "city", "postal_code"))
     misspelt = {"name": "Narlingford Optics"}
     records = table("company_records", misspelt, misspelt | no_address)
     index = matcher.index_sites(directory)
-    assert_rows(matcher.compare(records, index), [(name,) for name in names * 2], "duns")
+    model = matcher.learn(table("match_responses"), table("match_reviews"), index)
+    answers = matcher.match(records, "record_id", index, model, minimum_probability=0.5)
+    assert_rows(answers, [("Marlingford Optics",)] * 2, "duns")
+    assert matcher.compare(records, index).count() == 2
+
+
+def test_the_rarest_key_leads_to_all_its_holders_however_many(spark):
+    branches = [{"duns": str(n), "streetaddress": f"{n} Maple Avenue"} for n in range(3000)]
+    index = matcher.index_sites(table("company_directory", *branches))
+    assert matcher.compare(table("company_records", {"streetaddress": None}), index).count() == 3000
+
+
+def test_the_pairs_to_compare_grow_about_as_the_tables_do(spark, tables, large_tables):
+    def pairs(folder: str) -> int:
+        index = matcher.index_sites(read_table(spark, folder, "company_directory"))
+        return matcher.compare(read_table(spark, folder, "match_responses"), index).count()
+
+    assert pairs(large_tables) <= 15 * pairs(tables)
 
 
 def test_calibration_pools_codes_whose_shares_fall(spark):
