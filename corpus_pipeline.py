@@ -6,14 +6,14 @@ any length whole, accepts nulls in any column, and gives no rows for no rows.
 """
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.decontamination import drop_contaminated
 from firmmatch.llm.exact_dedup import drop_exact_duplicates
-from firmmatch.llm.language import HAS_LETTER, fit_language_model, identify_languages
+from firmmatch.llm.language import fit_language_model, with_clear_language
 from firmmatch.llm.mixing import mix_sources
 from firmmatch.llm.near_dedup import drop_near_duplicates
 from firmmatch.llm.queries import STANDARD_RECIPE
@@ -24,16 +24,11 @@ from firmmatch.sources.output import Output
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language is clear, and give it to those that state none.
 
-    The model learns from the documents that do state one. Texts without a letter go, null and empty
+    The model learns from the documents that do state one. Where languages tie, a document stays if
+    its own is among them, or if they are variants of one. Texts without a letter go, null and empty
     ones too; if no document states a language, only those go. Repeated rows stay repeated.
     """
-    model = fit_language_model(docs)
-    if not model.languages:
-        return docs.where(HAS_LETTER)
-    rows = docs.select("text", F.struct("*").alias("document"))
-    clear = identify_languages(rows, model).where("NOT ambiguous")
-    lang = F.coalesce("document.lang", "lang_pred")
-    return clear.select(F.col("document").withField("lang", lang).alias("kept")).select("kept.*")
+    return with_clear_language(docs, fit_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +71,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, with a table and a row count for each."""
-    output, docs, rows = Output(spark, output_dir), read_corpus_table(spark, sf_dir), {}
+    """Take the folder's ``documents`` through all stages, with a table and a row count for each.
+
+    The table ``rejected`` has the ``doc_id`` of every row that a filter removed, and that ``stage``.
+    """
+    output, docs = Output(spark, output_dir), read_corpus_table(spark, sf_dir)
+    rows, rejected = {}, []
     for name, stage in STAGES:
-        table = output.table(name)
+        table, given = output.table(name), docs.select("doc_id")
         rows[name] = table.replace(stage(spark, docs, sf_dir))
         docs = table.read()
+        removed = given.exceptAll(docs.select("doc_id"))
+        rejected.append(removed.selectExpr("doc_id", f"'{name}' AS stage"))
+    output.publish("rejected", reduce(DataFrame.union, rejected[:-1]))
     output.report(**rows)
     return docs
 
