@@ -1,9 +1,10 @@
 import pytest
 
 import corpus_pipeline
-from firmmatch.llm.corpus import bounded_sample
+from firmmatch.llm import sieve
+from firmmatch.llm.corpus import TEXT_DIGEST, bounded_sample
 from tests.llm.texts import SYLLABLES, edited, prose, with_clashing_columns
-from tests.rows import frame, values
+from tests.rows import assert_rows, frame, values
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose("item", 25)
@@ -48,6 +49,29 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(run, output):
     assert list(output.last_report().values())[:4] == [86, 84, 83, 82]
     assert set(values(mixed.where("doc_id = 80"), "lang", "n_tokens")) == {("de", 50_000)}
     assert ids("source_mixing") <= wanted
+    rejected = [
+        *((81, "language_id"), (82, "language_id"), (83, "language_id")),
+        *((1, "exact_dedup"), (-1, "exact_dedup"), (84, "near_dedup"), (85, "decontamination")),
+    ]
+    assert_rows(output.table("rejected").read(), rejected)
+
+
+def test_two_labels_for_one_language_lose_no_document(spark):
+    labels = ["en"] * 40 + ["en-US"] * 10 + ["de"] * 30 + [None] * 5
+    rows = [(n, prose(n, 80, (lang or "en")[:2]), lang) for n, lang in enumerate(labels)]
+    assert corpus_pipeline.language_id(spark, frame(COLUMNS, rows), "").count() == len(labels)
+
+
+@pytest.mark.parametrize("words", [1, 8, sieve.MAX_WORDS])
+def test_a_sieve_of_any_size_removes_just_the_named_documents(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = [(n, f"text {n}") for n in range(2000)] + [(None, "a"), (None, "b"), (0, "other text")]
+    docs = frame("doc_id long, text string", rows)
+    named = docs.where("text = 'a' OR doc_id % 20 = 0 AND text != 'other text'")
+    left = sieve.without_documents(docs, named.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest"))
+    assert_rows(left, set(rows) - set(values(named)))
+    if words > 8:
+        assert sieve.sieved(docs, named)[0].count() < 150
 
 
 def test_a_corpus_that_states_no_language_keeps_its_texts(spark):
