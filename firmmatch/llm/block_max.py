@@ -8,9 +8,11 @@ is below the k-th score found so far are never read.
 Ding and Suel: Faster top-k document retrieval using block-max indexes, 2011.
 """
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from firmmatch.llm.features import ranges, run_starts
 
@@ -37,37 +39,44 @@ class Entries(NamedTuple):
 
 
 class _Block:
-    """The postings of up to ``BLOCK_EXAMPLES`` examples, by cell."""
+    """The postings of up to ``BLOCK_EXAMPLES`` examples, by cell. Cell -1 is an empty one."""
 
     def __init__(self, postings: Entries):
-        examples, terms, weights = postings.take(np.argsort(postings.columns, kind="stable"))
+        examples, terms, self._weights = postings.take(np.argsort(postings.columns, kind="stable"))
+        self._places = (examples % BLOCK_EXAMPLES).astype(np.uint8)
         firsts = np.flatnonzero(run_starts(terms))
-        sizes = np.diff(firsts, append=len(terms))
-        self.terms, self.maxima = terms[firsts], np.maximum.reduceat(weights, firsts)
-
+        self._sizes = np.append(np.diff(firsts, append=len(terms)), 0).astype(np.int16)
+        self.maxima = np.append(np.maximum.reduceat(self._weights, firsts), np.float32(0))
+
+    def cosines(self, queries: Entries, asking: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The asking queries by the examples; ``cells`` has the cell of each query column."""
+        starts, lengths, row_numbers, rows = self._layout
+        owners, columns, weights = queries.where(asking.take(queries.rows))
+        owners, height = (np.cumsum(asking) - 1).take(owners), np.count_nonzero(asking)
+        factors = np.zeros(height * len(rows))
+        factors[owners * len(rows) + row_numbers.take(cells).take(columns)] = weights
+
+        counts = lengths.take(cells).take(columns)
+        listed = np.flatnonzero(counts > 0)
+        counts = counts.take(listed)
+        postings = ranges(starts.take(cells).take(columns.take(listed)), counts)
+        targets = np.repeat(owners.take(listed) * BLOCK_EXAMPLES, counts)
+        products = np.repeat(weights.take(listed), counts) * self._weights.take(postings)
+        sums = np.bincount(targets + self._places.take(postings), products, height * BLOCK_EXAMPLES)
+        return factors.reshape(height, -1) @ rows + sums.reshape(height, -1)
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, ...]:
+        """Each cell's first posting, and either its length or its row; row 0 has only zeros.
+
+        The rows are made where they are used, so that they need not travel with the index.
+        """
+        sizes = self._sizes.astype(np.int64)
         full = sizes >= _FULL_ROW_POSTINGS
-        in_row, places = np.repeat(full, sizes), examples % BLOCK_EXAMPLES
-        # A cell has a stretch of the listed postings, or no length and the number of its row.
-        self._lengths = np.where(full, 0, sizes).astype(np.int16)
-        starts = np.where(full, np.cumsum(full) - 1, np.cumsum(self._lengths) - self._lengths)
-        self._starts = starts.astype(np.int32)
-        self._places, self._weights = places[~in_row].astype(np.uint8), weights[~in_row]
-        self._rows = np.zeros((full.sum(), BLOCK_EXAMPLES))
-        self._rows[np.repeat(starts, sizes)[in_row], places[in_row]] = weights[in_row]
-
-    def cosines(self, visits: Entries, asking: np.ndarray) -> np.ndarray:
-        """The asking queries by the examples, from all queries' (query, cell, weight) visits."""
-        queries, cells, weights = visits.where(asking.take(visits.rows))
-        queries, height = (np.cumsum(asking) - 1).take(queries), np.count_nonzero(asking)
-        starts, lengths = self._starts.take(cells), self._lengths.take(cells)
-
-        factors, full = np.zeros((height, len(self._rows))), np.flatnonzero(lengths == 0)
-        factors[queries.take(full), starts.take(full)] = weights.take(full)
-        listed = ranges(starts, lengths)
-        targets = np.repeat(queries * BLOCK_EXAMPLES, lengths) + self._places.take(listed)
-        products = np.repeat(weights, lengths) * self._weights.take(listed)
-        sums = np.bincount(targets, products, height * BLOCK_EXAMPLES)
-        return factors @ self._rows + sums.reshape(height, BLOCK_EXAMPLES)
+        row_numbers, rows = np.cumsum(full) * full, np.zeros((full.sum() + 1, BLOCK_EXAMPLES))
+        rows[np.repeat(row_numbers, sizes), self._places] = self._weights
+        rows[0] = 0
+        return np.cumsum(sizes) - sizes, sizes * ~full, row_numbers, rows
 
 
 class BlockMaxIndex:
@@ -76,9 +85,12 @@ class BlockMaxIndex:
     def __init__(self, postings: Entries, n_terms: int):
         postings = postings._replace(values=_grained(postings.values).astype(np.float32))
         homes = postings.rows // BLOCK_EXAMPLES
-        self._blocks = [_Block(postings.where(homes == n)) for n in range(homes.max(initial=0) + 1)]
-        sizes = np.array([len(block.terms) for block in self._blocks])
-        terms = np.concatenate([block.terms for block in self._blocks])
+        self._blocks, held = [], []
+        for number in range(homes.max(initial=0) + 1):
+            own = postings.where(homes == number)
+            self._blocks.append(_Block(own))
+            held.append(np.flatnonzero(np.bincount(own.columns)))
+        sizes, terms = np.array(list(map(len, held))), np.concatenate(held)
         by_term = np.argsort(terms, kind="stable")
         self._firsts = np.searchsorted(terms[by_term], np.arange(n_terms + 1))
         numbers = np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes)))
@@ -88,15 +100,18 @@ class BlockMaxIndex:
     def nearest(self, queries: Entries, n_queries: int, k: int) -> Entries:
         """(query, example, cosine) of up to k examples that share a term with each unit vector.
 
-        A query's best comes first, and of equal ones the example with the lower number.
+        A query's entries must lie together. Its best example comes first, and of equal ones that
+        with the lower number.
         """
-        visits = self._visits(queries._replace(values=_grained(queries.values)))
-        bounds = np.array(
-            [
-                np.bincount(own.rows, own.values * block.maxima.take(own.columns), n_queries)
-                for block, own in zip(self._blocks, visits)
-            ]
-        )
+        terms = pa.array(queries.columns).dictionary_encode()
+        columns = terms.indices.to_numpy().astype(np.int64)
+        queries = Entries(queries.rows, columns, _grained(queries.values))
+        cells = self._cells_of(terms.dictionary.to_numpy())
+        firsts, bounds = np.flatnonzero(run_starts(queries.rows)), np.zeros((len(cells), n_queries))
+        for number, block in enumerate(self._blocks):
+            highest = queries.values * block.maxima.take(cells[number]).take(columns)
+            bounds[number, queries.rows[firsts]] = np.add.reduceat(highest, firsts)
+
         likeliest = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
         # Each query's k best cosines so far, the lowest of them first.
         best, found = np.full((n_queries, k), _GRAIN**2), [queries.take(np.arange(0))]
@@ -105,7 +120,7 @@ class BlockMaxIndex:
                 asking = due[number] & (bounds[number] >= best[:, 0])
                 if not asking.any():
                     continue
-                cosines = block.cosines(visits[number], asking)
+                cosines = block.cosines(queries, asking, cells[number])
                 best[asking] = np.partition(np.hstack([best[asking], cosines]), -k)[:, -k:]
                 rows, places = np.nonzero(cosines >= best[asking, :1])
                 examples = number * BLOCK_EXAMPLES + places
@@ -115,18 +130,13 @@ class BlockMaxIndex:
         met = met.take(np.lexsort((met.columns, -met.values, met.rows)))
         return met.where(np.arange(len(met.rows)) - np.searchsorted(met.rows, met.rows) < k)
 
-    def _visits(self, queries: Entries) -> list[Entries]:
-        """Per block, (query, cell, weight) for each term that a query shares with it."""
-        firsts = self._firsts.take(queries.columns)
-        counts = self._firsts.take(queries.columns + 1) - firsts
-        cells, origins = ranges(firsts, counts), np.repeat(np.arange(len(counts)), counts)
-        homes = self._homes.take(cells)
-        ends = np.cumsum(np.bincount(homes, minlength=len(self._blocks)))
-        visits = []
-        for own in np.split(np.argsort(homes, kind="stable"), ends[:-1]):
-            origin, cell = origins.take(own), self._cells.take(cells.take(own))
-            visits.append(Entries(queries.rows.take(origin), cell, queries.values.take(origin)))
-        return visits
+    def _cells_of(self, terms: np.ndarray) -> np.ndarray:
+        """Blocks by terms: the number of the term's cell in the block, or -1."""
+        firsts = self._firsts.take(terms)
+        counts = self._firsts.take(terms + 1) - firsts
+        own, cells = ranges(firsts, counts), np.full((len(self._blocks), len(terms)), -1)
+        cells[self._homes[own], np.repeat(np.arange(len(terms)), counts)] = self._cells[own]
+        return cells
 
 
 def _grained(weights: np.ndarray) -> np.ndarray:

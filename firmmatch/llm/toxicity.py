@@ -156,7 +156,8 @@ def score_toxicity(
     require_positive(neighbours=neighbours, max_examples=max_examples)
     require_positive(max_example_bytes=max_example_bytes)
     texts = documents.selectExpr("doc_id", f"{VALID_TEXT} AS text")
-    examples = _examples(texts, _label_sample(labels, max_examples), max_examples, max_example_bytes)
+    sample = _label_sample(labels, max_examples)
+    examples = _examples(texts, sample, max_examples, max_example_bytes)
     vocabulary, texts = Vocabulary(examples["text"].combine_chunks()), spread(texts)
     idf = _inverse_frequencies(texts, vocabulary)
 
@@ -183,8 +184,8 @@ def _text_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word, and of its beginnings of a few lengths."""
     words = Words(texts)
     owners, lengths = words.owners(), words.lengths()
-    stems = [~words.hashes(length)[lengths >= length] for length in STEM_LENGTHS]
-    stem_owners = [owners[lengths >= length] for length in STEM_LENGTHS]
+    stems = [words.hashes(length)[lengths > length] for length in STEM_LENGTHS]
+    stem_owners = [owners[lengths > length] for length in STEM_LENGTHS]
     hashes = np.concatenate([words.hashes(), *stems]).view(np.int64)
     return np.concatenate([owners, *stem_owners]), hashes
 
@@ -200,7 +201,7 @@ def _label_sample(labels: DataFrame, most: int) -> DataFrame:
     """At most so many (doc_id, toxic, weight) rows; each stands for ``weight`` labels."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     by_id = aggregate(known, ["doc_id"], toxic="max(int(int(toxic) != 0))")
-    by_id, totals = measured(stored, by_id, clean="count_if(toxic = 0)", toxic="count_if(toxic = 1)")
+    by_id, sums = measured(stored, by_id, clean="count_if(toxic = 0)", toxic="count_if(toxic = 1)")
 
     def drawn(label: int, own: int, others: int) -> DataFrame:
         sample, places = by_id.where(f"toxic = {label}"), max((most + label) // 2, most - others)
@@ -208,7 +209,7 @@ def _label_sample(labels: DataFrame, most: int) -> DataFrame:
             sample = bounded_sample(sample, places, "doc_id")
         return sample.withColumn("weight", F.lit(max(own / max(places, 1), 1.0)))
 
-    clean, toxic = totals["clean"], totals["toxic"]
+    clean, toxic = sums["clean"], sums["toxic"]
     return drawn(0, clean, toxic).union(drawn(1, toxic, clean))
 
 

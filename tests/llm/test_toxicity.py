@@ -35,7 +35,7 @@ def tf_idf_vectors(texts: list[str], marks: dict[int, int]) -> list[dict]:
     """Each text's unit vector by term, from the raw texts and the labels by text number."""
     counts = []
     for words in (re.findall(r"[^\W_]+", text.lower()) for text in texts):
-        stems = [f"{word[:n]}-" for word in words for n in STEM_LENGTHS if len(word) >= n]
+        stems = [word[:n] for word in words for n in STEM_LENGTHS if len(word) > n]
         counts.append(Counter(words + stems))
     holders = Counter(term for own in counts for term in own)
     labelled = Counter(term for n in marks for term in counts[n])
