@@ -3,7 +3,14 @@
 import random
 import re
 import string
+from collections import Counter
+from functools import cache
 from hashlib import sha256
+from itertools import pairwise
+from math import log
+from statistics import fmean
+
+import pytest
 
 from firmmatch.llm.corpus import read_corpus_table
 from firmmatch.llm.queries import secret_spans
@@ -22,12 +29,17 @@ WORDS = """account buffer cache client config connection create default delete e
     window writer""".split()
 
 
-def base_row(doc_id: int | None, text: str | None) -> tuple:
+def base_spans(text: str | None) -> list[tuple]:
     found = re.finditer(ASSIGN, text or "", re.IGNORECASE | re.ASCII)
     spans = [(m.start(), 0, m.end()) for m in found if len(m[2]) >= 12]
     for kind, pattern, shortest in ((1, "AKIA[A-Z0-9]+", 18), (2, "[0-9a-f]+", 16)):
         found = re.finditer(pattern, text or "")
         spans += [(m.start(), kind, m.end()) for m in found if len(m[0]) >= shortest]
+    return spans
+
+
+def base_row(doc_id: int | None, text: str | None) -> tuple:
+    spans = base_spans(text)
     listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
     counts = (sum(span[1] == kind for span in spans) for kind in range(3))
     return doc_id, *counts, sha256(listed.encode()).hexdigest()
@@ -43,6 +55,23 @@ def tokens(seed: int, count: int) -> list[tuple[str, bool]]:
     return made
 
 
+def markov_model(samples: list[str]):
+    """P(second | first), smoothed towards the moves between the four classes of characters."""
+    classes = string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"
+    kin = {char: members for members in classes for char in members}
+    steps = [step for sample in samples for step in pairwise(sample)]
+    pairs, moves = Counter(steps), Counter((kin[a], kin[b]) for a, b in steps)
+
+    @cache
+    def chance(a: str, b: str) -> float:
+        move = (1 + moves[kin[a], kin[b]]) / sum(1 + moves[kin[a], other] for other in classes)
+        general = move / len(kin[b])
+        own = (pairs[a, b] + general * len(kin)) / sum(pairs[a, other] + 1 for other in kin)
+        return 0.75 * own + 0.25 * general
+
+    return chance
+
+
 def accuracy(model, cases: list[tuple[str, bool]]) -> float:
     scanned = scan_secrets(frame("text string, is_random boolean", cases), model)
     return values(scanned, "avg(int(array_contains(secrets.kind, 'random') = is_random))")[0][0]
@@ -75,6 +104,23 @@ def test_models_from_labelled_samples_tell_held_out_tokens_apart(spark):
     assert found == [(["assign", "random"], [2, 11], [31, 31])]
 
 
+def test_all_spans_and_ratios_equal_those_of_plain_markov_models(spark):
+    samples, chooser = tokens(1, 300), random.Random(3)
+    ordinary, noise = (markov_model([t for t, own in samples if own == kind]) for kind in (0, 1))
+    # Halves of both kinds of token give ratios on either side of the threshold.
+    pieces = PIECES + [" "] * 40 + [token[: chooser.randint(5, 20)] for token, _ in tokens(4, 40)]
+    texts = ["".join(chooser.choices(pieces, k=30)) for _ in range(300)]
+    model = fit_markov_ratio(frame("text string, is_random boolean", samples))
+    for text, secrets in values(scan_secrets(documents(*texts), model), "text", "secrets"):
+        ratios = dict.fromkeys(base_spans(text))
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            ratio = fmean(log(noise(*step) / ordinary(*step)) for step in pairwise(token[0]))
+            if ratio >= 0.75:
+                ratios[token.start(), 3, token.end()] = pytest.approx(ratio, abs=1e-4)
+        found = [((s["start"], KINDS.index(s["kind"]), s["end"]), s["ratio"]) for s in secrets]
+        assert found == sorted(ratios.items())
+
+
 def test_samples_made_from_a_corpus_carry_over_to_other_identifiers(spark, tables):
     model = fit_markov_ratio(corpus_samples(read_corpus_table(spark, tables), max_documents=200))
     assert accuracy(model, tokens(2, 500)) >= 0.98
