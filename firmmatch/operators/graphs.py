@@ -81,8 +81,6 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     Returns (node, cluster), the smallest node of its cluster, for all other nodes. The holders of
     a link are tied to the smallest of them, so a link costs one edge per holder, not one per pair.
-    Every pass then hangs each node under its smallest neighbour and shrinks the resulting trees
-    to their roots, which at least halves the nodes in two passes.
     """
     hubs = aggregate(memberships, ["link"], low="min(node)", holders="count(1)")
     edges = (
@@ -90,6 +88,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         .where("node > low")
         .selectExpr("node AS high", "low")
     )
+    return edge_components(edges)
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """(node, cluster) for all but the smallest node of what (high, low) edges connect.
+
+    Every pass hangs each node under its smallest neighbour and shrinks the resulting trees to their
+    roots, which at least halves the nodes in two passes.
+    """
     edges, levels = staged(edges.distinct()), []
     while True:
         roots = climb(aggregate(edges, ["high AS node"], parent="min(low)")).roots
