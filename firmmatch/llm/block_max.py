@@ -14,14 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from firmmatch.llm.features import ranges, run_starts
+from firmmatch.llm.features import gather, ranges, run_starts
 
 BLOCK_EXAMPLES = 256
 
 # Weights are multiples of this. Their products then add up without rounding, in any order.
 _GRAIN = 2.0**-24
 # A cell with so many postings is kept as a full row, which many queries can multiply at once.
-_FULL_ROW_POSTINGS = BLOCK_EXAMPLES // 12
+_FULL_ROW_POSTINGS = BLOCK_EXAMPLES // 8
 
 
 class Entries(NamedTuple):
@@ -32,7 +32,7 @@ class Entries(NamedTuple):
     values: np.ndarray
 
     def take(self, places: np.ndarray) -> "Entries":
-        return Entries(*(field.take(places) for field in self))
+        return Entries(*(gather(field, places) for field in self))
 
     def where(self, wanted: np.ndarray) -> "Entries":
         return self.take(np.flatnonzero(wanted))
@@ -51,18 +51,19 @@ class _Block:
     def cosines(self, queries: Entries, asking: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The asking queries by the examples; ``cells`` has the cell of each query column."""
         starts, lengths, row_numbers, rows = self._layout
-        owners, columns, weights = queries.where(asking.take(queries.rows))
-        owners, height = (np.cumsum(asking) - 1).take(owners), np.count_nonzero(asking)
+        owners, columns, weights = queries.where(gather(asking, queries.rows))
+        owners, height = gather(np.cumsum(asking) - 1, owners), np.count_nonzero(asking)
         factors = np.zeros(height * len(rows))
-        factors[owners * len(rows) + row_numbers.take(cells).take(columns)] = weights
-
-        counts = lengths.take(cells).take(columns)
-        listed = np.flatnonzero(counts > 0)
-        counts = counts.take(listed)
-        postings = ranges(starts.take(cells).take(columns.take(listed)), counts)
-        targets = np.repeat(owners.take(listed) * BLOCK_EXAMPLES, counts)
-        products = np.repeat(weights.take(listed), counts) * self._weights.take(postings)
-        sums = np.bincount(targets + self._places.take(postings), products, height * BLOCK_EXAMPLES)
+        factors[owners * len(rows) + gather(gather(row_numbers, cells), columns)] = weights
+
+        counts = gather(gather(lengths, cells), columns)
+        owners, columns, weights = Entries(owners, columns, weights).where(counts > 0)
+        listed = gather(cells, columns)
+        counts = gather(lengths, listed)
+        postings = ranges(gather(starts, listed), counts)
+        targets = np.repeat(owners * BLOCK_EXAMPLES, counts) + gather(self._places, postings)
+        products = np.repeat(weights, counts) * gather(self._weights, postings)
+        sums = np.bincount(targets, products, height * BLOCK_EXAMPLES)
         return factors.reshape(height, -1) @ rows + sums.reshape(height, -1)
 
     @cached_property
@@ -109,7 +110,7 @@ class BlockMaxIndex:
         cells = self._cells_of(terms.dictionary.to_numpy())
         firsts, bounds = np.flatnonzero(run_starts(queries.rows)), np.zeros((len(cells), n_queries))
         for number, block in enumerate(self._blocks):
-            highest = queries.values * block.maxima.take(cells[number]).take(columns)
+            highest = queries.values * gather(gather(block.maxima, cells[number]), columns)
             bounds[number, queries.rows[firsts]] = np.add.reduceat(highest, firsts)
 
         likeliest = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from firmmatch.llm.block_max import BlockMaxIndex, Entries
 from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, spread, stored
-from firmmatch.llm.features import Words, portions, run_starts
+from firmmatch.llm.features import Words, gather, portions, run_starts
 from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import measured
 from firmmatch.validation import require_columns, require_positive
@@ -34,6 +34,8 @@ CAUTION = 2.5
 
 _FOLDS = 4
 _TEXTS_AT_ONCE = 512
+# A vector is plain if it would keep this share of its squared length without any emphasis.
+_PLAIN = 0.25
 # The weight of a standing vote for "clean", which a few distant neighbours cannot outweigh.
 _STANDING_VOTE = 0.25
 
@@ -53,10 +55,10 @@ class Vocabulary:
         distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
         numbers, after = (np.searchsorted(self.hashes, distinct, end) for end in ("left", "right"))
         numbers = np.where(after > numbers, numbers, len(self.hashes)).astype(np.int32)
-        pairs = np.sort(owners << 32 | ranks.take(coded.indices.to_numpy()))
+        pairs = np.sort(owners << 32 | gather(ranks, coded.indices.to_numpy()))
         firsts = np.flatnonzero(run_starts(pairs))
-        pairs, occurrences = pairs.take(firsts), np.diff(firsts, append=len(pairs))
-        return Entries(pairs >> 32, numbers.take(pairs & 0xFFFFFFFF), occurrences)
+        pairs, occurrences = gather(pairs, firsts), np.diff(firsts, append=len(pairs))
+        return Entries(pairs >> 32, gather(numbers, pairs & 0xFFFFFFFF), occurrences)
 
 
 class Electorate:
@@ -68,14 +70,18 @@ class Electorate:
         counts = self._all_counts(examples["text"].combine_chunks())
         holders = np.bincount(counts.columns, minlength=len(idf))
         toxic_holders = np.bincount(counts.columns, toxic[counts.rows], len(idf))
-        self.weights = idf * _emphasis(toxic_holders, holders, toxic.sum() / max(len(toxic), 1))
-
-        # Like examples in one block give it a tight bound. The commonest term tells the language.
-        commonest = np.zeros(len(toxic), np.int64)
+        emphasis = _emphasis(toxic_holders, holders, toxic.sum() / max(len(toxic), 1))
+        self.weights = idf * emphasis
+
+        # Like examples in one block give it a tight bound. Those in which telling terms outweigh
+        # the ordinary ones are far from all clean texts; the others go by their commonest term.
+        vectors, commonest = self._unit_vectors(counts), np.zeros(len(toxic), np.int64)
+        ordinary = vectors.values / emphasis[counts.columns]
+        plainness = np.minimum(np.bincount(counts.rows, ordinary**2, len(toxic)), _PLAIN)
         np.maximum.at(commonest, counts.rows, holders[counts.columns])
-        order = np.lexsort((commonest, toxic))
+        order = np.lexsort((commonest, plainness))
         self.doc_ids, self.toxic = examples["doc_id"].to_numpy()[order], toxic[order]
-        vectors = self._unit_vectors(counts)._replace(rows=np.argsort(order)[counts.rows])
+        vectors = vectors._replace(rows=np.argsort(order)[counts.rows])
         self.index = BlockMaxIndex(vectors, vocabulary.size)
 
     def poll(self, texts: list[str]) -> tuple[np.ndarray, pa.ListArray]:
@@ -99,9 +105,9 @@ class Electorate:
         return Entries(*map(np.concatenate, zip(*parts)))
 
     def _unit_vectors(self, counts: Entries) -> Entries:
-        weights = (1 + np.log(counts.values)) * self.weights.take(counts.columns)
+        weights = (1 + np.log(counts.values)) * gather(self.weights, counts.columns)
         lengths = np.sqrt(np.bincount(counts.rows, weights**2))
-        return counts._replace(values=weights / lengths.take(counts.rows))
+        return counts._replace(values=weights / gather(lengths, counts.rows))
 
 
 @dataclass(frozen=True)
