@@ -22,7 +22,7 @@ from firmmatch.llm.corpus import TEXT, TEXT_DIGEST, VALID_TEXT, spread, stored
 from firmmatch.llm.lsh_forest import LshForest, shortest_prefix
 from firmmatch.llm.sieve import sieved, without_losers
 from firmmatch.llm.templates import distant_texts
-from firmmatch.operators.graphs import connected_components
+from firmmatch.operators.graphs import edge_components
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_columns, require_positive
@@ -109,7 +109,7 @@ def _as_nodes(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, branches: DataFrame) -> DataFrame:
-    """The nodes in any branch, with their text, their smallest hub as ``home``, and their ``crowd``.
+    """The nodes in any branch, with their text, their smallest hub as ``home``, and ``crowd``.
 
     That is the size of their largest branch. The texts of other nodes are not shuffled.
     """
@@ -240,10 +240,10 @@ def _first_of_component(links: np.ndarray) -> np.ndarray:
 def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """Per node, its number of links, and the size and ``head`` of its class."""
     partners = aggregate(verified, ["node"], partners="sum(partners)")
-    clusters = connected_components(verified.select("node", "link"))
+    edges = verified.where("node > link").selectExpr("node AS high", "link AS low")
     members = stored(
         nodes.join(partners, "node", "left")
-        .join(clusters, "node", "left")
+        .join(edge_components(edges), "node", "left")
         .selectExpr(
             "node",
             "first",

@@ -1,10 +1,11 @@
 """Ruling out, exactly and without listing them, the pairs of texts that only share a template.
 
 Pages of one site are alike enough to crowd the branches of an LSH forest, but not to be linked.
-Among such texts a shingle is *common* if many hold it. A text is *distant* if less than 2t / (1 + t)
-of its shingles are common, for a threshold t: common shingles alone then cannot link it to another
-distant text. So two linked distant texts share a rare shingle, and by prefix filtering the rarest
-that they share is among the first few of both. Those shingles give them small branches of their own.
+Among such texts a shingle is *common* if many hold it. A text is *distant* if less than
+2t / (1 + t) of its shingles are common, for a threshold t: common shingles alone then cannot link
+it to another distant text. So two linked distant texts share a rare shingle, and by prefix
+filtering the rarest that they share is among the first few of both. Those shingles give them small
+branches of their own.
 
 Xiao, Wang, Lin and Yu: Efficient similarity joins for near duplicate detection, 2008.
 """
