@@ -73,7 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages, with a table and a row count for each.
 
-    The table ``rejected`` has the ``doc_id`` of every row that a filter removed, and that ``stage``.
+    The table ``rejected`` has the ``doc_id`` and ``stage`` of every row that a filter removed.
     """
     output, docs = Output(spark, output_dir), read_corpus_table(spark, sf_dir)
     rows, rejected = {}, []
