@@ -1,8 +1,10 @@
 """What the corpus operators share on the Spark side: digests, samples and stored steps."""
 
+import pickle
 from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,16 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return thinned.where(draw <= F.lit(draws.agg(F.max("draw")).first()[0]))
 
 
+def broadcast_with_code(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object with its class; a plain broadcast needs this package on the executors."""
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def constant_array(values: Iterable[float], element_type: str) -> Column:
     """An array of numbers as a single literal; ``lit`` would make one expression per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmmatch.llm.corpus import VALID_TEXT, stored
+from firmmatch.llm.corpus import VALID_TEXT, broadcast_with_code, stored
 from firmmatch.llm.features import portions
 from firmmatch.llm.term_automaton import Hits, Leaders, TermAutomaton
 from firmmatch.operators.keyed import aggregate
@@ -119,7 +119,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _ranking(texts: DataFrame, block: pa.Table, k: int, formula: Bm25) -> DataFrame:
     """One block's result. It is stored, so that only one automaton is in memory at a time."""
     spark = texts.sparkSession
-    automaton = spark.sparkContext.broadcast(TermAutomaton(block["terms"].combine_chunks()))
+    automaton = broadcast_with_code(spark, TermAutomaton(block["terms"].combine_chunks()))
     leaders = _task_leaders(texts, automaton, _scorer(texts, automaton, formula), k)
     heats = leaders.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_HEAT} AS heat")
     finalists = _best(heats, "item, heat", k).drop("heat", "rank")

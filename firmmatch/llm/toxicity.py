@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmmatch.llm.block_max import BlockMaxIndex, Entries
-from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, spread, stored
+from firmmatch.llm.corpus import VALID_TEXT, bounded_sample, broadcast_with_code, spread, stored
 from firmmatch.llm.features import Words, gather, portions, run_starts
 from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import measured
@@ -175,7 +175,7 @@ def score_toxicity(
     calibration = Calibration.fit(shares, *(examples[c].to_numpy() for c in ("toxic", "weight")))
 
     electorate = Electorate(examples, vocabulary, idf, neighbours)
-    verdict = _verdict(texts.sparkSession.sparkContext.broadcast(electorate), calibration)
+    verdict = _verdict(broadcast_with_code(texts.sparkSession, electorate), calibration)
     return texts.withColumn("verdict", verdict).select("doc_id", "verdict.*")
 
 
