@@ -41,6 +41,22 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return latest(events, MEMBER_KEY, _ORDER)
 
 
+def request_outcomes(members: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ``outcome`` of each valid request if all are carried out in list order, not by time.
+
+    An add is 'added' or 'already_registered', and a delete is 'deleted' or 'not_registered'.
+    """
+    events = membership_events(members.select(*MEMBER_KEY).distinct(), requests)
+    carried_out = with_previous(events.drop("requested_at"), MEMBER_KEY, ["seq"], "is_delete")
+    return carried_out.where("seq IS NOT NULL").selectExpr(
+        "seq",
+        *MEMBER_KEY,
+        "is_delete",
+        """CASE WHEN previous IS FALSE THEN if(is_delete, 'deleted', 'already_registered')
+                ELSE if(is_delete, 'not_registered', 'added') END AS outcome""",
+    )
+
+
 def since_last_delete(events: DataFrame) -> DataFrame:
     """The events that can still matter: each pair's last delete and all adds after it.
 

@@ -1,8 +1,8 @@
-"""Runs that call the remote service.
+"""Runs that call the remote service, or answer from stored tables unless they are told ``live``.
 
-Unless a ``Service`` is passed, it is described by the Spark settings ``spark.firmmatch.service.``
-``apiUrl``, ``tokenUrl``, ``accessKey`` and ``secret``, and optionally ``connections``,
-``callsPerSecond`` and ``callsPerTask``.
+Unless a ``Service`` is passed, the live one is described by the Spark settings
+``spark.firmmatch.service.`` ``apiUrl``, ``tokenUrl``, ``accessKey`` and ``secret``, and optionally
+``connections``, ``callsPerSecond`` and ``callsPerTask``.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,12 @@ from firmmatch.plans.defaults import BLOCK_IDS, REG_ID, RUN_DATE
 from firmmatch.plans.inputs import read_replies
 from firmmatch.service import jobs
 from firmmatch.service.client import Service
-from firmmatch.service.recorded import RecordedService, RecordedWatchlists
+from firmmatch.service.recorded import (
+    RecordedBlocks,
+    RecordedMembers,
+    RecordedService,
+    RecordedWatchlists,
+)
 from firmmatch.service.watching import watch_companies
 from firmmatch.sources.output import Output
 from firmmatch.sources.tables import read_table
@@ -32,10 +37,20 @@ def service_match_calls(
     input_dir: str,
     output_dir: str | None = None,
     service: Service | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Send every company record to the service and store each raw reply; resumable."""
-    records = read_table(spark, input_dir, "company_records")
-    return jobs.match_records(records, service or _configured(spark), Output(spark, output_dir))
+    """Send every company record to the service and store each raw reply; resumable.
+
+    The replies are those recorded in ``match_responses`` unless the ``live`` service is asked.
+    The result has every record once, and says whether it was ``answered``.
+    """
+    source = service or (
+        _configured(spark)
+        if live
+        else RecordedService(read_table(spark, input_dir, "match_responses"))
+    )
+    output, records = Output(spark, output_dir), read_table(spark, input_dir, "company_records")
+    return _with_unanswered(jobs.match_records(records, source, output).drop("response_id"), output)
 
 
 def service_match_and_cleanse(
@@ -68,12 +83,21 @@ def service_block_calls(
     block_ids: Sequence[str] = BLOCK_IDS,
     minimum_confidence: int = MINIMUM_CONFIDENCE,
     service: Service | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Fetch the data blocks of every accepted company from the service; resumable."""
+    """Fetch the data blocks of every accepted company from the service; resumable.
+
+    The payloads are the current ones of ``data_blocks`` unless the ``live`` service is asked.
+    The result has every wanted block once, and says whether it was ``answered``.
+    """
     require_block_ids(block_ids)
+    source = service or (
+        _configured(spark) if live else RecordedBlocks(read_table(spark, input_dir, "data_blocks"))
+    )
     decided = accept_matches(usable_candidates(read_replies(spark, input_dir)), minimum_confidence)
     wanted = decided.where("accepted").withColumn("block_id", F.explode(F.lit(list(block_ids))))
-    return jobs.fetch_blocks(wanted, service or _configured(spark), Output(spark, output_dir))
+    output = Output(spark, output_dir)
+    return _with_unanswered(jobs.fetch_blocks(wanted, source, output).drop("fetch_id"), output)
 
 
 def service_watchlist_calls(
@@ -81,11 +105,19 @@ def service_watchlist_calls(
     input_dir: str,
     output_dir: str | None = None,
     service: Service | None = None,
+    live: bool = False,
 ) -> DataFrame:
-    """Send the add and delete requests to the service and download the members; resumable."""
+    """Send the add and delete requests to the service and download the members; resumable.
+
+    The ``live`` service gives raw replies. Without it, the requests are rehearsed in list order
+    on ``watchlist_members``, and each gets the ``outcome`` that it has there.
+    """
     requests = read_table(spark, input_dir, "watchlist_requests")
     output = Output(spark, output_dir)
-    return jobs.change_watchlists(requests, service or _configured(spark), output)
+    if service or live:
+        return jobs.change_watchlists(requests, service or _configured(spark), output)
+    members = RecordedMembers(read_table(spark, input_dir, "watchlist_members"))
+    return jobs.rehearse_watchlists(requests, members, output)
 
 
 def service_watch_companies(
@@ -115,6 +147,12 @@ def service_watch_companies(
     return output.table("outcomes").read()
 
 
+def _with_unanswered(replies: DataFrame, output: Output) -> DataFrame:
+    unanswered = output.table("unanswered").read().selectExpr("*", "false AS answered")
+    answered = replies.selectExpr("*", "true AS answered")
+    return answered.unionByName(unanswered, allowMissingColumns=True)
+
+
 def _configured(spark: SparkSession) -> Service:
     required = {name: spark.conf.get(_PREFIX + name, None) for name in _REQUIRED_SETTINGS}
     if missing := [_PREFIX + name for name, value in required.items() if not value]:

@@ -4,6 +4,8 @@ Each job keeps every raw reply in ``call_log``, and writes a table in the shape
 that other jobs read such replies from. While any call is unanswered it writes no such table and
 raises ``CallsOutstanding``. Run again on the same output, it makes only the calls that are still
 unanswered. To ask again what has been answered, use a new output.
+
+With stored tables in the service's place, what they cannot answer is set aside in ``unanswered``.
 """
 
 from datetime import date
@@ -19,9 +21,9 @@ from firmmatch.operators.watchlists import MEMBER_KEY, invalid_requests, valid_r
 from firmmatch.schemas import INPUT_COLUMNS, INQUIRY_FIELDS
 from firmmatch.service.calls import send_calls
 from firmmatch.service.client import Service
-from firmmatch.service.recorded import RecordedService
+from firmmatch.service.recorded import RecordedBlocks, RecordedMembers, RecordedService
 from firmmatch.sources.output import Output
-from firmmatch.sources.scratch import checkpointed, staged
+from firmmatch.sources.scratch import checkpointed, measured, staged
 from firmmatch.validation import require_confidence
 
 # The service's paths, with %s for each value.
@@ -41,15 +43,21 @@ MATCH_PARAMETERS = {
     "countryISOAlpha2Code": "country",
 }
 
+_NO_STATUS = "int(NULL) AS http_status"
+_OUTCOMES = ("added", "already_registered", "deleted", "not_registered")
+
 
-def match_records(records: DataFrame, service: Service, output: Output) -> DataFrame:
+def match_records(
+    records: DataFrame, service: Service | RecordedService, output: Output
+) -> DataFrame:
     """Ask for each record's best candidate and write ``match_responses``, one row per record.
 
     Records with equal fields share one call. A null field is left out of it. A record that is sent
     again another day gets another ``response_id``, so that its new reply is not taken for a copy.
     """
     submitted = with_inquiry_id(distinct_records(records))
-    responses = lookup(submitted, _answers(records, service, output), ["inquiry_id"]).selectExpr(
+    answers = _answers(records, service, output)
+    responses = lookup(submitted, answers, ["inquiry_id"], "inner").selectExpr(
         "xxhash64(record_id, replied_at) AS response_id",
         *INPUT_COLUMNS,
         "body AS response_json",
@@ -57,7 +65,8 @@ def match_records(records: DataFrame, service: Service, output: Output) -> DataF
         "record_id",
         "http_status",
     )
-    return _publish(output, "match_responses", responses)
+    asked = submitted.drop("inquiry_id")
+    return _publish(output, "match_responses", responses, asked, ["record_id"])
 
 
 def match_and_cleanse(
@@ -93,29 +102,27 @@ def match_and_cleanse(
     )
 
 
-def fetch_blocks(wanted: DataFrame, service: Service, output: Output) -> DataFrame:
+def fetch_blocks(wanted: DataFrame, service: Service | RecordedBlocks, output: Output) -> DataFrame:
     """Fetch the wanted (duns, block_id) pairs with one call per company, and write ``data_blocks``.
 
-    The reply holds the fields of all blocks asked for, and becomes the payload of each. That is
+    A live reply holds the fields of all blocks asked for, and becomes the payload of each. That is
     null unless the fetch succeeded, so that an error never replaces good data.
     """
-    pairs = wanted.select("duns", "block_id").dropna()
-    companies = aggregate(pairs, ["duns"], block_ids="sort_array(collect_set(block_id))")
-    listed = "url_encode(array_join(block_ids, ','))"
-    path = f"format_string('{BLOCK_PATH}', {_path_segment('duns')}, {listed})"
-    calls = checkpointed(
-        companies.selectExpr("*", f"{path} AS path", "path AS call_id", "'GET' AS method")
-    )
-    fetched = send_calls(calls, service, output.table("call_log"))
-    blocks = fetched.selectExpr("*", "explode(block_ids) AS block_id").selectExpr(
+    pairs = staged(wanted.select("duns", "block_id").dropna().distinct())
+    if isinstance(service, RecordedBlocks):
+        logged = service.answers(pairs, output.table("recorded_block_log"))
+        fetched = pairs.join(logged, pairs.columns).selectExpr("*", _NO_STATUS)
+    else:
+        fetched = _live_blocks(pairs, service, output)
+    blocks = fetched.selectExpr(
         "xxhash64(duns, block_id, replied_at) AS fetch_id",
         "duns",
         "block_id",
-        "if(http_status = 200, body, NULL) AS payload",
+        "payload",
         "replied_at AS fetched_at",
         "http_status",
     )
-    return _publish(output, "data_blocks", blocks)
+    return _publish(output, "data_blocks", blocks, pairs, pairs.columns)
 
 
 def change_watchlists(requests: DataFrame, service: Service, output: Output) -> DataFrame:
@@ -141,6 +148,26 @@ def change_watchlists(requests: DataFrame, service: Service, output: Output) ->
     return written
 
 
+def rehearse_watchlists(requests: DataFrame, service: RecordedMembers, output: Output) -> DataFrame:
+    """Show what ``change_watchlists`` would do, without a call: write and return the ``outcomes``.
+
+    Each valid request gets one, under its ``call_id``. The lists as they would then be go to
+    ``members``, one row for each member, and invalid requests to ``invalid_requests``.
+    """
+    invalid = output.table("invalid_requests").replace(invalid_requests(requests))
+    log, outcomes = output.table("rehearsal_log"), output.table("outcomes")
+    asked = valid_requests(requests).select("seq", *MEMBER_KEY, "is_delete")
+    answered = service.answers(requests, log).join(asked, asked.columns, "left_semi")
+    _, counts = measured(
+        outcomes.replace,
+        answered.selectExpr("seq AS call_id", *MEMBER_KEY, "is_delete", "outcome"),
+        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in _OUTCOMES},
+    )
+    members = output.table("members").replace(service.members_after(log))
+    output.report(**counts, invalid=invalid, members=members)
+    return outcomes.read()
+
+
 def member_calls(requests: DataFrame) -> DataFrame:
     """The call that each valid request stands for."""
     return requests.selectExpr(
@@ -161,7 +188,7 @@ def _answers(
     """The ``body`` and time of the reply to each distinct ``inquiry_id``."""
     inquiries = with_inquiry_id(companies.selectExpr(*INQUIRY_FIELDS).distinct())
     if isinstance(service, RecordedService):
-        return service.answers(inquiries, output.table("recorded_log"))
+        return service.answers(inquiries, output.table("recorded_log")).selectExpr("*", _NO_STATUS)
     parameters = (
         f"concat('{key}=', url_encode({value}))" for key, value in MATCH_PARAMETERS.items()
     )
@@ -174,6 +201,18 @@ def _answers(
     return send_calls(calls, service, output.table("call_log"), skip_failing)
 
 
+def _live_blocks(pairs: DataFrame, service: Service, output: Output) -> DataFrame:
+    companies = aggregate(pairs, ["duns"], block_ids="sort_array(collect_set(block_id))")
+    listed = "url_encode(array_join(block_ids, ','))"
+    path = f"format_string('{BLOCK_PATH}', {_path_segment('duns')}, {listed})"
+    calls = checkpointed(
+        companies.selectExpr("*", f"{path} AS path", "path AS call_id", "'GET' AS method")
+    )
+    return send_calls(calls, service, output.table("call_log")).selectExpr(
+        "*", "explode(block_ids) AS block_id", "if(http_status = 200, body, NULL) AS payload"
+    )
+
+
 def _download_members(replies: DataFrame, service: Service, output: Output) -> None:
     # The id changes with every further answer, so a list is downloaded again once it has changed.
     calls = aggregate(replies, ["reg_id"], answers="count(http_status)").selectExpr(
@@ -188,9 +227,14 @@ def _download_members(replies: DataFrame, service: Service, output: Output) -> N
     output.table("member_lists").replace(lists)
 
 
-def _publish(output: Output, name: str, rows: DataFrame) -> DataFrame:
+def _publish(
+    output: Output, name: str, replies: DataFrame, asked: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Write the replies, and to ``unanswered`` the asked rows whose keys none of them has."""
     table = output.table(name)
-    output.report(replies=table.replace(rows))
+    written = table.replace(replies)
+    left_over = output.table("unanswered").replace(asked.join(table.read(), keys, "left_anti"))
+    output.report(replies=written, unanswered=left_over)
     return table.read()
 
 

@@ -1,11 +1,17 @@
-"""Archives of the service's replies in its place, to run a job again without calls."""
+"""Stored tables in the service's place, to rehearse a job or run it again without calls.
+
+No reply is made up: a question that the tables cannot answer stays unanswered. Answers are logged
+like live ones, so a later run on the same output keeps them and deals only with the rest.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from firmmatch.operators.blocks import current_blocks
 from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.operators.keyed import latest
+from firmmatch.operators.membership import request_outcomes
 from firmmatch.operators.watchlists import MEMBER_KEY
 from firmmatch.sources.versioned import VersionedTable
 
@@ -21,7 +27,22 @@ class RecordedService:
         recorded = with_inquiry_id(self.responses).selectExpr(
             "inquiry_id", "response_id", "response_json AS body", "requested_at AS replied_at"
         )
-        return _replayed(recorded, "response_id", inquiries.select("inquiry_id"), reply_log)
+        last = latest(recorded, ["inquiry_id"], ["replied_at", "response_id"])
+        return _replayed(last, inquiries.select("inquiry_id"), reply_log)
+
+
+@dataclass(frozen=True)
+class RecordedBlocks:
+    """Answers a fetch with the current version among the ``blocks``; a failed fetch is none."""
+
+    blocks: DataFrame
+
+    def answers(self, wanted: DataFrame, reply_log: VersionedTable) -> DataFrame:
+        """Add the payloads that the log lacks for these (duns, block_id), and return the log."""
+        current = current_blocks(self.blocks).selectExpr(
+            "duns", "block_id", "payload", "fetched_at AS replied_at"
+        )
+        return _replayed(current, wanted.select("duns", "block_id"), reply_log)
 
 
 @dataclass(frozen=True)
@@ -39,15 +60,42 @@ class RecordedWatchlists:
         recorded = self.replies.selectExpr(
             *MEMBER_KEY, action, "call_id", "reply_json AS body", "replied_at"
         )
-        return _replayed(recorded, "call_id", requests.select(*MEMBER_KEY, "is_delete"), reply_log)
+        keys = [*MEMBER_KEY, "is_delete"]
+        last = latest(recorded, keys, ["replied_at", "call_id"])
+        return _replayed(last, requests.select(keys), reply_log)
+
+
+@dataclass(frozen=True)
+class RecordedMembers:
+    """Carries out requests on a copy of the service's ``members``, which itself stays as it is."""
+
+    members: DataFrame
+
+    def answers(self, requests: DataFrame, request_log: VersionedTable) -> DataFrame:
+        """Log the outcomes of the requests that are not in the log yet, and return the log.
+
+        As at the service, they follow all requests of earlier runs, whatever their ``seq``.
+        """
+        run = 1
+        if request_log.exists():
+            done = request_log.read()
+            requests = requests.join(done, ["seq", *MEMBER_KEY, "is_delete"], "left_anti")
+            run += done.selectExpr("coalesce(max(run), 0)").first()[0]
+        outcomes = request_outcomes(self.members_after(request_log), requests)
+        request_log.append(outcomes.selectExpr("*", f"{run} AS run"))
+        return request_log.read()
+
+    def members_after(self, request_log: VersionedTable) -> DataFrame:
+        """One (reg_id, duns) row for each member, once the logged requests are carried out."""
+        events = self.members.selectExpr(*MEMBER_KEY, "0 AS run", "0L AS seq", "false AS is_delete")
+        if request_log.exists():
+            events = events.union(request_log.read().select(events.columns))
+        return latest(events, MEMBER_KEY, ["run", "seq"]).where("NOT is_delete").select(*MEMBER_KEY)
 
 
-def _replayed(
-    recorded: DataFrame, id_column: str, asked: DataFrame, reply_log: VersionedTable
-) -> DataFrame:
+def _replayed(recorded: DataFrame, asked: DataFrame, reply_log: VersionedTable) -> DataFrame:
     keys = asked.columns
     if reply_log.exists():
         asked = asked.join(reply_log.read(), keys, "left_anti")
-    last = latest(recorded, keys, ["replied_at", id_column])
-    reply_log.append(last.join(asked, keys, "left_semi"))
+    reply_log.append(recorded.join(asked, keys, "left_semi"))
     return reply_log.read()

@@ -115,7 +115,7 @@ def test_the_http_transport_keeps_its_connection_and_survives_losing_it(monkeypa
 
 def test_a_run_names_the_settings_that_it_lacks(spark, small_tables):
     with pytest.raises(ValueError, match="spark.firmmatch.service.apiUrl"):
-        service_match_calls(spark, small_tables)
+        service_match_calls(spark, small_tables, live=True)
 
 
 def test_equal_records_share_a_call_that_leaves_out_null_fields(spark, output, remote):
@@ -144,7 +144,7 @@ def test_a_stopped_run_repeats_one_step_at_most(spark, output, remote, stop_befo
     with pytest.raises(Stopped):
         jobs.match_records(records, service, output)
     jobs.match_records(records, service, output)
-    assert output.last_report() == {"replies": 12}
+    assert output.last_report() == {"replies": 12, "unanswered": 0}
     assert (len(set(remote.calls())), len(remote.calls())) == (12, 16)
 
 
