@@ -151,11 +151,11 @@ def shortlist(records: DataFrame, index: DirectoryIndex, k: int) -> DataFrame:
     return record_candidates(inputs, best_candidates(scored_inquiries(inputs, index), k))
 
 
-def record_candidates(records: DataFrame, best: DataFrame) -> DataFrame:
+def record_candidates(records: DataFrame, best: DataFrame, *keep: str) -> DataFrame:
     """The best pairs of inquiries as those of the records that ask them; copies count once."""
     asked = with_inquiry_id(records).selectExpr("record_id", "inquiry_id").distinct()
     return lookup(asked, best, ["inquiry_id"], "inner").selectExpr(
-        "record_id", "candidate_no", "duns", "confidence_code", "name_score"
+        "record_id", "candidate_no", "duns", "confidence_code", "name_score", *keep
     )
 
 

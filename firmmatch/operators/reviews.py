@@ -1,15 +1,18 @@
 """How right the matches are, judged by people's reviews and by the service's own answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmmatch.functions import text
 from firmmatch.functions.statistics import wilson_lower_bound
 from firmmatch.operators.blocking import DirectoryIndex
-from firmmatch.operators.inputs import with_inquiry_id
+from firmmatch.operators.inputs import standardize, standardized_inquiries, with_inquiry_id
 from firmmatch.operators.joins import lookup, splittable_join
 from firmmatch.operators.keyed import aggregate, latest, with_null_row
 from firmmatch.operators.matching import best_candidates, rank_candidates, scored_inquiries
-from firmmatch.operators.neighbourhood import WINDOW, with_second_search
+from firmmatch.operators.neighbourhood import ORDERS, WINDOW, needed_windows, with_second_search
 from firmmatch.operators.replies import parse_replies, usable_candidates
 from firmmatch.operators.results import (
     MINIMUM_CONFIDENCE,
@@ -18,8 +21,8 @@ from firmmatch.operators.results import (
     reply_outcomes,
 )
 from firmmatch.schemas import INQUIRY_FIELDS
-from firmmatch.sources.scratch import checkpointed
-from firmmatch.validation import CONFIDENCE_CODES
+from firmmatch.sources.scratch import checkpointed, staged
+from firmmatch.validation import CONFIDENCE_CODES, require_positive
 
 REVIEW_KEY = ("response_id", "duns")
 
@@ -179,6 +182,44 @@ def recovery_gain(
     )
 
 
+def window_recall(
+    responses: DataFrame,
+    reviews: DataFrame,
+    directory: DataFrame,
+    windows: Sequence[int],
+    orders: Sequence[Sequence[str]] = ORDERS,
+) -> DataFrame:
+    """Per sort order and window, the reviewed pairs that would be neighbours, to choose both by.
+
+    The order 'any' stands for all together. ``by_one_order`` counts the confirmed pairs that just
+    one order reaches, and that would be lost without it. Only listed companies count.
+    """
+    require_positive(windows=min(windows, default=0))
+    reviewed, pair = _reviewed_inquiries(responses, reviews, directory), ["inquiry_id", "duns"]
+    votes = aggregate(reviewed, pair, ayes="count_if(verdict)", noes="count_if(NOT verdict)")
+    judged = staged(votes)
+    sides = standardized_inquiries(reviewed), standardize(directory, "duns")
+    needs = aggregate(
+        needed_windows(judged, *sides, orders), pair, needs="collect_list(struct(order_no, needed))"
+    )
+    names = [*map(", ".join, orders), "any"]
+    trials = (
+        with_null_row(judged.join(needs, pair, "left"))
+        .select("*", F.explode(F.lit(sorted(set(windows)))).alias("window_size"))
+        .selectExpr("*", "filter(needs, need -> need.needed <= window_size).order_no AS ways")
+        .select("*", F.posexplode(F.lit(names)).alias("order_no", "sort_order"))
+    )
+    reached = f"if(order_no = {len(orders)}, size(ways) > 0, array_contains(ways, order_no))"
+    return aggregate(
+        trials,
+        ["sort_order", "window_size"],
+        confirmed="coalesce(sum(ayes), 0)",
+        confirmed_reached=f"sum(if({reached}, ayes, 0))",
+        refuted_reached=f"sum(if({reached}, noes, 0))",
+        by_one_order=f"sum(if({reached} AND size(ways) = 1, ayes, 0))",
+    ).selectExpr("*", "try_divide(confirmed_reached, confirmed) AS recall")
+
+
 def service_agreement(
     responses: DataFrame, index: DirectoryIndex, minimum_confidence: int = MINIMUM_CONFIDENCE
 ) -> DataFrame:

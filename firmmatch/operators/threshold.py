@@ -92,11 +92,26 @@ def top_candidates(
     """
     require_positive(k=k)
     require_confidence(minimum_confidence)
-    entries = _firsts(standardize(directory, "duns"), ", ".join(STANDARD_FIELDS), k)
-    inquiries = standardized_inquiries(companies)
-    search = prepare(staged(inquiries), staged(entries), k, minimum_confidence, crowded_entries)
+    inquiries, entries = staged(standardized_inquiries(companies)), standardize(directory, "duns")
+    return best_entries(inquiries, entries, k, minimum_confidence, crowded_entries)
 
-    best, compared = None, 0
+
+def best_entries(
+    inquiries: DataFrame,
+    entries: DataFrame,
+    k: int,
+    minimum_confidence: int,
+    crowded_entries: int = CROWDED_ENTRIES,
+    known: DataFrame | None = None,
+) -> tuple[DataFrame, int]:
+    """``top_candidates`` for standardized sides. The inquiries are read several times.
+
+    Ranked pairs with other entries that are already ``known`` compete from the first turn on.
+    """
+    entries = staged(_firsts(entries, ", ".join(STANDARD_FIELDS), k))
+    search = prepare(inquiries, entries, k, minimum_confidence, crowded_entries)
+
+    best, compared = known, 0
     for turn in range(_TURNS):
         due = search.lists.where(f"turn = {turn}")
         met = search.pairs(due) if best is None else _still_open(search, due, best, k)

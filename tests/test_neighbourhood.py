@@ -5,7 +5,7 @@ from firmmatch.operators import joins
 from firmmatch.operators.blocking import index_directory
 from firmmatch.operators.inputs import standardize
 from firmmatch.operators.neighbourhood import sorted_neighbours
-from firmmatch.operators.reviews import recovery_gain
+from firmmatch.operators.reviews import recovery_gain, window_recall
 from firmmatch.plans.searches import recover_unmatched_records
 from firmmatch.plans.sql import reference_sql
 from firmmatch.session import temporary_settings
@@ -82,3 +82,22 @@ def test_the_gain_counts_what_only_the_second_search_finds(spark):
         recovery_gain(responses, reviews, index_directory(directory)),
         [("GB", 2, 1, 1, 0), (None, 1, 0, 1, 0), ("UK", 1, 0, 1, 1), ("NL", 1, 0, 0, 0)],
     )
+
+
+def test_recall_by_window_counts_the_entries_in_between(spark):
+    entries = ({"duns": name, "name": name, "city": city} for name, city in zip("ACE", "ZYX"))
+    directory = table("company_directory", *entries)
+    responses = table("match_responses", {"name": "B", "city": "W"}, {"name": None, "city": None})
+    judged = [(1, "A", True), (1, "C", False), (1, "E", True), (2, "A", True), (1, "none", True)]
+    rows = (dict(zip(("response_id", "duns", "is_match"), own)) for own in judged)
+    orders = [("std_name",), ("std_city",)]
+    assert_rows(
+        window_recall(responses, table("match_reviews", *rows), directory, [1, 2], orders),
+        [
+            *(("std_name", 1, 3, 1, 1, 1, 1 / 3), ("std_name", 2, 3, 2, 1, 1, 2 / 3)),
+            *(("std_city", 1, 3, 1, 0, 1, 1 / 3), ("std_city", 2, 3, 1, 1, 0, 1 / 3)),
+            *(("any", 1, 3, 2, 1, 2, 2 / 3), ("any", 2, 3, 2, 1, 1, 2 / 3)),
+        ],
+    )
+    unreviewed = window_recall(responses, table("match_reviews"), directory, [1], orders)
+    assert_rows(unreviewed, [(0, 0, None)] * 3, "confirmed", "confirmed_reached", "recall")
