@@ -2,7 +2,8 @@
 
 Trust flows along links, from a trusted host to those that it recommends. Distrust flows against
 them, from a blocked host to those that recommend it. So nobody can smear a host by linking to it,
-or earn trust by linking to a good one. Both are computed together, in joins and sums.
+or earn trust by linking to a good one. Both are computed together, in joins and sums. The edges lie
+in a bucketed table, so a wave moves only the hosts' shares, and never the graph.
 
 Gyöngyi, Garcia-Molina and Pedersen: Combating web spam with TrustRank, 2004.
 Krishnan and Raj: Web spam detection with Anti-Trust Rank, 2006.
@@ -13,15 +14,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from firmmatch.llm.corpus import stored
-from firmmatch.operators.joins import lookup
+from firmmatch.operators.joins import estimated_bytes, lookup
 from firmmatch.operators.keyed import aggregate
+from firmmatch.sources.bucketed import BucketedTable, buckets_for
+from firmmatch.sources.files import Location
+from firmmatch.sources.output import Output
 from firmmatch.sources.scratch import measured
 
 KINDS = ("trust", "distrust")
 
 # The edges of a host are dealt out to one task for every so many.
 _EDGES_PER_PART = 100_000
+# In a task, the two flows of a link take about so many times its compressed size.
+_EDGE_GROWTH = 16
 _NODE = ["kind", "host"]
+_LANE = "concat_ws(' ', kind, string(part), string(host)) AS lane"
 _MASSES = {kind: f"coalesce(sum(if(kind = '{kind}', mass, 0)), 0)" for kind in KINDS}
 
 
@@ -55,7 +62,7 @@ def host_reputations(
             f"{float(damping)}D * mass / heirs AS share",
             "explode(sequence(0, parts - 1)) AS part",
         )
-        handed = edges.join(shares, [*_NODE, "part"])
+        handed = edges.join(shares.selectExpr(_LANE, "kind", "share"), "lane")
         wave = aggregate(handed, ["kind", "heir AS host"], mass="sum(share)")
 
     # Restarts repeat the same waves on a smaller scale, so they only multiply all scores alike.
@@ -68,12 +75,19 @@ def host_reputations(
 
 
 def _edges(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per kind and host its numbers of ``heirs`` and ``parts``, and each heir with its part."""
+    """Per kind and host its numbers of ``heirs`` and ``parts``, and each part's heirs by lane."""
     distinct = stored(links.select("source", "target").where("source != target").distinct())
     flows = distinct.selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, heir)"
     )
     parts = f"ceil(count(1) / {_EDGES_PER_PART})"
     degrees = stored(aggregate(flows, _NODE, heirs="count(1)", parts=parts))
-    edges = lookup(flows, degrees, _NODE, "inner")
-    return degrees, stored(edges.selectExpr(*_NODE, "heir", "pmod(xxhash64(heir), parts) AS part"))
+    dealt = lookup(flows, degrees, _NODE, "inner").selectExpr(
+        "*", "pmod(xxhash64(heir), parts) AS part"
+    )
+    scratch = Output(links.sparkSession)
+    edges = BucketedTable(scratch, "edges", "lane")
+    buckets = buckets_for(_EDGE_GROWTH * estimated_bytes(distinct))
+    edges.replace(dealt.selectExpr(_LANE, "heir"), buckets)
+    Location(scratch.spark, scratch.folder).remove_at_exit()
+    return degrees, edges.read()

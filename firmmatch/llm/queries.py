@@ -166,10 +166,18 @@ def benchmark_search(spark: SparkSession, input_dir: str, k: int = 50) -> DataFr
 
 
 def url_verdicts(
-    spark: SparkSession, input_dir: str, rules: tuple[Rule, ...] = STANDARD_RULES
+    spark: SparkSession,
+    input_dir: str,
+    rules: tuple[Rule, ...] = STANDARD_RULES,
+    rule_table: str | None = None,
 ) -> DataFrame:
-    """Allow or block every page, by a rule for its URL or by the reputation of its host."""
-    return judge_urls(read_corpus_table(spark, input_dir, "pages"), rules)
+    """Allow or block every page, by a rule for its URL or by the reputation of its host.
+
+    ``rule_table`` is the path of any number of (verdict, host, path) rules in Parquet, which then
+    take the place of the ``rules``.
+    """
+    pages = read_corpus_table(spark, input_dir, "pages")
+    return judge_urls(pages, spark.read.parquet(rule_table) if rule_table else rules)
 
 
 def vector_codes(

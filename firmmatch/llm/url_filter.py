@@ -4,8 +4,9 @@ The rules make seeds of the hosts that they speak about, and the links between h
 judgement on to the others. No Python runs on the executors, and no markup is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from firmmatch.llm.corpus import stored
 from firmmatch.llm.link_graph import host_reputations
+from firmmatch.llm.url_rules import RuleTable
 from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.validation import require_columns
@@ -45,7 +47,7 @@ class HostPolicy:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], policy: HostPolicy = HostPolicy()
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, policy: HostPolicy = HostPolicy()
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every (page_id, url, html) row.
 
@@ -53,7 +55,8 @@ def judge_urls(
     query or fragment. The longest fitting ``rule`` gives the verdict, and of equally long ones the
     blocking one. Without a rule, the ``policy`` judges the host by its scores. A host starts with
     the shares of its pages that the rules allow and block; one that is only linked to counts as
-    its front page.
+    its front page. A list of rules is tried on every row; give long ones as a DataFrame with the
+    same three columns, which is joined (see ``RuleTable``).
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed like any host
     that nothing speaks against. Markup of any length is searched whole, and null markup has no
@@ -61,11 +64,10 @@ def judge_urls(
     ignored, and no rows give no rows.
     """
     require_columns(pages, ["page_id", "url", "html"])
-    if odd := [rule for rule in rules if rule.verdict not in ("allow", "block") or not rule.host]:
-        raise ValueError(f"a rule needs a host and the verdict allow or block: {odd}")
-    located = _with_rule(_located(pages.select("page_id", "url")), rules)
+    with_rule = _rule_finder(rules)
+    located = with_rule(_located(pages.select("page_id", "url")))
     links = stored(host_links(pages))
-    seeds = _seeds(located, links, rules)
+    seeds = _seeds(located, links, with_rule)
     scores = stored(host_reputations(links, seeds, policy.damping, policy.tolerance))
 
     scored = lookup(located, scores, ["host"]).fillna(0.0, ["trust", "distrust"])
@@ -97,9 +99,21 @@ def _located(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": host, "path": path}).drop("url")
 
 
+def _rule_finder(rules: Sequence[Rule] | DataFrame) -> Callable[[DataFrame], DataFrame]:
+    if isinstance(rules, DataFrame):
+        return RuleTable(rules).with_rule
+    if odd := [rule for rule in rules if rule.verdict not in ("allow", "block") or not rule.host]:
+        raise ValueError(f"a rule needs a host and the verdict allow or block: {odd}")
+    return partial(_with_rule, rules=rules)
+
+
+def _precedence(rule: Rule) -> tuple:
+    return -len(rule.host + rule.path), rule.verdict != "block", -len(rule.host)
+
+
 def _with_rule(places: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the deciding ``rule`` of each host and path as a struct, or null."""
-    ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
+    ordered = sorted(rules, key=_precedence)
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in ordered))
     typed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
 
@@ -110,14 +124,16 @@ def _with_rule(places: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return places.withColumn("rule", F.get(F.filter(typed, fits), 0))
 
 
-def _seeds(located: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _seeds(
+    located: DataFrame, links: DataFrame, with_rule: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     def shares(places: DataFrame) -> DataFrame:
         trust, distrust = (f"avg(int(rule.verdict <=> '{side}'))" for side in ("allow", "block"))
         return aggregate(places, ["host"], trust=trust, distrust=distrust)
 
     crawled = stored(shares(located))
     unseen = links.selectExpr("target AS host").distinct().join(crawled, "host", "left_anti")
-    return crawled.unionByName(shares(_with_rule(unseen.withColumn("path", F.lit("/")), rules)))
+    return crawled.unionByName(shares(with_rule(unseen.withColumn("path", F.lit("/")))))
 
 
 def _lowered(text: Column) -> Column:

@@ -16,7 +16,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmmatch.llm.corpus import constant_array, stored
@@ -89,8 +89,43 @@ def compress_vectors(
     books = _first_codebooks(vectors, parts, entries, scale)
     for _ in range(rounds):
         books = _improved(books, vectors)
+    return _coded_rows(vectors, books, keep), books
+
+
+def encode_vectors(embeddings: DataFrame, books: Codebooks, keep: Sequence[str] = ()) -> DataFrame:
+    """Code later vectors with existing codebooks, so that their codes mean what earlier ones do.
+
+    Columns and odd rows are as for ``compress_vectors``, but the vectors that count are those of
+    the codebooks' length. Codebooks without entries give no rows.
+    """
+    require_columns(embeddings, ["vec_id", "embedding", *keep])
+    parts, _, width = books.entries.shape
+    fitting = embeddings.where(F.size("embedding") == parts * width)
+    return _coded_rows(_integer_vectors(fitting, parts, books.scale, keep), books, keep)
+
+
+def codebook_table(spark: SparkSession, books: Codebooks) -> DataFrame:
+    """The codebooks as (part, scale, entries) rows, to be stored beside the codes."""
+    parts = len(books.entries)
+    entries = pa.array(books.entries.tolist(), pa.list_(pa.list_(pa.int64())))
+    columns = {"part": range(parts), "scale": [books.scale] * parts, "entries": entries}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def read_codebooks(table: DataFrame) -> Codebooks:
+    """The codebooks of a ``codebook_table``, which has one row for each part of a vector."""
+    require_columns(table, ["part", "scale", "entries"])
+    rows = table.orderBy("part").collect()
+    if not rows or [row.part for row in rows] != list(range(len(rows))):
+        raise ValueError("a table of codebooks must have each part exactly once")
+    shape = (len(rows), len(rows[0].entries), -1) if rows[0].entries else (len(rows), 0, 0)
+    entries = np.array([row.entries for row in rows], np.int64)
+    return Codebooks(entries.reshape(shape), rows[0].scale)
+
+
+def _coded_rows(vectors: DataFrame, books: Codebooks, keep: Sequence[str]) -> DataFrame:
     coded = vectors.withColumn("coded", _encoded(books))
-    return coded.select("vec_id", "coded.*", *(["kept.*"] if keep else [])), books
+    return coded.select("vec_id", "coded.*", *(["kept.*"] if keep else []))
 
 
 def _integer_vectors(

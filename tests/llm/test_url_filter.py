@@ -11,7 +11,9 @@ from firmmatch.llm import link_graph
 from firmmatch.llm.link_graph import host_reputations
 from firmmatch.llm.queries import STANDARD_RULES, url_verdicts
 from firmmatch.llm.url_filter import HostPolicy, Rule, host_links, judge_urls
+from firmmatch.session import temporary_settings
 from tests.llm.texts import stored_rows, with_clashing_columns
+from tests.plans import final_plan
 from tests.rows import assert_rows, frame, values
 
 
@@ -19,6 +21,11 @@ def pages(*rows: tuple):
     return frame("page_id long, url string, html string", rows)
 
 
+def rule_table(rules):
+    table = frame("verdict string, host string, path string", rules)
+    return table.selectExpr("*", "0 AS domain", "0 AS prefix", "0 AS rule")
+
+
 def linking(*hosts: str) -> str:
     return "".join(f'<a href="https://{host}/page">more</a>' for host in hosts)
 
@@ -57,6 +64,46 @@ def test_the_scores_equal_page_rank_on_a_graph_with_hubs(spark, monkeypatch, ass
     assert_native(result)
 
 
+def test_a_wave_shuffles_the_shares_but_not_the_edges(spark):
+    links = frame("source int, target int", [(n, n // 2) for n in range(50)])
+    _, edges = link_graph._edges(links)
+    shares = frame("lane string, share double", [(*lane, 1.0) for lane in values(edges, "lane")])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(edges.join(shares, "lane"))
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_table_of_rules_gives_each_url_its_longest_one(spark, assert_native):
+    chooser = random.Random(0)
+
+    def place(labels: int, letters: int) -> tuple[str, str]:
+        host = ".".join(chooser.choices(["a", "b", "ab"], k=chooser.randint(1, labels)))
+        return host, "/" + "".join(chooser.choices("xy𠀀", k=chooser.randint(0, letters)))
+
+    def decision(host: str, path: str) -> tuple:
+        fitting = [
+            (len(rule.host + rule.path), rule.verdict, len(rule.host), rule.host + rule.path)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return max(fitting)[1::2] if fitting else (None, None)
+
+    rules = [Rule(chooser.choice(["allow", "block"]), *place(3, 3)) for _ in range(150)]
+    places = [place(5, 4) for _ in range(400)] + [("c", "/x"), ("a", "")]
+    crawl = pages(*((n, f"http://{host}{path}", None) for n, (host, path) in enumerate(places)))
+    judged = judge_urls(crawl, rule_table(rules))
+    expected = [(n, *decision(*own)) for n, own in enumerate(places)]
+    assert_rows(judged, expected, "page_id", "if(rule IS NULL, NULL, verdict)", "rule")
+    assert_native(judged)
+
+
+def test_empty_and_faulty_tables_of_rules(spark):
+    crawl = pages((1, "http://a/", None))
+    assert_rows(judge_urls(crawl, rule_table([])), [(None, "allow")], "rule", "verdict")
+    with pytest.raises(ValueError, match="2 rules lack"):
+        judge_urls(crawl, rule_table([("block", None, ""), (None, "a", ""), ("block", "a", None)]))
+
+
 def test_links_decide_where_no_rule_does(spark):
     site = {
         "library.test": linking("blog.test"),
@@ -108,7 +155,8 @@ def test_the_run_equals_a_plain_reading_and_needs_no_python(spark, tables, asser
     assert_native(result)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("given_as", [list, rule_table])
+def test_odd_rows(spark, given_as):
     rules = [
         *(Rule("allow", "org", "/"), Rule("block", "bad.org"), Rule("allow", "bad.org", "/ok")),
         *(Rule("allow", "tie.net", "/"), Rule("block", "net", "/tied")),
@@ -124,7 +172,7 @@ def test_odd_rows(spark):
         ("http://long.test:80?/", long, ("long.test:80", "", None, "block")),
     ]
     crawl = with_clashing_columns(pages(*((None, url, html) for url, html, _ in cases)))
-    judged = judge_urls(crawl, rules, HostPolicy(damping=0.5))
+    judged = judge_urls(crawl, given_as(rules), HostPolicy(damping=0.5))
     assert_rows(judged, [case[2] for case in cases], "host", "path", "rule", "verdict")
 
 

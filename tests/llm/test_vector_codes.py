@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmmatch.llm.queries import vector_codes
-from firmmatch.llm.vector_codes import compress_vectors
+from firmmatch.llm.vector_codes import (
+    codebook_table,
+    compress_vectors,
+    encode_vectors,
+    read_codebooks,
+)
 from tests.llm.texts import stored_rows, with_clashing_columns
 from tests.rows import assert_rows, frame, values
 
@@ -71,3 +76,25 @@ def test_no_usable_vector_gives_no_rows_and_a_huge_one_is_refused(spark):
         assert coded.isEmpty() and not books.entries.size
     with pytest.raises(ValueError, match="scale"):
         compress_vectors(embeddings((1, [-1e30] * 16)))
+
+
+def test_stored_codebooks_code_later_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(30, 4)).tolist()
+    rows = [(n, vector, n % 2) for n, vector in enumerate(vectors)]
+    _, fitted = compress_vectors(embeddings(*rows[:5]), parts=2, entries=5, rounds=0)
+    codebook_table(spark, fitted).write.parquet(str(tmp_path / "books"))
+    books = read_codebooks(spark.read.parquet(str(tmp_path / "books")))
+
+    unusable = [(0, None, 0), (0, [], 0), (0, [nan] * 4, 0), *[(0, [1.0] * 6, 0)] * 40]
+    later = with_clashing_columns(embeddings(*rows[5:], rows[-1], *unusable))
+    codes, errors, _ = quantized(vectors, 2, 5, 0)
+    expected = [(n, codes[n], errors[n], n % 2) for n in [*range(5, 30), 29]]
+    assert_rows(encode_vectors(later, books, keep=["label"]), expected)
+    with pytest.raises(ValueError, match="each part exactly once"):
+        read_codebooks(codebook_table(spark, fitted).where("part = 1"))
+
+
+def test_codebooks_without_entries_are_stored_too_and_code_nothing(spark):
+    books = read_codebooks(codebook_table(spark, compress_vectors(embeddings(), parts=2)[1]))
+    assert books.entries.shape == (2, 0, 0)
+    assert encode_vectors(embeddings((1, [], 0), (2, [1.0, 2.0], 0)), books).isEmpty()
