@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmmatch.jobs.account_feed import write_account_changes
 from firmmatch.jobs.company_store import CompanyStore
 from firmmatch.jobs.corrections import extend_directory, merge_companies
 from firmmatch.jobs.enrichment import write_enriched
@@ -61,6 +62,28 @@ def append_stored_data(
     return blocks.payload_columns(enriched.read(), block_ids)
 
 
+def account_data_feed(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    block_ids: Sequence[str] = BLOCK_IDS,
+    minimum_confidence: int = MINIMUM_CONFIDENCE,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """List the accounts whose company or company data changed since the last run, with that data.
+
+    The first run on ``output_dir`` lists every matched account. The payloads come from the store of
+    ``append_stored_data``, which lies in ``store_dir``, by default the output folder.
+    """
+    output = Output(spark, output_dir)
+    store = CompanyStore(Output(spark, store_dir or output.folder))
+    store.refresh(input_dir, block_ids)
+    matches = current_matches(read_replies(spark, input_dir), minimum_confidence=minimum_confidence)
+    write_account_changes(matches, store, output, block_ids, run_date)
+    return blocks.payload_columns(output.table("changes").read().drop("digest"), block_ids)
+
+
 def enrich_result_table(
     spark: SparkSession,
     input_dir: str,

@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
+from firmmatch.jobs.account_feed import write_account_changes
 from firmmatch.jobs.company_store import CompanyStore
 from firmmatch.operators import joins
 from firmmatch.session import temporary_settings
 from firmmatch.sources.output import Output
+from tests.conftest import Stopped
 from tests.plans import final_plan
 from tests.rows import assert_rows, at, deliver, frame
 
@@ -69,3 +71,37 @@ def test_the_payloads_are_never_shuffled_even_with_hot_ids(
     assert_rows(salted, expected, *PAYLOADS[:2])
     plan = final_plan(salted)
     assert "_salt" in plan and "Bucketed: true" in plan
+
+
+def test_the_feed_lists_each_change_once_even_after_a_stop(
+    spark, tmp_path, output, stop_before_commit
+):
+    def assert_feed(companies: dict[int, str], *expected: tuple, blocks: str = "xy") -> None:
+        store = CompanyStore(output)
+        store.refresh(str(tmp_path), list(blocks))
+        matches = frame("source_id bigint, duns string", companies.items())
+        write_account_changes(matches, store, output, list(blocks))
+        columns = "source_id", "change_kind", "previous_duns", *PAYLOADS[:2]
+        assert_rows(output.table("changes").read(), expected, *columns)
+
+    deliver(tmp_path, "data_blocks", *(fetch(duns, block, "1") for duns in "ab" for block in "xy"))
+    assert_feed({})
+    first = dict(enumerate("abaazq"))
+    news = [(n, "new", None, duns, "1" if duns in "ab" else None) for n, duns in first.items()]
+    assert_feed(first, *news)
+
+    later = fetch("a", "x", "1", 1), fetch("b", "x", "2", 1), fetch("z", "x", "3", 1)
+    deliver(tmp_path, "data_blocks", *later)
+    second = {0: "a", 1: "b", 2: "b", 4: "z", 5: "q", 6: "a"}
+    stop_before_commit("delivered")
+    with pytest.raises(Stopped):
+        assert_feed(second)
+    assert_feed(
+        second,
+        (1, "updated", "b", "b", "2"),
+        (2, "rematched", "a", "b", "2"),
+        (3, "removed", "a", None, None),
+        (4, "updated", "z", "z", "3"),
+        (6, "new", None, "a", "1"),
+    )
+    assert_feed(second, blocks="yx")
