@@ -29,7 +29,8 @@ WITH keyed AS (
 ), reach AS (
     SELECT response_id, verdicts.duns, verdict, orders.sort_order, window_size,
         (listed.place - asked.place BETWEEN 1 - window_size AND window_size) IS TRUE AS reached,
-        count(*) FILTER (reached) OVER (PARTITION BY response_id, verdicts.duns, window_size) AS ways
+        count(*) FILTER (reached) OVER (PARTITION BY response_id, verdicts.duns, window_size)
+            AS ways
     FROM verdicts
     CROSS JOIN (SELECT DISTINCT sorted.key AS sort_order FROM keyed) AS orders
     CROSS JOIN (SELECT unnest([1, 2, 4, 8, 16, 32, 64, 128]) AS window_size)

@@ -1,4 +1,4 @@
--- Records with the entries, updated or not, that share any of their match keys, however many hold it.
+-- Records with the entries, updated or not, that share a match key with them, however many hold it.
 -- uses: match_keys
 SELECT asked.side, asked.id, listed.side AS listing, listed.duns,
     bool_or(key_kind = 'name') AS by_name, bool_or(key_kind = 'postcode') AS by_postcode,
