@@ -6,14 +6,12 @@ down: an account that has its link is not searched for weaker ones. Accounts tha
 their name, the weakest and by far the most numerous pairs of a chain, are never listed as pairs.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from firmmatch.operators import threshold
+from firmmatch.operators import screening
 from firmmatch.operators.inputs import STANDARD_FIELDS, company_inputs, standardize
-from firmmatch.operators.joins import lookup
 from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.matching import EQUAL_NAME
 from firmmatch.operators.pairing import greedy_links, links_in_order, unlinked
@@ -29,7 +27,7 @@ def link_accounts(
     left: DataFrame,
     right: DataFrame,
     minimum_confidence: int = MINIMUM_CONFIDENCE,
-    crowded_entries: int = threshold.CROWDED_ENTRIES,
+    crowded_entries: int = screening.CROWDED_ENTRIES,
 ) -> DataFrame:
     """(left_source_id, right_source_id, confidence_code, name_score) for links and other accounts.
 
@@ -39,14 +37,10 @@ def link_accounts(
     """
     require_confidence(minimum_confidence)
     free = staged(_classed(left, is_left=True).unionByName(_classed(right, is_left=False)))
-    classes, tally = measured(staged, free.drop("id").distinct(), classes="count(1)")
-    search = threshold.prepare(
-        classes.where("is_left").selectExpr("class AS inquiry_id", *STANDARD_FIELDS),
-        classes.where("NOT is_left").selectExpr("class AS duns", *STANDARD_FIELDS),
-        1,
-        minimum_confidence,
-        crowded_entries,
-    )
+    forms = screening.with_tallies(free.drop("id").distinct())
+    classes, tally = measured(staged, forms, classes="count(1)")
+    crowds = screening.crowded_names(classes.where("NOT is_left"), crowded_entries)
+    free = free.select("id", "is_left", "class", "std_country", "std_name")
     links = []
 
     def settle(made: DataFrame) -> None:
@@ -56,13 +50,16 @@ def link_accounts(
 
     highest = CONFIDENCE_CODES[-1]
     while highest >= minimum_confidence:
-        search = _among(search, free) if links else search
+        if links:
+            classes = staged(classes.join(free.select("class").distinct(), "class", "left_semi"))
+        keys = screening.marked_keys(classes, crowds)
         budget = _PAIRS_PER_CLASS * tally["classes"]
-        lowest = _affordable(search, range(minimum_confidence, highest + 1), budget)
-        edges = _edges(search, lowest)
+        lowest = _affordable(keys, range(minimum_confidence, highest + 1), budget)
+        edges = _edges(keys, lowest)
         if lowest <= EQUAL_NAME <= highest:
             settle(greedy_links(edges.where(f"weight.confidence_code > {EQUAL_NAME}"), free))
             settle(staged(links_in_order(_namesakes(free))))
+            edges = edges.where(f"weight.confidence_code <= {EQUAL_NAME}")
         settle(greedy_links(edges, free))
         highest = lowest - 1
 
@@ -82,29 +79,39 @@ def _classed(accounts: DataFrame, is_left: bool) -> DataFrame:
     return forms.selectExpr("*", f"unhex(left(sha2({form}, 256), 32)) AS class")
 
 
-def _among(search: threshold.Search, free: DataFrame) -> threshold.Search:
-    classes = free.select("class").distinct()
-    return replace(
-        search,
-        lists=staged(search.lists.join(classes.toDF("inquiry_id"), "inquiry_id", "left_semi")),
-        postings=staged(lookup(search.postings, classes.toDF("duns"), ["duns"], "left_semi")),
+def _pairs(keys: DataFrame, lowest: int) -> DataFrame:
+    """The pairs of classes that may reach a confidence, other than by their name alone."""
+    confidence = f"if(key_kind = 'name', {max(lowest, EQUAL_NAME + 1)}, {lowest})"
+    asked = keys.where("is_left").selectExpr(
+        "* EXCEPT (class)",
+        "class AS inquiry_id",
+        f"{screening.merit(confidence, 0)} AS bar",
+        "NULL AS bar_duns",
     )
+    held = keys.where("NOT is_left").withColumnRenamed("class", "duns")
+    namesakes = screening.namesake_pairs(*screening.by_street_number(asked, held))
+    return namesakes.unionByName(screening.neighbour_pairs(asked, held))
+
+
+def _affordable(keys: DataFrame, codes: range, budget: int) -> int:
+    """The lowest of the codes down to which the pairs fit the budget, or else the highest."""
+    if len(codes) == 1:
+        return codes[0]
+    costs = aggregate(_pairs(keys, codes[0]), ["bound"], cost="count(1)").collect()
 
+    def cost(code: int) -> int:
+        return sum(n for bound, n in costs if bound >= code * screening.MERIT_PER_CODE)
 
-def _affordable(search: threshold.Search, codes: range, budget: int) -> int:
-    """The lowest of the codes down to which the lists fit the budget, or else the highest."""
-    costs = aggregate(search.lists, ["bound.confidence_code"], cost="sum(cost)").collect()
-    fitting = (code for code in codes if sum(n for bound, n in costs if bound >= code) <= budget)
-    return next(fitting, codes[-1])
+    return next((code for code in codes if cost(code) <= budget), codes[-1])
 
 
-def _edges(search: threshold.Search, lowest: int) -> DataFrame:
-    met = staged(search.pairs(search.lists.where(f"bound.confidence_code >= {lowest}")))
-    return staged(
-        search.scored(met, lowest).selectExpr(
-            "inquiry_id AS left_class", "duns AS right_class", f"{threshold.SCORE} AS weight"
-        )
+def _edges(keys: DataFrame, lowest: int) -> DataFrame:
+    edges = screening.cleared(_pairs(keys, lowest)).selectExpr(
+        "inquiry_id AS left_class",
+        "duns AS right_class",
+        "struct(confidence_code, name_score) AS weight",
     )
+    return staged(edges.distinct())
 
 
 def _namesakes(free: DataFrame) -> DataFrame:

@@ -2,51 +2,65 @@
 
 Such a pass takes pairs by falling weight, then by left and right id, and links those whose ends are
 both still free. A pair that comes first among those of both its ends is therefore linked whatever
-happens elsewhere. All of these *dominant* pairs are linked at once, which makes others dominant.
-No connected group is ever gathered in one task.
+happens elsewhere. All of these *dominant* pairs are linked at once, which settles most members.
+
+The other links wait for each other, in chains that grow with the members who tie. So the edges that
+are still open are sorted within their connected groups, and each group is settled in one pass.
 
 Members with the very same pairs form a *class*, and edges join classes, so copies add no edges.
 
 Preis: Linear time 1/2-approximation algorithm for maximum weighted matching, 1999.
 """
 
-from functools import reduce
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from firmmatch.operators import sorted_pass
+from firmmatch.operators.graphs import edge_components
 from firmmatch.operators.joins import lookup, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.operators.timelines import with_running_count
 from firmmatch.sources.scratch import measured, staged
 
+# The executors need not have the package.
+cloudpickle.register_pickle_by_value(sorted_pass)
+
 LINK_COLUMNS = ("left_id", "right_id", "weight")
 
 _EITHER_CLASS = "explode(array(left_class, right_class)) AS class"
 
+# A pass over so few open edges takes less time than telling their groups apart.
+_UNDIVIDED_EDGES = 1_000_000
+
 
 def greedy_links(edges: DataFrame, members: DataFrame) -> DataFrame:
     """The ``LINK_COLUMNS`` for (left_class, right_class, weight) edges and (is_left, class, id).
 
     An edge pairs all members of its two classes. No class is on both sides, no two edges join the
-    same classes, and no id comes twice on one side. There are as many passes as the longest chain
-    of links that wait for each other, but classes that all tie with each other take only one.
+    same classes, and no id comes twice on one side.
     """
-    links = [edges.limit(0).selectExpr("0L AS left_id", "0L AS right_id", "weight")]
-    while True:
-        edges, open_ones = measured(staged, _with_heads(edges, members), edges="count(1)")
-        if not open_ones["edges"]:
-            return reduce(DataFrame.unionByName, links)
-        mutual = _mutual_favourites(edges)
-        blocks, found = measured(staged, _dominant_blocks(mutual), crowds="count_if(is_crowd)")
-        made = blocks.where("NOT is_crowd").select(*LINK_COLUMNS)
-        if found["crowds"]:
-            crowds = splittable_join(mutual, blocks.where("is_crowd"), LINK_COLUMNS, "left_semi")
-            seats = crowds.selectExpr("left_id AS queue", "weight", _EITHER_CLASS).distinct()
-            queued = lookup(members, seats, ["class"], "inner")
-            made = staged(made.unionByName(links_in_order(queued)))
-        links.append(made)
-        contested = edges.selectExpr(_EITHER_CLASS).distinct()
-        members = staged(unlinked(lookup(members, contested, ["class"], "left_semi"), made))
+    edges, open_ones = measured(staged, _with_heads(edges, members), edges="count(1)")
+    if not open_ones["edges"]:
+        return edges.selectExpr("0L AS left_id", "0L AS right_id", "weight")
+    mutual = _mutual_favourites(edges)
+    blocks, found = measured(staged, _dominant_blocks(mutual), crowds="count_if(is_crowd)")
+    made = blocks.where("NOT is_crowd").select(*LINK_COLUMNS)
+    members = members.select("is_left", "class", "id")
+    if found["crowds"]:
+        crowds = splittable_join(mutual, blocks.where("is_crowd"), LINK_COLUMNS, "left_semi")
+        seats = crowds.selectExpr("left_id AS queue", "weight", _EITHER_CLASS).distinct()
+        queued = lookup(members, seats, ["class"], "inner")
+        made = staged(made.unionByName(links_in_order(queued)))
+
+    members = staged(unlinked(members, made))
+    edges, open_ones = measured(staged, _with_heads(edges, members), edges="count(1)")
+    if not open_ones["edges"]:
+        return made
+    return made.unionByName(staged(_waiting_links(edges, members, open_ones["edges"])))
 
 
 def links_in_order(members: DataFrame) -> DataFrame:
@@ -80,6 +94,36 @@ def _with_heads(edges: DataFrame, members: DataFrame) -> DataFrame:
     return edges
 
 
+def _waiting_links(edges: DataFrame, members: DataFrame, n_edges: int) -> DataFrame:
+    """All links of the edges from ``_with_heads``, by one sorted pass per connected group."""
+    ends = edges.selectExpr(
+        """stack(2, left_class, left_head, left_waiting, right_class, right_head, right_waiting)
+           AS (class, head, waiting)"""
+    )
+    queues = ends.where("waiting > 1").select("class", "head").distinct()
+    choices = aggregate(
+        edges,
+        ["left_class AS class", "left_head AS head", "weight"],
+        options="collect_list(right_head)",
+    )
+    queued = lookup(members, queues, ["class"], "inner")
+    rows = queued.unionByName(choices, allowMissingColumns=True)
+    if n_edges <= _UNDIVIDED_EDGES:
+        rows = rows.selectExpr("*", "0 AS cluster")
+    else:
+        classes = "left_class, right_class"
+        ordered = edges.selectExpr(f"greatest({classes}) AS high", f"least({classes}) AS low")
+        rows = lookup(rows, edge_components(ordered).toDF("class", "cluster"), ["class"])
+        rows = rows.selectExpr("* EXCEPT (cluster)", "coalesce(cluster, class) AS cluster")
+
+    in_turn = rows.repartition("cluster").sortWithinPartitions(
+        "cluster", F.desc_nulls_first("weight"), "head", "id"
+    )
+    links = edges.selectExpr("left_head AS left_id", "right_head AS right_id", "weight").schema
+    linked = partial(sorted_pass.link_batches, schema=to_arrow_schema(links))
+    return in_turn.drop("class").mapInArrow(linked, links)
+
+
 def _mutual_favourites(edges: DataFrame) -> DataFrame:
     """The edges that are among the heaviest of both their ends, with each end's number of those.
 

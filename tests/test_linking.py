@@ -44,6 +44,18 @@ def test_large_classes_that_tie_are_linked_in_one_pass(spark, many_partitions, p
     assert len(passes) == 1
 
 
+def test_links_that_wait_for_each_other_take_no_further_passes(spark, passes, monkeypatch):
+    monkeypatch.setattr(pairing, "_UNDIVIDED_EDGES", 0, raising=False)
+    chooser = random.Random(1)
+    # In each of three groups most pairs tie, so all want the same partner and one at a time wins.
+    pairs = [(a, 30 + b) for a, b in product(range(30), repeat=2) if a % 3 == b % 3 and a != b]
+    edges = {pair: int(chooser.random() < 0.1) for pair in pairs}
+    classes = [*range(60), *chooser.choices(range(60), k=40)]
+    ids = chooser.sample(range(-500, 500), len(classes))
+    assert_greedy(edges, [(own < 30, own, n) for own, n in zip(classes, ids)])
+    assert len(passes) == 1
+
+
 def test_accounts_in_crowded_keys_are_linked_as_by_brute_force(spark, monkeypatch):
     bare = dict.fromkeys(company(0)) | {"name": "Acme Coffee", "country": "GB"}
     left = [{"source_id": n, **(garbled(company(n), n) if n % 7 else bare)} for n in range(60)]
