@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from firmmatch.operators import threshold
 from firmmatch.session import temporary_settings
 from firmmatch.sources.output import Output
 from firmmatch.sources.versioned import VersionedTable
@@ -60,6 +61,20 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The size of every table that the search for the best entries stores on its way."""
+    sizes, stage = [], threshold.staged
+
+    def counting(rows):
+        stored = stage(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(threshold, "staged", counting)
+    return sizes
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
