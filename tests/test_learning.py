@@ -12,6 +12,7 @@ from firmmatch.learning.aliases import name_aliases
 from firmmatch.learning.calibration import calibrate_confidence
 from firmmatch.learning.logistic import split_reviews
 from firmmatch.learning.weights import FIELDS
+from firmmatch.operators.inputs import with_inquiry_id
 from firmmatch.plans import learning
 from firmmatch.plans.sql import reference_sql
 from firmmatch.sources.tables import read_table
@@ -154,6 +155,22 @@ def test_the_rarest_key_leads_to_all_its_holders_however_many(spark):
     assert matcher.compare(table("company_records", {"streetaddress": None}), index).count() == 3000
 
 
+def test_a_large_key_passes_on_only_the_pairs_that_decide_or_differ(spark):
+    branches = [{"duns": f"{n:03}", "streetaddress": f"{n} Maple Avenue"} for n in range(300)]
+    branches[200]["streetaddress"] = "200 Maple Grove"
+    index = matcher.index_sites(table("company_directory", *branches))
+    records = table("company_records", {"streetaddress": "Maple Grove"})
+    model = matcher._BY_SIMILARITY
+    assert matcher.compare(records, index, model).count() <= 4
+    answers = matcher.match(records, "record_id", index, model, minimum_probability=0)
+    chance = 1 / (1 + math.exp(2 * math.log(300) - 3.5))
+    assert values(answers, "duns", "probability") == [("200", pytest.approx(chance))]
+
+    reviewed = with_inquiry_id(records).selectExpr("inquiry_id", "'007' AS duns")
+    examples = matcher.compare(records, index, reviewed=reviewed)
+    assert_rows(examples, [("000", 298), ("007", 1), ("200", 1)], "duns", "copies")
+
+
 def test_the_pairs_to_compare_grow_about_as_the_tables_do(spark, tables, large_tables):
     def pairs(folder: str) -> int:
         index = matcher.index_sites(read_table(spark, folder, "company_directory"))
