@@ -51,6 +51,17 @@ def test_the_best_entries_are_those_of_an_exhaustive_search(spark, k, minimum_co
     assert minimum_confidence < 5 or scored < len(pairs) / 3
 
 
+def test_branches_that_tie_in_a_common_field_are_not_all_scored(spark):
+    branches = ({"duns": f"{n:03}", **company(3 * n + 1), "state": "North"} for n in range(100))
+    unplaced = dict.fromkeys(company(0)) | {"name": "Acme Coffee", "country": "GB"}
+    asked = (unplaced | {"state": "North", "city": f"Xyzzy {n}"} for n in range(40))
+    best, scored = top_candidates(
+        table("company_records", *asked), table("company_directory", *branches)
+    )
+    assert_rows(best, [("000", 6)] * 40, "duns", "confidence_code")
+    assert scored == 40
+
+
 def test_ten_times_the_rows_take_about_ten_times_the_pairs(spark, tables, large_tables):
     def pairs_scored(folder: str) -> int:
         output = Output(spark)
