@@ -79,9 +79,10 @@ def _classed(accounts: DataFrame, is_left: bool) -> DataFrame:
     return forms.selectExpr("*", f"unhex(left(sha2({form}, 256), 32)) AS class")
 
 
-def _pairs(keys: DataFrame, lowest: int) -> DataFrame:
-    """The pairs of classes that may reach a confidence, other than by their name alone."""
-    confidence = f"if(key_kind = 'name', {max(lowest, EQUAL_NAME + 1)}, {lowest})"
+def _pairs(keys: DataFrame, lowest: int, by_name_alone: bool = False) -> DataFrame:
+    """The pairs of classes that may reach a confidence; if wanted, also by their name alone."""
+    of_namesakes = lowest if by_name_alone else max(lowest, EQUAL_NAME + 1)
+    confidence = f"if(key_kind = 'name', {of_namesakes}, {lowest})"
     asked = keys.where("is_left").selectExpr(
         "* EXCEPT (class)",
         "class AS inquiry_id",
@@ -97,10 +98,12 @@ def _affordable(keys: DataFrame, codes: range, budget: int) -> int:
     """The lowest of the codes down to which the pairs fit the budget, or else the highest."""
     if len(codes) == 1:
         return codes[0]
-    costs = aggregate(_pairs(keys, codes[0]), ["bound"], cost="count(1)").collect()
+    pairs = _pairs(keys, codes[0], by_name_alone=True)
+    costs = aggregate(pairs, ["bound"], cost="count(1)").collect()
 
     def cost(code: int) -> int:
-        return sum(n for bound, n in costs if bound >= code * screening.MERIT_PER_CODE)
+        # A pair counts for both its classes, as linking ranks it at either end.
+        return 2 * sum(n for bound, n in costs if bound >= code * screening.MERIT_PER_CODE)
 
     return next((code for code in codes if cost(code) <= budget), codes[-1])
 
