@@ -2,10 +2,12 @@ import random
 
 import pytest
 
+from firmmatch.operators import joins, threshold
 from firmmatch.operators.close_values import close_tokens
 from firmmatch.operators.matching import record_candidates
 from firmmatch.operators.threshold import top_candidates
 from firmmatch.plans import searches
+from firmmatch.session import temporary_settings
 from firmmatch.sources.output import Output
 from tests import brute_force
 from tests.crowds import company, garbled, misspelt
@@ -62,6 +64,38 @@ def test_branches_that_tie_in_a_common_field_are_not_all_scored(spark):
     assert scored == 40
 
 
+def test_an_inquiry_that_its_own_name_settles_is_not_stored_again(spark, stored_rows):
+    asked = (company(0) | {"streetaddress": None, "state": f"Shire {n}"} for n in range(40))
+    listed = company(0) | {"state": "Shire 10"}
+    best, _ = top_candidates(table("company_records", *asked), table("company_directory", listed))
+    assert_rows(best, [(8,)] * 40, "confidence_code")
+    # The inquiries as they were asked, and their best pairs after each turn.
+    assert stored_rows.count(40) == 3
+
+
+@pytest.mark.parametrize("k, minimum_confidence", [(1, 5), (3, 1)])
+def test_the_sieve_of_the_tiles_loses_no_entry(spark, monkeypatch, k, minimum_confidence):
+    for setting, size in {"_MIN_TILE_ROWS": 1, "_SIEVED_PAIRS": 25, "_BATCH_PAIRS": 5}.items():
+        monkeypatch.setattr(joins, setting, size)
+    pairs = brute_force.scored_pairs(RECORDS, ENTRIES, max_block=len(ENTRIES))
+    records, directory = table("company_records", *RECORDS), table("company_directory", *ENTRIES)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        best, _ = top_candidates(records, directory, k, minimum_confidence, crowded_entries=2)
+    expected = brute_force.best_pairs(pairs, k, minimum_confidence)
+    assert_rows(record_candidates(records, best), expected)
+
+
+def test_only_the_leading_distinct_pairs_are_left_to_sort(spark):
+    scored = spark.range(0, 6000, 1, 1).selectExpr(
+        "id div 2000 AS inquiry_id",
+        "lpad(id % 1000, 3, '0') AS duns",
+        "if(id % 1000 < 500, 7, 8) AS confidence_code",
+        "if(id % 1000 = 999, 90D, 80D) AS name_score",
+    )
+    expected = [(n, duns) for n in range(3) for duns in ("999", "500")]
+    assert_rows(threshold._leaders(scored, 2), expected, "inquiry_id", "duns")
+
+
 def test_ten_times_the_rows_take_about_ten_times_the_pairs(spark, tables, large_tables):
     def pairs_scored(folder: str) -> int:
         output = Output(spark)
