@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -93,6 +94,48 @@ def test_every_row_is_answered_like_the_service_would_with_the_best_first(index)
     assert_rows(usable_candidates(answered), best(2) * 2, *columns)
 
 
+def test_answers_are_shuffled_once_and_keys_as_numbers(spark, index):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(matching.match_companies(table("company_records", *RECORDS), index))
+    # One shuffle ranks the pairs; the other two bring the rows and their candidates together.
+    assert plan.count("Exchange hashpartitioning(inquiry_id") == 3
+    assert re.search(r"Exchange hashpartitioning\(.*key_value#\d+L", plan)
+
+
+def test_keys_that_share_only_their_hash_make_no_pair(index, monkeypatch):
+    def colliding(keyed):
+        return numeric(keyed).selectExpr("key_value % 2 AS key_value", "* EXCEPT (key_value)")
+
+    numeric = blocking._with_numeric_key
+    monkeypatch.setattr(blocking, "_with_numeric_key", colliding)
+    pairs = blocking.candidate_pairs(table("company_records", *RECORDS), index, "record_id")
+    columns = ("record_id", "duns", "by_name", "by_postcode", "by_city_name")
+    assert_rows(pairs, [pair[:5] for pair in PAIRS], *columns)
+
+
+@pytest.mark.parametrize("rows_per_salt", [joins.ROWS_PER_SALT, 2])
+def test_a_row_has_one_answer_despite_repeated_ids_and_nulls(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    directory = table(
+        "company_directory",
+        {"duns": "a"},
+        {"duns": "a", "name": "ACME"},
+        {"duns": None, "country": "NL"},
+    )
+    odd = [{"country": "NL"}, dict.fromkeys(CHOICES), dict.fromkeys(CHOICES, "")]
+    records = table("company_records", *odd, *[{"record_id": 7, "source_id": None}] * 9)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        index = blocking.index_directory(directory)
+        assert_rows(
+            matching.match_companies(records, index),
+            [(1, 0, None), (2, 0, None), (3, 0, None), *[(7, 2, '["ACME","Acme Ltd"]')] * 9],
+            "record_id",
+            "candidate_count",
+            "get_json_object(to_json(response), '$.matchCandidates[*].organization.primaryName')",
+        )
+        assert matching.match_companies(table("company_records"), index).isEmpty()
+
+
 def test_a_key_is_usable_up_to_and_including_the_limit(spark):
     directory = table("company_directory", {"duns": "a"}, {"duns": "b", "postal_code": None})
     records = table("company_records", {})
