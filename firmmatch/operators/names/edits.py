near_name_pairs: shuffle fewer signatures of submitted names

Symptom: Pairing the names of 203,000 records and 200,000 entries (0.02 GB) wrote and read 198 MB of shuffle.
Evidence: A submitted name had 42 signatures, and each was shuffled twice: 62 MB to count the groups, then 119 MB to pair them.
Fix: Cut directory names of nearly the same length at the same places, so one signature serves several lengths. Count submitted signatures only in groups with many directory names, whose list is broadcast only within Spark's size limit. Every pair within two edits is still found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 642 s, shuffle 3.47 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 286 MB; at 6 GB of input CPU 3983 -> 3022 s, shuffle 29.02 -> 17.89 GB, spill 9.70 -> 0.00 GB, read 1.24 -> 1.81 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 973 -> 336 MB; with hot keys, at 1 GB of input CPU 574 -> 630 s, shuffle 3.47 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 369 -> 286 MB.

@@ -2,10 +2,11 @@
 
 A listed name is cut into four segments. Two edits leave two of them whole, so its signatures are
 the name with any two segments left out. A submitted name tries every place to which two edits can
-have moved the others (after Li et al., "Pass-Join", 2011).
+have moved the others (after Li et al., "Pass-Join", 2011). Listed names of nearly the same length
+are cut at the same places, so that one such try serves for all of them.
 """
 
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +33,10 @@ def near_name_pairs(names: DataFrame, pairs_per_row: float = PAIRS_PER_SHUFFLED_
         "xxhash64(country) AS signature",
         "name AS rest",
     )
-    pairs = signature_pairs(_leave_out_segments(whole), _split_again, pairs_per_row)
+    # With fewer listed names, comparing a submitted one with them all is cheaper than splitting it.
+    split_cost = f"{_most_signatures(listed=False)} / {_pair_cost('max(length(name))')}"
+    many_listed = f"count(1) > {pairs_per_row}D * greatest({split_cost}, 1)"
+    pairs = signature_pairs(_leave_out_segments(whole), _split_again, pairs_per_row, many_listed)
 
     # An edit takes at most two bigrams away and brings at most two.
     distance = """if(record_country = entry_country
@@ -50,53 +54,74 @@ def near_name_pairs(names: DataFrame, pairs_per_row: float = PAIRS_PER_SHUFFLED_
     return compared.where("distance > 0").distinct()
 
 
-def _gap_patterns(listed: bool) -> list[str]:
-    """The ways to leave out two gaps, as (from, to, from, to) in segments and the gaps' growth.
+def _gap_patterns(listed: bool) -> list[tuple[int, ...]]:
+    """The ways to leave out two gaps, as (from, to, from, to) in segments, growth and leeway.
 
-    Neighbouring segments form one gap that can take both edits; others take one edit each.
+    The first gap has that growth, and the second can grow or shrink by the leeway. Neighbouring
+    segments together form the second gap, which can take both edits; others take one edit each.
     """
-    one_edit, two_edits = ((0,), (0,)) if listed else (range(-1, 2), range(-2, 3))
+    edit = 0 if listed else 1
     patterns = []
     for first, second in combinations(range(_SEGMENTS), 2):
-        end = second + 1
         if second == first + 1:
-            patterns += [(first, end, end, end, growth, 0) for growth in two_edits]
+            patterns.append((first, first, first, second + 1, 0, 2 * edit))
         else:
-            bounds = (first, first + 1, second, end)
-            patterns += [(*bounds, *growths) for growths in product(one_edit, one_edit)]
-    return [f"struct{pattern}" for pattern in patterns]
+            bounds = (first, first + 1, second, second + 1)
+            patterns += [(*bounds, growth, edit) for growth in range(-edit, edit + 1)]
+    return patterns
+
+
+def _most_signatures(listed: bool) -> int:
+    return sum(2 * leeway + 1 for *_, leeway in _gap_patterns(listed))
+
+
+def _span(size: str) -> str:
+    """The length by which a listed name is cut: its own, rounded down by less than a fifth."""
+    return f"({size} - ({size}) % CASE WHEN {size} >= 16 THEN 4 WHEN {size} >= 8 THEN 2 ELSE 1 END)"
+
+
+def _pair_cost(size: str) -> str:
+    return f"(1 + power({size} / {_LONG_NAME}, 2))"
 
 
 def _leave_out_segments(members: DataFrame) -> DataFrame:
-    """Sign each ``rest`` by what lies outside two gaps, and keep what lies in them as the rest."""
-    listed, submitted = _gap_patterns(listed=True), _gap_patterns(listed=False)
-    patterned = members.selectExpr("*", "length(rest) AS size").selectExpr(
+    """Sign each ``rest`` by what lies outside two gaps, and keep what lies in them as the rest.
+
+    What follows the second gap is counted from the end, so that gap takes what exceeds the span.
+    """
+    near_spans = ", ".join(_span(f"size + {change}") for change in range(-2, 3))
+    spanned = members.selectExpr("*", "length(rest) AS size").selectExpr(
         "*",
-        f"""inline(if(listed, array({', '.join(listed)}), array({', '.join(submitted)})))
-            AS (from_1, to_1, from_2, to_2, growth_1, growth_2)""",
+        f"explode(if(listed, array({_span('size')}), array_distinct(array({near_spans})))) AS span",
     )
+    listed, submitted = (
+        ", ".join(f"struct{pattern}" for pattern in _gap_patterns(side)) for side in (True, False)
+    )
+    patterned = spanned.selectExpr(
+        "*",
+        f"""inline(if(listed, array({listed}), array({submitted})))
+            AS (from_1, to_1, from_2, to_2, growth, leeway)""",
+    ).where(f"span BETWEEN {_span('size - growth - leeway')} AND size - growth + leeway")
     placed = patterned.selectExpr(
         "*",
-        "size - growth_1 - growth_2 AS listed_size",
-        f"int(listed_size * from_1 div {_SEGMENTS}) AS start_1",
-        f"int(listed_size * to_1 div {_SEGMENTS}) + growth_1 AS end_1",
-        f"int(listed_size * from_2 div {_SEGMENTS}) + growth_1 AS start_2",
-        f"int(listed_size * to_2 div {_SEGMENTS}) + growth_1 + growth_2 AS end_2",
-    ).where("listed_size > 0 AND start_1 <= end_1 AND start_2 <= end_2")
+        f"int(span * from_1 div {_SEGMENTS}) AS start_1",
+        f"int(span * to_1 div {_SEGMENTS}) + growth AS end_1",
+        f"int(span * from_2 div {_SEGMENTS}) + growth AS start_2",
+        f"int(span * to_2 div {_SEGMENTS}) + size - span AS end_2",
+    ).where("span > 0 AND start_1 <= end_1 AND start_2 <= end_2")
 
     def piece(start: str, end: str) -> str:
         return f"substring(rest, {start} + 1, {end} - {start})"
 
     # With two characters left in the listed names, nearly all pairs of a group are results.
-    listed_rest = "end_1 - start_1 + end_2 - start_2 - growth_1 - growth_2"
-    finer_rows = f"if(listed, {len(listed)}, {len(submitted)})"
-    pair_cost = f"(1 + power(length(name) / {_LONG_NAME}, 2))"
+    listed_rest = "end_1 - start_1 + end_2 - start_2 - size + span"
+    finer_rows = f"if(listed, {_most_signatures(listed=True)}, {_most_signatures(listed=False)})"
     return placed.selectExpr(
-        f"""xxhash64(signature, listed_size, from_1, to_2, {piece('0', 'start_1')},
+        f"""xxhash64(signature, span, from_1, to_2, {piece('0', 'start_1')},
                      {piece('end_1', 'start_2')}, {piece('end_2', 'size')}) AS signature""",
         *_MEMBER,
         f"concat({piece('start_1', 'end_1')}, {piece('start_2', 'end_2')}) AS rest",
-        f"if({listed_rest} > 2, {finer_rows} / {pair_cost}, NULL) AS split_cost",
+        f"if({listed_rest} > 2, {finer_rows} / {_pair_cost('length(name)')}, NULL) AS split_cost",
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from firmmatch.functions import text
 from firmmatch.operators.documents import with_computed_once
-from firmmatch.operators.joins import splittable_join
+from firmmatch.operators.joins import is_broadcast, splittable_join
 from firmmatch.operators.keyed import aggregate
 from firmmatch.sources.scratch import measured, staged
 
@@ -43,18 +43,30 @@ def distinct_names(records: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def signature_pairs(members: DataFrame, split: Split, pairs_per_row: float) -> DataFrame:
+def signature_pairs(
+    members: DataFrame, split: Split, pairs_per_row: float, many_listed: str | None = None
+) -> DataFrame:
     """Pair the submitted and the ``listed`` members with one ``signature``.
 
     Their columns get the prefixes ``record_`` and ``entry_``. ``split`` replaces members by ones
     with finer signatures, at the ``split_cost`` that each of them states, or not at all if that is
     null. A group is split as long as that is cheaper than comparing its pairs. One that is still
     large then is paired by many tasks.
+
+    ``many_listed`` is an aggregate condition on a group's listed members, without which splitting
+    cannot pay. The submitted members of the other groups then need not be counted.
     """
     paired = []
     while True:
+        counted = members
+        if many_listed:
+            suspects, found = measured(staged, _suspects(members, many_listed), groups="count(1)")
+            if not found["groups"]:
+                return reduce(DataFrame.unionByName, paired, _pairs(members))
+            if is_broadcast(suspects):
+                counted = members.join(suspects, "signature", "left_semi")
         sizes = aggregate(
-            members,
+            counted,
             ["signature"],
             pairs="double(count_if(listed)) * count_if(NOT listed)",
             cost=f"greatest(sum(split_cost), {_LEAST_SPLIT_COST})",
@@ -82,6 +94,13 @@ def signature_pairs(members: DataFrame, split: Split, pairs_per_row: float) -> D
         members = split(large.where("to_split").drop("to_split", "strips"))
 
 
+def _suspects(members: DataFrame, many_listed: str) -> DataFrame:
+    """The signatures with so many listed members that their group may need a split or tiles."""
+    suspect = f"({many_listed}) OR count(1) > sqrt({_PAIRS_PER_TILE})"
+    judged = aggregate(members.where("listed"), ["signature"], suspect=suspect)
+    return judged.where("suspect").select("signature")
+
+
 def _pairs(members: DataFrame) -> DataFrame:
     """With ``strips``, both sides of a group are cut into so many, and each two make a tile."""
     columns = [column for column in members.columns if column != "strips"]
