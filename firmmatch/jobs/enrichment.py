@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from firmmatch.operators.blocks import append_data, company_data
+from firmmatch.schemas import GRADE_COMPONENTS, PROFILE_COMPONENTS
 from firmmatch.sources.output import Output
 from firmmatch.validation import require_text_columns
 
 _ENRICHED_COLUMNS = ("update_date", "duns", "append_data")
 
+# The standard result's text columns whose values all have one length.
+_CODE_COLUMNS = (*GRADE_COMPONENTS, *PROFILE_COMPONENTS)
+
 
 def write_enriched(
     results: DataFrame,
@@ -26,6 +30,25 @@ def write_enriched(
     """
     require_text_columns(results, ["match_duns"])
     data = company_data(blocks, block_ids)
-    rows = results.drop(*_ENRICHED_COLUMNS).selectExpr("match_duns AS duns", "struct(*) AS result")
-    enriched = append_data(rows, data, run_date).select(*_ENRICHED_COLUMNS, "result.*")
+    kept = results.drop(*_ENRICHED_COLUMNS)
+    # The id is the key of the join, so it is not carried a second time.
+    carried = ", ".join(map(_quoted, _free_text_last(kept.drop("match_duns"))))
+    rows = kept.selectExpr("match_duns AS duns", f"struct({carried}) AS result")
+    joined = append_data(rows, data, run_date).selectExpr(
+        *_ENRICHED_COLUMNS, "duns AS match_duns", "result.*"
+    )
+    enriched = joined.select(*_ENRICHED_COLUMNS, *map(_quoted, kept.columns))
     return output.report(result_rows=output.table("enriched").replace(enriched))
+
+
+def _free_text_last(rows: DataFrame) -> list[str]:
+    """The columns in an order that compresses well in a shuffle.
+
+    A shuffled row notes where each text begins. After free text, that differs from row to row.
+    """
+    free = [name for name, kind in rows.dtypes if kind == "string" and name not in _CODE_COLUMNS]
+    return [name for name in rows.columns if name not in free] + free
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
