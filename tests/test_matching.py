@@ -94,7 +94,8 @@ def test_every_row_is_answered_like_the_service_would_with_the_best_first(index)
     assert_rows(usable_candidates(answered), best(2) * 2, *columns)
 
 
-def test_answers_are_shuffled_once_and_keys_as_numbers(spark, index):
+def test_answers_are_shuffled_once_and_keys_as_numbers(spark, index, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(matching.match_companies(table("company_records", *RECORDS), index))
     # One shuffle ranks the pairs; the other two bring the rows and their candidates together.
